@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import HOURS_PER_DAY, day_of, hour_from_number, hour_number, hours
+from docklens.functions.clock import HOURS_PER_DAY, day_of, hour_number, hour_start, hours
 from docklens.functions.json_values import parse_fields, parse_whole, text_value
 from docklens.functions.occupancy import EMPTY, FULL, has_status, is_rated
+from docklens.operators.lookup import fits_broadcast
 from docklens.operators.ranking import top_per_group
+from docklens.runtime import cut_lineage
 
 ALL = "All"
 _HOURS_PER_WEEK = 7 * HOURS_PER_DAY
@@ -111,28 +113,34 @@ def status_transitions(report: DataFrame) -> DataFrame:
 def fleet_by_vehicle_type(status: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per region, hour and vehicle type: the stations that offer it, their vehicles, and those that have none.
 
-    The same few JSON texts recur over millions of rows, so each distinct text is parsed only once.
+    The same few JSON texts usually recur over millions of rows. While the distinct ones fit in a
+    broadcast each is parsed once; beyond that every row is parsed where it is read.
     """
-    texts = status.select("vehicle_types_available").distinct()
-    items = (
-        texts.withColumn("item", F.explode_outer(parse_whole("vehicle_types_available", "array<string>")))
-        .select(*texts.columns, F.inline(F.array(parse_fields("item", "vehicle_type_id variant, count bigint"))))
-        .withColumn("vehicle_type_id", text_value(F.col("vehicle_type_id")))
-        .dropna()
-    )
+    texts = cut_lineage(status.select("vehicle_types_available").distinct())
+    if fits_broadcast(texts):
+        parsed = status.join(F.broadcast(texts.withColumn("items", _vehicle_counts())), texts.columns)
+    else:
+        parsed = status.withColumn("items", _vehicle_counts())
     per_station = (
-        status.join(items, "vehicle_types_available")
-        .groupBy("station_id", hour_number("fetched_at").alias("hour"), "vehicle_type_id")
+        parsed.select("station_id", hour_start("fetched_at").alias("hour_ts"), "items")
+        .select("station_id", "hour_ts", F.inline_outer("items"))
+        .dropna()
+        .groupBy("station_id", "hour_ts", "vehicle_type_id")
         .agg(F.avg("count").alias("vehicles"))
     )
     return (
         per_station.join(dimension.select("station_id", "region_id"), "station_id", "left")
-        .groupBy(F.coalesce("region_id", F.lit("")).alias("region_id"), "hour", "vehicle_type_id")
+        .groupBy(F.coalesce("region_id", F.lit("")).alias("region_id"), "hour_ts", "vehicle_type_id")
         .agg(
             F.count("*").alias("stations"),
             F.sum("vehicles").alias("vehicles"),
             F.count_if(F.col("vehicles") == 0).alias("stations_without"),
         )
-        .withColumn("hour", hour_from_number("hour"))
-        .withColumnRenamed("hour", "hour_ts")
     )
+
+
+def _vehicle_counts() -> Column:
+    """The items of the stored JSON list; a type that is no string or a count that is no integer is null."""
+    texts = parse_whole("vehicle_types_available", "array<string>")
+    items = F.transform(texts, lambda text: parse_fields(text, "vehicle_type_id variant, count bigint"))
+    return F.transform(items, lambda item: item.withField("vehicle_type_id", text_value(item["vehicle_type_id"])))

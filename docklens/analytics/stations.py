@@ -42,18 +42,24 @@ def critical_episodes(report: DataFrame) -> DataFrame:
 
 def weekly_profile(report: DataFrame) -> DataFrame:
     """Typical occupancy (within 0..100) and the risk of being empty or full, by weekday (1 is Monday) and hour."""
-    rate = clamp("occupancy_rate", 0, 100)
+    slot = ["station_id", "day_of_week", "hour_of_day"]
+    by_rate = Window.partitionBy(*slot).orderBy("rate")
+    size = F.count("*").over(by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         report.where(is_rated())
-        .groupBy(
-            "station_id",
-            (F.weekday(day_of("hour_ts")) + 1).alias("day_of_week"),
-            F.hour("hour_ts").alias("hour_of_day"),
+        .withColumns(
+            {
+                "day_of_week": F.weekday(day_of("hour_ts")) + 1,
+                "hour_of_day": F.hour("hour_ts"),
+                "rate": clamp("occupancy_rate", 0, 100),
+            }
         )
+        .withColumn("in_middle", (2 * F.row_number().over(by_rate) - size).between(0, 2))
+        .groupBy(*slot)
         .agg(
             F.count("*").alias("rated_hours"),
-            F.avg(rate).alias("mean_occupancy_rate"),
-            F.median(rate).alias("median_occupancy_rate"),
+            F.avg("rate").alias("mean_occupancy_rate"),
+            F.avg(F.when(F.col("in_middle"), F.col("rate"))).alias("median_occupancy_rate"),
             F.avg(has_status(EMPTY).cast("int")).alias("empty_share"),
             F.avg(has_status(FULL).cast("int")).alias("full_share"),
         )

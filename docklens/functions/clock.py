@@ -24,7 +24,7 @@ _SATURDAY = 5
 
 def instant(moment: datetime) -> Column:
     """A zone-less literal, which Parquet scans accept as a pushed-down filter value."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def hours(count: Column | int) -> Column:
@@ -34,7 +34,7 @@ def hours(count: Column | int) -> Column:
 
 def day_of(time: ColumnOrName) -> Column:
     """The calendar date."""
-    return as_column(time).cast("date")
+    return F.to_date(time)
 
 
 def is_weekend(time: ColumnOrName) -> Column:
@@ -53,8 +53,8 @@ def hour_from_number(number: ColumnOrName) -> Column:
 
 
 def hour_start(time: ColumnOrName) -> Column:
-    """The timestamp cut to the hour."""
-    return hour_from_number(hour_number(time))
+    """The timestamp cut to the hour. As with any time window, rows without a time are left out."""
+    return F.window(time, "1 hour")["start"]
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -20,9 +20,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def verbatim(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it to take dots and other signs literally."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -30,10 +30,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions, F.lit(False))
 
 
-def blank_if_missing(text: ColumnOrName) -> Column:
-    """Null and the whole text ``None`` become the empty string; nothing else changes."""
-    text = as_column(text)
-    return F.when(text != MISSING_TEXT, text).otherwise("")
+def blank_if_missing(name: str) -> Column:
+    """A text column in which null and the whole text ``None`` become the empty string."""
+    return F.expr(f"if({quoted(name)} != '{MISSING_TEXT}', {quoted(name)}, '')")
 
 
 def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:

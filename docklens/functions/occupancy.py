@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docklens.functions.columns import ColumnOrName, as_column
-
 # The health classes, the occupancy rates (percent) that bound them, and their map colours.
 EMPTY = "Critical Empty"
 NORMAL = "Normal"
@@ -18,27 +16,25 @@ COLORS = {EMPTY: "#FF0000", NORMAL: "#32CD32", FULL: "#1E90FF"}
 UNKNOWN_COLOR = "#808080"
 
 
-def percent_of_capacity(amount: ColumnOrName, capacity: ColumnOrName = "capacity") -> Column:
-    """``amount`` as a percentage with two decimals, never clamped; 0 without a positive capacity."""
-    capacity = as_column(capacity)
-    return F.when(capacity > 0, F.round(as_column(amount) / capacity * 100, 2)).otherwise(0.0)
+def percent_of_capacity(amount: str) -> Column:
+    """A column as a percentage with two decimals, never clamped; 0 without a positive ``capacity``."""
+    return F.expr(f"if(capacity > 0, round({amount} / capacity * 100, 2), 0)")
 
 
-def health_class(rate: ColumnOrName) -> Column:
+def health_class(rate: str) -> Column:
     """The class of an occupancy rate. An unknown rate raises no alarm, so it is normal."""
-    rate = as_column(rate)
-    return F.when(rate <= EMPTY_UP_TO, EMPTY).when(rate >= FULL_FROM, FULL).otherwise(NORMAL)
+    return F.expr(f"if({rate} <= {EMPTY_UP_TO}, '{EMPTY}', if({rate} >= {FULL_FROM}, '{FULL}', '{NORMAL}'))")
 
 
-def point_color(status: ColumnOrName) -> Column:
+def point_color(status: str) -> Column:
     """The map colour of a health class."""
-    matches = [F.when(as_column(status) == name, color) for name, color in COLORS.items()]
-    return F.coalesce(*matches, F.lit(UNKNOWN_COLOR))
+    known = " ".join(f"WHEN '{name}' THEN '{color}'" for name, color in COLORS.items())
+    return F.expr(f"CASE {status} {known} ELSE '{UNKNOWN_COLOR}' END")
 
 
-def station_hour_key(station_id: ColumnOrName = "station_id", hour: ColumnOrName = "hour_ts") -> Column:
+def station_hour_key() -> Column:
     """The surrogate key of a station-hour: the MD5 of ``<station_id>|YYYY-MM-DD HH:00:00``."""
-    return F.md5(F.concat(station_id, F.lit("|"), as_column(hour).cast("string")))
+    return F.expr("md5(station_id || '|' || cast(hour_ts AS string))")
 
 
 def has_status(status: str) -> Column:
@@ -48,7 +44,7 @@ def has_status(status: str) -> Column:
 
 def is_rated() -> Column:
     """Report rows whose rate was measured, rather than defaulted or unknown."""
-    return (F.col("capacity") > 0) & F.col("available_docks").isNotNull()
+    return F.expr("capacity > 0 AND available_docks IS NOT NULL")
 
 
 def is_critical() -> Column:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from docklens.analytics.timelines import READING_LIFE_HOURS
 from docklens.functions.clock import MICROS_PER_HOUR, day_of, hour_start, is_weekend, micros_between
 from docklens.functions.columns import any_of, sum_or_zero
+from docklens.operators.lookup import join_lookup
 from docklens.operators.sequences import with_previous
 from docklens.plans.models import readings
 from docklens.quality.audits import SERVICE_FLAGS
+from docklens.runtime import cut_lineage
 
 # For each kind of trip: the count that it needs, its effect on the bike count, and the state that blocks it.
 _TRIPS = {"rentals": ("bikes", -1, "empty"), "returns": ("docks", 1, "full")}
@@ -34,7 +36,7 @@ def lost_trips(status: DataFrame, dimension: DataFrame) -> DataFrame:
     A station's demand is learned per hour of the day, for weekdays and weekends. Where it was seldom
     able to serve at that time, the rate leans on the network's rhythm scaled to the station's size.
     """
-    hourly = _hourly_activity(status, dimension).withColumns(
+    hourly = cut_lineage(_hourly_activity(status, dimension)).withColumns(
         {"weekend": is_weekend("hour_ts"), "hour_of_day": F.hour("hour_ts")}
     )
     rhythm = hourly.groupBy(*_SLOT).agg(
@@ -56,9 +58,8 @@ def _hourly_activity(status: DataFrame, dimension: DataFrame) -> DataFrame:
     """Steps between plausible readings of stations in service, summed up by the hour of their midpoint."""
     limit = F.when(F.col("capacity") > 0, F.col("capacity")).otherwise(_LARGEST_STATION)
     plausible = (
-        readings(status)
+        join_lookup(readings(status), dimension.select("station_id", "capacity"), "station_id", salt_by="fetched_at")
         .withColumnsRenamed({"num_bikes_available": "bikes", "num_docks_available": "docks"})
-        .join(dimension.select("station_id", "capacity"), "station_id", "left")
         .where(F.col("bikes").between(0, limit) & F.col("docks").between(0, limit))
         .withColumn("closed", any_of(F.col(flag).eqNullSafe(0) for flag in SERVICE_FLAGS))
     )

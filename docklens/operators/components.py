@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 
@@ -14,6 +15,7 @@ from docklens.runtime import cut_lineage
 
 # How many Arrow batches of edges a task merges at a time; this bounds its memory.
 _BATCHES_PER_MERGE = 100
+_STAR_COLUMNS = "graph bigint, node bigint, centre bigint, priority bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for pass_no in itertools.count():
         # Sorting makes a retried task merge the same batches as its first attempt.
         placed = edges.repartition("graph", "locality").sortWithinPartitions("graph", "locality", "source", "target")
-        stars = placed.mapInPandas(_star_merger(pass_no), "graph bigint, node bigint, centre bigint, priority bigint")
+        stars = placed.mapInPandas(functools.partial(_merge_into_stars, pass_no), _STAR_COLUMNS)
         label = F.min_by("centre", "priority").over(Window.partitionBy("graph", "node"))
         claims = cut_lineage(stars.select("graph", "node", "centre", label.alias("component")).distinct())
         relabellings.append(claims.where(F.col("centre") == F.col("component")).drop("centre"))
@@ -54,12 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _star_merger(pass_no: int):
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(itertools.islice(batches, _BATCHES_PER_MERGE)):
-            yield _stars(pd.concat(chunk), pass_no)
-
-    return merge
+def _merge_into_stars(pass_no: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while chunk := list(itertools.islice(batches, _BATCHES_PER_MERGE)):
+        yield _stars(pd.concat(chunk), pass_no)
 
 
 def _stars(edges: pd.DataFrame, pass_no: int) -> pd.DataFrame:
@@ -76,4 +75,4 @@ def _stars(edges: pd.DataFrame, pass_no: int) -> pd.DataFrame:
         np.minimum.at(centre, np.maximum(first, second), np.minimum(first, second))
         while (centre[centre] != centre).any():
             centre = centre[centre]
-    return nodes.assign(centre=nodes["node"].to_numpy()[centre])
+    return nodes.assign(centre=nodes["node"].to_numpy()[centre], priority=nodes["priority"].to_numpy()[centre])

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.functions.columns import ColumnOrName, verbatim
+from docklens.functions.columns import ColumnOrName, quoted
 
 _SALTS = 1024
 
@@ -18,11 +18,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_
     Rows that tie on ``order`` must be copies of each other. As an aggregation this shrinks every
     key to one row per task before the shuffle. ``count_as`` adds the number of rows with the key.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    winners = [F.max_by(verbatim(name), rank).alias(name) for name in rows.columns if name not in keys]
-    counts = {count_as: F.count("*")} if count_as else {}
-    grouped = rows.groupBy(*keys).agg(*winners, *(count.alias(name) for name, count in counts.items()))
-    return grouped.select(*map(verbatim, rows.columns), *counts)
+    values = [quoted(name) for name in rows.columns if name not in keys]
+    counts = [F.count("*").alias(count_as)] if count_as else []
+    if len(order) == 1:
+        # Column by column, unused columns are pruned and numeric ones need no sort.
+        winners = [F.expr(f"max_by({name}, {quoted(order[0])}) AS {name}") for name in values]
+        grouped = rows.groupBy(*keys).agg(*winners, *counts)
+    else:
+        winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
+        grouped = rows.groupBy(*keys).agg(winner, *counts).select("*", "_winner.*")
+    return grouped.selectExpr(*map(quoted, rows.columns), *([count_as] if count_as else []))
 
 
 def with_group_totals(
@@ -41,4 +46,4 @@ def with_group_totals(
     partial = salted.groupBy(*keys, "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    return salted.join(whole, [*keys, "_salt"]).select(*map(verbatim, rows.columns), *totals)
+    return salted.join(whole, [*keys, "_salt"]).select(*map(quoted, rows.columns), *totals)

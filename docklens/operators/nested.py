@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docklens.functions.columns import verbatim
+from docklens.functions.columns import quoted
 from docklens.functions.json_text import json_text
 
 FieldPath = tuple[str, ...]
@@ -30,7 +30,7 @@ def leaves(schema: T.StructType, parent: FieldPath = ()) -> Iterator[tuple[Field
 
 def field_at(path: Sequence[str]) -> Column:
     """The value at a path that starts with a column name."""
-    return functools.reduce(lambda parent, name: parent[name], path[1:], verbatim(path[0]))
+    return F.col(".".join(map(quoted, path)))
 
 
 def flatten(records: DataFrame, separator: str = ".") -> DataFrame:
@@ -41,4 +41,4 @@ def flatten(records: DataFrame, separator: str = ".") -> DataFrame:
 def encode_nested(records: DataFrame) -> DataFrame:
     """Rewrite every list, struct and map column as JSON text; other columns pass unchanged."""
     nested = [field for field in records.schema if is_nested(field.dataType)]
-    return records.withColumns({field.name: json_text(verbatim(field.name), field.dataType) for field in nested})
+    return records.withColumns({field.name: json_text(field_at([field.name]), field.dataType) for field in nested})

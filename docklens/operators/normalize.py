@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docklens.functions.columns import blank_if_missing, verbatim
+from docklens.functions.columns import blank_if_missing, quoted
 from docklens.operators.nested import encode_nested
 
 # The warehouse type of each source type. Any other type is stored as text.
@@ -29,11 +30,11 @@ def normalize_types(rows: DataFrame) -> DataFrame:
     for field in rows.schema:
         stored_as = _WAREHOUSE_TYPES.get(type(field.dataType), T.StringType())
         if stored_as != field.dataType:
-            casts[field.name] = verbatim(field.name).cast(stored_as)
+            casts[field.name] = F.col(quoted(field.name)).cast(stored_as)
     return rows.withColumns(casts)
 
 
 def normalize_text(rows: DataFrame, except_for: Collection[str] = ()) -> DataFrame:
     """Store missing text as the empty string in every text column."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
-    return rows.withColumns({name: blank_if_missing(verbatim(name)) for name in names if name not in except_for})
+    return rows.withColumns({name: blank_if_missing(name) for name in names if name not in except_for})

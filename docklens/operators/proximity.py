@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklens.functions.geo import SMALLEST_CUBE_M, block_offsets, cube, distance_m, position_m
+from docklens.functions.geo import AXES, SMALLEST_CUBE_M, block_offsets, cube, distance_m, position_m
 
 OTHER = "other_"
 
-_AXES = ("_x", "_y", "_z")
 # Slack for floating-point error in the coarse tests; only the final distance test is sharp.
 _SLACK_M = 0.001
 
@@ -28,27 +27,17 @@ def join_within(points: DataFrame, others: DataFrame, radius_m: float, on: Seque
     """
     reach = radius_m + _SLACK_M
     edge = max(2 * reach, SMALLEST_CUBE_M)
-    here, there = [F.col(axis) for axis in _AXES], [F.col(OTHER + axis) for axis in _AXES]
-
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(dict(zip(_AXES, position_m(), strict=True)))
-
     seekers = (
-        placed(points)
-        .withColumn("_cube", cube([axis - reach for axis in here], edge))
-        .withColumn("_offset", F.explode(F.lit(block_offsets())))
-        .withColumn("_cube", F.col("_cube") + F.col("_offset"))
+        points.withColumns(position_m() | {"_corner": cube(edge, shift=-0.5)})
+        .withColumn("_offset", F.explode(block_offsets()))
+        .withColumn("_cube", F.expr("_corner + _offset"))
     )
     renamed = {name: OTHER + name for name in others.columns if name not in on}
-    residents = (
-        placed(others)
-        .withColumn("_cube", cube(here, edge))
-        .withColumnsRenamed(renamed | {axis: OTHER + axis for axis in _AXES})
-    )
-    squared_chord = sum((a - b) * (a - b) for a, b in zip(here, there, strict=True))
-    distance = distance_m("lat", "lon", f"{OTHER}lat", f"{OTHER}lon")
+    residents = others.withColumnsRenamed(renamed).withColumns(position_m(OTHER) | {"_cube": cube(edge, prefix=OTHER)})
+    squared_chord = " + ".join(f"({axis} - {OTHER}{axis}) * ({axis} - {OTHER}{axis})" for axis in AXES)
     return (
         seekers.join(residents, [*on, "_cube"])
-        .where((squared_chord <= reach**2) & (distance <= radius_m))
-        .select(*points.columns, *renamed.values(), distance.alias("distance_m"))
+        .withColumn("distance_m", distance_m("", OTHER))
+        .where(f"{squared_chord} <= {reach**2} AND distance_m <= {radius_m}")
+        .select(*points.columns, *renamed.values(), "distance_m")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-from docklens.functions.geo import cube, position_m
+from docklens.functions.geo import cube
 
 GRID_POSITIONS = 4
 
@@ -21,4 +21,4 @@ def tile(prefix: str, link_m: float, pass_no: int = 0) -> Column:
     """The tile of the point in ``<prefix>lat`` and ``<prefix>lon`` during the given pass."""
     # Opposite positions come first, because they are the least likely to cut the same town twice.
     shift = (0.125, 0.625, 0.375, 0.875)[pass_no % GRID_POSITIONS]
-    return cube(position_m(prefix), LINKS_PER_TILE * link_m, shift)
+    return cube(LINKS_PER_TILE * link_m, shift, prefix)

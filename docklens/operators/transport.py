@@ -20,8 +20,10 @@ _LINK_COLUMNS = ("node", "amount", "lat", "lon", "other_node", "other_amount", "
 # A tour of all grid positions that moves nothing more and saves less than this share of the cost ends the search.
 _WORTHWHILE_SAVING = 0.001
 
+LINKS_PER_TASK = 200_000
 
-def cheapest_transport(links: DataFrame, link_m: float) -> DataFrame:
+
+def cheapest_transport(links: DataFrame, link_m: float, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The links to use, with the whole number of units in ``flow``.
 
     ``links`` comes from :func:`docklens.operators.proximity.join_within` with radius ``link_m``,
@@ -29,13 +31,14 @@ def cheapest_transport(links: DataFrame, link_m: float) -> DataFrame:
 
     Every tile solves its own links exactly, leaving the flow across its border as it is. A cluster
     of links that lies wholly inside a tile is thereby optimal and leaves the search. Larger ones are
-    solved again with the borders moved, which can only improve them, until that stops paying.
+    solved again with the borders moved, which can only improve them, until that stops paying. A
+    tile with more than ``links_per_task`` links is dealt into random parts, anew in every pass.
     """
-    pending = links.select(*_LINK_COLUMNS, F.lit(0).cast("bigint").alias("flow"))
+    pending = cut_lineage(links.select(*_LINK_COLUMNS, F.lit(0).cast("bigint").alias("flow")))
     plans, progress = [], []
     for pass_no in itertools.count():
         placed = (
-            pending.withColumns({"home": tile("", link_m, pass_no), "other_home": tile(OTHER, link_m, pass_no)})
+            _with_homes(pending, link_m, pass_no, links_per_task)
             .withColumn("tile", F.explode(F.array_distinct(F.array("home", "other_home"))))
             .withColumn("settled", F.lit(False))
         )
@@ -48,6 +51,20 @@ def cheapest_transport(links: DataFrame, link_m: float) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, plans, pending).where(F.col("flow") > 0)
 
 
+def _with_homes(links: DataFrame, link_m: float, pass_no: int, links_per_task: int) -> DataFrame:
+    """Add ``home`` and ``other_home``: the tile, or part of a crowded tile, that each end belongs to."""
+    tiled = links.withColumns({f"{end}home": tile(end, link_m, pass_no) for end in ("", OTHER)})
+    sizes = tiled.select(F.explode(F.array("home", "other_home")).alias("tile")).groupBy("tile").count()
+    crowded = sizes.where(F.col("count") > 2 * links_per_task).select("tile", F.ceil(F.col("count") / links_per_task))
+    parts = F.create_map(*(F.lit(value).cast("bigint") for row in crowded.collect() for value in row))
+
+    def part_of_tile(end: str) -> Column:
+        count = F.coalesce(parts.cast("map<bigint, bigint>")[F.col(f"{end}home")], F.lit(1))
+        return F.xxhash64(f"{end}home", F.pmod(F.xxhash64(f"{end}node", F.lit(pass_no)), count))
+
+    return tiled.withColumns({f"{end}home": part_of_tile(end) for end in ("", OTHER)})
+
+
 def _is_finished(progress: list[tuple[int, int, float]]) -> bool:
     links, moved, cost = progress[-1]
     if links == 0:

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from docklens.functions.occupancy import EMPTY, EMPTY_UP_TO, FULL, FULL_FROM, NORMAL, STATUSES
 from docklens.operators.assertions import AcceptedValues, Assertion, NotNull, Unique
 from docklens.plans.models import HOUR_KEY
@@ -70,10 +67,3 @@ COLUMN_DESCRIPTIONS = {
     "station_status": f"{EMPTY} up to a rate of {EMPTY_UP_TO}, {FULL} from {FULL_FROM}, otherwise {NORMAL}.",
     "point_color": "The map colour of station_status.",
 }
-
-
-def described(rows: DataFrame) -> DataFrame:
-    """A model's rows with each column's description attached as its comment."""
-    return rows.select(
-        *(F.col(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]}) for name in rows.columns)
-    )

@@ -16,6 +16,7 @@ from docklens.functions.columns import blank_if_missing
 from docklens.functions.occupancy import health_class, percent_of_capacity
 from docklens.operators.asof import join_as_of
 from docklens.operators.grouping import keep_last
+from docklens.operators.lookup import join_lookup
 from docklens.operators.nested import encode_nested
 from docklens.operators.sequences import run_number, with_next
 from docklens.sources.datasets import INFO_COLUMNS
@@ -44,8 +45,7 @@ def station_versions(history: DataFrame) -> DataFrame:
         F.lag(values).over(timeline).eqNullSafe(values)
     )
     return (
-        _listings(history)
-        .join(_calendar(history), "snapshot_at")
+        _with_next_snapshot(_listings(history), history)
         .withColumn("starts_version", ~continues)
         .withColumn("version_no", run_number(F.col("starts_version"), timeline).cast("int"))
         .groupBy("station_id", "version_no", *_VERSIONED)
@@ -58,9 +58,10 @@ def station_versions(history: DataFrame) -> DataFrame:
 def listing_changes(history: DataFrame) -> DataFrame:
     """The stations that each snapshot added, removed or changed, compared with the one before."""
     listings = _listings(history).select("station_id", "snapshot_at", F.struct(*_COMPARED).alias("listing"))
-    steps = _calendar(history).where(F.col("next_snapshot_at").isNotNull())
-    earlier = listings.join(steps, "snapshot_at").select(
-        "station_id", F.col("next_snapshot_at").alias("snapshot_at"), F.col("listing").alias("old")
+    earlier = (
+        _with_next_snapshot(listings, history)
+        .where(F.col("next_snapshot_at").isNotNull())
+        .selectExpr("station_id", "next_snapshot_at AS snapshot_at", "listing AS old")
     )
     first_snapshot = history.select(F.min("snapshot_at")).scalar()
     later = listings.where(F.col("snapshot_at") > first_snapshot).withColumnRenamed("listing", "new")
@@ -91,8 +92,8 @@ def point_in_time_report(fact: DataFrame, history: DataFrame) -> DataFrame:
     docks = fact.select("station_id", "hour_ts", F.col("avg_docks_available").alias("available_docks"))
     return (
         join_as_of(docks, in_force, ["station_id"], "hour_ts")
-        .select(*in_force.columns, "available_docks")
-        .withColumn("occupancy_rate", percent_of_capacity(F.col("capacity") - F.col("available_docks")))
+        .withColumn("occupancy", F.col("capacity") - F.col("available_docks"))
+        .select(*in_force.columns, "available_docks", percent_of_capacity("occupancy").alias("occupancy_rate"))
         .withColumn("station_status", health_class("occupancy_rate"))
     )
 
@@ -101,6 +102,6 @@ def _listings(history: DataFrame) -> DataFrame:
     return keep_last(history, ["station_id", "snapshot_at"], ["record_id"])
 
 
-def _calendar(history: DataFrame) -> DataFrame:
-    """Each snapshot with ``next_snapshot_at``."""
-    return with_next(history.select("snapshot_at").distinct(), [], ["snapshot_at"], ["snapshot_at"])
+def _with_next_snapshot(listings: DataFrame, history: DataFrame) -> DataFrame:
+    calendar = with_next(history.select("snapshot_at").distinct(), [], ["snapshot_at"], ["snapshot_at"])
+    return join_lookup(listings, calendar, "snapshot_at", salt_by="station_id")

@@ -18,9 +18,9 @@ from docklens.functions.clock import instant
 from docklens.operators.grouping import keep_last
 from docklens.operators.nested import leaves
 from docklens.plans.discovery import widened_schema
-from docklens.runtime import cached, cut_lineage
+from docklens.runtime import cut_lineage, spread
 from docklens.sources.documents import GOOD, STAGED, decode_records, distinct_polls, open_documents
-from docklens.sources.feeds import INFO_FEED, STATUS_FEED
+from docklens.sources.feeds import INFO_FEED, POLL_ORDER, STATUS_FEED
 from docklens.sources.tables import DailyTable, Table
 
 _LOG = logging.getLogger(__name__)
@@ -29,9 +29,6 @@ _LOG = logging.getLogger(__name__)
 # one that it has handled.
 LANDING_OVERLAP = timedelta(hours=3)
 
-_POLL = ["poll_id", "fetched_at"]
-_NEWEST_POLL = ["fetched_at", "poll_id"]
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -41,45 +38,39 @@ class IngestResult:
     added_columns: tuple[str, ...] = ()
 
 
-def newest_listings(opened: DataFrame) -> DataFrame:
-    """Each system's latest document that lists stations."""
-    return keep_last(opened.where(F.col("verdict") == GOOD), ["system_id"], _NEWEST_POLL)
-
-
 def stage_info(documents: DataFrame, staging: Table, overlap: timedelta = LANDING_OVERLAP) -> IngestResult:
     """Replace the staged listing with each system's newest good one.
 
     Only documents that landed since the last run are decoded. A system that sent nothing newer, or
     nothing usable, keeps its staged listing.
     """
-    stored = staging.read() if staging.exists() else None
-    if stored is not None:
-        mark = stored.agg(F.max("landed_at")).first()[0]
-        stored = stored.where(F.col("list_index").isNotNull())
-        if mark is not None:
-            documents = documents.where(F.col("landed_at") >= instant(mark - overlap))
-
-    with cached(open_documents(distinct_polls(documents))) as opened:
-        relevant = newest_listings(opened).unionByName(opened.where(F.col("verdict") != GOOD))
-        decoded = decode_records(relevant, INFO_FEED.record_schema())
-        if stored is not None:
-            decoded = cut_lineage(_keep_newer_listings(stored, decoded, opened))
-        fetched = staging.replace(decoded, counting=F.col("outcome") == STAGED)
+    if staging.exists():
+        listing = cut_lineage(_updated_listing(staging.read(), documents, overlap))
+    else:
+        listing = decode_records(_newest(open_documents(spread(documents, "poll_id"))), INFO_FEED.record_schema())
+    fetched = staging.replace(listing, counting=F.col("outcome") == STAGED)
     _LOG.info("staged %d station listings in %s", fetched, staging.path)
     return IngestResult(fetched)
 
 
-def _keep_newer_listings(stored: DataFrame, decoded: DataFrame, opened: DataFrame) -> DataFrame:
-    """The stored or the decoded listing of each system, whichever is newer, plus the new unusable documents."""
-    poll = ["system_id", *_POLL]
-    stored_polls = stored.where(F.col("list_index") == 0).select(*poll, F.lit(True).alias("is_stored"))
-    new_polls = opened.where(F.col("verdict") == GOOD).select(*poll, F.lit(False).alias("is_stored"))
-    winners = keep_last(stored_polls.unionByName(new_polls), ["system_id"], [*_NEWEST_POLL, "is_stored"])
-    candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        decoded.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+def _newest(opened: DataFrame, *tie_break: str) -> DataFrame:
+    """Each system's latest good document, and each unusable document once."""
+    apart = opened.withColumn("unusable_poll", F.when(F.col("verdict") != GOOD, F.col("poll_id")))
+    return keep_last(apart, ["system_id", "unusable_poll"], [*POLL_ORDER, *tie_break])
+
+
+def _updated_listing(stored: DataFrame, documents: DataFrame, overlap: timedelta) -> DataFrame:
+    """The stored polls compete with the recently landed documents; those that win keep their stored rows."""
+    if mark := stored.agg(F.max("landed_at")).first()[0]:
+        documents = documents.where(F.col("landed_at") >= instant(mark - overlap))
+    stored_polls = stored.where(F.col("list_index") == 0).select(
+        "system_id", *POLL_ORDER, F.lit(GOOD).alias("verdict"), F.lit(True).alias("is_stored")
     )
-    judged = candidates.join(winners.withColumn("wins", F.lit(True)), [*poll, "is_stored"], "left")
-    return judged.where(F.col("wins") | F.col("list_index").isNull()).to(decoded.schema.toNullable())
+    opened = open_documents(spread(documents, "poll_id")).withColumn("is_stored", F.lit(False))
+    winners = _newest(opened.unionByName(stored_polls, allowMissingColumns=True), "is_stored")
+    decoded = decode_records(winners.where("NOT is_stored"), INFO_FEED.record_schema())
+    kept = stored.join(winners.where("is_stored"), list(POLL_ORDER), "left_semi")
+    return decoded.unionByName(kept, allowMissingColumns=True)
 
 
 def stage_status(
@@ -120,4 +111,4 @@ def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) ->
     recently_landed = F.col("landed_at") >= instant(mark - overlap)
     recent = documents.where(recently_landed)
     handled = staging.read_partitions(staging.partitions_of(recent)).where(recently_landed)
-    return distinct_polls(recent).join(handled.select(*_POLL).distinct(), _POLL, "left_anti")
+    return distinct_polls(recent).join(handled.select(*POLL_ORDER).distinct(), list(POLL_ORDER), "left_anti")

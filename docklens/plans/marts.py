@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant
-from docklens.plans.catalog import DIMENSION, FACT, MODELS, REPORT, described
+from docklens.plans.catalog import DIMENSION, FACT, MODELS, REPORT
 from docklens.plans.models import HOUR_KEY, hourly_fact, station_dimension, station_report
 from docklens.plans.storage import Storage
 from docklens.runtime import cut_lineage, side_by_side
@@ -87,7 +87,7 @@ def build_marts(
 
 def build_dimension(storage: Storage, listings: DataFrame) -> None:
     """Replace the dimension."""
-    storage.dimension.replace(described(station_dimension(listings)))
+    storage.dimension.replace(station_dimension(listings))
 
 
 def build_fact(
@@ -96,9 +96,9 @@ def build_fact(
     """Aggregate the status rows past the fact's newest hour and upsert them; build in full if it has none."""
     mark = None if full_refresh else storage.fact.high_water_mark()
     if mark is None:
-        storage.fact.replace(described(hourly_fact(status)))
+        storage.fact.replace(hourly_fact(status))
     else:
-        storage.fact.upsert(described(hourly_fact(status.where(reprocess.takes("fetched_at", mark)))), [HOUR_KEY])
+        storage.fact.upsert_from(mark, hourly_fact(status.where(reprocess.takes("fetched_at", mark))), [HOUR_KEY])
 
 
 def build_report(storage: Storage, full_refresh: bool = False, reprocess: Reprocess = Reprocess.AFTER_MARK) -> None:
@@ -106,10 +106,10 @@ def build_report(storage: Storage, full_refresh: bool = False, reprocess: Reproc
     dimension = storage.dimension.read()
     mark = None if full_refresh else storage.report.high_water_mark()
     if mark is None:
-        storage.report.replace(described(station_report(storage.fact.read(), dimension)))
+        storage.report.replace(station_report(storage.fact.read(), dimension))
     else:
         new_hours = storage.fact.read_from(mark).where(reprocess.takes("hour_ts", mark))
-        storage.report.upsert(described(station_report(new_hours, dimension)), [HOUR_KEY])
+        storage.report.upsert_from(mark, station_report(new_hours, dimension), [HOUR_KEY])
 
 
 def refresh_fact(storage: Storage, status: DataFrame) -> DataFrame:

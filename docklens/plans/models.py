@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import hour_from_number, hour_number
+from docklens.functions.clock import hour_start
 from docklens.functions.occupancy import health_class, percent_of_capacity, point_color, station_hour_key
 from docklens.operators.grouping import keep_last
 from docklens.operators.normalize import normalize_text
@@ -30,6 +30,29 @@ STATION_COLUMNS = (
 
 HOUR_KEY = "station_id_hour_ts"
 FACT_COLUMNS = ("station_id", "hour_ts", "avg_bikes_available", "avg_docks_available", "last_reported_ts", HOUR_KEY)
+REPORT_COLUMNS = (
+    "station_id",
+    "hour_ts",
+    HOUR_KEY,
+    "station_name",
+    "short_name",
+    "lat",
+    "lon",
+    "capacity",
+    "available_bikes",
+    "available_docks",
+    "occupancy",
+    "occupancy_rate",
+    "last_reported_ts",
+    "station_status",
+    "point_color",
+)
+
+_REPORT_NAMES = {
+    "name": "station_name",
+    "avg_bikes_available": "available_bikes",
+    "avg_docks_available": "available_docks",
+}
 
 
 def station_dimension(listings: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
@@ -38,26 +61,34 @@ def station_dimension(listings: DataFrame, columns: Sequence[str] = STATION_COLU
     Insertion order is ``record_id`` where listings have one, else the poll and the place in its list.
     """
     load_order = ["record_id"] if "record_id" in listings.columns else ["poll_id", "list_index"]
-    listings = listings.withColumn("station_id", F.col("station_id").cast("string"))
-    stations = keep_last(listings, ["station_id"], load_order).select(*columns)
+    stations = keep_last(_with_text_ids(listings), ["station_id"], load_order).selectExpr(*columns)
     return normalize_text(stations, except_for=["station_id"])
 
 
 def hourly_fact(status: DataFrame) -> DataFrame:
     """Mean bikes and free docks per station and hour. Every row counts, repeats included."""
     return (
-        status.groupBy(F.col("station_id").cast("string").alias("station_id"), hour_number("fetched_at").alias("hour"))
-        .agg(
-            F.avg("num_bikes_available").alias("avg_bikes_available"),
-            F.avg("num_docks_available").alias("avg_docks_available"),
-            F.max("last_reported").alias("last_reported_ts"),
-        )
-        .withColumn("hour_ts", hour_from_number("hour"))
+        _with_text_ids(status)
+        .withColumn("hour_ts", hour_start("fetched_at"))
+        .groupBy("station_id", "hour_ts")
+        .agg(*hourly_measures())
         .withColumn(HOUR_KEY, station_hour_key())
-        .select(*FACT_COLUMNS)
     )
 
 
+def hourly_measures() -> list[Column]:
+    """The fact's aggregates over the status rows of one station-hour."""
+    return [
+        F.avg("num_bikes_available").alias("avg_bikes_available"),
+        F.avg("num_docks_available").alias("avg_docks_available"),
+        F.max("last_reported").alias("last_reported_ts"),
+    ]
+
+
+def _with_text_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("station_id", F.expr("cast(station_id AS string)"))
+
+
 def station_report(fact: DataFrame, dimension: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every fact row with its station's listing, occupancy, health class and map colour.
 
@@ -66,29 +97,14 @@ def station_report(fact: DataFrame, dimension: DataFrame, also: Sequence[str] =
     Spark broadcasts it while its measured size allows and shuffles beyond that. The shuffle cannot
     be skewed, since a station has one fact row per hour.
     """
-    occupancy = F.col("capacity") - F.col("avg_docks_available")
     return (
         fact.join(dimension, "station_id", "left")
-        .withColumn("occupancy_rate", percent_of_capacity(occupancy))
+        .withColumnsRenamed(_REPORT_NAMES)
+        .withColumn("occupancy", F.expr("capacity - available_docks"))
+        .withColumn("occupancy_rate", percent_of_capacity("occupancy"))
         .withColumn("station_status", health_class("occupancy_rate"))
-        .select(
-            "station_id",
-            "hour_ts",
-            HOUR_KEY,
-            F.col("name").alias("station_name"),
-            "short_name",
-            "lat",
-            "lon",
-            "capacity",
-            F.col("avg_bikes_available").alias("available_bikes"),
-            F.col("avg_docks_available").alias("available_docks"),
-            occupancy.alias("occupancy"),
-            "occupancy_rate",
-            "last_reported_ts",
-            "station_status",
-            point_color("station_status").alias("point_color"),
-            *also,
-        )
+        .withColumn("point_color", point_color("station_status"))
+        .selectExpr(*REPORT_COLUMNS, *also)
     )
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import hour_start, instant
-from docklens.functions.columns import sum_or_zero, verbatim
-from docklens.operators.nested import encode_nested, flatten, is_nested, leaves
+from docklens.functions.columns import quoted, sum_or_zero
+from docklens.operators.nested import encode_nested, flatten, is_nested
 from docklens.plans import history
-from docklens.plans.catalog import DIMENSION, FACT, REPORT, described
-from docklens.plans.gate import check_models
+from docklens.plans.catalog import DIMENSION, FACT, REPORT
+from docklens.plans.gate import GateReport, check_models
 from docklens.plans.hourly import Step, run_hourly
 from docklens.plans.ingest import stage_info, stage_status
 from docklens.plans.loads import Mode, load_table
@@ -96,26 +96,16 @@ def status_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         stage_status(visible, staging, discover_keys=True, load_no=load_no)
 
     optional = flatten(no_rows(spark, STATUS_FEED.optional_fields))
-    return (
-        staged_records(staging.read())
-        .withColumns(
-            {
-                field.name: F.lit(None).cast(field.dataType)
-                for field in optional.schema
-                if field.name not in staging.schema().names
-            }
-        )
-        .select(
-            "poll_id",
-            "list_index",
-            "station_id",
-            "load_no",
-            "num_docks_available",
-            *(verbatim(name).alias(name.replace(".", "_")) for name in optional.columns),
-        )
+    widest = staged_records(staging.read()).unionByName(optional, allowMissingColumns=True)
+    return widest.select(
+        "poll_id", "list_index", "station_id", "load_no", "num_docks_available", *map(_undotted, optional.columns)
     )
 
 
+def _undotted(name: str) -> Column:
+    return F.col(quoted(name)).alias(name.replace(".", "_"))
+
+
 def load_station_info_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's information table after two full loads and one from an empty source, which changes nothing."""
     storage = Storage.scratch(spark)
@@ -199,7 +189,7 @@ def rpt_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station report, built in full: each station-hour with its occupancy, health class and map colour."""
     table = Storage.scratch(spark).report
     fact, dimension = hourly_fact(read_status(spark, data_dir)), station_dimension(read_info(spark, data_dir))
-    table.replace(described(station_report(fact, dimension)))
+    table.replace(station_report(fact, dimension))
     return table.read()
 
 
@@ -228,8 +218,9 @@ def marts_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on a regular build, and on one whose dimension keeps repeated listings."""
     listings, fact = read_info(spark, data_dir), hourly_fact(read_status(spark, data_dir))
     dimensions = {"deduplicated": station_dimension(listings), "unmerged": listings.select(*STATION_COLUMNS)}
-    builds = ({DIMENSION: each, FACT: fact, REPORT: station_report(fact, each)} for each in dimensions.values())
-    gates = side_by_side(spark, *(functools.partial(check_models, build) for build in builds))
+    builds = [{DIMENSION: each, REPORT: station_report(fact, each)} for each in dimensions.values()]
+    shared, *own = side_by_side(spark, *(functools.partial(check_models, part) for part in ({FACT: fact}, *builds)))
+    gates = [GateReport(shared.results + gate.results) for gate in own]
     return small_frame(
         spark,
         [(name, *result, gate.passed) for name, gate in zip(dimensions, gates, strict=True) for result in gate.results],
@@ -307,15 +298,14 @@ def station_info_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested fields of the archived listings, read back from a table with one column per leaf."""
-    archive = read_info_history(spark, data_dir)
     table = Storage.scratch(spark).table("staging", "flat_station_info_history")
-    table.replace(flatten(archive))
-    nested = [path for path, _ in leaves(archive.schema) if len(path) > 1]
-    return table.read().select(
+    table.replace(flatten(read_info_history(spark, data_dir)))
+    flat = table.read()
+    return flat.select(
         "record_id",
         "station_id",
         "snapshot_at",
-        *(verbatim(".".join(path)).alias("_".join(path)) for path in nested),
+        *(_undotted(name) for name in flat.columns if "." in name),
         F.array_size("station_services").alias("service_count"),
     )
 

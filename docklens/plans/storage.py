@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from docklens.plans.catalog import DIMENSION, FACT, REPORT
+from docklens.plans.catalog import COLUMN_DESCRIPTIONS, DIMENSION, FACT, REPORT, Model
 from docklens.runtime import new_workspace
 from docklens.sources.tables import DailyTable, Table
 
@@ -31,9 +31,9 @@ class Storage:
         self.info = Table(spark, self.path("warehouse", INFO_TABLE), BY_STATION)
         self.status = self.poll_table("warehouse", STATUS_TABLE)
 
-        self.dimension = Table(spark, self.path("marts", DIMENSION.name), BY_STATION, description=DIMENSION.description)
-        self.fact = self.hour_table("marts", FACT.name, description=FACT.description)
-        self.report = self.hour_table("marts", REPORT.name, description=REPORT.description)
+        self.dimension = Table(spark, self.path("marts", DIMENSION.name), BY_STATION, **_documentation(DIMENSION))
+        self.fact = self.hour_table("marts", FACT.name, **_documentation(FACT))
+        self.report = self.hour_table("marts", REPORT.name, **_documentation(REPORT))
         self.models = {DIMENSION: self.dimension, FACT: self.fact, REPORT: self.report}
 
     @classmethod
@@ -58,3 +58,7 @@ class Storage:
     def hour_table(self, layer: str, name: str, **options) -> DailyTable:
         """A table of rows per station and hour."""
         return DailyTable(self.spark, self.path(layer, name), BY_STATION_HOUR, time="hour_ts", **options)
+
+
+def _documentation(model: Model) -> dict:
+    return {"description": model.description, "column_descriptions": COLUMN_DESCRIPTIONS}

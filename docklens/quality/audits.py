@@ -9,6 +9,7 @@ from docklens.functions.clock import SECONDS_PER_HOUR, day_of, epoch_seconds, ho
 from docklens.functions.columns import any_of, sum_or_zero
 from docklens.functions.occupancy import health_class, is_rated, percent_of_capacity
 from docklens.operators.assertions import AcceptedValues
+from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians
 from docklens.plans.models import readings
 from docklens.runtime import side_by_side
@@ -33,7 +34,8 @@ def with_rejection_reason(status: DataFrame, dimension: DataFrame) -> DataFrame:
         .when(any_of(check.fails() for check in FLAG_ASSERTIONS), "bad_flag")
     )
     stations = dimension.select("station_id", "capacity", F.lit(True).alias("listed"))
-    return status.join(stations, "station_id", "left").select(*status.columns, "capacity", reason.alias("reason"))
+    matched = join_lookup(status, stations, "station_id", salt_by="record_id")
+    return matched.select(*status.columns, "capacity", reason.alias("reason"))
 
 
 def quarantine_status(status: DataFrame, dimension: DataFrame, clean: Table, quarantine: Table) -> tuple[int, int]:

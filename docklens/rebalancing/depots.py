@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions.geo import distance_m, is_located
 from docklens.functions.occupancy import is_critical
-from docklens.operators.proximity import join_within
+from docklens.operators.proximity import OTHER, join_within
 from docklens.runtime import cached, small_frame
 
 DEPOT_REACH_M = 1_000.0
@@ -38,8 +38,8 @@ def site_depots(dimension: DataFrame, report: DataFrame, depots: int = 10, reach
             if best is None or not best.new_hours:
                 break
             picks.append((pick_no, best.station_id, best.new_stations, best.new_hours))
-            from_depot = distance_m(F.lit(best.lat), F.lit(best.lon), "other_lat", "other_lon")
-            uncovered = uncovered.where(from_depot > reach_m)
+            depot = {"depot_lat": F.lit(best.lat), "depot_lon": F.lit(best.lon)}
+            uncovered = uncovered.withColumns(depot).where(distance_m("depot_", OTHER) > reach_m)
     return small_frame(
         dimension.sparkSession, picks, "pick_no int, station_id string, new_stations bigint, new_critical_hours bigint"
     )

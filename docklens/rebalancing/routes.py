@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.functions.geo import EARTH_RADIUS_M, position_m
+from docklens.functions.geo import AXES, EARTH_RADIUS_M, position_m
 from docklens.operators.ranking import with_row_numbers
 from docklens.operators.tiles import tile
 from docklens.rebalancing.transfers import transfer_plan
 
-_AXES = ["x", "y", "z"]
-_TRUCK = ["region_id", "area", "share"]
 _STOP_COLUMNS = """
     hour_ts timestamp_ntz, region_id string, truck_no int, stop_no int, station_id string, action string,
     bikes bigint, load_after bigint, leg_m double, route_m double
@@ -52,10 +49,9 @@ def truck_routes(selection: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
         .select("truck_no", F.explode(loads).alias("station_id", "to_load"))
         .groupBy("truck_no", "station_id")
         .agg(F.sum("to_load").alias("to_load"))
-        .join(stations.withColumns(dict(zip(_AXES, position_m(), strict=True))), "station_id")
+        .join(stations.withColumns(position_m()), "station_id")
     )
-    route = functools.partial(_route, capacity=fleet.capacity)
-    return stops.groupBy("region_id", "truck_no").applyInPandas(lambda truck: route(truck), _STOP_COLUMNS)
+    return stops.groupBy("region_id", "truck_no").applyInPandas(lambda own: _route(own, fleet.capacity), _STOP_COLUMNS)
 
 
 def _assign_trucks(transfers: DataFrame, fleet: Fleet) -> DataFrame:
@@ -70,15 +66,18 @@ def _assign_trucks(transfers: DataFrame, fleet: Fleet) -> DataFrame:
         size_as="transfers",
     )
     trucks_needed = F.ceil(F.col("transfers") / fleet.transfers_per_truck)
-    dealt = in_line.withColumn("share", F.floor((F.col("place") - 1) * trucks_needed / F.col("transfers")))
-    trucks = with_row_numbers(dealt.select(*_TRUCK).distinct(), ["region_id"], ["area", "share"], "truck_no")
-    return dealt.join(trucks, _TRUCK)
+    earlier_areas = Window.partitionBy("region_id").orderBy("area").rowsBetween(Window.unboundedPreceding, -1)
+    areas = in_line.where(F.col("place") == 1).select(
+        "region_id", "area", F.coalesce(F.sum(trucks_needed).over(earlier_areas), F.lit(0)).alias("trucks_before")
+    )
+    share = F.floor((F.col("place") - 1) * trucks_needed / F.col("transfers"))
+    return in_line.join(areas, ["region_id", "area"]).withColumn("truck_no", F.col("trucks_before") + share + 1)
 
 
 def _route(stops: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """The shortest of the nearest-stop-first tours that start at each of one truck's pick-ups."""
     stops = stops.sort_values("station_id", ignore_index=True)
-    position = stops[_AXES].to_numpy()
+    position = stops[list(AXES)].to_numpy()
     chord = np.linalg.norm(position[:, None] - position, axis=2)
     distance = 2 * EARTH_RADIUS_M * np.arcsin(chord / (2 * EARTH_RADIUS_M))
     to_load = stops["to_load"].to_numpy()

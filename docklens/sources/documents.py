@@ -45,7 +45,10 @@ def distinct_polls(documents: DataFrame) -> DataFrame:
 
 
 def open_documents(documents: DataFrame) -> DataFrame:
-    """Add each document's ``verdict`` and ``records``, the JSON texts of its stations (null unless usable)."""
+    """Add each document's ``verdict`` and ``records``, the JSON texts of its stations (null unless usable).
+
+    The ``body`` is kept only where it gave no records.
+    """
     answered, records = F.col("http_status") < _FIRST_HTTP_ERROR, F.col("records")
     verdict = (
         F.when(answered.isNull(), NO_RESPONSE)
@@ -56,7 +59,8 @@ def open_documents(documents: DataFrame) -> DataFrame:
     )
     stations = F.when(answered, parse_whole("body", _DOCUMENT_TYPE)["data"]["stations"])
     # Filters are not pushed below a generator, so none of them makes Spark parse a body again.
-    return documents.withColumn("records", F.explode(F.array(stations))).withColumn("verdict", verdict)
+    parsed = documents.withColumn("records", F.explode(F.array(stations)))
+    return parsed.withColumns({"verdict": verdict, "body": F.when(verdict != GOOD, F.col("body"))})
 
 
 def decode_records(opened: DataFrame, schema: T.StructType) -> DataFrame:
@@ -65,29 +69,24 @@ def decode_records(opened: DataFrame, schema: T.StructType) -> DataFrame:
     Nested objects become dotted columns and lists JSON text. ``outcome`` tells the rows to stage
     from those to set aside, which carry a ``reason`` and their original ``content``.
     """
-    rows = opened.select(
-        "system_id",
-        "poll_id",
-        "fetched_at",
-        "landed_at",
-        "verdict",
-        F.when(F.col("verdict") != GOOD, F.col("body")).alias("unusable_body"),
-        "records",
-    )
-    rows = rows.select("*", F.posexplode_outer("records").alias("list_index", "record"))
+    rows = opened.select("*", F.posexplode_outer("records").alias("list_index", "record"))
     rows = rows.withColumn("fields", parse_fields("record", _read_as(schema)))
     values = {".".join(path): _leaf_value(path, data_type) for path, data_type in leaves(schema)}
-    identified = values["station_id"].isNotNull()
-    return rows.select(
-        "system_id",
-        "poll_id",
-        "list_index",
-        *(value.alias(name) for name, value in values.items()),
-        "fetched_at",
-        "landed_at",
-        F.when(identified, STAGED).otherwise(SET_ASIDE).alias("outcome"),
-        F.when(F.col("verdict") != GOOD, F.col("verdict")).when(~identified, NO_STATION_ID).alias("reason"),
-        F.when(~identified, F.coalesce("unusable_body", "record")).alias("content"),
+    unidentified = F.col("station_id").isNull()
+    return (
+        rows.withColumn("station_id", values.pop("station_id"))
+        .select(
+            "system_id",
+            "poll_id",
+            "list_index",
+            "station_id",
+            *(value.alias(name) for name, value in values.items()),
+            "fetched_at",
+            "landed_at",
+            F.when(unidentified, SET_ASIDE).otherwise(STAGED).alias("outcome"),
+            F.when(F.col("verdict") != GOOD, F.col("verdict")).when(unidentified, NO_STATION_ID).alias("reason"),
+            F.when(unidentified, F.coalesce("body", "record")).alias("content"),
+        )
     )
 
 

@@ -24,6 +24,9 @@ DOCUMENT_COLUMNS = """
     poll_id bigint, system_id bigint, fetched_at timestamp_ntz, landed_at timestamp_ntz, http_status int, body string
 """
 
+# These columns identify a poll and say which of two is newer.
+POLL_ORDER = ("fetched_at", "poll_id")
+
 _HTTP_OK = 200
 
 

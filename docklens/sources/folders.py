@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,9 +13,10 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._new_path = self._hadoop_class("Path")
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
@@ -31,6 +34,15 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Set the content of a small file."""
-        with closing(self._files.create(self._new_path(self._path, name))) as stream:
+        """Set the content of a small file. A crash leaves either the old content or the new."""
+        draft, final = self._new_path(self._path, f"_{uuid.uuid4().hex}.draft"), self._new_path(self._path, name)
+        with closing(self._files.create(draft)) as stream:
             stream.write(text.encode())
+        rename_option = self._hadoop_class("Options$Rename")
+        overwrite = self._gateway.new_array(rename_option, 1)
+        overwrite[0] = rename_option.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, final, overwrite)
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")

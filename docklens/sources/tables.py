@@ -9,16 +9,17 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
+import functools
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from docklens.functions.clock import day_of, instant
-from docklens.functions.columns import verbatim
+from docklens.functions.columns import quoted
 from docklens.sources.folders import Folder
 
 _DEFINITION_FILE = "_table.json"
@@ -43,14 +44,16 @@ class Table:
         *,
         split_by: Sequence[str] = (),
         description: str = "",
+        column_descriptions: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.order_by = tuple(order_by)
         self._split_by = tuple(split_by)
         self._description = description
+        self._column_descriptions = column_descriptions or {}
 
-    @property
+    @functools.cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
@@ -90,7 +93,9 @@ class Table:
         return json.loads(self._folder.read_text(_DEFINITION_FILE))
 
     def _define(self, schema: StructType) -> None:
-        definition = {"description": self._description, "schema": schema.jsonValue()}
+        comments = {name: {"comment": text} for name, text in self._column_descriptions.items()}
+        columns = [StructField(field.name, field.dataType, metadata=comments.get(field.name)) for field in schema]
+        definition = {"description": self._description, "schema": StructType(columns).jsonValue()}
         self._folder.write_text(_DEFINITION_FILE, json.dumps(definition, indent=2))
 
     def _widen_for(self, incoming: StructType) -> None:
@@ -106,7 +111,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return files.select(*map(verbatim, schema.names))
+        return files.selectExpr(*map(quoted, schema.names))
 
     def _derived_partitions(self) -> dict[str, Column]:
         return {}
@@ -152,20 +157,15 @@ class PartitionedTable(Table):
         self._widen_for(rows.schema)
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> int:
-        """Insert rows, each replacing the stored row with its key; returns the rows (re)written.
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, each replacing the stored row with its key.
 
         The key must determine the partition. Repeating an upsert changes nothing.
         """
-        if not self.exists():
-            return self.replace(changes)
-        touched = self.partitions_of(changes)
-        if not touched:
-            return 0
-        shared = [name for name in self.stored_partitions() if name in touched]
-        replacing = changes.where(self.partition().cast("string").isin(shared))
-        kept = self._scan_partitions(shared).join(replacing, list(key), "left_anti")
-        return self.replace_partitions(changes.unionByName(kept, allowMissingColumns=True))
+        if self.exists():
+            stored = self.read_partitions(self.partitions_of(changes))
+            changes = changes.unionByName(stored.join(changes, list(key), "left_anti"))
+        self.replace_partitions(changes)
 
     def _scan_partitions(self, names: Sequence[str]) -> DataFrame:
         return self._scan([f"{self.path}/{self._PARTITION_COLUMN}={name}" for name in names])
@@ -193,6 +193,15 @@ class DailyTable(PartitionedTable):
         days = [day for day in self.stored_partitions() if day >= moment.date().isoformat()]
         return self._scan_partitions(days).where(F.col(self.time) >= instant(moment))
 
+    def upsert_from(self, moment: datetime, changes: DataFrame, key: Sequence[str]) -> None:
+        """An :meth:`upsert` of rows at or after the table's high-water mark, given as ``moment``.
+
+        Only rows right at the mark can have a stored counterpart, so only those are compared.
+        """
+        at_mark = changes.where(F.col(self.time) == instant(moment))
+        kept = self.read_partitions([moment.date().isoformat()]).join(at_mark, list(key), "left_anti")
+        self.replace_partitions(changes.unionByName(kept))
+
     def high_water_mark(self, column: str | None = None) -> datetime | None:
         """The largest time in the newest partition; None for an absent or empty table."""
         newest = self.stored_partitions()[-1:] if self.exists() else []

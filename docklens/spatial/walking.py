@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import hour_from_number, hour_number
 from docklens.functions.columns import sum_or_zero
-from docklens.functions.geo import cube, is_located, position_m
+from docklens.functions.geo import cube, is_located
 from docklens.functions.occupancy import EMPTY, NORMAL, has_status, is_rated
 from docklens.operators.components import connected_components
 from docklens.operators.grouping import with_group_totals
@@ -95,7 +95,7 @@ def _with_components(points: DataFrame, radius_m: float) -> DataFrame:
     Points in one cube half the radius wide are linked in any case, so such cubes are the nodes.
     That bounds the nodes and edges of an area however crowded it is.
     """
-    points = cut_lineage(points.withColumn("node", cube(position_m(), radius_m / 2)))
+    points = cut_lineage(points.withColumn("node", cube(radius_m / 2)))
     spots = points.select("graph", "node", "lat", "lon").distinct()
     edges = (
         join_within(spots, spots, radius_m, on=["graph"])

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklens.plans.models import FACT_COLUMNS, station_dimension
 from docklens.plans.storage import BY_STATION, Storage
@@ -47,6 +50,15 @@ def stream_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read().select(*FACT_COLUMNS)
 
 
+def stream_windowed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly fact from watermarked one-hour windows, waiting as long as the slowest row took to be staged."""
+    fact = Storage.scratch(spark).fact
+    delay = F.col("staged_at") - F.col("fetched_at")
+    lateness = read_status(spark, data_dir).agg(F.max(delay) - F.min(delay)).first()[0] or timedelta(0)
+    _replay_status(spark, data_dir, _COUNTS, lambda stream: marts.maintain_windowed_fact(stream, fact, lateness))
+    return fact.read()
+
+
 def stream_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station report as kept current by a stream of status rows."""
     report = Storage.scratch(spark).hour_table("marts", "live_station_metrics")
