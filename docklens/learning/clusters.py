@@ -39,11 +39,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        starts = [
-            KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="cluster_id")
-            for seed in range(_STARTS)
-        ]
-        models = side_by_side(profiles.sparkSession, *(functools.partial(start.fit, profiles) for start in starts))
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row", predictionCol="cluster_id")
+        starts = (functools.partial(kmeans.fit, profiles, {kmeans.seed: seed}) for seed in range(_STARTS))
+        models = side_by_side(profiles.sparkSession, *starts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     rates = [F.col("profile")[hour] for hour in range(HOURS_PER_DAY)]

@@ -30,6 +30,7 @@ class Storage:
 
         self.info = Table(spark, self.path("warehouse", INFO_TABLE), BY_STATION)
         self.status = self.poll_table("warehouse", STATUS_TABLE)
+        self.rejected_status = DailyTable(spark, self.path("warehouse", "rejected_status"), ["poll_id"], time="fetched_at")
 
         self.dimension = Table(spark, self.path("marts", DIMENSION.name), BY_STATION, **_documentation(DIMENSION))
         self.fact = self.hour_table("marts", FACT.name, **_documentation(FACT))

@@ -28,9 +28,8 @@ def _replay_status(spark: SparkSession, data_dir: str, columns: tuple[str, ...],
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's status table after loading each landed document exactly once, across restarts."""
     storage = Storage.scratch(spark)
-    rejects = DailyTable(spark, storage.path("warehouse", "rejected_station_status"), ["poll_id"], time="fetched_at")
     documents = read_landed(spark, data_dir, STATUS_FEED)
-    replay(documents, "landed_at", lambda stream: loads.ingest_status(stream, storage.status, rejects))
+    replay(documents, "landed_at", lambda stream: loads.ingest_status(stream, storage.status, storage.rejected_status))
     return storage.status.read().select(
         "system_id", "poll_id", "list_index", *STATUS_FEED.core_schema().names, "fetched_at"
     )

@@ -20,24 +20,23 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 class Inbox:
-    """A scratch folder of Parquet files that a job reads as a stream, with that job's checkpoint."""
+    """A folder of Parquet files that a job reads as a stream, with that job's checkpoint."""
 
-    def __init__(self, job: Job, like: DataFrame) -> None:
-        workspace = new_workspace(like.sparkSession, "stream")
+    def __init__(self, job: Job, workspace: str) -> None:
         self._job = job
-        self._folder, self._checkpoint = f"{workspace}/inbox", f"{workspace}/checkpoint"
+        self.folder, self.checkpoint = f"{workspace}/inbox", f"{workspace}/checkpoint"
 
     def deliver(self, rows: DataFrame) -> None:
         """Land rows, then start the job from its stored progress and let it catch up."""
-        rows.write.mode("append").parquet(self._folder)
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._folder)
-        catch_up(self._job(stream), self._checkpoint)
+        rows.write.mode("append").parquet(self.folder)
+        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self.folder)
+        catch_up(self._job(stream), self.checkpoint)
 
 
 def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = 3) -> None:
     """Feed a table to a job in order of its ``arrival`` time, restarting the job for each delivery."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    inbox = Inbox(job, like=rows)
+    inbox = Inbox(job, new_workspace(rows.sparkSession, "stream"))
     for delivery in range(1, deliveries if first is not None else 0):
         has_arrived = F.col(arrival) <= instant(first + (last - first) * delivery / deliveries)
         inbox.deliver(rows.where(has_arrived))
