@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import HOURS_PER_DAY, day_of, hour_number, hour_start, hours
 from docklens.functions.json_values import parse_fields, parse_whole, text_value
 from docklens.functions.occupancy import EMPTY, FULL, has_status, is_rated
-from docklens.operators.lookup import fits_broadcast
 from docklens.operators.ranking import top_per_group
+from docklens.operators.skew import fits_broadcast
 from docklens.runtime import cut_lineage
 
 ALL = "All"

@@ -1,18 +1,19 @@
 """What happened between a station's consecutive readings.
 
-A single station may hold a large share of all readings, so everything here goes through
-:mod:`docklens.operators.sequences` rather than a window per station.
+A *reading* is the last inserted status row of a station and poll. A single station may hold a large
+share of all rows, so every job here runs through :func:`along_readings`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, day_of, epoch_micros, hour_from_number, hours
 from docklens.functions.columns import floor_divide
-from docklens.operators.sequences import state_runs, with_next, with_previous
-from docklens.plans.models import readings
+from docklens.operators.sequences import Timeline, along_timelines
 
 # A reading says nothing about the station once it is older than this.
 READING_LIFE_HOURS = 2
@@ -20,13 +21,34 @@ READING_LIFE_HOURS = 2
 _IN_SERVICE = "in_service"
 
 
+def along_readings(status: DataFrame, job: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
+    """Run a job on the readings of every station, with the timeline that suits the station's size."""
+
+    def on_readings(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return job(timeline.latest_versions(rows, "record_id"), timeline)
+
+    return along_timelines(status, "station_id", "fetched_at", on_readings)
+
+
+def count_steps(readings: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each reading that closely follows another with a usable bike count, and the ``change`` between the two."""
+    counted = readings.where(F.col("num_bikes_available") >= 0)
+    return (
+        timeline.with_previous(counted, "fetched_at", "num_bikes_available")
+        .where(F.col("fetched_at") <= F.col("previous_fetched_at") + hours(READING_LIFE_HOURS))
+        .withColumn("change", F.col("num_bikes_available") - F.col("previous_num_bikes_available"))
+    )
+
+
 def daily_flows(status: DataFrame) -> DataFrame:
     """Bikes that reached and left each station per day, as far as changes between readings show them."""
-    counted = readings(status).where(F.col("num_bikes_available") >= 0)
-    steps = with_previous(counted, ["station_id"], ["fetched_at"], ["fetched_at", "num_bikes_available"])
-    change = F.col("num_bikes_available") - F.col("previous_num_bikes_available")
+    return along_readings(status, _daily_flows)
+
+
+def _daily_flows(readings: DataFrame, timeline: Timeline) -> DataFrame:
+    change = F.col("change")
     return (
-        steps.where(F.col("fetched_at") <= F.col("previous_fetched_at") + hours(READING_LIFE_HOURS))
+        count_steps(readings, timeline)
         .groupBy("station_id", day_of("fetched_at").alias("flow_date"))
         .agg(
             F.count("*").alias("step_count"),
@@ -40,12 +62,16 @@ def daily_flows(status: DataFrame) -> DataFrame:
 
 def time_weighted_availability(status: DataFrame) -> DataFrame:
     """Hourly availability in which each reading counts for as long as it stood, not once per poll."""
+    return along_readings(status, _time_weighted_availability)
+
+
+def _time_weighted_availability(readings: DataFrame, timeline: Timeline) -> DataFrame:
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
     start, end, hour, micros = F.col("start"), F.col("end"), F.col("hour"), F.col("micros")
-    complete = readings(status).where((bikes >= 0) & (docks >= 0)).withColumn("start", epoch_micros("fetched_at"))
+    complete = readings.where((bikes >= 0) & (docks >= 0)).withColumn("start", epoch_micros("fetched_at"))
     hours_touched = F.sequence(floor_divide(start, MICROS_PER_HOUR), floor_divide(end - 1, MICROS_PER_HOUR))
     pieces = (
-        with_next(complete, ["station_id"], ["fetched_at"], ["start"])
+        timeline.with_next(complete, "start")
         .withColumn("end", F.least("next_start", start + READING_LIFE_HOURS * MICROS_PER_HOUR))
         .withColumn("hour", F.explode(hours_touched))
         .withColumn("micros", F.least(end, (hour + 1) * MICROS_PER_HOUR) - F.greatest(start, hour * MICROS_PER_HOUR))
@@ -61,6 +87,10 @@ def time_weighted_availability(status: DataFrame) -> DataFrame:
 
 def service_outages(status: DataFrame) -> DataFrame:
     """Each run of readings in which a station was not installed, closed, not renting or not taking returns."""
+    return along_readings(status, _service_outages)
+
+
+def _service_outages(readings: DataFrame, timeline: Timeline) -> DataFrame:
     no_rentals, no_returns = F.col("is_renting") == 0, F.col("is_returning") == 0
     state = (
         F.when(F.col("is_installed") == 0, "not_installed")
@@ -69,7 +99,7 @@ def service_outages(status: DataFrame) -> DataFrame:
         .when(no_returns, "no_returns")
         .otherwise(_IN_SERVICE)
     )
-    runs = state_runs(readings(status).withColumn("outage_type", state), ["station_id"], "fetched_at", "outage_type")
+    runs = timeline.runs(readings.withColumn("outage_type", state), "outage_type")
     return runs.where(F.col("outage_type") != _IN_SERVICE).select(
         "station_id", "started_at", "ended_at", "outage_type", F.col("rows").alias("readings")
     )

@@ -6,14 +6,15 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from docklens.dashboard import panels
 from docklens.functions.occupancy import STATUSES
+from docklens.plans.backfill import Days, backfill
 from docklens.plans.catalog import MODELS
-from docklens.plans.gate import QualityGateError, check_stored_models
+from docklens.plans.gate import GateReport, QualityGateError, check_stored_models
 from docklens.plans.hourly import run_hourly
 from docklens.plans.loads import Mode, load_table
 from docklens.plans.marts import Reprocess, Sources, build_marts
@@ -61,7 +62,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new status JSON files straight into the warehouse, late ones too, each exactly once."""
     storage = Storage(spark, args.storage)
-    job = ingest_status(read_json_files(spark, args.folder, streaming=True), storage.status, storage.rejected_status)
+    job = ingest_status(read_json_files(spark, args.folder, streaming=True), storage.status, storage.rejects)
     catch_up(job, storage.path("progress", "status_stream"))
 
 
@@ -73,11 +74,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     print("built", ", ".join(built))
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild some past days from staging, which brings in the rows that arrived too late for the hourly job."""
+    _print_verdict(backfill(Storage(spark, args.storage), Days(args.first_day, args.last_day)))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run every assertion over the whole of the stored models."""
-    gate = check_stored_models(Storage(spark, args.storage), recheck_history=True)
-    for result in gate.results:
-        print(f"{result.model}.{result.column_name} {result.assertion}: {result.failures} of {result.rows_checked} fail")
+    _print_verdict(check_stored_models(Storage(spark, args.storage), recheck_history=True))
+
+
+def _print_verdict(gate: GateReport) -> None:
+    for model, column, assertion, rows_checked, failures in gate.results:
+        print(f"{model}.{column} {assertion}: {failures} of {rows_checked} fail")
     gate.raise_if_failed()
 
 
@@ -130,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--full-refresh", action="store_true", help="ignore stored marks and rebuild all history")
     for options in (run, build):
         options.add_argument("--reprocess", type=Reprocess, choices=list(Reprocess), default=Reprocess.AFTER_MARK)
+    repair = add("backfill", _backfill, "storage")
+    for day in ("first_day", "last_day"):
+        repair.add_argument(day, type=date.fromisoformat)
     add("check", _check, "storage")
     add("describe", _describe, "storage")
     dashboard = add("dashboard", _dashboard, "storage")

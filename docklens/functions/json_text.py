@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 # Everything up to the next comma or colon that stands outside a string.
 _UP_TO_SEPARATOR = r'\G((?:[^",:]++|"(?:[^"\\]++|\\.)*+")*+[,:])'
+# Text that needs no escapes, and JSON whose escapes need no attention.
+_PLAIN_TEXT = r"\A[ !#-\[\]-~]*+\z"
+_PLAIN_JSON = r"\A[ -\[\]-~]*+\z"
 # A \u escape, a run of characters that need one, or a run that stays as it is.
 _ESCAPE_TOKEN = r"\\u[0-9A-Fa-f]{4}|[^ -~]++|(?:[ -\[\]-~]++|\\[^u])++"
 
@@ -23,7 +26,8 @@ _PLAIN_FROM, _PLAIN_BELOW = 1e-4, 1e16
 
 def restyle_json(compact: Column) -> Column:
     """Compact JSON text in the stored format, with its keys in the same order."""
-    return _ascii_only(F.regexp_replace(compact, _UP_TO_SEPARATOR, "$1 "))
+    escaped = F.when(compact.rlike(_PLAIN_JSON), compact).otherwise(_ascii_only(compact))
+    return F.regexp_replace(escaped, _UP_TO_SEPARATOR, "$1 ")
 
 
 def json_text(value: Column, data_type: T.DataType) -> Column:
@@ -31,13 +35,9 @@ def json_text(value: Column, data_type: T.DataType) -> Column:
 
     Null stays null. Null struct fields are left out; null list items and NaN become ``null``.
     """
-    return _ascii_only(_render(value, data_type))
-
-
-def _render(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         members = [
-            F.concat(F.lit(json.dumps(field.name) + ": "), _render(value[field.name], field.dataType))
+            F.concat(F.lit(json.dumps(field.name) + ": "), json_text(value[field.name], field.dataType))
             for field in data_type
         ]
         text = _enclose("{", F.concat_ws(", ", *members), "}")
@@ -45,7 +45,7 @@ def _render(value: Column, data_type: T.DataType) -> Column:
         members = F.transform(F.map_entries(value), lambda entry: _render_entry(entry, data_type.valueType))
         text = _enclose("{", F.array_join(members, ", "), "}")
     elif isinstance(data_type, T.ArrayType):
-        items = F.transform(value, lambda item: _render(item, data_type.elementType))
+        items = F.transform(value, lambda item: json_text(item, data_type.elementType))
         text = _enclose("[", F.array_join(items, ", ", "null"), "]")
     elif isinstance(data_type, T.FloatType | T.DoubleType):
         text = _render_float(value)
@@ -61,12 +61,13 @@ def _enclose(opening: str, content: Column, closing: str) -> Column:
 
 
 def _render_entry(entry: Column, value_type: T.DataType) -> Column:
-    value = F.coalesce(_render(entry["value"], value_type), F.lit("null"))
+    value = F.coalesce(json_text(entry["value"], value_type), F.lit("null"))
     return F.concat(_render_string(entry["key"].cast("string")), F.lit(": "), value)
 
 
 def _render_string(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = _ascii_only(F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+    return F.when(text.rlike(_PLAIN_TEXT), _enclose('"', text, '"')).otherwise(escaped)
 
 
 def _render_float(number: Column) -> Column:

@@ -17,8 +17,13 @@ UNKNOWN_COLOR = "#808080"
 
 
 def percent_of_capacity(amount: str) -> Column:
-    """A column as a percentage with two decimals, never clamped; 0 without a positive ``capacity``."""
-    return F.expr(f"if(capacity > 0, round({amount} / capacity * 100, 2), 0)")
+    """A column as a percentage with two decimals, never clamped; 0 without a positive ``capacity``.
+
+    Halves round away from zero. Spark's ``round`` is avoided because it turns every double into text.
+    """
+    exact = f"({amount} / capacity * 100 * 100)"
+    rounded = f"if(abs({exact} - rint({exact})) = 0.5, {exact} + sign({amount}) / 2, rint({exact}) + 0)"
+    return F.expr(f"if(capacity > 0, {rounded} / 100, 0)")
 
 
 def health_class(rate: str) -> Column:

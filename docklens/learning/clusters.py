@@ -35,7 +35,8 @@ def weekday_profiles(report: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Each profiled station with its k-means cluster and its distance from that cluster's mean profile."""
-    profiles = cut_lineage(profiles.sortWithinPartitions("station_id").withColumn("features", array_to_vector("profile")))
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+    profiles = cut_lineage(vectors.sortWithinPartitions("station_id"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:

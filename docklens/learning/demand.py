@@ -7,15 +7,15 @@ rental and a return between the same two polls cancel out, so the estimates are
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.analytics.timelines import READING_LIFE_HOURS
+from docklens.analytics.timelines import READING_LIFE_HOURS, along_readings
 from docklens.functions.clock import MICROS_PER_HOUR, day_of, hour_start, is_weekend, micros_between
 from docklens.functions.columns import any_of, sum_or_zero
-from docklens.operators.lookup import join_lookup
-from docklens.operators.sequences import with_previous
-from docklens.plans.models import readings
+from docklens.operators.sequences import Timeline
 from docklens.quality.audits import SERVICE_FLAGS
 from docklens.runtime import cut_lineage
 
@@ -36,9 +36,8 @@ def lost_trips(status: DataFrame, dimension: DataFrame) -> DataFrame:
     A station's demand is learned per hour of the day, for weekdays and weekends. Where it was seldom
     able to serve at that time, the rate leans on the network's rhythm scaled to the station's size.
     """
-    hourly = cut_lineage(_hourly_activity(status, dimension)).withColumns(
-        {"weekend": is_weekend("hour_ts"), "hour_of_day": F.hour("hour_ts")}
-    )
+    activity = along_readings(status, functools.partial(_hourly_activity, dimension.select("station_id", "capacity")))
+    hourly = cut_lineage(activity).withColumns({"weekend": is_weekend("hour_ts"), "hour_of_day": F.hour("hour_ts")})
     rhythm = hourly.groupBy(*_SLOT).agg(
         *(_ratio(F.sum(f"free_{trip}"), F.sum(f"{trip}_open_hours")).alias(f"network_{trip}") for trip in _TRIPS)
     )
@@ -54,18 +53,18 @@ def lost_trips(status: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_activity(status: DataFrame, dimension: DataFrame) -> DataFrame:
+def _hourly_activity(capacities: DataFrame, readings: DataFrame, timeline: Timeline) -> DataFrame:
     """Steps between plausible readings of stations in service, summed up by the hour of their midpoint."""
     limit = F.when(F.col("capacity") > 0, F.col("capacity")).otherwise(_LARGEST_STATION)
     plausible = (
-        join_lookup(readings(status), dimension.select("station_id", "capacity"), "station_id", salt_by="fetched_at")
+        timeline.with_attributes(readings, capacities)
         .withColumnsRenamed({"num_bikes_available": "bikes", "num_docks_available": "docks"})
         .where(F.col("bikes").between(0, limit) & F.col("docks").between(0, limit))
         .withColumn("closed", any_of(F.col(flag).eqNullSafe(0) for flag in SERVICE_FLAGS))
     )
     length = F.col("length")
     steps = (
-        with_previous(plausible, ["station_id"], ["fetched_at"], ["fetched_at", "bikes", "docks", "closed"])
+        timeline.with_previous(plausible, "fetched_at", "bikes", "docks", "closed")
         .withColumn("length", micros_between("previous_fetched_at", "fetched_at") / MICROS_PER_HOUR)
         .where((length <= READING_LIFE_HOURS) & ~F.col("closed") & ~F.col("previous_closed"))
     )

@@ -51,5 +51,5 @@ def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -
     """The ridge-regression estimate of ``label``, as an expression. One aggregation gives the normal equations."""
     products = [F.sum(left * right) for left in features for right in (*features, label)]
     sums = np.array([value or 0.0 for value in training.agg(*products).first()]).reshape(len(features), -1)
-    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(features)), sums[:, -1])
-    return sum(feature * weight for feature, weight in zip(features, weights.round(_WEIGHT_DECIMALS).tolist(), strict=True))
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(features)), sums[:, -1]).round(_WEIGHT_DECIMALS)
+    return sum(feature * weight for feature, weight in zip(features, weights.tolist(), strict=True))

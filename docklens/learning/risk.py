@@ -57,7 +57,8 @@ def predict_status(report: DataFrame, train_before: datetime, hours_ahead: int =
     scores = scored.agg(_brier_score("p"), _brier_score("baseline")).first()
     _LOG.info("Brier score %s, against %s for going by the current status", *scores)
     probabilities = [f"p_{name}" for name in _OUTCOMES.values()]
-    return RiskForecast(scored.select("station_id", "hour_ts", "station_status", "later_status", *probabilities), *scores)
+    predictions = scored.select("station_id", "hour_ts", "station_status", "later_status", *probabilities)
+    return RiskForecast(predictions, *scores)
 
 
 def _examples(report: DataFrame, train_before: datetime, hours_ahead: int) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +61,20 @@ def require_columns(rows: DataFrame, required: Collection[str]) -> None:
         raise InvalidSourceError(f"missing columns: {', '.join(missing)}")
 
 
-def require_values(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise if any key is null. On Parquet the column statistics answer this without a scan."""
-    if failures := rows.where(any_of(NotNull(key).fails() for key in keys)).count():
-        raise InvalidSourceError(f"{failures} rows have a null in {', '.join(keys)}")
+@contextmanager
+def requiring_values(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The same rows, except that a job in the ``with`` block fails on meeting a null key.
+
+    The check rides along with that job, so it needs no pass of its own, and a write that it stops
+    commits nothing.
+    """
+    message = f"a row has a null in {', '.join(keys)}"
+    try:
+        yield rows.withColumns({key: F.coalesce(key, F.raise_error(message)) for key in keys})
+    except (PySparkException, Py4JJavaError) as error:
+        if message in str(error):
+            raise InvalidSourceError(message) from error
+        raise
 
 
 def failing_rows(rows: DataFrame, assertions: Sequence[RowAssertion]) -> DataFrame:

@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklens.operators.skew import MOST_BUSY_KEYS, busy_keys, fits_broadcast
 from docklens.runtime import cut_lineage
 
-BROADCAST_BYTES = 64 << 20
-
-# A key is busy if it may hold more than one in this many rows; it is then split this many ways.
-_SALTS = 1_000
-
-
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether the measured size of ``rows``, as JSON text, is within the limit."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= limit_bytes
+# A key that is not split holds at most one in this many rows, and so does each part of one that is.
+_SALTS = MOST_BUSY_KEYS
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: str,
+    after_shuffle: Callable[[DataFrame], DataFrame] = lambda joined: joined,
 ) -> DataFrame:
     """Add the columns of a lookup table with one row per key; rows without a match get nulls.
 
-    A lookup that proves small is broadcast. Otherwise both sides are shuffled, with the rows of busy
-    keys split by ``salt_by`` and those keys' lookup rows repeated to match.
+    A lookup that proves small is broadcast, and ``rows`` stay where they are. Otherwise both sides
+    are shuffled, with the rows of busy keys split by ``salt_by`` and those keys' lookup rows
+    repeated to match; ``after_shuffle`` can then restore an order that the caller relies on.
     """
     lookup = cut_lineage(lookup)
-    if fits_broadcast(lookup, broadcast_bytes):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
 
-    fingerprint = F.xxhash64(key)
-    (busy,) = rows.select(fingerprint.alias("key")).freqItems(["key"], support=1 / _SALTS).first()
-    salts = F.when(fingerprint.isin(busy), _SALTS).otherwise(1)
+    salts = F.when(F.col(key).isin(busy_keys(rows, key)), _SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return after_shuffle(salted.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt"))

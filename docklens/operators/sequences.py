@@ -1,101 +1,132 @@
 """Neighbouring rows and runs along each key's timeline, for keys of any size.
 
-A window partitioned by the key alone would sort a busy key's whole history in one task. Here a
-timeline is first handled hour by hour. Only the first and last row of each hour then meet in the
-key's own window, which therefore holds at most two rows per hour however often the key reports.
+A window per key costs one shuffle and one sort, but would put a busy key's whole history in one
+task. :func:`along_timelines` therefore gives ordinary keys a :class:`Timeline` and busy ones a
+:class:`SplitTimeline`, which offers the same operations with the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import hour_number
+from docklens.functions.clock import MICROS_PER_SECOND, epoch_micros
+from docklens.functions.columns import floor_divide
+from docklens.operators.grouping import keep_last
+from docklens.operators.lookup import join_lookup
+from docklens.operators.skew import MOST_BUSY_KEYS, busy_keys
 
+_BLOCK_MICROS = 300 * MICROS_PER_SECOND
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add ``previous_<name>`` for each of ``values``, null on a key's first row.
 
-    ``order`` starts with a timestamp column and must tell all rows of a key apart.
+class Timeline:
+    """Each key's rows in ``order``, which starts with a timestamp column, in one window per key.
+
+    All operations share that window's shuffle and sort, and so does a later aggregation by key.
     """
-    return _with_neighbour(rows, keys, order, {f"previous_{name}": name for name in values}, -1)
 
+    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.keys, self.order, self.time = list(keys), list(order), order[0]
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add ``next_<name>`` for each of ``values``, null on a key's last row; see :func:`with_previous`."""
-    return _with_neighbour(rows, keys, order, {f"next_{name}": name for name in values}, 1)
+    def latest_versions(self, rows: DataFrame, version: str) -> DataFrame:
+        """One row per place in the order, that with the highest ``version``. The other operations need this."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order, version)
+        place = F.struct(*self.order)
+        marked = rows.withColumn("_superseded", F.lead(place).over(window).eqNullSafe(place))
+        return marked.where(~F.col("_superseded")).drop("_superseded")
 
+    def with_attributes(self, rows: DataFrame, attributes: DataFrame) -> DataFrame:
+        """Add the columns of a table with one row per key, or nulls."""
+        return rows.join(attributes, self.keys, "left")
 
-def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sources: dict[str, str], step: int
-) -> DataFrame:
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    local = rows.withColumn("_hour", hour_number(order[0])).withColumns(
-        {name: F.lead(source, step).over(in_hour) for name, source in sources.items()}
-        | {
-            "_looks_out": F.lead("_hour", step).over(in_hour).isNull(),
-            "_looked_at": F.lead("_hour", -step).over(in_hour).isNull(),
-        }
-    )
-    across = _across_hours(keys, F.col("_looks_out") | F.col("_looked_at"), order)
-    stitched = {
-        name: F.when(F.col("_looks_out"), F.lead(source, step).over(across)).otherwise(F.col(name))
-        for name, source in sources.items()
-    }
-    return local.withColumns(stitched).drop("_hour", "_looks_out", "_looked_at")
+    def with_previous(self, rows: DataFrame, *values: str) -> DataFrame:
+        """Add ``previous_<name>`` for each of ``values``, null on a key's first row."""
+        return self._with_neighbour(rows, {f"previous_{name}": name for name in values}, -1)
+
+    def with_next(self, rows: DataFrame, *values: str) -> DataFrame:
+        """Add ``next_<name>`` for each of ``values``, null on a key's last row."""
+        return self._with_neighbour(rows, {f"next_{name}": name for name in values}, 1)
 
+    def runs(self, rows: DataFrame, state: str) -> DataFrame:
+        """Collapse consecutive rows of a key that share a non-null ``state``.
 
-def _across_hours(keys: Sequence[str], at_hour_edge: Column, order: Sequence[str]) -> WindowSpec:
-    """One partition for a key's hour-edge rows; all other rows stay apart with their own hour."""
-    return Window.partitionBy(*keys, F.when(~at_hour_edge, F.col("_hour"))).orderBy(*order)
+        Each run has ``started_at``, its number of ``rows`` and ``ended_at``, which is the start of
+        the next run or null.
+        """
+        return _runs_within(rows, self.keys, self.time, state).drop("_place")
 
+    def _with_neighbour(self, rows: DataFrame, sources: dict[str, str], step: int) -> DataFrame:
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return rows.withColumns({name: F.lead(source, step).over(window) for name, source in sources.items()})
 
-def state_runs(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
-    """Collapse consecutive rows of a key that share a non-null ``state``.
 
-    ``time`` must tell all rows of a key apart. Each run has ``started_at``, its number of ``rows``
-    and ``ended_at``, which is the start of the next run or null.
+class SplitTimeline(Timeline):
+    """A timeline that is first handled in blocks of five minutes, each in a window of its own.
+
+    Only the first and last row of each block then meet in the key's window, whose size is thereby
+    bounded by the calendar, however often the key reports.
     """
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy("started_at")
-    starts = (
-        rows.select(*keys, state, F.col(time).alias("started_at"), hour_number(time).alias("_hour"))
-        .withColumns(
+
+    def latest_versions(self, rows: DataFrame, version: str) -> DataFrame:
+        return keep_last(rows, [*self.keys, *self.order], [version])
+
+    def with_attributes(self, rows: DataFrame, attributes: DataFrame) -> DataFrame:
+        (key,) = self.keys
+        return join_lookup(rows, attributes, key, salt_by=self.time)
+
+    def runs(self, rows: DataFrame, state: str) -> DataFrame:
+        pieces = _runs_within(self._with_block(rows), [*self.keys, "_block"], self.time, state)
+        opens_block = F.col("_place") == 1
+        lane = Window.partitionBy(*self.keys, "_lane").orderBy("started_at")
+        linked = pieces.withColumn("_lane", _lane(opens_block | F.col("ended_at").isNull())).withColumns(
             {
-                "_place": F.row_number().over(in_hour),
-                "_hour_rows": F.count("*").over(_whole(in_hour)),
-                "_continues": F.col(state).eqNullSafe(F.lag(state).over(in_hour)),
+                "_continues": opens_block & F.col(state).eqNullSafe(F.lag(state).over(lane)),
+                "ended_at": F.coalesce("ended_at", F.lead("started_at").over(lane)),
             }
         )
-        .where(~F.col("_continues"))
-    )
-    pieces = starts.withColumns(
-        {
-            "rows": F.coalesce(F.lead("_place").over(in_hour), F.col("_hour_rows") + 1) - F.col("_place"),
-            "ended_at": F.lead("started_at").over(in_hour),
-        }
-    )
+        return (
+            linked.withColumn("_run", run_number(~F.col("_continues"), lane))
+            .groupBy(*self.keys, "_lane", "_run", state)
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max_by("ended_at", "started_at").alias("ended_at"),
+                F.sum("rows").alias("rows"),
+            )
+            .drop("_lane", "_run")
+        )
 
-    opens_hour = F.col("_place") == 1
-    pieces = pieces.withColumn("_lane", F.when(~opens_hour & F.col("ended_at").isNotNull(), F.col("_hour")))
-    lane = Window.partitionBy(*keys, "_lane").orderBy("started_at")
-    linked = pieces.withColumns(
-        {
-            "_continues": opens_hour & F.col(state).eqNullSafe(F.lag(state).over(lane)),
-            "ended_at": F.coalesce("ended_at", F.lead("started_at").over(lane)),
-        }
-    )
-    return (
-        linked.withColumn("_run", run_number(~F.col("_continues"), lane))
-        .groupBy(*keys, "_lane", "_run", state)
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max_by("ended_at", "started_at").alias("ended_at"),
-            F.sum("rows").alias("rows"),
+    def _with_neighbour(self, rows: DataFrame, sources: dict[str, str], step: int) -> DataFrame:
+        block = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        local = self._with_block(rows).withColumns(
+            {name: F.lead(source, step).over(block) for name, source in sources.items()}
+            | {
+                "_looks_out": F.lead("_block", step).over(block).isNull(),
+                "_looked_at": F.lead("_block", -step).over(block).isNull(),
+            }
         )
-        .drop("_lane", "_run")
-    )
+        lane = Window.partitionBy(*self.keys, _lane(F.col("_looks_out") | F.col("_looked_at"))).orderBy(*self.order)
+        stitched = {
+            name: F.when(F.col("_looks_out"), F.lead(source, step).over(lane)).otherwise(F.col(name))
+            for name, source in sources.items()
+        }
+        return local.withColumns(stitched).drop("_block", "_looks_out", "_looked_at")
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", floor_divide(epoch_micros(self.time), _BLOCK_MICROS))
+
+
+def along_timelines(rows: DataFrame, key: str, time: str, job: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
+    """Run a job that treats every key on its own, splitting only the keys that are too large for one task."""
+    whole, split = Timeline([key], [time]), SplitTimeline([key], [time])
+    busy = busy_keys(rows, key)
+    if not busy:
+        return job(rows, whole)
+    if len(busy) == MOST_BUSY_KEYS:
+        return job(rows, split)
+    is_busy = F.col(key).isin(busy) | F.col(key).isNull()
+    return job(rows.where(~is_busy), whole).unionByName(job(rows.where(is_busy), split))
 
 
 def run_number(starts_run: Column, timeline: WindowSpec) -> Column:
@@ -103,5 +134,27 @@ def run_number(starts_run: Column, timeline: WindowSpec) -> Column:
     return F.count_if(starts_run).over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _lane(at_block_edge: Column) -> Column:
+    """One lane for the edges of all a key's blocks; every other row stays apart with its own block."""
+    return F.when(~at_block_edge, F.col("_block"))
+
+
+def _runs_within(rows: DataFrame, group: Sequence[str], time: str, state: str) -> DataFrame:
+    """Each group's runs, with the ``_place`` of their first row."""
+    in_order = Window.partitionBy(*group).orderBy(time)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = rows.withColumns(
+        {
+            "_place": F.row_number().over(in_order),
+            "_size": F.count("*").over(whole),
+            "_continues": F.col(state).eqNullSafe(F.lag(state).over(in_order)),
+        }
+    ).where(~F.col("_continues"))
+    return starts.select(
+        *group,
+        state,
+        "_place",
+        F.col(time).alias("started_at"),
+        F.lead(time).over(in_order).alias("ended_at"),
+        (F.coalesce(F.lead("_place").over(in_order), F.col("_size") + 1) - F.col("_place")).alias("rows"),
+    )

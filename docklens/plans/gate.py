@@ -34,9 +34,8 @@ class QualityGateError(Exception):
 
     def __init__(self, failed: list[AssertionResult]) -> None:
         self.failed = failed
-        super().__init__(
-            "; ".join(f"{each.assertion} on {each.model}.{each.column_name}: {each.failures} failing" for each in failed)
-        )
+        lines = (f"{each.assertion} on {each.model}.{each.column_name}: {each.failures} failing" for each in failed)
+        super().__init__("; ".join(lines))
 
 
 @dataclass(frozen=True)

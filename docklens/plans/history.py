@@ -18,7 +18,7 @@ from docklens.operators.asof import join_as_of
 from docklens.operators.grouping import keep_last
 from docklens.operators.lookup import join_lookup
 from docklens.operators.nested import encode_nested
-from docklens.operators.sequences import run_number, with_next
+from docklens.operators.sequences import SplitTimeline, run_number
 from docklens.sources.datasets import INFO_COLUMNS
 from docklens.sources.tables import no_rows
 
@@ -103,5 +103,5 @@ def _listings(history: DataFrame) -> DataFrame:
 
 
 def _with_next_snapshot(listings: DataFrame, history: DataFrame) -> DataFrame:
-    calendar = with_next(history.select("snapshot_at").distinct(), [], ["snapshot_at"], ["snapshot_at"])
+    calendar = SplitTimeline([], ["snapshot_at"]).with_next(history.select("snapshot_at").distinct(), "snapshot_at")
     return join_lookup(listings, calendar, "snapshot_at", salt_by="station_id")

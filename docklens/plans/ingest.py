@@ -1,8 +1,8 @@
 """Stage landed feed documents: information replaces the previous listing, status is appended.
 
-A staging table keeps its records in ``outcome=staged`` folders and what could not be used in
-``outcome=set_aside`` folders. One write fills both, so they cannot disagree after a crash, and
-together they are the record of which polls were handled.
+A staging table holds both its records and what could not be used, told apart by ``outcome``. One
+write stores both, so they cannot disagree after a crash, and together they are the record of which
+polls were handled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from docklens.functions.clock import instant
 from docklens.operators.grouping import keep_last
 from docklens.operators.nested import leaves
 from docklens.plans.discovery import widened_schema
-from docklens.runtime import cut_lineage, spread
+from docklens.runtime import spread
 from docklens.sources.documents import GOOD, STAGED, decode_records, distinct_polls, open_documents
 from docklens.sources.feeds import INFO_FEED, POLL_ORDER, STATUS_FEED
 from docklens.sources.tables import DailyTable, Table
@@ -45,10 +45,10 @@ def stage_info(documents: DataFrame, staging: Table, overlap: timedelta = LANDIN
     nothing usable, keeps its staged listing.
     """
     if staging.exists():
-        listing = cut_lineage(_updated_listing(staging.read(), documents, overlap))
+        listing = _updated_listing(staging.read(), documents, overlap)
     else:
         listing = decode_records(_newest(open_documents(spread(documents, "poll_id"))), INFO_FEED.record_schema())
-    fetched = staging.replace(listing, counting=F.col("outcome") == STAGED)
+    fetched = staging.replace(listing, staged=F.count_if(F.col("outcome") == STAGED)).staged
     _LOG.info("staged %d station listings in %s", fetched, staging.path)
     return IngestResult(fetched)
 
@@ -97,7 +97,7 @@ def stage_status(
     decoded = decode_records(opened, schema)
     if load_no is not None:
         decoded = decoded.withColumn("load_no", F.lit(load_no))
-    fetched = staging.append(decoded, counting=F.col("outcome") == STAGED)
+    fetched = staging.append(decoded, staged=F.count_if(F.col("outcome") == STAGED)).staged
     added = tuple(name for name in decoded.columns if stored and name not in stored)
     _LOG.info("staged %d status rows in %s; new columns: %s", fetched, staging.path, ", ".join(added) or "none")
     return IngestResult(fetched, added)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant
-from docklens.operators.assertions import require_columns, require_values
+from docklens.operators.assertions import require_columns, requiring_values
 from docklens.operators.normalize import normalize_text, normalize_types
 from docklens.plans.storage import INFO_TABLE, STATUS_TABLE, Storage
 from docklens.sources.feeds import INFO_FEED, STATUS_FEED
@@ -70,29 +70,32 @@ def load_full(listings: DataFrame, target: Table) -> LoadResult:
     if listings.isEmpty():
         return LoadResult("full", source_was_empty=True)
     require_columns(listings, INFO_FEED.required_keys)
-    require_values(listings, target.order_by)
-    return LoadResult("full", target.replace(normalize_text(normalize_types(listings))))
+    with requiring_values(normalize_types(listings), target.order_by) as checked:
+        return LoadResult("full", target.replace(normalize_text(checked)).rows)
 
 
 def load_incremental(status: DataFrame, target: DailyTable) -> LoadResult:
     """Append the status rows that are strictly newer than all stored ones.
 
-    The mark reaches the source's scan as a literal. Rows that turn up later with an older stamp are
-    never loaded; :func:`docklens.quality.audits.reconcile` shows what that has cost.
+    The mark reaches the source's scan as a literal, and the rows are copied without a shuffle. Rows
+    that turn up later with an older stamp are never loaded; :func:`docklens.quality.audits.reconcile`
+    shows what that has cost.
     """
     mark = target.high_water_mark()
     if status.isEmpty():
         return LoadResult("incremental", source_was_empty=True, mark_before=mark, mark_after=mark)
     require_columns(status, (*STATUS_FEED.required_keys, target.time))
     status = normalize_types(status)
-    is_new = F.lit(True) if mark is None else F.col(target.time) > instant(mark)
-    require_values(status.where(is_new | F.col(target.time).isNull()), target.order_by)
-    loaded = target.append(normalize_text(status.where(is_new)))
-    return LoadResult("incremental", loaded, mark_before=mark, mark_after=target.high_water_mark() if loaded else mark)
+    if mark is not None:
+        status = status.where((F.col(target.time) > instant(mark)) | F.col(target.time).isNull())
+    with requiring_values(status, target.order_by) as checked:
+        written = target.append(normalize_text(checked), newest=F.max(target.time))
+    return LoadResult("incremental", written.rows, mark_before=mark, mark_after=written.newest or mark)
 
 
 def load_generic(source: DataFrame, target: Table, mode: Mode) -> LoadResult:
     """Copy any table as it is."""
     if source.isEmpty():
         return LoadResult("generic", source_was_empty=True)
-    return LoadResult("generic", target.replace(source) if mode is Mode.REPLACE else target.append(source))
+    write = target.replace if mode is Mode.REPLACE else target.append
+    return LoadResult("generic", write(source).rows)

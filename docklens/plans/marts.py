@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant
+from docklens.operators.skew import fits_broadcast
 from docklens.plans.catalog import DIMENSION, FACT, MODELS, REPORT
-from docklens.plans.models import HOUR_KEY, hourly_fact, station_dimension, station_report
+from docklens.plans.models import HOUR_KEY, LISTING_COLUMNS, hourly_fact, station_dimension, station_report
 from docklens.plans.storage import Storage
 from docklens.runtime import cut_lineage, side_by_side
 
@@ -94,22 +95,35 @@ def build_fact(
     storage: Storage, status: DataFrame, full_refresh: bool = False, reprocess: Reprocess = Reprocess.AFTER_MARK
 ) -> None:
     """Aggregate the status rows past the fact's newest hour and upsert them; build in full if it has none."""
-    mark = None if full_refresh else storage.fact.high_water_mark()
+    fact = storage.fact
+    mark = None if full_refresh else fact.high_water_mark()
     if mark is None:
-        storage.fact.replace(hourly_fact(status))
+        fact.replace(fact.gathered(hourly_fact(status)))
     else:
-        storage.fact.upsert_from(mark, hourly_fact(status.where(reprocess.takes("fetched_at", mark))), [HOUR_KEY])
+        new_hours = hourly_fact(status.where(reprocess.takes("fetched_at", mark)))
+        fact.upsert_from(mark, fact.gathered(new_hours), [HOUR_KEY])
 
 
 def build_report(storage: Storage, full_refresh: bool = False, reprocess: Reprocess = Reprocess.AFTER_MARK) -> None:
     """Report the fact hours past the report's newest one; earlier rows keep the listing they were written with."""
-    dimension = storage.dimension.read()
     mark = None if full_refresh else storage.report.high_water_mark()
     if mark is None:
-        storage.report.replace(station_report(storage.fact.read(), dimension))
+        storage.report.replace(report_rows(storage, storage.fact.read()))
     else:
         new_hours = storage.fact.read_from(mark).where(reprocess.takes("hour_ts", mark))
-        storage.report.upsert_from(mark, station_report(new_hours, dimension), [HOUR_KEY])
+        storage.report.upsert_from(mark, report_rows(storage, new_hours), [HOUR_KEY])
+
+
+def report_rows(storage: Storage, fact: DataFrame) -> DataFrame:
+    """Rows of the stored fact joined to the stored dimension, ready to be written to the report.
+
+    The fact is already laid out like the report, so while the dimension fits in a broadcast no
+    shuffle is needed at all.
+    """
+    listing = storage.dimension.read().select(*LISTING_COLUMNS)
+    if fits_broadcast(listing):
+        return station_report(fact, F.broadcast(listing))
+    return storage.report.gathered(station_report(fact, listing))
 
 
 def refresh_fact(storage: Storage, status: DataFrame) -> DataFrame:

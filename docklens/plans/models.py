@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import hour_start
@@ -28,6 +28,9 @@ STATION_COLUMNS = (
     "electric_bike_surcharge_waiver",
 )
 
+# The dimension's columns that the report shows.
+LISTING_COLUMNS = ("station_id", "name", "short_name", "lat", "lon", "capacity")
+
 HOUR_KEY = "station_id_hour_ts"
 FACT_COLUMNS = ("station_id", "hour_ts", "avg_bikes_available", "avg_docks_available", "last_reported_ts", HOUR_KEY)
 REPORT_COLUMNS = (

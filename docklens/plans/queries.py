@@ -11,6 +11,7 @@ from docklens.functions.clock import hour_start, instant
 from docklens.functions.columns import quoted, sum_or_zero
 from docklens.operators.nested import encode_nested, flatten, is_nested
 from docklens.plans import history
+from docklens.plans.backfill import Days, backfill_fact
 from docklens.plans.catalog import DIMENSION, FACT, REPORT
 from docklens.plans.gate import GateReport, check_models
 from docklens.plans.hourly import Step, run_hourly
@@ -25,12 +26,12 @@ from docklens.plans.models import (
     station_dimension,
     station_report,
 )
-from docklens.plans.replay import FIRST_LANDING_RUN, STAGING_RUNS, staging_runs
+from docklens.plans.replay import FIRST_LANDING_RUN, FIRST_RUN_LATE_DAYS, STAGING_RUNS, staging_runs
 from docklens.plans.storage import INFO_TABLE, STATUS_TABLE, Storage
 from docklens.plans.totals import merge_new_status
-from docklens.runtime import side_by_side, small_frame, spread
+from docklens.runtime import cut_lineage, side_by_side, small_frame, spread
 from docklens.sources.datasets import read_info, read_info_history, read_status
-from docklens.sources.documents import staged_records
+from docklens.sources.documents import set_aside, staged_records
 from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_landed
 from docklens.sources.tables import Table, no_rows
 
@@ -87,6 +88,13 @@ def ingest_station_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_records(staging.read()).select(*_RECORD_ORIGIN, *STATUS_FEED.core_schema().names, "fetched_at")
 
 
+def ingest_status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status documents and records that staging set aside, each with its reason."""
+    staging = Storage.scratch(spark).staged_status
+    stage_status(read_landed(spark, data_dir, STATUS_FEED), staging)
+    return set_aside(staging.read()).drop("content")
+
+
 def status_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged status records after two loads that widen the table to whatever keys their documents have."""
     staging = Storage.scratch(spark).staged_status
@@ -167,7 +175,7 @@ def load_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table rewritten with one row per station and poll, and how many rows each one stands for."""
     compacted = Storage.scratch(spark).poll_table("warehouse", "compacted_station_status")
-    compacted.replace(readings(read_status(spark, data_dir), count_as="merged_rows"))
+    compacted.replace(compacted.gathered(readings(read_status(spark, data_dir), count_as="merged_rows")))
     return compacted.read()
 
 
@@ -189,7 +197,7 @@ def rpt_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station report, built in full: each station-hour with its occupancy, health class and map colour."""
     table = Storage.scratch(spark).report
     fact, dimension = hourly_fact(read_status(spark, data_dir)), station_dimension(read_info(spark, data_dir))
-    table.replace(station_report(fact, dimension))
+    table.replace(table.gathered(station_report(fact, dimension)))
     return table.read()
 
 
@@ -216,7 +224,7 @@ def marts_build_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marts_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on a regular build, and on one whose dimension keeps repeated listings."""
-    listings, fact = read_info(spark, data_dir), hourly_fact(read_status(spark, data_dir))
+    listings, fact = read_info(spark, data_dir), cut_lineage(hourly_fact(read_status(spark, data_dir)))
     dimensions = {"deduplicated": station_dimension(listings), "unmerged": listings.select(*STATION_COLUMNS)}
     builds = [{DIMENSION: each, REPORT: station_report(fact, each)} for each in dimensions.values()]
     shared, *own = side_by_side(spark, *(functools.partial(check_models, part) for part in ({FACT: fact}, *builds)))
@@ -240,6 +248,14 @@ def fct_full_refresh_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_fact(_replay_fact_builds(status), status)
 
 
+def fct_backfill_days(spark: SparkSession, data_dir: str, days: Days = FIRST_RUN_LATE_DAYS) -> DataFrame:
+    """The incrementally built fact after rebuilding a few of its days, which brings in their late rows."""
+    status = read_status(spark, data_dir)
+    storage = _replay_fact_builds(status)
+    backfill_fact(storage, status, days)
+    return storage.fact.read()
+
+
 def _replay_fact_builds(status: DataFrame) -> Storage:
     storage = Storage.scratch(status.sparkSession)
     for visible in staging_runs(status):

@@ -7,16 +7,20 @@ on the schedule below, each run seeing what had arrived by then.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant
+from docklens.plans.backfill import Days
 
 # When the replayed runs read staging; None is a last run that sees everything.
 STAGING_RUNS = (datetime(2025, 6, 16, 8, 30), datetime(2025, 6, 20, 17, 30), None)
 
+# Rows can be three days late, so these are the days that the first replayed run left incomplete.
+FIRST_RUN_LATE_DAYS = Days(date(2025, 6, 13), date(2025, 6, 16))
+
 # When the first of two replayed runs reads the landing folder.
 FIRST_LANDING_RUN = datetime(2025, 6, 24, 8, 30)
 

@@ -6,7 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+from docklens.functions.occupancy import station_hour_key
 from docklens.plans.catalog import COLUMN_DESCRIPTIONS, DIMENSION, FACT, REPORT, Model
+from docklens.plans.models import HOUR_KEY
 from docklens.runtime import new_workspace
 from docklens.sources.tables import DailyTable, Table
 
@@ -25,12 +27,12 @@ class Storage:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        self.staged_info = Table(spark, self.path("staging", INFO_TABLE), BY_STATION, split_by=["outcome"])
+        self.staged_info = Table(spark, self.path("staging", INFO_TABLE), BY_STATION)
         self.staged_status = self.poll_table("staging", STATUS_TABLE, split_by=["outcome"])
 
         self.info = Table(spark, self.path("warehouse", INFO_TABLE), BY_STATION)
         self.status = self.poll_table("warehouse", STATUS_TABLE)
-        self.rejected_status = DailyTable(spark, self.path("warehouse", "rejected_status"), ["poll_id"], time="fetched_at")
+        self.rejects = DailyTable(spark, self.path("warehouse", "rejected_status"), ["poll_id"], time="fetched_at")
 
         self.dimension = Table(spark, self.path("marts", DIMENSION.name), BY_STATION, **_documentation(DIMENSION))
         self.fact = self.hour_table("marts", FACT.name, **_documentation(FACT))
@@ -58,7 +60,8 @@ class Storage:
 
     def hour_table(self, layer: str, name: str, **options) -> DailyTable:
         """A table of rows per station and hour."""
-        return DailyTable(self.spark, self.path(layer, name), BY_STATION_HOUR, time="hour_ts", **options)
+        path, computed = self.path(layer, name), {HOUR_KEY: station_hour_key}
+        return DailyTable(self.spark, path, BY_STATION_HOUR, time="hour_ts", computed=computed, **options)
 
 
 def _documentation(model: Model) -> dict:

@@ -34,7 +34,7 @@ def fold_batch(
     """
     additions = additions.withColumn("last_batch", F.lit(batch_no).cast("bigint"))
     if not table.exists():
-        table.replace_partitions(combine(additions))
+        table.replace_partitions(table.gathered(combine(additions)))
         return
     touched = table.partitions_of(additions)
     done = table.partitions_of(table.read_partitions(touched).where(F.col("last_batch") >= batch_no))
@@ -43,7 +43,7 @@ def fold_batch(
     if done:
         additions = additions.where(~table.partition().cast("string").isin(done))
     stored = table.read_partitions(touched - done).select(*additions.columns)
-    table.replace_partitions(combine(additions.unionByName(stored)))
+    table.replace_partitions(table.gathered(combine(additions.unionByName(stored)), touched - done))
 
 
 def as_hour_totals(status: DataFrame, batch_no: int) -> DataFrame:

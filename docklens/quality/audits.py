@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import SECONDS_PER_HOUR, day_of, epoch_seconds, hour_number
-from docklens.functions.columns import any_of, sum_or_zero
+from docklens.functions.columns import ColumnOrName, any_of, sum_or_zero
 from docklens.functions.occupancy import health_class, is_rated, percent_of_capacity
 from docklens.operators.assertions import AcceptedValues
 from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians
 from docklens.plans.models import readings
 from docklens.runtime import side_by_side
-from docklens.sources.tables import Table
+from docklens.sources.tables import DailyTable, Table
 
 SERVICE_FLAGS = ("is_installed", "is_renting", "is_returning")
 FLAG_ASSERTIONS = tuple(AcceptedValues(flag, (0, 1)) for flag in SERVICE_FLAGS)
@@ -23,31 +23,35 @@ NUMERIC_COLUMNS = ("num_bikes_available", "num_docks_available", "num_bikes_disa
 STALE_AFTER_SECONDS = SECONDS_PER_HOUR
 
 
-def with_rejection_reason(status: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add the station's ``capacity`` and the first ``reason`` not to trust the row, null if there is none."""
-    bikes, docks, capacity = F.col("num_bikes_available"), F.col("num_docks_available"), F.col("capacity")
-    reason = (
-        F.when(F.col("listed").isNull(), "unlisted_station")
-        .when(bikes.isNull() | docks.isNull(), "missing_count")
-        .when((bikes < 0) | (docks < 0), "negative_count")
-        .when((capacity > 0) & (bikes > capacity - docks), "over_capacity")
-        .when(any_of(check.fails() for check in FLAG_ASSERTIONS), "bad_flag")
-    )
-    stations = dimension.select("station_id", "capacity", F.lit(True).alias("listed"))
-    matched = join_lookup(status, stations, "station_id", salt_by="record_id")
-    return matched.select(*status.columns, "capacity", reason.alias("reason"))
-
+def quarantine_status(status: DataFrame, dimension: DataFrame, clean: DailyTable, quarantine: Table) -> tuple[int, int]:
+    """Write every status row to exactly one of two tables; returns the clean and the rejected count.
 
-def quarantine_status(status: DataFrame, dimension: DataFrame, clean: Table, quarantine: Table) -> tuple[int, int]:
-    """Write every status row to exactly one of two tables; returns the clean and the rejected count."""
-    judged = with_rejection_reason(status, dimension)
+    A rejected row also gets its station's ``capacity`` and the first ``reason`` not to trust it.
+    """
+    matched = join_lookup(status, _capacities(dimension), "station_id", "record_id", after_shuffle=clean.gathered)
+    judged = matched.select(*status.columns, "capacity", _rejection_reason().alias("reason"))
     trusted = F.col("reason").isNull()
     kept, rejected = side_by_side(
         status.sparkSession,
         lambda: clean.replace(judged.where(trusted).select(*status.columns)),
         lambda: quarantine.replace(judged.where(~trusted)),
     )
-    return kept, rejected
+    return kept.rows, rejected.rows
+
+
+def _capacities(dimension: DataFrame) -> DataFrame:
+    return dimension.select("station_id", "capacity", F.lit(True).alias("listed"))
+
+
+def _rejection_reason() -> Column:
+    bikes, docks, capacity = F.col("num_bikes_available"), F.col("num_docks_available"), F.col("capacity")
+    return (
+        F.when(F.col("listed").isNull(), "unlisted_station")
+        .when(bikes.isNull() | docks.isNull(), "missing_count")
+        .when((bikes < 0) | (docks < 0), "negative_count")
+        .when((capacity > 0) & (bikes > capacity - docks), "over_capacity")
+        .when(any_of(check.fails() for check in FLAG_ASSERTIONS), "bad_flag")
+    )
 
 
 def reconcile(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -71,11 +75,7 @@ def reconcile(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 def coverage(listings: DataFrame, status: DataFrame) -> DataFrame:
     """Every known station as ``matched``, ``orphan`` (reports, unlisted) or ``silent`` (listed, never reports)."""
-    station_hours = status.groupBy("station_id", hour_number("fetched_at").alias("hour")).agg(
-        F.count("*").alias("status_rows"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
+    station_hours = _activity(status, "station_id", hour_number("fetched_at").alias("hour"))
     reporting = station_hours.groupBy("station_id").agg(
         F.sum("status_rows").alias("status_rows"),
         F.min("first_fetched_at").alias("first_fetched_at"),
@@ -101,6 +101,34 @@ def coverage(listings: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def id_aliases(listings: DataFrame, status: DataFrame) -> DataFrame:
+    """Unlisted reporting ids that equal a listed one but for case or surrounding spaces.
+
+    The report compares ids exactly, so each of these shows up as a station of its own that is
+    always critically empty. Of several ``listed_matches`` the smallest id is named.
+    """
+    folded = F.lower(F.trim("station_id")).alias("folded_id")
+    listed = listings.select("station_id").distinct()
+    spellings = listed.groupBy(folded).agg(
+        F.min("station_id").alias("listed_station_id"), F.count("*").alias("listed_matches")
+    )
+    return (
+        _activity(status, "station_id")
+        .join(listed, "station_id", "left_anti")
+        .select("*", folded)
+        .join(spellings, "folded_id")
+        .select("station_id", *spellings.columns[1:], "status_rows", "first_fetched_at", "last_fetched_at")
+    )
+
+
+def _activity(status: DataFrame, *group: ColumnOrName) -> DataFrame:
+    return status.groupBy(*group).agg(
+        F.count("*").alias("status_rows"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+
+
 def column_profile(status: DataFrame) -> DataFrame:
     """Per day and numeric column: rows, nulls, and the exact distinct count, extremes and median."""
     group = ["fetch_date", "column_name"]
@@ -162,17 +190,19 @@ def estimate_capacity(status: DataFrame, dimension: DataFrame) -> DataFrame:
     """For reporting stations without a usable capacity, the most frequent total of bikes and docks."""
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
     total = F.when((bikes >= 0) & (docks >= 0), bikes + docks + F.greatest("num_bikes_disabled", F.lit(0)))
-    totals = readings(status).groupBy("station_id", total.alias("total")).agg(F.count(total).alias("readings"))
-    estimates = totals.groupBy("station_id").agg(
-        F.max(F.struct("readings", "total")).alias("best"), F.sum("readings").alias("complete_readings")
-    )
-    stations = dimension.select("station_id", "capacity", F.lit(True).alias("listed"))
+    # Few stations qualify, so all others are dropped before the rows are reduced to readings.
+    counts = status.select("station_id", "fetched_at", "record_id", total.alias("total"))
+    matched = join_lookup(counts, _capacities(dimension), "station_id", salt_by="record_id")
+    reason = F.when(F.col("listed"), "no_capacity").otherwise("unlisted")
     return (
-        estimates.join(stations, "station_id", "left")
-        .where(F.coalesce("capacity", F.lit(0)) <= 0)
+        readings(matched.where(F.coalesce("capacity", F.lit(0)) <= 0))
+        .groupBy("station_id", reason.alias("reason"), "total")
+        .agg(F.count("total").alias("readings"))
+        .groupBy("station_id", "reason")
+        .agg(F.max(F.struct("readings", "total")).alias("best"), F.sum("readings").alias("complete_readings"))
         .select(
             "station_id",
-            F.when(F.col("listed"), "no_capacity").otherwise("unlisted").alias("reason"),
+            "reason",
             F.col("best.total").alias("estimated_capacity"),
             F.col("best.readings").alias("supporting_readings"),
             "complete_readings",

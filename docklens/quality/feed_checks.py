@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import day_of, hours
 from docklens.functions.columns import sum_or_zero
-from docklens.operators.sequences import with_previous
+from docklens.operators.sequences import SplitTimeline
 from docklens.sources.documents import EMPTY_LIST, GOOD, HTTP_ERROR, MALFORMED, NO_RESPONSE, open_documents
-from docklens.sources.feeds import FEEDS
+from docklens.sources.feeds import FEEDS, POLL_ORDER
 
 LATE_AFTER_HOURS = 1
 
@@ -57,9 +57,7 @@ def missing_required_keys(documents: DataFrame) -> DataFrame:
 
 def schema_drift(documents: DataFrame) -> DataFrame:
     """Each top-level key that a system's feed added or dropped from one good document to the next."""
-    polls = with_previous(
-        _keys_per_poll(documents), ["feed", "system_id"], ["fetched_at", "poll_id"], ["poll_id", "keys"]
-    )
+    polls = SplitTimeline(["feed", "system_id"], POLL_ORDER).with_previous(_keys_per_poll(documents), "poll_id", "keys")
     differing = F.concat(F.array_except("keys", "previous_keys"), F.array_except("previous_keys", "keys"))
     return polls.withColumn("key_name", F.explode(differing)).select(
         "feed",

@@ -111,6 +111,11 @@ def station_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage(read_info(spark, data_dir), read_status(spark, data_dir))
 
 
+def station_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted ids that are a listed station's id in another case or with spaces around it."""
+    return audits.id_aliases(read_info(spark, data_dir), read_status(spark, data_dir))
+
+
 def status_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily profile of each numeric status column."""
     return audits.column_profile(read_status(spark, data_dir))

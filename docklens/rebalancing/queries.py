@@ -11,7 +11,8 @@ from docklens.plans.models import regional_report, station_dimension
 from docklens.rebalancing import transfers
 from docklens.rebalancing.depots import site_depots
 from docklens.rebalancing.routes import truck_routes
-from docklens.sources.datasets import read_info
+from docklens.rebalancing.visits import truck_visits
+from docklens.sources.datasets import read_info, read_status
 
 
 def rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,8 @@ def rebalancing_truck_routes(spark: SparkSession, data_dir: str, hour: datetime
 def depot_siting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stations to base crews at, covering as many critical hours as possible."""
     return site_depots(station_dimension(read_info(spark, data_dir)), regional_report(spark, data_dir))
+
+
+def rebalancing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The truck visits that sudden changes in the bike count reveal, with the station's class before and after."""
+    return truck_visits(read_status(spark, data_dir), station_dimension(read_info(spark, data_dir)))

@@ -1,23 +1,34 @@
-"""Which stations need bikes brought or taken, and which should supply which."""
+"""Which stations need bikes brought or taken, and which should supply which.
+
+Stations that share coordinates form a *spot*. A feed can pile any number of them on a default
+position, so no planner here ever pairs all stations of one spot with all of another.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.functions.columns import clamp
 from docklens.functions.geo import is_located
 from docklens.functions.occupancy import EMPTY, FULL, has_status, is_critical
+from docklens.operators.allocation import pair_off
 from docklens.operators.matching import greedy_matching
-from docklens.operators.proximity import join_within
+from docklens.operators.proximity import OTHER, join_within
 from docklens.operators.ranking import top_per_group, with_row_numbers
 from docklens.operators.transport import cheapest_transport
+from docklens.runtime import cut_lineage
 
 # How far a crew carries bikes from one station to another.
 TRANSFER_M = 2_000.0
 
+# Up to this many stations on a spot are not worth special handling.
+_SMALL_PILE = 8
+
+_SPOT = ("hour_ts", "lat", "lon")
+
 
 def bikes_to_move() -> Column:
     """The whole bikes that would leave a station half full: positive to deliver, negative to collect."""
@@ -37,13 +48,12 @@ def dispatch_list(report: DataFrame) -> DataFrame:
 
 def nearest_donors(report: DataFrame, count: int = 3, radius_m: float = TRANSFER_M) -> DataFrame:
     """For each critically empty station-hour, the nearest critically full stations of that hour."""
-    full, empty = _full_and_empty(report, "available_bikes")
+    full, empty = _full_and_empty(cut_lineage(_critical_points(report, "available_bikes")))
     # Donors on one spot are equally far from everything, so only the first few ids there can ever rank.
-    full = top_per_group(full, ["hour_ts", "lat", "lon"], ["station_id"], count, "place_on_spot")
+    full = top_per_group(full, _SPOT, ["station_id"], count, "place_on_spot")
     pairs = join_within(empty, full, radius_m, on=["hour_ts"])
-    return top_per_group(
-        pairs, ["station_id", "hour_ts"], ["distance_m", "other_station_id"], count, "donor_rank"
-    ).select(
+    nearest = top_per_group(pairs, ["station_id", "hour_ts"], ["distance_m", "other_station_id"], count, "donor_rank")
+    return nearest.select(
         "station_id",
         "hour_ts",
         "donor_rank",
@@ -55,7 +65,11 @@ def nearest_donors(report: DataFrame, count: int = 3, radius_m: float = TRANSFER
 
 def pair_stations(report: DataFrame, radius_m: float = TRANSFER_M) -> DataFrame:
     """Per hour, full and empty stations paired one to one, closest first by whole metres."""
-    candidates = join_within(*_full_and_empty(report), radius_m, on=["hour_ts"])
+    points = cut_lineage(_critical_points(report))
+    if points.groupBy(*_SPOT).count().where(F.col("count") > _SMALL_PILE).isEmpty():
+        candidates = join_within(*_full_and_empty(points), radius_m, on=["hour_ts"])
+    else:
+        candidates = candidates_among_piles(points, radius_m)
     candidates = candidates.withColumn("distance_m", F.floor(F.col("distance_m") + 0.5))
     return greedy_matching(candidates, "hour_ts", "station_id", "distance_m", radius_m).select(
         "hour_ts",
@@ -65,23 +79,61 @@ def pair_stations(report: DataFrame, radius_m: float = TRANSFER_M) -> DataFrame:
     )
 
 
+def candidates_among_piles(points: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs of a full and an empty station in reach, less those that a closest-first pairing cannot choose.
+
+    Ties go by id, so every spot gives up its stations in id order. Two spots therefore advance in
+    step, except for the stations that either gives to third spots. That confines their pairs to a
+    band around the diagonal, as wide as those third spots have stations.
+    """
+    placed = with_row_numbers(points, [*_SPOT, "station_status"], ["station_id"], "place", size_as="size")
+    full, empty = _full_and_empty(placed)
+    spots = (side.where(F.col("place") == 1).select(*_SPOT, "size") for side in (full, empty))
+    other_spot = ["hour_ts", "other_lat", "other_lon"]
+    links = join_within(*spots, radius_m, on=["hour_ts"]).withColumns(
+        {
+            "most_ahead": F.sum("other_size").over(Window.partitionBy(*_SPOT)) - F.col("other_size"),
+            "most_behind": F.sum("size").over(Window.partitionBy(*other_spot)) - F.col("size"),
+        }
+    )
+    first = F.greatest(F.col("place") - F.col("most_ahead"), F.lit(1))
+    last = F.least(F.col("place") + F.col("most_behind"), "other_size")
+    partners = empty.withColumnsRenamed({name: OTHER + name for name in empty.columns if name != "hour_ts"})
+    return (
+        full.join(links, list(_SPOT))
+        .withColumn("other_place", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .join(partners, [*other_spot, "other_place"])
+        .select("station_id", *_SPOT, "other_station_id", "other_lat", "other_lon", "distance_m")
+    )
+
+
 def transfer_plan(selection: DataFrame, radius_m: float = TRANSFER_M, within: Sequence[str] = ()) -> DataFrame:
     """Transfers for one hour's report rows that move the most bikes over the least distance.
 
     No station gives or gets more than would leave it half full. ``within`` names columns, such as
-    the region, that both ends of a transfer must share.
+    the region, that both ends of a transfer must share. The plan is made between spots, whose
+    stations are interchangeable, and then dealt out to those stations.
     """
-    stations = selection.withColumns({"node": F.col("station_id"), "amount": F.abs(bikes_to_move())})
-    full, empty = _full_and_empty(stations.where(F.col("amount") > 0), "node", "amount", *within)
-    return cheapest_transport(join_within(full, empty, radius_m, on=within), radius_m).select(
-        F.col("node").alias("full_station_id"),
-        F.col("other_node").alias("empty_station_id"),
-        F.col("flow").alias("bikes"),
-        "distance_m",
+    spot = [*within, "station_status", "lat", "lon"]
+    stations = cut_lineage(
+        _critical_points(selection, F.abs(bikes_to_move()).alias("bikes"), *within)
+        .where(F.col("bikes") > 0)
+        .withColumn("node", F.md5(F.to_json(F.struct(*spot))))
     )
+    spots = stations.groupBy("node", *spot).agg(F.sum("bikes").alias("amount"))
+    flows = cheapest_transport(join_within(*_full_and_empty(spots), radius_m, on=within), radius_m)
+
+    plan = flows.select("node", "other_node", "distance_m", F.col("flow").alias("bikes"))
+    for node, station in (("node", "full_station_id"), ("other_node", "empty_station_id")):
+        members = stations.select(F.col("node").alias(node), F.col("station_id").alias(station), "bikes")
+        plan = pair_off(plan, members, node, "bikes")
+    return plan.select("full_station_id", "empty_station_id", "bikes", "distance_m")
+
+
+def _critical_points(report: DataFrame, *extra: Column | str) -> DataFrame:
+    return report.where(is_critical() & is_located()).select("station_id", "station_status", *_SPOT, *extra)
 
 
-def _full_and_empty(report: DataFrame, *extra: str) -> tuple[DataFrame, DataFrame]:
-    critical = report.where(is_critical() & is_located())
-    columns = ("station_id", "hour_ts", "lat", "lon", *extra)
-    return critical.where(has_status(FULL)).select(*columns), critical.where(has_status(EMPTY)).select(*columns)
+def _full_and_empty(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    full, empty = (points.where(has_status(status)).drop("station_status") for status in (FULL, EMPTY))
+    return full, empty

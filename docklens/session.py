@@ -6,9 +6,27 @@ The jobs give the same results on any session; these settings only make them fas
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+
+@dataclass(frozen=True)
+class Limit:
+    """A size beyond which jobs change strategy. A session overrides the default by setting ``key``."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit in force in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The largest table to broadcast, and the most rows of one key to give to a single task.
+BROADCAST_BYTES = Limit("spark.docklens.broadcastBytes", 64 << 20)
+ROWS_PER_TASK = Limit("spark.docklens.rowsPerTask", 500_000)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +36,9 @@ _SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let successive runs and micro-batches reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SINGLE_MACHINE_SETTINGS = {

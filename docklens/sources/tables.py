@@ -4,17 +4,19 @@ Every file is sorted by the table's key, so that row-group statistics can skip m
 ``_table.json`` beside the data holds the description and the current columns. It lets a table be
 read while it has no rows, and after it was widened, without opening every file's footer.
 
-A table expects one writer at a time.
+Rows are replaced by Spark's dynamic partition overwrite, which swaps folders only once the whole
+job has succeeded. A failed write therefore leaves the old rows, and new rows may derive from the
+ones that they replace. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +26,9 @@ from docklens.sources.folders import Folder
 
 _DEFINITION_FILE = "_table.json"
 
+# A task that writes to at most this many partitions still makes files of a useful size.
+_FEW_PARTITIONS = 4
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -31,27 +36,29 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class Table:
-    """A table that is replaced as a whole or appended to.
+    """A table that is replaced as a whole or appended to. All its rows form a single partition.
 
-    ``split_by`` names columns with few values whose rows are kept in separate folders.
+    Writes never shuffle. They return the number of ``rows`` written, and any further aggregates
+    over those rows that the caller names, at no extra pass.
     """
 
+    _PARTITION_COLUMN = "partition_of"
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         order_by: Sequence[str] = (),
         *,
-        split_by: Sequence[str] = (),
         description: str = "",
         column_descriptions: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.order_by = tuple(order_by)
-        self._split_by = tuple(split_by)
         self._description = description
         self._column_descriptions = column_descriptions or {}
+        self._folder_columns = [self._PARTITION_COLUMN]
 
     @functools.cached_property
     def _folder(self) -> Folder:
@@ -69,23 +76,27 @@ class Table:
         """The description stored with the table."""
         return self._definition()["description"]
 
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.lit("all")
+
     def read(self) -> DataFrame:
         """All rows as of now. Columns added after a row was written are null in it."""
         return self._scan([self.path])
 
-    def replace(self, rows: DataFrame, counting: Column | None = None) -> int:
-        """Recreate the table from ``rows`` and their columns.
-
-        Returns the number of rows written, or of those among them that match ``counting``.
-        """
-        written = self._write(rows, "overwrite", counting, partitionOverwriteMode="static")
+    def replace(self, rows: DataFrame, **aggregates: Column) -> Row:
+        """Recreate the table from ``rows`` and their columns."""
+        written = self._write(rows, "overwrite", aggregates)
+        if not written.rows:
+            # A dynamic overwrite without rows touches no partition.
+            self._recreate(no_rows(self.spark, rows.schema), {})
         self._define(rows.schema)
         return written
 
-    def append(self, rows: DataFrame, counting: Column | None = None) -> int:
-        """Add rows, creating or widening the table as needed; counts them like :meth:`replace`."""
+    def append(self, rows: DataFrame, **aggregates: Column) -> Row:
+        """Add rows, creating or widening the table as needed."""
         self._widen_for(rows.schema)
-        return self._write(rows, "append", counting)
+        return self._write(rows, "append", aggregates)
 
     def _definition(self) -> dict:
         if not self.exists():
@@ -113,31 +124,42 @@ class Table:
         files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return files.selectExpr(*map(quoted, schema.names))
 
-    def _derived_partitions(self) -> dict[str, Column]:
-        return {}
-
-    def _write(self, rows: DataFrame, mode: str, counting: Column | None = None, **options: str) -> int:
-        derived = self._derived_partitions()
-        partitions = [*derived, *self._split_by]
-        if derived:
-            # Unlike repartition, rebalance splits an oversized partition over many tasks.
-            rows = rows.withColumns(derived).hint("rebalance", *derived)
+    def _write(self, rows: DataFrame, mode: str, aggregates: Mapping[str, Column], scope: str = "dynamic") -> Row:
         written = Observation()
-        rows = rows.observe(written, (F.count("*") if counting is None else F.count_if(counting)).alias("rows"))
-        if self.order_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.order_by)
-        rows.write.mode(mode).options(**options).partitionBy(*partitions).parquet(self.path)
-        return written.get["rows"]
+        measures = (value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items())
+        rows = rows.observe(written, *measures).withColumn(self._PARTITION_COLUMN, self.partition())
+        writer = rows.sortWithinPartitions(*self._folder_columns, *self.order_by).write.mode(mode)
+        writer.option("partitionOverwriteMode", scope).partitionBy(*self._folder_columns).parquet(self.path)
+        return Row(**written.get)
+
+    def _recreate(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> Row:
+        """A static overwrite. It empties the whole folder first, which must hold nothing but this table."""
+        own_prefixes = (f"{self._PARTITION_COLUMN}=", "_", ".")
+        if foreign := [name for name in self._folder.names() if not name.startswith(own_prefixes)]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]}, which is not part of the table")
+        return self._write(rows, "overwrite", aggregates, "static")
 
 
 class PartitionedTable(Table):
-    """A table whose updates rewrite only the partitions that they touch."""
+    """A table whose updates rewrite only the partitions that they touch.
 
-    _PARTITION_COLUMN: str
+    ``split_by`` names columns with few values whose rows get separate folders within a partition.
+    ``computed`` gives the formulas of columns that are cheaper to compute again than to shuffle.
+    """
 
-    def partition(self) -> Column:
-        """The partition that a row belongs to."""
-        raise NotImplementedError
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        order_by: Sequence[str],
+        *,
+        split_by: Sequence[str] = (),
+        computed: Mapping[str, Callable[[], Column]] | None = None,
+        **options,
+    ) -> None:
+        super().__init__(spark, path, order_by, **options)
+        self._folder_columns += split_by
+        self._computed = computed or {}
 
     def stored_partitions(self) -> list[str]:
         """The partitions that hold rows, from a listing of the table's folder."""
@@ -152,27 +174,45 @@ class PartitionedTable(Table):
         """The rows of some partitions; the files of the others are not even listed."""
         return self._scan_partitions([name for name in self.stored_partitions() if name in partitions])
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of their partitions. They may derive from those partitions."""
+    def gathered(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """Rows that come out of a shuffle, regrouped so that no task writes a small file to every partition.
+
+        Rows known to span only a few ``partitions`` stay where they are. Rows straight from a table
+        in time order need no gathering either.
+        """
+        if partitions is not None and len(partitions) <= _FEW_PARTITIONS:
+            return rows
+        # Unlike repartition, rebalance splits an oversized partition over many tasks.
+        regrouped = rows.withColumn(self._PARTITION_COLUMN, self.partition()).hint("rebalance", self._PARTITION_COLUMN)
+        formulas = {name: formula() for name, formula in self._computed.items()}
+        return regrouped.withColumns(formulas).drop(self._PARTITION_COLUMN)
+
+    def replace(self, rows: DataFrame, **aggregates: Column) -> Row:
+        """Recreate the table from rows of other tables. If this fails, the table is absent until built again."""
+        written = self._recreate(rows, aggregates)
+        self._define(rows.schema)
+        return written
+
+    def replace_partitions(self, rows: DataFrame) -> Row:
+        """Make ``rows`` the whole content of their partitions."""
         self._widen_for(rows.schema)
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, "overwrite", {})
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, each replacing the stored row with its key.
 
         The key must determine the partition. Repeating an upsert changes nothing.
         """
+        touched = self.partitions_of(changes)
         if self.exists():
-            stored = self.read_partitions(self.partitions_of(changes))
-            changes = changes.unionByName(stored.join(changes, list(key), "left_anti"))
-        self.replace_partitions(changes)
+            if not touched:
+                return
+            changes = changes.unionByName(self.read_partitions(touched).join(changes, list(key), "left_anti"))
+        self.replace_partitions(self.gathered(changes, touched))
 
     def _scan_partitions(self, names: Sequence[str]) -> DataFrame:
         return self._scan([f"{self.path}/{self._PARTITION_COLUMN}={name}" for name in names])
 
-    def _derived_partitions(self) -> dict[str, Column]:
-        return {self._PARTITION_COLUMN: self.partition()}
-
 
 class DailyTable(PartitionedTable):
     """A table that grows with time, partitioned by the date of its ``time`` column."""
@@ -193,14 +233,16 @@ class DailyTable(PartitionedTable):
         days = [day for day in self.stored_partitions() if day >= moment.date().isoformat()]
         return self._scan_partitions(days).where(F.col(self.time) >= instant(moment))
 
-    def upsert_from(self, moment: datetime, changes: DataFrame, key: Sequence[str]) -> None:
-        """An :meth:`upsert` of rows at or after the table's high-water mark, given as ``moment``.
+    def upsert_from(self, mark: datetime, changes: DataFrame, key: Sequence[str]) -> None:
+        """An :meth:`upsert` of rows at or after the table's high-water mark.
 
-        Only rows right at the mark can have a stored counterpart, so only those are compared.
+        Only rows right at the mark can have a counterpart, so only those are joined. The earlier
+        rows of that day are copied without a shuffle.
         """
-        at_mark = changes.where(F.col(self.time) == instant(moment))
-        kept = self.read_partitions([moment.date().isoformat()]).join(at_mark, list(key), "left_anti")
-        self.replace_partitions(changes.unionByName(kept))
+        at_mark = F.col(self.time) == instant(mark)
+        day = self.read_partitions([mark.date().isoformat()])
+        unchanged = day.where(at_mark).join(changes.where(at_mark), list(key), "left_anti")
+        self.replace_partitions(changes.unionByName(unchanged).unionByName(day.where(~at_mark)))
 
     def high_water_mark(self, column: str | None = None) -> datetime | None:
         """The largest time in the newest partition; None for an absent or empty table."""

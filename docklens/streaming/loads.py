@@ -1,14 +1,17 @@
 """Streams that append to warehouse tables, each delivery exactly once.
 
-A copy has the same ``fetched_at`` as its original, so the stored rows of a batch's own time span
-tell what was seen before. That holds across batches and restarts, and needs no state that grows.
+A copy has the id and ``fetched_at`` of its original, so the stored rows within a batch's own days
+and range of ids tell what was seen before. That holds across batches and restarts, and needs no
+state that grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from docklens.functions.clock import day_of
 from docklens.operators.normalize import normalize_text
 from docklens.runtime import cached, side_by_side
 from docklens.sources.documents import decode_records, distinct_polls, open_documents, set_aside, staged_records
@@ -20,11 +23,12 @@ def ingest_status(documents: DataFrame, target: DailyTable, rejects: DailyTable)
     """Load the records of landed status documents, however late; what is unusable goes to ``rejects``."""
 
     def load(batch: DataFrame, _batch_no: int) -> None:
+        extent = _extent(batch, "poll_id")
         with cached(decode_records(open_documents(distinct_polls(batch)), STATUS_FEED.record_schema())) as decoded:
             side_by_side(
                 batch.sparkSession,
-                lambda: _append_unseen(target, normalize_text(staged_records(decoded)), "poll_id", batch),
-                lambda: _append_unseen(rejects, set_aside(decoded), "poll_id", batch),
+                lambda: _append_unseen(target, normalize_text(staged_records(decoded)), "poll_id", extent),
+                lambda: _append_unseen(rejects, set_aside(decoded), "poll_id", extent),
             )
 
     return documents.writeStream.foreachBatch(load)
@@ -34,13 +38,21 @@ def drop_copies(status: DataFrame, target: DailyTable) -> DataStreamWriter:
     """Append each ``record_id`` once, whenever its copies arrive."""
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        _append_unseen(target, batch.distinct(), "record_id", batch)
+        _append_unseen(target, batch.distinct(), "record_id", _extent(batch, "record_id"))
 
     return status.writeStream.foreachBatch(load)
 
 
-def _append_unseen(target: DailyTable, rows: DataFrame, identity: str, batch: DataFrame) -> None:
-    if target.exists():
-        stored = target.read_partitions(target.partitions_of(batch))
-        rows = rows.join(stored.select(identity), identity, "left_anti")
-    target.append(rows)
+def _append_unseen(target: DailyTable, rows: DataFrame, identity: str, extent: list[Row]) -> None:
+    days = [each.day for each in extent]
+    if days and target.exists():
+        in_range = F.col(identity).between(min(each.lowest for each in extent), max(each.highest for each in extent))
+        rows = rows.join(target.read_partitions(days).where(in_range).select(identity), identity, "left_anti")
+    target.append(target.gathered(rows, days))
+
+
+def _extent(batch: DataFrame, identity: str) -> list[Row]:
+    """Each ``day`` of a batch, with its ``lowest`` and ``highest`` identity."""
+    days = batch.groupBy(day_of("fetched_at").alias("day"))
+    ranges = days.agg(F.min(identity).alias("lowest"), F.max(identity).alias("highest"))
+    return ranges.withColumn("day", F.col("day").cast("string")).collect()

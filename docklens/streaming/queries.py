@@ -29,7 +29,7 @@ def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's status table after loading each landed document exactly once, across restarts."""
     storage = Storage.scratch(spark)
     documents = read_landed(spark, data_dir, STATUS_FEED)
-    replay(documents, "landed_at", lambda stream: loads.ingest_status(stream, storage.status, storage.rejected_status))
+    replay(documents, "landed_at", lambda stream: loads.ingest_status(stream, storage.status, storage.rejects))
     return storage.status.read().select(
         "system_id", "poll_id", "list_index", *STATUS_FEED.core_schema().names, "fetched_at"
     )

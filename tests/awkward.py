@@ -94,8 +94,9 @@ def _snapshot(rng: random.Random) -> dict:
 
 def _status_record(rng: random.Random) -> dict:
     odd = [None, "n/a", "3", 2.0, True, [1], {"a": 1}]
+    integers = ("num_bikes_available", "num_docks_available", "is_renting")
     return {
-        **{name: rng.choice([*odd, *range(12)]) for name in ("num_bikes_available", "num_docks_available", "is_renting")},
+        **{name: rng.choice([*odd, *range(12)]) for name in integers},
         "vehicle_types_available": rng.choice([None, "[]", {}, [], [{"z": "a, b: c", "a": 1}, None]]),
         "is_charging": rng.choice([True, False, "true", 1]),
         "power": rng.choice([None, 5, {"source": 5, "battery_pct": 87}, {"source": "sun", "battery_pct": "low"}]),

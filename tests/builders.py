@@ -46,7 +46,9 @@ def poll(fetched_at: datetime | None, bikes: int | None = 5, docks: int | None =
     return row | {"num_bikes_available": bikes, "num_docks_available": docks} | columns
 
 
-def listing(station="1", capacity: int | None = 10, lat: float | None = 46.0, lon: float | None = 7.0, **columns) -> dict:
+def listing(
+    station="1", capacity: int | None = 10, lat: float | None = 46.0, lon: float | None = 7.0, **columns
+) -> dict:
     """One listing row, inserted after all that were built before it."""
     return {"record_id": next(_ids), "station_id": station, "capacity": capacity, "lat": lat, "lon": lon} | columns
 

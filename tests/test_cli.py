@@ -14,7 +14,8 @@ def land(tmp_path):
         (tmp_path / "landing" / f"station_{feed}_feed" / "1").mkdir(parents=True)
 
     def save(feed, time, *records):
-        (tmp_path / "landing" / f"station_{feed}_feed" / "1" / f"{at(time):%Y%m%dT%H%M%S}.json").write_text(body(*records))
+        path = tmp_path / "landing" / f"station_{feed}_feed" / "1" / f"{at(time):%Y%m%dT%H%M%S}.json"
+        path.write_text(body(*records))
 
     save.folder = str(tmp_path / "landing")
     return save

@@ -40,7 +40,12 @@ def test_an_empty_report_has_no_totals():
 
 
 def test_a_view_across_the_180th_meridian():
-    stations = [listing("a", None, 0.0, 179.0), listing("b", 9, 0.0, -179.0), listing("c", 50, 1.0, 0.0), listing("d", 9, 1.0, 180.0)]
+    stations = [
+        listing("a", None, 0.0, 179.0),
+        listing("b", 9, 0.0, -179.0),
+        listing("c", 50, 1.0, 0.0),
+        listing("d", 9, 1.0, 180.0),
+    ]
     report = report_of(stations, [poll(at("01:00"), station=name) for name in "abcde"])
     view = Box(south=-1, north=1, west=179, east=-179)
     assert values(panels.map_viewport(report, view, 5), "row_no", "station_id") == [(1, "b"), (2, "d"), (3, "a")]

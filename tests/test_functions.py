@@ -1,6 +1,7 @@
 import json
 from datetime import datetime
 
+import duckdb
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from docklens.functions import clock
 from docklens.functions.json_text import restyle_json
+from docklens.functions.occupancy import percent_of_capacity
 from docklens.operators.nested import encode_nested, flatten
 from docklens.operators.normalize import normalize_text, normalize_types
 from docklens.plans.queries import encode_nested_columns
 from tests.builders import at, frame, listing, poll, report_of, values
+from tests.compare import assert_same_table
 
 
 def test_rate_class_and_colour():
@@ -31,8 +34,15 @@ def test_rate_class_and_colour():
         [listing(str(n), capacity) for n, (capacity, *_) in enumerate(cases)],
         [poll(at("03:00"), docks=docks, station=str(n)) for n, (_, docks, *_) in enumerate(cases)],
     )
-    rated = values(report, "station_id", "capacity", "available_docks", "occupancy_rate", "station_status", "point_color")
-    assert [row[1:] for row in rated] == cases
+    columns = ("capacity", "available_docks", "occupancy_rate", "station_status", "point_color")
+    assert [row[1:] for row in values(report, "station_id", *columns)] == cases
+
+
+def test_every_plausible_rate_is_rounded_like_sql_does(spark):
+    amounts = "(id % 1000 - 200) / CAST(8 AS DOUBLE) AS amount, CAST(floor(id / 1000) + 1 AS BIGINT) AS capacity"
+    rates = spark.sql(f"SELECT id, {amounts} FROM range(200000)").withColumn("rate", percent_of_capacity("amount"))
+    expected = duckdb.sql(f"SELECT id, {amounts}, round(amount / capacity * 100, 2) AS rate FROM range(200000) t(id)")
+    assert_same_table(rates, expected.to_arrow_table())
 
 
 def test_surrogate_key():
@@ -105,7 +115,8 @@ def test_archived_listings_encode_like_json_dumps(spark, data_dir):
 
 
 def test_flatten_names_leaves_by_path_and_keeps_lists():
-    rows = frame("id int, a struct<`b.c`: int, d: struct<e: array<int>>>", [(1, {"b.c": 2, "d": {"e": [3]}}), (2, None)])
+    columns = "id int, a struct<`b.c`: int, d: struct<e: array<int>>>"
+    rows = frame(columns, [(1, {"b.c": 2, "d": {"e": [3]}}), (2, None)])
     assert flatten(rows).columns == ["id", "a.b.c", "a.d.e"]
     assert values(flatten(rows)) == [(1, 2, [3]), (2, None, None)]
 

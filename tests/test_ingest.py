@@ -86,7 +86,8 @@ def test_a_system_keeps_its_listing_until_a_newer_good_one_lands(storage):
 
 def test_discovered_keys_widen_the_table(storage):
     staging = storage.staged_status
-    stage_status(documents(document(1, at("01:00"), body({"station_id": "a", "volts": 12}))), staging, discover_keys=True)
+    narrow = document(1, at("01:00"), body({"station_id": "a", "volts": 12}))
+    stage_status(documents(narrow), staging, discover_keys=True)
     wider = {"station_id": "b", "volts": 11.5, "lock": {"jammed": True, "codes": [1, 2]}, "Volts": 1, "poll_id": 9}
     result = stage_status(documents(document(2, at("02:00"), body(wider))), staging, discover_keys=True)
     assert set(result.added_columns) == {"lock.codes", "lock.jammed"}
@@ -107,4 +108,7 @@ def test_json_files_get_one_stamp_each(spark, tmp_path, configure):
     (tmp_path / "notes.txt").write_text("not a response")
 
     landed = open_documents(read_json_files(spark, str(tmp_path)))
-    assert values(landed, "system_id", "fetched_at", "verdict") == [(0, at("00:00"), "empty_list"), (7, at("03:15"), "good")]
+    assert values(landed, "system_id", "fetched_at", "verdict") == [
+        (0, at("00:00"), "empty_list"),
+        (7, at("03:15"), "good"),
+    ]

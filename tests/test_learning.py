@@ -37,7 +37,7 @@ def test_the_forecast_beats_repeating_the_last_hour_without_seeing_ahead(spark,
     status = read_status(spark, data_dir)
     forecast = forecast_next_hour(status, TRAIN_BEFORE)
     rows = forecast.predictions.toPandas()
-    error, baseline = ((rows[guess] - rows.actual_bikes).abs().mean() for guess in ("predicted_bikes", "previous_bikes"))
+    error, baseline = rows[["predicted_bikes", "previous_bikes"]].sub(rows.actual_bikes, axis=0).abs().mean()
     assert (forecast.error, forecast.baseline_error) == pytest.approx((error, baseline))
     assert error < 0.9 * baseline
     assert rows.predicted_bikes.between(0, 1000).all()
@@ -57,7 +57,8 @@ def test_the_risk_beats_the_status_frequencies_without_seeing_ahead(spark, data_
     report = regional_report(spark, data_dir)
     risk = predict_status(report, TRAIN_BEFORE)
     rows = risk.predictions.toPandas()
-    examples = pairs_of_hours("rated_hours", 3, "a.hour_ts, a.station_status AS now, b.station_status AS later", data_dir)
+    columns = "a.hour_ts, a.station_status AS now, b.station_status AS later"
+    examples = pairs_of_hours("rated_hours", 3, columns, data_dir)
     examples = examples.to_pandas()
     training = examples[examples.hour_ts + timedelta(hours=3) < TRAIN_BEFORE]
     frequencies = pd.crosstab(training.now, training.later, normalize="index")[list(CLASSES.values())]
@@ -88,7 +89,8 @@ def test_clusters_are_close_to_the_best_of_many_local_runs(spark, data_dir):
     clustered = station_usage_clusters(spark, data_dir).toPandas().set_index("station_id").sort_index()
     rated = run_sql(statement("rated_hours"), data_dir).to_pandas()
     rated = rated[rated.hour_ts.dt.weekday < 5]
-    profiles = rated.occupancy_rate.clip(0, 100).groupby([rated.station_id, rated.hour_ts.dt.hour]).mean().unstack().dropna()
+    rates = rated.occupancy_rate.clip(0, 100)
+    profiles = rates.groupby([rated.station_id, rated.hour_ts.dt.hour]).mean().unstack().dropna()
     assert list(clustered.index) == list(profiles.index)
     points, labels = profiles.to_numpy(), clustered.cluster_id.to_numpy()
 
@@ -129,7 +131,8 @@ def test_lost_rentals_recover_a_known_demand():
     faulty = poll(at("07:10"), bikes=255)
     closed = [poll(at(f"0{hour}:00"), bikes=0, station="closed", is_installed=0) for hour in range(9)]
 
-    estimate = lost_trips(status_rows(*polls, faulty, *closed), station_dimension(info_rows(listing(capacity=60)))).toPandas()
+    dimension = station_dimension(info_rows(listing(capacity=60)))
+    estimate = lost_trips(status_rows(*polls, faulty, *closed), dimension).toPandas()
     assert set(estimate.station_id) == {"1"}
     assert estimate.lost_rentals.sum() == pytest.approx(unmet, rel=0.1)
     assert estimate.lost_returns.sum() == 0

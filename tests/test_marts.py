@@ -57,7 +57,8 @@ def test_selection_views_and_descriptions(spark, storage):
         build_marts(storage, sources, ["rpt_station_metrics"])
     assert build_marts(storage, sources, ["fct_station_status_hourly"]) == ["fct_station_status_hourly"]
     assert not storage.dimension.exists()
-    assert build_marts(storage, sources, ["rpt_station_metrics", "dim_station"]) == ["dim_station", "rpt_station_metrics"]
+    built = build_marts(storage, sources, ["rpt_station_metrics", "dim_station"])
+    assert built == ["dim_station", "rpt_station_metrics"]
 
     assert spark.table(STATUS_VIEW).count() == 1
     for model, table in storage.models.items():

@@ -2,17 +2,20 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from docklens.operators.allocation import pair_off
 from docklens.operators.asof import join_as_of
 from docklens.operators.grouping import keep_last, with_group_totals
 from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians, with_row_numbers
-from docklens.operators.sequences import state_runs, with_next, with_previous
+from docklens.operators.sequences import SplitTimeline, Timeline, along_timelines
 from docklens.operators.spans import as_spans, merge_spans
+from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.builders import at, frame, values
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -23,10 +26,14 @@ EVENT_COLUMNS = "key string, t timestamp_ntz, state int"
 @pytest.fixture
 def timelines():
     rng = random.Random(3)
-    return {
-        key: [(key, at("00:00") + timedelta(minutes=m), rng.choice([0, 0, 0, 1])) for m in sorted(rng.sample(range(900), n))]
-        for key, n in {"busy": 400, "usual": 25, "rare": 4, "single": 1}.items()
-    }
+
+    def rows_of(key, count, step):
+        steps = sorted(rng.sample(range(900), count))
+        return [(key, at("00:00") + n * step, rng.choice([0, 0, 0, 1])) for n in steps]
+
+    sizes = {"busy": 400, "usual": 25, "rare": 4, "single": 1}
+    sparse = {key: rows_of(key, count, timedelta(minutes=1)) for key, count in sizes.items()}
+    return sparse | {"burst": rows_of("burst", 120, timedelta(seconds=1))}
 
 
 @pytest.fixture
@@ -34,8 +41,13 @@ def events(timelines):
     return frame(EVENT_COLUMNS, itertools.chain(*timelines.values()))
 
 
-def test_neighbours(timelines, events):
-    linked = with_next(with_previous(events, ["key"], ["t"], ["t"]), ["key"], ["t"], ["t"])
+@pytest.fixture(params=[Timeline, SplitTimeline])
+def timeline(request):
+    return request.param(["key"], ["t"])
+
+
+def test_neighbours(timelines, events, timeline):
+    linked = timeline.with_next(timeline.with_previous(events, "t"), "t")
     expected = []
     for key, rows in sorted(timelines.items()):
         times = [None, *(time for _, time, _ in rows), None]
@@ -43,13 +55,31 @@ def test_neighbours(timelines, events):
     assert values(linked, "key", "t", "previous_t", "next_t") == expected
 
 
-def test_state_runs(timelines, events):
+def test_state_runs(timelines, events, timeline):
     expected = []
     for key, rows in sorted(timelines.items()):
         runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[2])]
         ends = [*(run[0][1] for run in runs[1:]), None]
         expected += [(key, run[0][1], end, run[0][2], len(run)) for run, end in zip(runs, ends, strict=True)]
-    assert values(state_runs(events, ["key"], "t", "state"), "key", "started_at", "ended_at", "state", "rows") == expected
+    assert values(timeline.runs(events, "state"), "key", "started_at", "ended_at", "state", "rows") == expected
+
+
+def test_the_latest_version_of_each_moment_is_kept_once(timeline):
+    early, late = at("01:00"), at("02:00")
+    rows = frame(EVENT_COLUMNS, [("k", early, 2), ("k", early, 1), ("k", early, 2), ("k", late, 0), ("j", late, 5)])
+    assert values(timeline.latest_versions(rows, "state")) == [("j", late, 5), ("k", early, 2), ("k", late, 0)]
+
+
+def test_only_busy_keys_are_split_and_no_row_is_lost(events, configure):
+    configure(ROWS_PER_TASK.key, "200")
+    rows = events.union(frame(EVENT_COLUMNS, [(None, at("00:00"), 0)]))
+
+    def note_timeline(part, timeline):
+        return part.withColumn("is_split", F.lit(isinstance(timeline, SplitTimeline)))
+
+    noted = along_timelines(rows, "key", "t", note_timeline)
+    assert values(noted.drop("is_split")) == values(rows)
+    assert set(values(noted.where("is_split"), "key")) == {None, "busy"}
 
 
 def test_spans_merge_alike_at_once_or_in_parts(timelines, events):
@@ -81,7 +111,7 @@ def test_row_numbers_run_across_slices(timelines, events):
 def test_lower_medians():
     rng = random.Random(5)
     sizes = {"wide": 300, "one": 1, "two": 2, "few": 7}
-    rows = [(key, value, rng.choice([1, 1, 9])) for key, n in sizes.items() for value in rng.sample(range(-500, 500), n)]
+    rows = [(key, v, rng.choice([1, 1, 9])) for key, n in sizes.items() for v in rng.sample(range(-500, 500), n)]
     expanded = {key: sorted(v for k, v, weight in rows if k == key for _ in range(weight)) for key in sizes}
     medians = lower_medians(frame("key string, v int, w int", rows), ["key"], "v", "w")
     assert dict(values(medians)) == {key: each[(len(each) - 1) // 2] for key, each in expanded.items()}
@@ -99,10 +129,13 @@ def test_group_totals(timelines, events):
     assert values(totals, "key", "size", "first") == expected
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_the_busy_key(events):
+def test_a_lookup_too_large_to_broadcast_spreads_the_busy_key(events, configure):
     lookup = frame("key string, label string", [("busy", "B"), ("rare", "R"), ("unused", "U")])
-    salted = join_lookup(events, lookup, "key", salt_by="t", broadcast_bytes=0)
-    assert values(salted) == values(join_lookup(events, lookup, "key", salt_by="t")) == values(events.join(lookup, "key", "left"))
+    broadcast = join_lookup(events, lookup, "key", salt_by="t")
+    configure(BROADCAST_BYTES.key, "0")
+    configure(ROWS_PER_TASK.key, "100")
+    salted = join_lookup(events, lookup, "key", salt_by="t")
+    assert values(salted) == values(broadcast) == values(events.join(lookup, "key", "left"))
     assert max(values(salted.groupBy(F.spark_partition_id()).agg(F.count("label").alias("n")), "n")) < 150
 
 
@@ -110,3 +143,14 @@ def test_as_of_join_takes_a_version_from_its_first_instant():
     versions = frame("key string, t int, v string", [("a", 2, "first"), ("a", 4, None), ("b", 1, "other")])
     joined = join_as_of(frame("key string, t int", [("a", t) for t in range(1, 6)]), versions, ["key"], "t")
     assert values(joined, "t", "v") == [(1, None), (2, "first"), (3, "first"), (4, None), (5, None)]
+
+
+def test_pairing_off_equals_dealing_single_units():
+    rng = random.Random(8)
+    left, right = ([(rng.choice(groups), n, rng.randint(1, 4)) for n in range(30)] for groups in ("aaabl", "aabbr"))
+    expected = Counter()
+    for group in "ab":
+        units = ([n for each, n, amount in side if each == group for _ in range(amount)] for side in (left, right))
+        expected.update(zip(*units, strict=False))
+    paired = pair_off(frame("g string, l int, n int", left), frame("g string, r int, n int", right), "g", "n")
+    assert values(paired) == sorted((*pair, count) for pair, count in expected.items())

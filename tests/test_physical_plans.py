@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from docklens.dashboard.queries import dash_status_counts
+from docklens.plans.marts import build_dimension, build_fact, report_rows
 from docklens.plans.models import hourly_fact, regional_report
 from docklens.queries import named_queries
 from docklens.runtime import shared_folder
+from docklens.session import BROADCAST_BYTES
 from docklens.sources.datasets import read_status
+from tests.builders import at, info_rows, listing, poll, status_rows
 
 
 @pytest.fixture
@@ -38,19 +41,44 @@ def test_the_dimension_is_broadcast_only_while_it_is_small(spark, data_dir, plan
     assert "Broadcast" not in plan_of(regional_report(spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["station_neighbours", "nearby_alternatives", "nearest_full_stations", "rpt_point_in_time"])
+@pytest.mark.parametrize("name", ["station_daily_flows", "time_weighted_availability", "service_outages"])
+def test_the_readings_of_ordinary_stations_are_shuffled_and_sorted_once(spark, data_dir, plan_of, name):
+    operators = re.findall(r"^\(\d+\) (\w+)", plan_of(named_queries()[name](spark, data_dir)), re.MULTILINE)
+    assert (operators.count("Exchange"), operators.count("Sort")) == (1, 1)
+
+
+def test_the_surrogate_key_is_computed_after_the_last_shuffle(spark, data_dir, storage, plan_of):
+    plan = plan_of(storage.fact.gathered(hourly_fact(read_status(spark, data_dir))))
+    assert plan.index("md5") > plan.rindex("hashpartitioning")
+
+
+def test_the_stored_report_needs_no_shuffle_while_the_dimension_is_small(storage, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    build_dimension(storage, info_rows(listing()))
+    build_fact(storage, status_rows(poll(at("01:00"))))
+    assert "hashpartitioning" not in plan_of(report_rows(storage, storage.fact.read()))
+    configure(BROADCAST_BYTES.key, "10")
+    assert "Broadcast" not in plan_of(report_rows(storage, storage.fact.read()))
+
+
+@pytest.mark.parametrize(
+    "name", ["station_neighbours", "nearby_alternatives", "nearest_full_stations", "rpt_point_in_time"]
+)
 def test_distance_and_as_of_joins_never_compare_all_pairs(spark, data_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(named_queries()[name](spark, data_dir)))
 
 
-@pytest.mark.parametrize("name", ["feed_schema_drift", "encode_nested_columns", "network_health_trend", "service_outages"])
+@pytest.mark.parametrize(
+    "name", ["feed_schema_drift", "encode_nested_columns", "network_health_trend", "service_outages"]
+)
 def test_work_stays_in_the_jvm_and_in_many_tasks(spark, data_dir, plan_of, name):
     assert not re.search("Python|Pandas|SinglePartition", plan_of(named_queries()[name](spark, data_dir)))
 
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from operator import attrgetter
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +12,24 @@ from hypothesis import strategies as st
 
 from docklens.operators.proximity import join_within
 from docklens.operators.transport import cheapest_transport, min_cost_flows
+from docklens.plans.models import station_dimension
 from docklens.rebalancing import queries
 from docklens.rebalancing.routes import Fleet, truck_routes
-from docklens.rebalancing.transfers import pair_stations, transfer_plan
+from docklens.rebalancing.transfers import candidates_among_piles, pair_stations, transfer_plan
+from docklens.rebalancing.visits import truck_visits
 from docklens.statements import statement
-from tests.builders import METRES_PER_DEGREE, at, frame, listing, metres, poll, report_of, values
+from tests.builders import (
+    METRES_PER_DEGREE,
+    at,
+    frame,
+    info_rows,
+    listing,
+    metres,
+    poll,
+    report_of,
+    status_rows,
+    values,
+)
 from tests.compare import run_sql
 
 
@@ -93,7 +107,8 @@ def network(data_dir):
     near = defaultdict(dict)
     for row in run_sql(statement("station_distances"), data_dir).to_pylist():
         near[row["station_id"]][row["other_id"]] = row["distance_m"]
-    critical = f"SELECT hour_ts, station_id, station_status FROM ({statement('rated_hours')}) WHERE station_status <> 'Normal'"
+    rated = statement("rated_hours")
+    critical = f"SELECT hour_ts, station_id, station_status FROM ({rated}) WHERE station_status <> 'Normal'"
     return near, [tuple(row.values()) for row in run_sql(critical, data_dir).to_pylist()]
 
 
@@ -113,7 +128,30 @@ def test_pairs_across_tile_borders_with_ties_and_long_dependencies(many_tasks):
     stations |= {f"tie{n}": ((10.5, 20.0), (-1) ** n) for n in range(7)}
     ever_wider = itertools.accumulate(range(1500, 1580))
     stations |= {f"chain{n}": ((30 + north / METRES_PER_DEGREE, 5.0), (-1) ** n) for n, north in enumerate(ever_wider)}
-    assert values(pair_stations(critical_report(stations)).drop("hour_ts")) == sequential_matching(links_between(stations))
+    pairs = pair_stations(critical_report(stations)).drop("hour_ts")
+    assert values(pairs) == sequential_matching(links_between(stations))
+
+
+def piled_stations(count):
+    """A few scattered stations, a large pile among them, and two small piles, one a hand's width from it."""
+    rng = random.Random(4)
+    places = [(10.004, 20.004)] * count + [(10.004001, 20.004)] * 4 + [(10.009, 20.0)] * 5
+    piled = {f"p{rng.random()}": (place, rng.choice([-2, -1, 1, 2, 3])) for place in places}
+    return random_stations(6, 1_500, 1_500) | piled
+
+
+def test_a_pile_of_stations_is_matched_exactly_without_forming_all_its_pairs():
+    stations = piled_stations(400)
+    report, links = critical_report(stations), links_between(stations)
+    assert values(pair_stations(report).drop("hour_ts")) == sequential_matching(links)
+    points = report.select("station_id", "station_status", "hour_ts", "lat", "lon")
+    assert candidates_among_piles(points, 2000).count() < len(links) / 5
+
+
+def test_the_plan_for_a_pile_of_stations_is_optimal():
+    stations = piled_stations(60)
+    totals = checked_totals(values(transfer_plan(critical_report(stations))), stations)
+    assert totals == pytest.approx(best_transport(stations), rel=1e-5)
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -150,7 +188,8 @@ def test_a_crowded_tile_is_solved_in_parts():
     stations = random_stations(60, 1_000, 1_000, seed=2)
     rows = [(name, abs(extra), *place, extra > 0) for name, (place, extra) in stations.items()]
     points = frame("node string, amount bigint, lat double, lon double, gives boolean", rows)
-    plan = cheapest_transport(join_within(points.where("gives"), points.where("NOT gives"), 2000), 2000, links_per_task=800)
+    links = join_within(points.where("gives"), points.where("NOT gives"), 2000)
+    plan = cheapest_transport(links, 2000, links_per_task=800)
     bikes, cost = checked_totals(values(plan, "node", "other_node", "flow", "distance_m"), stations)
     most_bikes, least_cost = best_transport(stations)
     assert bikes >= 0.95 * most_bikes
@@ -161,7 +200,7 @@ def test_routes_carry_out_each_regions_plan_within_the_trucks_limits():
     stations = random_stations(90, 5_000, 3_000) | {"far1": ((50.0, 1.0), 25), "far2": ((50.01, 1.0), -25)}
     report = critical_report(stations, region=lambda name: "b" if name.endswith("0") else "a")
     fleet = Fleet(capacity=15, transfers_per_truck=8)
-    stops = sorted(truck_routes(report, fleet).collect(), key=lambda stop: (stop.region_id, stop.truck_no, stop.stop_no))
+    stops = sorted(truck_routes(report, fleet).collect(), key=attrgetter("region_id", "truck_no", "stop_no"))
 
     moved, trucks = Counter(), defaultdict(list)
     for (region, truck_no), route in itertools.groupby(stops, key=lambda stop: (stop.region_id, stop.truck_no)):
@@ -176,7 +215,8 @@ def test_routes_carry_out_each_regions_plan_within_the_trucks_limits():
             assert 0 <= load <= fleet.capacity
             assert leg < 10_000
             assert stop.station_id.endswith("0") == (region == "b")
-            assert (stop.stop_no, stop.load_after, stop.leg_m, stop.route_m) == pytest.approx((stop_no, load, leg, driven))
+            assert (stop.stop_no, stop.load_after) == (stop_no, load)
+            assert (stop.leg_m, stop.route_m) == pytest.approx((leg, driven))
         assert load == 0
 
     planned = Counter()
@@ -187,6 +227,16 @@ def test_routes_carry_out_each_regions_plan_within_the_trucks_limits():
     assert all(numbers == list(range(1, len(numbers) + 1)) for numbers in trucks.values())
 
 
+def test_visits_are_large_plausible_changes_between_close_readings():
+    counts = {"01:00": 1, "01:30": 11, "02:00": 14, "02:30": 255, "03:00": 19, "03:30": 10, "09:00": 0}
+    status = status_rows(*(poll(at(time), bikes) for time, bikes in counts.items()))
+    visits = truck_visits(status, station_dimension(info_rows(listing(capacity=20))))
+    assert values(visits, "latest_at", "action", "bikes", "status_before", "status_after") == [
+        (at("01:30"), "drop_off", 10, "Critical Empty", "Normal"),
+        (at("03:30"), "pick_up", 9, "Critical Full", "Normal"),
+    ]
+
+
 def test_nothing_to_move():
     report = critical_report({"lonely": ((10.0, 20.0), 5)})
     assert pair_stations(report).count() == transfer_plan(report).count() == truck_routes(report).count() == 0

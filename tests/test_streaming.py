@@ -26,14 +26,14 @@ def forget_last_commit(stream: Inbox) -> None:
 
 
 def test_documents_are_loaded_once_however_late_or_often_they_come(storage, inbox):
-    stream = inbox(lambda rows: loads.ingest_status(rows, storage.status, storage.rejected_status))
+    stream = inbox(lambda rows: loads.ingest_status(rows, storage.status, storage.rejects))
     # A made-up good response, and one that was cut off.
     good, cut_off = document(1, at("09:00", day=9), body({"station_id": "a"})), document(2, at("09:00"), '{"data')
     stream.deliver(documents(good, good, cut_off))
     forget_last_commit(stream)
     stream.deliver(documents(good, cut_off, document(3, at("01:00"), body({"station_id": "b"}))))
     assert values(storage.status.read(), "station_id", "vehicle_types_available") == [("a", ""), ("b", "")]
-    assert values(storage.rejected_status.read(), "poll_id", "reason") == [(2, "malformed")]
+    assert values(storage.rejects.read(), "poll_id", "reason") == [(2, "malformed")]
 
 
 def test_copies_are_dropped_across_batches_but_restaged_rows_stay(storage, inbox):
@@ -72,7 +72,8 @@ def test_stations_that_leave_the_feed_leave_the_dimension(storage, inbox):
 def test_a_late_row_never_overwrites_the_current_status(spark, tmp_path, inbox):
     current = HashedTable(spark, str(tmp_path / "current"), ["station_id"], key="station_id")
     stream = inbox(lambda rows: marts.maintain_current_status(rows, current))
-    stream.deliver(status_rows(poll(at("05:00"), bikes=1), poll(at("05:00"), bikes=None), poll(at("01:00"), station="2")))
+    staged_twice = (poll(at("05:00"), bikes=1), poll(at("05:00"), bikes=None))
+    stream.deliver(status_rows(*staged_twice, poll(at("01:00"), station="2")))
     stream.deliver(status_rows(poll(at("04:00"), bikes=7)))
     assert values(current.read(), "station_id", "num_bikes_available", "rows_seen") == [("1", None, 3), ("2", 5, 1)]
 

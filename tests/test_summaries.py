@@ -35,7 +35,11 @@ def test_occupancy_quantiles(spark, data_dir):
 def test_delay_quantiles(spark, data_dir, status):
     fetched, staged = (status[name].astype("datetime64[s]").astype("int64") for name in ("fetched_at", "staged_at"))
     delays = pd.DataFrame(
-        {"hour": status.fetched_at.dt.floor("h"), "report_age": fetched - status.last_reported, "staging_delay": staged - fetched}
+        {
+            "hour": status.fetched_at.dt.floor("h"),
+            "report_age": fetched - status.last_reported,
+            "staging_delay": staged - fetched,
+        }
     ).melt("hour")
     groups = delays[delays.value >= 0].groupby(["hour", "variable"]).value
     result = queries.approx_report_age_quantiles(spark, data_dir)
@@ -46,7 +50,9 @@ def test_distinct_counts(spark, data_dir, status):
     day = status.fetched_at.dt.floor("D")
     starts = {"day": day, "week": day - pd.to_timedelta(day.dt.weekday, "D"), "total": day.clip(upper=day.min())}
     exact = {
-        (period, start.date()): rows for period, first_day in starts.items() for start, rows in status.groupby(first_day)
+        (period, start.date()): rows
+        for period, first_day in starts.items()
+        for start, rows in status.groupby(first_day)
     }
     estimates = queries.approx_distinct_reports(spark, data_dir).collect()
     assert len(estimates) == len(exact)

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docklens.sources.tables import DailyTable, HashedTable, Table
 from tests.builders import at, frame, values
@@ -14,6 +15,11 @@ def daily(spark, tmp_path):
     return DailyTable(spark, str(tmp_path / "daily"), ["id", "t"], time="t")
 
 
+@pytest.fixture
+def whole(spark, tmp_path):
+    return Table(spark, str(tmp_path / "whole"), ["id"])
+
+
 def data_files(table: Table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
@@ -26,7 +32,7 @@ def test_absent_table(daily):
 
 
 def test_empty_table_keeps_its_columns(daily):
-    assert daily.replace(frame(COLUMNS, [])) == 0
+    assert daily.replace(frame(COLUMNS, [])).rows == 0
     assert daily.read().columns == ["id", "t", "v"]
     assert daily.read().count() == 0
     assert daily.high_water_mark() is None
@@ -39,6 +45,37 @@ def test_replace_forgets_old_days_and_columns_in_any_session(daily, configure):
     assert values(daily.read()) == [("b", at("01:00", day=1))]
 
 
+def test_a_failed_replace_leaves_the_old_rows(whole):
+    whole.replace(frame("id int", [(1,)]))
+    with pytest.raises(Exception, match="on purpose"):
+        whole.replace(whole.read().withColumn("v", F.raise_error("on purpose").cast("int")))
+    assert values(whole.read()) == [(1,)]
+
+
+def test_a_table_can_be_replaced_from_itself_and_by_nothing(whole):
+    whole.replace(frame("id int", [(2,), (3,), (1,)]).coalesce(1))
+    assert whole.replace(whole.read().selectExpr("-id AS id"), lowest=F.min("id")) == (3, -3)
+    assert [pq.ParquetFile(path).read()["id"].to_pylist() for path in data_files(whole)] == [[-3, -2, -1]]
+    whole.replace(whole.read().where("id > 0"))
+    assert values(whole.read(), "id") == []
+
+
+def test_a_folder_with_other_content_is_never_emptied(daily):
+    notes = Path(daily.path, "notes.txt")
+    notes.parent.mkdir()
+    notes.write_text("not a table")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        daily.replace(frame(COLUMNS, [("a", at("01:00"), 1)]))
+    assert notes.exists()
+
+
+def test_gathered_rows_make_one_file_per_small_partition(daily, many_tasks):
+    rows = frame(COLUMNS, [(str(n), at("01:00", day=n % 6), n) for n in range(120)]).repartition("id")
+    daily.replace(daily.gathered(rows))
+    assert len(data_files(daily)) == 6
+    assert daily.gathered(rows, ["2025-01-01"]) is rows
+
+
 def test_append_widens_but_never_changes_a_type(daily):
     daily.append(frame(COLUMNS, [("a", at("01:00"), 1)]))
     daily.append(frame("id string, t timestamp_ntz, `w.x` double", [("b", at("02:00"), 0.5)]))
@@ -50,7 +87,7 @@ def test_append_widens_but_never_changes_a_type(daily):
 def test_every_file_is_in_key_order(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path / "split"), ["id", "t"], time="t", split_by=["side"])
     rows = [(str(n * 7 % 23), at(f"{n * 5 % 24:02}:00", day=n % 2), "ab"[n % 3 % 2]) for n in range(200)]
-    assert table.replace(frame("id string, t timestamp_ntz, side string", rows)) == 200
+    assert table.replace(frame("id string, t timestamp_ntz, side string", rows)).rows == 200
     for path in data_files(table):
         keys = [(row["id"], row["t"]) for row in pq.ParquetFile(path).read().to_pylist()]
         assert keys == sorted(keys)
@@ -66,7 +103,8 @@ def test_upsert_rewrites_only_the_days_it_touches(daily):
 
 
 def test_recent_rows_are_read_from_recent_partitions_only(daily):
-    daily.replace(frame(COLUMNS, [("a", at(time, day), day) for day in range(3) for time in ("01:00", "05:00:00.000001")]))
+    times = ("01:00", "05:00:00.000001")
+    daily.replace(frame(COLUMNS, [("a", at(time, day), day) for day in range(3) for time in times]))
     assert daily.high_water_mark() == at("05:00:00.000001", day=2)
     recent = daily.read_from(at("02:00", day=2))
     assert recent.count() == 1
