@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from docklens.dashboard import panels
 from docklens.functions.occupancy import STATUSES
@@ -21,9 +22,11 @@ from docklens.plans.marts import Reprocess, Sources, build_marts
 from docklens.plans.storage import Storage
 from docklens.queries import named_queries
 from docklens.session import build_session
-from docklens.sources.feeds import read_json_files
+from docklens.sources.feeds import FEEDS, INFO_FEED, STATUS_FEED, read_json_files
+from docklens.streaming.live import JOB_NAMES, LiveMarts
 from docklens.streaming.loads import ingest_status
-from docklens.streaming.runner import catch_up
+from docklens.streaming.marts import maintain_dimension
+from docklens.streaming.runner import catch_up, keep_up
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -60,10 +63,27 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load new status JSON files straight into the warehouse, late ones too, each exactly once."""
+    """Load new JSON files, late ones too, each exactly once: status into the warehouse, info into the dimension."""
+    storage, documents = Storage(spark, args.storage), read_json_files(spark, args.folder, streaming=True)
+    if args.feed == INFO_FEED.name:
+        writer = maintain_dimension(documents, storage.dimension)
+    else:
+        writer = ingest_status(documents, storage.status, storage.rejects)
+    _run_stream(writer, storage.path("progress", f"{args.feed}_stream"), args.every)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with the rows appended to the warehouse's status table."""
     storage = Storage(spark, args.storage)
-    job = ingest_status(read_json_files(spark, args.folder, streaming=True), storage.status, storage.rejects)
-    catch_up(job, storage.path("progress", "status_stream"))
+    writer = LiveMarts(storage).job(args.job)(storage.status.stream())
+    _run_stream(writer, storage.path("progress", f"live_{args.job}"), args.every)
+
+
+def _run_stream(writer: DataStreamWriter, checkpoint: str, every_seconds: int | None) -> None:
+    if every_seconds is None:
+        catch_up(writer, checkpoint)
+    else:
+        keep_up(writer, checkpoint, every_seconds)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,7 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landed-until", type=datetime.fromisoformat, help="ignore documents that landed later (UTC)")
     load = add("load", _load, "source", "storage", "table")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
-    add("stream", _stream, "folder", "storage")
+    stream = add("stream", _stream, "folder", "storage")
+    stream.add_argument("--feed", choices=[feed.name for feed in FEEDS], default=STATUS_FEED.name)
+    follow = add("follow", _follow, "storage")
+    follow.add_argument("job", choices=JOB_NAMES)
+    for options in (stream, follow):
+        options.add_argument("--every", type=int, metavar="SECONDS", help="keep running, rather than catch up and stop")
     build = add("build", _build, "storage")
     build.add_argument("--select", nargs="+", choices=[model.name for model in MODELS])
     build.add_argument("--full-refresh", action="store_true", help="ignore stored marks and rebuild all history")

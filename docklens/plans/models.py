@@ -58,13 +58,14 @@ _REPORT_NAMES = {
 }
 
 
-def station_dimension(listings: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
-    """One row per station, from its last inserted listing, with missing text as ``''``.
+def load_order(rows: DataFrame) -> list[str]:
+    """The columns that tell which row was inserted later: ``record_id``, else the poll and the place in its list."""
+    return ["record_id"] if "record_id" in rows.columns else ["poll_id", "list_index"]
 
-    Insertion order is ``record_id`` where listings have one, else the poll and the place in its list.
-    """
-    load_order = ["record_id"] if "record_id" in listings.columns else ["poll_id", "list_index"]
-    stations = keep_last(_with_text_ids(listings), ["station_id"], load_order).selectExpr(*columns)
+
+def station_dimension(listings: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
+    """One row per station, from its last inserted listing, with missing text as ``''``."""
+    stations = keep_last(_with_text_ids(listings), ["station_id"], load_order(listings)).selectExpr(*columns)
     return normalize_text(stations, except_for=["station_id"])
 
 
@@ -111,9 +112,9 @@ def station_report(fact: DataFrame, dimension: DataFrame, also: Sequence[str] =
     )
 
 
-def readings(status: DataFrame, count_as: str | None = None) -> DataFrame:
+def readings(status: DataFrame) -> DataFrame:
     """One status row per station and poll: the last inserted, should a poll be staged again."""
-    return keep_last(status, ["station_id", "fetched_at"], ["record_id"], count_as)
+    return keep_last(status, ["station_id", "fetched_at"], ["record_id"])
 
 
 def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:

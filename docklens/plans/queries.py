@@ -13,19 +13,13 @@ from docklens.operators.nested import encode_nested, flatten, is_nested
 from docklens.plans import history
 from docklens.plans.backfill import Days, backfill_fact
 from docklens.plans.catalog import DIMENSION, FACT, REPORT
+from docklens.plans.compaction import compact_status
 from docklens.plans.gate import GateReport, check_models
 from docklens.plans.hourly import Step, run_hourly
 from docklens.plans.ingest import stage_info, stage_status
 from docklens.plans.loads import Mode, load_table
 from docklens.plans.marts import Reprocess, Sources, build_dimension, build_fact, build_marts, refresh_fact
-from docklens.plans.models import (
-    FACT_COLUMNS,
-    STATION_COLUMNS,
-    hourly_fact,
-    readings,
-    station_dimension,
-    station_report,
-)
+from docklens.plans.models import FACT_COLUMNS, STATION_COLUMNS, hourly_fact, station_dimension, station_report
 from docklens.plans.replay import FIRST_LANDING_RUN, FIRST_RUN_LATE_DAYS, STAGING_RUNS, staging_runs
 from docklens.plans.storage import INFO_TABLE, STATUS_TABLE, Storage
 from docklens.plans.totals import merge_new_status
@@ -175,7 +169,7 @@ def load_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table rewritten with one row per station and poll, and how many rows each one stands for."""
     compacted = Storage.scratch(spark).poll_table("warehouse", "compacted_station_status")
-    compacted.replace(compacted.gathered(readings(read_status(spark, data_dir), count_as="merged_rows")))
+    compact_status(read_status(spark, data_dir), compacted)
     return compacted.read()
 
 

@@ -21,9 +21,14 @@ INFO_COLUMNS = """
 """
 
 
+def status_path(data_dir: str) -> str:
+    """Where a data folder keeps its status records."""
+    return f"{data_dir}/raw_station_status.parquet"
+
+
 def read_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_station_status``: the staged status records, appended poll after poll."""
-    return spark.read.schema(STATUS_COLUMNS).parquet(f"{data_dir}/raw_station_status.parquet")
+    return spark.read.schema(STATUS_COLUMNS).parquet(status_path(data_dir))
 
 
 def read_info(spark: SparkSession, data_dir: str) -> DataFrame:

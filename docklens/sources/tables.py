@@ -84,6 +84,12 @@ class Table:
         """All rows as of now. Columns added after a row was written are null in it."""
         return self._scan([self.path])
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream. This suits a table that is only appended to; rewritten rows would come again."""
+        schema = self.schema()
+        files = self.spark.readStream.schema(schema).parquet(self.path)
+        return files.selectExpr(*map(quoted, schema.names))
+
     def replace(self, rows: DataFrame, **aggregates: Column) -> Row:
         """Recreate the table from ``rows`` and their columns."""
         written = self._write(rows, "overwrite", aggregates)

@@ -7,22 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklens.plans.models import FACT_COLUMNS, station_dimension
+from docklens.plans.models import FACT_COLUMNS, REPORT_COLUMNS, station_dimension
 from docklens.plans.storage import BY_STATION, Storage
-from docklens.plans.totals import TOTAL_COLUMNS
-from docklens.sources.datasets import read_info, read_status
+from docklens.sources.datasets import read_info, read_status, status_path
 from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_landed
-from docklens.sources.tables import DailyTable, HashedTable
 from docklens.streaming import incidents, loads, marts
-from docklens.streaming.runner import Job, replay
+from docklens.streaming.live import LiveMarts
+from docklens.streaming.runner import Job, replay, stream_table
 
+_EVERY_JOB_READS = ("station_id", "fetched_at", "staged_at")
 _COUNTS = ("num_bikes_available", "num_docks_available", "last_reported")
-_BY_STATION_SPAN = ("station_id", "first_at")
 
 
-def _replay_status(spark: SparkSession, data_dir: str, columns: tuple[str, ...], job: Job) -> None:
-    needed = dict.fromkeys(("station_id", "fetched_at", "staged_at", *columns))
-    replay(read_status(spark, data_dir).select(*needed), "staged_at", job)
+def _stream_status(spark: SparkSession, data_dir: str, job: Job, *columns: str) -> None:
+    schema = read_status(spark, data_dir).select(*_EVERY_JOB_READS, *columns).schema
+    stream_table(spark, status_path(data_dir), schema, "staged_at", job)
 
 
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,37 +37,38 @@ def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status rows of a stream without those that were delivered twice."""
     target = Storage.scratch(spark).poll_table("warehouse", "distinct_station_status")
-    replay(read_status(spark, data_dir), "staged_at", lambda stream: loads.drop_copies(stream, target))
+    schema = read_status(spark, data_dir).schema
+    stream_table(spark, status_path(data_dir), schema, "staged_at", lambda stream: loads.drop_copies(stream, target))
     return target.read()
 
 
 def stream_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact as kept current by a stream of status rows."""
-    fact = Storage.scratch(spark).hour_table("marts", "live_station_status_hourly")
-    _replay_status(spark, data_dir, _COUNTS, lambda stream: marts.maintain_fact(stream, fact))
-    return fact.read().select(*FACT_COLUMNS)
+    live = LiveMarts(Storage.scratch(spark))
+    _stream_status(spark, data_dir, live.job("fact"), *_COUNTS)
+    return live.fact.read().select(*FACT_COLUMNS)
 
 
 def stream_windowed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact from watermarked one-hour windows, waiting as long as the slowest row took to be staged."""
     fact = Storage.scratch(spark).fact
+    status = read_status(spark, data_dir).select(*_EVERY_JOB_READS, *_COUNTS)
     delay = F.col("staged_at") - F.col("fetched_at")
-    lateness = read_status(spark, data_dir).agg(F.max(delay) - F.min(delay)).first()[0] or timedelta(0)
-    _replay_status(spark, data_dir, _COUNTS, lambda stream: marts.maintain_windowed_fact(stream, fact, lateness))
+    lateness = status.agg(F.max(delay) - F.min(delay)).first()[0] or timedelta(0)
+    replay(status, "staged_at", lambda stream: marts.maintain_windowed_fact(stream, fact, lateness))
     return fact.read()
 
 
 def stream_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station report as kept current by a stream of status rows."""
-    report = Storage.scratch(spark).hour_table("marts", "live_station_metrics")
-    dimension = station_dimension(read_info(spark, data_dir))
-    _replay_status(spark, data_dir, _COUNTS, lambda stream: marts.maintain_report(stream, dimension, report))
-    return report.read().drop(*TOTAL_COLUMNS)
+    live = LiveMarts(Storage.scratch(spark), station_dimension(read_info(spark, data_dir)))
+    _stream_status(spark, data_dir, live.job("report"), *_COUNTS)
+    return live.report.read().select(*REPORT_COLUMNS)
 
 
 def stream_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension as kept current by a stream of information documents."""
-    dimension = Storage.scratch(spark).table("marts", "live_dim_station", BY_STATION)
+    dimension = Storage.scratch(spark).table("live", "dim_station", BY_STATION)
     documents = read_landed(spark, data_dir, INFO_FEED)
     replay(documents, "landed_at", lambda stream: marts.maintain_dimension(stream, dimension))
     return dimension.read()
@@ -76,25 +76,20 @@ def stream_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's current status as kept by a stream."""
-    path = Storage.scratch(spark).path("marts", "current_station_status")
-    current = HashedTable(spark, path, BY_STATION, key="station_id")
-    columns = marts.CURRENT_STATUS_COLUMNS
-    _replay_status(spark, data_dir, columns, lambda stream: marts.maintain_current_status(stream, current))
-    return current.read()
+    live = LiveMarts(Storage.scratch(spark))
+    _stream_status(spark, data_dir, live.job("current"), "record_id", *marts.CURRENT_VALUES)
+    return live.current.read()
 
 
 def stream_stockout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which stations had no bike, as tracked from a stream."""
-    path = Storage.scratch(spark).path("marts", "stockout_pieces")
-    pieces = DailyTable(spark, path, _BY_STATION_SPAN, time="first_at")
-    _replay_status(spark, data_dir, ("num_bikes_available",), lambda stream: incidents.track_stockouts(stream, pieces))
-    return incidents.stockout_sessions(pieces.read())
+    live = LiveMarts(Storage.scratch(spark))
+    _stream_status(spark, data_dir, live.job("stockouts"), "num_bikes_available")
+    return incidents.stockout_sessions(live.stockouts.read())
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for stations that vanished from the stream for more than three hours."""
-    storage = Storage.scratch(spark)
-    activity = HashedTable(spark, storage.path("marts", "station_activity"), _BY_STATION_SPAN, key="station_id")
-    alerts = storage.table("marts", "silence_alerts", ("station_id", "last_seen_at"))
-    _replay_status(spark, data_dir, (), lambda stream: incidents.track_silences(stream, activity, alerts))
-    return alerts.read()
+    live = LiveMarts(Storage.scratch(spark))
+    _stream_status(spark, data_dir, live.job("silences"))
+    return live.alerts.read()

@@ -1,18 +1,29 @@
-"""Run streaming jobs until they have caught up, and replay finished tables through them."""
+"""Run streaming jobs for good or until they have caught up, and replay finished tables through them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from docklens.functions.clock import instant
 from docklens.runtime import new_workspace
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
+# A finished table is streamed in this many batches.
+BATCHES = 3
+
+
+def keep_up(writer: DataStreamWriter, checkpoint: str, every_seconds: int) -> None:
+    """Process what arrives, at a fixed interval, until the application is stopped."""
+    paced = writer.trigger(processingTime=f"{every_seconds} seconds")
+    paced.option("checkpointLocation", checkpoint).start().awaitTermination()
+
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process whatever has arrived since the checkpoint, then stop."""
@@ -33,7 +44,7 @@ class Inbox:
         catch_up(self._job(stream), self.checkpoint)
 
 
-def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = 3) -> None:
+def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = BATCHES) -> None:
     """Feed a table to a job in order of its ``arrival`` time, restarting the job for each delivery."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     inbox = Inbox(job, new_workspace(rows.sparkSession, "stream"))
@@ -42,3 +53,18 @@ def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = 3) -> None
         inbox.deliver(rows.where(has_arrived))
         rows = rows.where(~has_arrived)
     inbox.deliver(rows)
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, arrival: str, job: Job) -> None:
+    """Feed a Parquet table to a job that takes rows in any order.
+
+    The table's files are streamed where they lie. Only a table with too few files to make several
+    batches of is copied, by :func:`replay`.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    files = len(rows.inputFiles())
+    if files < BATCHES:
+        replay(rows, arrival, job)
+    else:
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / BATCHES)).parquet(path)
+        catch_up(job(stream), new_workspace(spark, "checkpoint"))

@@ -4,6 +4,7 @@ import pytest
 
 from docklens.cli import main
 from docklens.plans.hourly import run_hourly
+from docklens.streaming.live import LiveMarts
 from tests.builders import at, body, values
 
 
@@ -61,6 +62,19 @@ def test_streamed_files_are_loaded_once(storage, land):
     assert values(storage.status.read(), "fetched_at") == [at("01:00"), at("05:00")]
 
 
+def test_the_live_report_follows_both_streams(storage, land):
+    land("info", "03:00", {"station_id": "a", "capacity": 10})
+    main(["stream", f"{land.folder}/station_info_feed", storage.root, "--feed", "info"])
+    live = LiveMarts(storage)
+    for time, docks, status in (("03:40", 0, "Critical Full"), ("03:10", 8, "Normal")):
+        land("status", time, {"station_id": "a", "num_docks_available": docks})
+        main(["stream", f"{land.folder}/station_status_feed", storage.root])
+        main(["follow", storage.root, "report"])
+        assert values(live.report.read(), "station_status") == [status]
+    main(["follow", storage.root, "current"])
+    assert values(live.current.read(), "fetched_at", "rows_seen") == [(at("03:40"), 2)]
+
+
 def test_list_query_and_load(spark, storage, data_dir, tmp_path, capsys):
     main(["list"])
     assert "dash_status_counts" in capsys.readouterr().out

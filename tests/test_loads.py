@@ -1,7 +1,9 @@
 import pytest
 
 from docklens.operators.assertions import InvalidSourceError
+from docklens.plans.compaction import compact_status
 from docklens.plans.loads import load_table
+from docklens.session import ROWS_PER_TASK
 from tests.builders import at, info_rows, listing, poll, status_rows, values
 
 
@@ -52,3 +54,12 @@ def test_an_invalid_source_fails_before_the_target_changes(storage):
             load_table(storage, source, name)
     assert values(storage.info.read(), "station_id") == ["a"]
     assert storage.status.read().count() == 1
+
+
+@pytest.mark.parametrize("rows_per_task", ["10", "1000"])
+def test_compaction_merges_a_flood_of_copies_like_any_other_key(storage, configure, rows_per_task):
+    configure(ROWS_PER_TASK.key, rows_per_task)
+    flood, restaged = poll(at("01:00"), bikes=1), poll(at("01:00"), bikes=None)
+    status = status_rows(*[flood] * 50, restaged, poll(at("01:00", day=1), bikes=3))
+    assert compact_status(status, storage.status) == 2
+    assert values(storage.status.read(), "num_bikes_available", "merged_rows") == [(None, 51), (3, 1)]

@@ -8,7 +8,7 @@ import pytest
 from docklens.plans.models import station_dimension
 from docklens.sources.tables import DailyTable, HashedTable
 from docklens.streaming import incidents, loads, marts
-from docklens.streaming.runner import Inbox
+from docklens.streaming.runner import Inbox, stream_table
 from tests.builders import at, body, document, documents, info_rows, listing, poll, status_rows, values
 
 
@@ -46,7 +46,7 @@ def test_copies_are_dropped_across_batches_but_restaged_rows_stay(storage, inbox
 
 def test_a_late_row_reclassifies_its_hour_and_a_repeated_batch_counts_once(storage, inbox):
     report, dimension = storage.hour_table("marts", "live"), station_dimension(info_rows(listing(capacity=10)))
-    stream = inbox(lambda rows: marts.maintain_report(rows, dimension, report))
+    stream = inbox(lambda rows: marts.maintain_report(rows, lambda: dimension, report))
     stream.deliver(status_rows(poll(at("01:00"), docks=0), poll(at("01:00", day=40), docks=10)))
     assert values(report.read(), "station_status") == ["Critical Empty", "Critical Full"]
     forget_last_commit(stream)
@@ -54,6 +54,14 @@ def test_a_late_row_reclassifies_its_hour_and_a_repeated_batch_counts_once(stora
     assert values(report.read(), "available_docks", "station_status") == [(4, "Normal"), (10, "Critical Empty")]
 
 
+def test_a_table_of_several_files_is_streamed_in_place_in_several_batches(spark, storage, tmp_path):
+    fact, path = storage.hour_table("marts", "live"), str(tmp_path / "status")
+    for bikes in (1, 2, 6):
+        status_rows(poll(at("01:00"), bikes)).coalesce(1).write.mode("append").parquet(path)
+    stream_table(spark, path, status_rows().schema, "staged_at", lambda rows: marts.maintain_fact(rows, fact))
+    assert values(fact.read(), "avg_bikes_available", "first_batch", "last_batch") == [(3, 0, 2)]
+
+
 def test_windows_wait_for_late_rows_only_as_long_as_told(storage, inbox):
     stream = inbox(lambda rows: marts.maintain_windowed_fact(rows, storage.fact, timedelta(hours=2)))
     stream.deliver(status_rows(poll(at("01:00"), bikes=1), poll(at("08:00"), bikes=2), poll(at("09:30"), bikes=9)))
