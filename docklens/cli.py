@@ -66,7 +66,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new JSON files, late ones too, each exactly once: status into the warehouse, info into the dimension."""
     storage, documents = Storage(spark, args.storage), read_json_files(spark, args.folder, streaming=True)
     if args.feed == INFO_FEED.name:
-        writer = maintain_dimension(documents, storage.dimension)
+        writer = maintain_dimension(documents, storage.staged_info, storage.dimension)
     else:
         writer = ingest_status(documents, storage.status, storage.rejects)
     _run_stream(writer, storage.path("progress", f"{args.feed}_stream"), args.every)

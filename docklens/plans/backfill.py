@@ -40,10 +40,10 @@ class Days:
 
     def rows_for(self, target: DailyTable, rows: DataFrame, time_column: str) -> DataFrame:
         """The rows in those of the days that the target has reached."""
-        stored = target.stored_partitions()
-        if not stored:
+        newest = target.newest_day()
+        if newest is None:
             return rows.limit(0)
-        day_after = min(self.last, date.fromisoformat(stored[-1])) + timedelta(days=1)
+        day_after = min(self.last, newest.date()) + timedelta(days=1)
         start, end = (instant(datetime.combine(day, time())) for day in (self.first, day_after))
         return rows.where((F.col(time_column) >= start) & (F.col(time_column) < end))
 

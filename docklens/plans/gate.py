@@ -81,6 +81,6 @@ def check_stored_models(storage: Storage, recheck_history: bool = False) -> Gate
             REPORT: storage.report.read_from(since),
         }
     )
-    if gate.passed and (days := storage.report.stored_partitions()):
-        progress.write_text(_PASSED_FILE, days[-1])
+    if gate.passed and (day := storage.report.newest_day()):
+        progress.write_text(_PASSED_FILE, day.isoformat())
     return gate

@@ -74,7 +74,7 @@ def run_hourly(
         return run
 
     staged_info = staged_records(storage.staged_info.read())
-    staged_status = staged_records(storage.staged_status.read_from(storage.status.high_water_mark()))
+    staged_status = staged_records(storage.staged_status.read_from(storage.status.newest_day()))
     run.info_loaded, run.status_loaded = side_by_side(
         spark,
         lambda: load_table(storage, staged_info, INFO_TABLE),
@@ -86,7 +86,7 @@ def run_hourly(
     # A feed that has never delivered leaves its warehouse table absent; the models then see no rows.
     sources = Sources(
         storage.info.read() if storage.info.exists() else staged_info,
-        storage.status.read_from(storage.fact.high_water_mark()) if storage.status.exists() else staged_status,
+        storage.status.read_from(storage.fact.newest_day()) if storage.status.exists() else staged_status,
     )
     build_marts(storage, sources, reprocess=reprocess)
     run.gate = check_stored_models(storage)

@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant
@@ -39,38 +39,35 @@ class IngestResult:
 
 
 def stage_info(documents: DataFrame, staging: Table, overlap: timedelta = LANDING_OVERLAP) -> IngestResult:
-    """Replace the staged listing with each system's newest good one.
+    """Replace the staged listing with each system's newest good one, opening only what landed since the last run."""
+    if staging.exists() and (mark := staging.read().agg(F.max("landed_at")).first()[0]):
+        documents = documents.where(F.col("landed_at") >= instant(mark - overlap))
+    return merge_info(documents, staging)
+
 
-    Only documents that landed since the last run are decoded. A system that sent nothing newer, or
-    nothing usable, keeps its staged listing.
+def merge_info(documents: DataFrame, staging: Table) -> IngestResult:
+    """Let each system's newest good document replace its staged records, unless those are newer.
+
+    A system that sent nothing usable keeps its records. Documents may come in any order and any
+    number of times.
     """
+    opened = open_documents(spread(documents, "poll_id"))
+    apart = opened.withColumn("unusable_poll", F.when(F.col("verdict") != GOOD, F.col("poll_id")))
+    listing = decode_records(keep_last(apart, ["system_id", "unusable_poll"], POLL_ORDER), INFO_FEED.record_schema())
     if staging.exists():
-        listing = _updated_listing(staging.read(), documents, overlap)
-    else:
-        listing = decode_records(_newest(open_documents(spread(documents, "poll_id"))), INFO_FEED.record_schema())
+        listing = _newer_of(listing, staging.read())
     fetched = staging.replace(listing, staged=F.count_if(F.col("outcome") == STAGED)).staged
     _LOG.info("staged %d station listings in %s", fetched, staging.path)
     return IngestResult(fetched)
 
 
-def _newest(opened: DataFrame, *tie_break: str) -> DataFrame:
-    """Each system's latest good document, and each unusable document once."""
-    apart = opened.withColumn("unusable_poll", F.when(F.col("verdict") != GOOD, F.col("poll_id")))
-    return keep_last(apart, ["system_id", "unusable_poll"], [*POLL_ORDER, *tie_break])
-
-
-def _updated_listing(stored: DataFrame, documents: DataFrame, overlap: timedelta) -> DataFrame:
-    """The stored polls compete with the recently landed documents; those that win keep their stored rows."""
-    if mark := stored.agg(F.max("landed_at")).first()[0]:
-        documents = documents.where(F.col("landed_at") >= instant(mark - overlap))
-    stored_polls = stored.where(F.col("list_index") == 0).select(
-        "system_id", *POLL_ORDER, F.lit(GOOD).alias("verdict"), F.lit(True).alias("is_stored")
-    )
-    opened = open_documents(spread(documents, "poll_id")).withColumn("is_stored", F.lit(False))
-    winners = _newest(opened.unionByName(stored_polls, allowMissingColumns=True), "is_stored")
-    decoded = decode_records(winners.where("NOT is_stored"), INFO_FEED.record_schema())
-    kept = stored.join(winners.where("is_stored"), list(POLL_ORDER), "left_semi")
-    return decoded.unionByName(kept, allowMissingColumns=True)
+def _newer_of(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per system the records of the newer of two documents, and the decoded documents that gave none."""
+    is_record = F.col("list_index").isNotNull()
+    rows = decoded.unionByName(stored.where(is_record).withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    rivals = Window.partitionBy("system_id", F.when(~is_record, F.col("poll_id")))
+    age = F.rank().over(rivals.orderBy(*map(F.desc, (*POLL_ORDER, "is_stored"))))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "is_stored")
 
 
 def stage_status(
@@ -88,7 +85,8 @@ def stage_status(
     keeps its column. ``load_no``, if given, is stored with each row.
     """
     stored = {field.name: field.dataType for field in staging.schema()} if staging.exists() else {}
-    opened = open_documents(_unstaged(documents, staging, overlap))
+    polls, days = _unstaged(documents, staging, overlap)
+    opened = open_documents(polls)
     schema = STATUS_FEED.record_schema()
     if discover_keys:
         declared = {".".join(path): data_type for path, data_type in leaves(schema)}
@@ -97,18 +95,19 @@ def stage_status(
     decoded = decode_records(opened, schema)
     if load_no is not None:
         decoded = decoded.withColumn("load_no", F.lit(load_no))
-    fetched = staging.append(decoded, staged=F.count_if(F.col("outcome") == STAGED)).staged
+    fetched = staging.append(staging.gathered(decoded, days), staged=F.count_if(F.col("outcome") == STAGED)).staged
     added = tuple(name for name in decoded.columns if stored and name not in stored)
     _LOG.info("staged %d status rows in %s; new columns: %s", fetched, staging.path, ", ".join(added) or "none")
     return IngestResult(fetched, added)
 
 
-def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) -> DataFrame:
-    """Each poll that staging lacks, once. Reads only recent documents and the days they belong to."""
+def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) -> tuple[DataFrame, set[str]]:
+    """Each poll that staging lacks, once, and the days that those may belong to. Reads only recent documents."""
     mark = staging.high_water_mark("landed_at")
     if mark is None:
-        return distinct_polls(documents)
+        return distinct_polls(documents), staging.partitions_of(documents)
     recently_landed = F.col("landed_at") >= instant(mark - overlap)
     recent = documents.where(recently_landed)
-    handled = staging.read_partitions(staging.partitions_of(recent)).where(recently_landed)
-    return distinct_polls(recent).join(handled.select(*POLL_ORDER).distinct(), list(POLL_ORDER), "left_anti")
+    days = staging.partitions_of(recent)
+    handled = staging.read_partitions(days).where(recently_landed).select(*POLL_ORDER).distinct()
+    return distinct_polls(recent).join(handled, list(POLL_ORDER), "left_anti"), days

@@ -232,6 +232,11 @@ class DailyTable(PartitionedTable):
     def partition(self) -> Column:
         return day_of(self.time)
 
+    def newest_day(self) -> datetime | None:
+        """The start of the last day that has rows, known without reading any; None for an absent or empty table."""
+        days = self.stored_partitions() if self.exists() else []
+        return datetime.fromisoformat(days[-1]) if days else None
+
     def read_from(self, moment: datetime | None) -> DataFrame:
         """The rows at or after a moment, read from that day's and later partitions only; all rows for None."""
         if moment is None:
@@ -252,10 +257,8 @@ class DailyTable(PartitionedTable):
 
     def high_water_mark(self, column: str | None = None) -> datetime | None:
         """The largest time in the newest partition; None for an absent or empty table."""
-        newest = self.stored_partitions()[-1:] if self.exists() else []
-        if not newest:
-            return None
-        return self._scan_partitions(newest).agg(F.max(column or self.time)).first()[0]
+        day = self.newest_day()
+        return None if day is None else self.read_from(day).agg(F.max(column or self.time)).first()[0]
 
 
 class HashedTable(PartitionedTable):

@@ -3,6 +3,6 @@
 Each job takes a streaming DataFrame and its target table and returns a writer. The caller adds a
 checkpoint location and a trigger, or hands it to :func:`docklens.streaming.runner.catch_up`.
 
-State that is bounded by the size of the network lives in Spark's state store. State that grows
-with time lives in the target table instead, so that no watermark has to discard late rows.
+A few values per station or open hour live in Spark's state store. Larger state, and state that
+grows with time, lives in tables instead, so that no watermark has to discard late rows.
 """

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.plans.models import FACT_COLUMNS, REPORT_COLUMNS, station_dimension
-from docklens.plans.storage import BY_STATION, Storage
+from docklens.plans.storage import Storage
 from docklens.sources.datasets import read_info, read_status, status_path
 from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_landed
 from docklens.streaming import incidents, loads, marts
@@ -68,10 +69,10 @@ def stream_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension as kept current by a stream of information documents."""
-    dimension = Storage.scratch(spark).table("live", "dim_station", BY_STATION)
-    documents = read_landed(spark, data_dir, INFO_FEED)
-    replay(documents, "landed_at", lambda stream: marts.maintain_dimension(stream, dimension))
-    return dimension.read()
+    storage = Storage.scratch(spark)
+    job = functools.partial(marts.maintain_dimension, listings=storage.staged_info, dimension=storage.dimension)
+    replay(read_landed(spark, data_dir, INFO_FEED), "landed_at", job)
+    return storage.dimension.read()
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_windows_wait_for_late_rows_only_as_long_as_told(storage, inbox):
 
 
 def test_stations_that_leave_the_feed_leave_the_dimension(storage, inbox):
-    stream = inbox(lambda rows: marts.maintain_dimension(rows, storage.dimension))
+    stream = inbox(lambda rows: marts.maintain_dimension(rows, storage.staged_info, storage.dimension))
     stream.deliver(documents(document(1, at("04:00"), body({"station_id": "a"}, {"station_id": "b"}))))
     stream.deliver(documents(document(2, at("08:00"), body({"station_id": "b"}, {"station_id": "b", "name": "B"}))))
     stream.deliver(documents(document(3, at("06:00"), body({"station_id": "a"})), document(4, at("12:00"), body())))
