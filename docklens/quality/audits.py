@@ -12,7 +12,7 @@ from docklens.operators.assertions import AcceptedValues
 from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians
 from docklens.plans.models import readings
-from docklens.runtime import side_by_side
+from docklens.runtime import cut_lineage, side_by_side
 from docklens.sources.tables import DailyTable, Table
 
 SERVICE_FLAGS = ("is_installed", "is_renting", "is_returning")
@@ -132,7 +132,7 @@ def _activity(status: DataFrame, *group: ColumnOrName) -> DataFrame:
 def column_profile(status: DataFrame) -> DataFrame:
     """Per day and numeric column: rows, nulls, and the exact distinct count, extremes and median."""
     group = ["fetch_date", "column_name"]
-    frequencies = (
+    frequencies = cut_lineage(
         status.withColumn("fetch_date", day_of("fetched_at"))
         .unpivot("fetch_date", list(NUMERIC_COLUMNS), "column_name", "value")
         .groupBy(*group, "value")

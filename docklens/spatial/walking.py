@@ -36,25 +36,18 @@ def alternatives(report: DataFrame, radius_m: float = WALK_M) -> DataFrame:
     """For each critical station-hour, the stations in reach and those among them in a different state."""
     rated = report.where(is_rated() & is_located())
     spot = ["hour_ts", "lat", "lon", "station_status"]
+    critical = rated.where(~has_status(NORMAL)).select("station_id", *spot)
     spots = rated.groupBy(*spot).agg(F.count("*").alias("stations"))
     differs = F.col("other_station_status") != F.col("station_status")
-    around = (
-        join_within(spots.where(~has_status(NORMAL)).select(*spot), spots, radius_m, on=["hour_ts"])
-        .groupBy(*spot)
+    return (
+        join_within(critical, spots, radius_m, on=["hour_ts"])
+        .groupBy("station_id", "hour_ts", "station_status")
         .agg(
             (F.sum("other_stations") - 1).alias("neighbours"),
             sum_or_zero(F.when(differs, F.col("other_stations"))).alias("alternatives"),
             F.min(F.when(differs, F.col("distance_m"))).alias("nearest_alternative_m"),
         )
-    )
-    return rated.join(around, spot).select(
-        "station_id",
-        "hour_ts",
-        "station_status",
-        "neighbours",
-        "alternatives",
-        "nearest_alternative_m",
-        (F.col("alternatives") == 0).alias("stranded"),
+        .withColumn("stranded", F.col("alternatives") == 0)
     )
 
 
