@@ -10,6 +10,7 @@ from docklens.functions.json_values import parse_fields, parse_whole, text_value
 from docklens.functions.occupancy import EMPTY, FULL, has_status, is_rated
 from docklens.operators.ranking import top_per_group
 from docklens.operators.skew import fits_broadcast
+from docklens.plans.models import with_regions
 from docklens.runtime import cut_lineage
 
 ALL = "All"
@@ -129,8 +130,8 @@ def fleet_by_vehicle_type(status: DataFrame, dimension: DataFrame) -> DataFrame:
         .agg(F.avg("count").alias("vehicles"))
     )
     return (
-        per_station.join(dimension.select("station_id", "region_id"), "station_id", "left")
-        .groupBy(F.coalesce("region_id", F.lit("")).alias("region_id"), "hour_ts", "vehicle_type_id")
+        with_regions(per_station, dimension)
+        .groupBy("region_id", "hour_ts", "vehicle_type_id")
         .agg(
             F.count("*").alias("stations"),
             F.sum("vehicles").alias("vehicles"),

@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from docklens.dashboard import panels
@@ -19,8 +19,10 @@ from docklens.plans.gate import GateReport, QualityGateError, check_stored_model
 from docklens.plans.hourly import run_hourly
 from docklens.plans.loads import Mode, load_table
 from docklens.plans.marts import Reprocess, Sources, build_marts
+from docklens.plans.models import with_regions
 from docklens.plans.storage import Storage
 from docklens.queries import named_queries
+from docklens.rebalancing.routes import Fleet, truck_routes
 from docklens.session import build_session
 from docklens.sources.feeds import FEEDS, INFO_FEED, STATUS_FEED, read_json_files
 from docklens.streaming.live import JOB_NAMES, LiveMarts
@@ -50,7 +52,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the hourly job: stage what has landed, load the warehouse, build and check the models."""
-    run = run_hourly(spark, args.landing, args.storage, landed_until=args.landed_until, reprocess=args.reprocess)
+    run = run_hourly(
+        spark,
+        args.landing,
+        args.storage,
+        landed_until=args.landed_until,
+        discover_keys=args.discover_keys,
+        reprocess=args.reprocess,
+    )
     print(f"information: {run.info_fetched.rows_fetched} fetched, {run.info_loaded.rows_loaded} loaded")
     print(f"status: {run.status_fetched.rows_fetched} fetched, {run.status_loaded.rows_loaded} loaded")
     print(f"{len(run.gate.results)} assertions passed")
@@ -128,11 +137,21 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         panel.show()
 
 
+def _dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Plan the rebalancing trucks' routes for an hour of the stored report."""
+    storage = Storage(spark, args.storage)
+    stations = with_regions(panels.stored_selection(storage.report, args.hour), storage.dimension.read())
+    _deliver(truck_routes(stations, Fleet(capacity=args.truck_capacity)), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over a data folder; show its first rows or write them all as Parquet."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a named query over a data folder."""
+    _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -151,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "landing", "storage")
     run.add_argument("--landed-until", type=datetime.fromisoformat, help="ignore documents that landed later (UTC)")
+    run.add_argument("--discover-keys", action="store_true", help="also store keys that the feeds do not declare")
     load = add("load", _load, "source", "storage", "table")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
     stream = add("stream", _stream, "folder", "storage")
@@ -170,11 +190,15 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "storage")
     add("describe", _describe, "storage")
     dashboard = add("dashboard", _dashboard, "storage")
-    dashboard.add_argument("--hour", type=datetime.fromisoformat, help="UTC; by default the latest")
     dashboard.add_argument("--status", choices=STATUSES)
+    dispatch = add("dispatch", _dispatch, "storage")
+    dispatch.add_argument("--truck-capacity", type=int, default=Fleet.capacity, metavar="BIKES")
+    for options in (dashboard, dispatch):
+        options.add_argument("--hour", type=datetime.fromisoformat, help="UTC; by default the latest")
     query = add("query", _query)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a folder that does not exist yet")
+    for options in (dispatch, query):
+        options.add_argument("--output", help="write all rows as Parquet to this new folder, rather than show a few")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     return parser

@@ -53,6 +53,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     rates = [F.col("profile")[hour] for hour in range(HOURS_PER_DAY)]
     centres = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, rates)).alias("centre"))
     offsets = [rate - F.col("centre")[hour] for hour, rate in enumerate(rates)]
+    # The broadcast has one row per cluster.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "station_id",
         (sum(rates) / HOURS_PER_DAY).alias("profile_mean"),

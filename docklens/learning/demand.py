@@ -16,6 +16,7 @@ from docklens.analytics.timelines import READING_LIFE_HOURS, along_readings
 from docklens.functions.clock import MICROS_PER_HOUR, day_of, hour_start, is_weekend, micros_between
 from docklens.functions.columns import any_of, sum_or_zero
 from docklens.operators.sequences import Timeline
+from docklens.plans.models import with_regions
 from docklens.quality.audits import SERVICE_FLAGS
 from docklens.runtime import cut_lineage
 
@@ -27,6 +28,7 @@ _LARGEST_STATION = 200
 # How many observed hours a time slot needs before it outweighs what the network's rhythm suggests.
 _PRIOR_HOURS = 2.0
 
+# There are 48 time slots, so a table with one row for each can always be broadcast.
 _SLOT = ["weekend", "hour_of_day"]
 
 
@@ -43,14 +45,13 @@ def lost_trips(status: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     losses = {f"lost_{trip}": _demand_rate(trip) * F.col(f"{blocked}_hours") for trip, (*_, blocked) in _TRIPS.items()}
     totals = ["observed_hours", "empty_hours", "full_hours", "observed_rentals", "observed_returns", *losses]
-    return (
+    daily = (
         hourly.join(F.broadcast(rhythm), _SLOT)
         .withColumns(losses)
         .groupBy("station_id", day_of("hour_ts").alias("trip_date"))
         .agg(*(F.sum(name).alias(name) for name in totals))
-        .join(dimension.select("station_id", "region_id"), "station_id", "left")
-        .select("station_id", F.coalesce("region_id", F.lit("")).alias("region_id"), "trip_date", *totals)
     )
+    return with_regions(daily, dimension).select("station_id", "region_id", "trip_date", *totals)
 
 
 def _hourly_activity(capacities: DataFrame, readings: DataFrame, timeline: Timeline) -> DataFrame:

@@ -48,12 +48,14 @@ def run_hourly(
     storage_root: str,
     *,
     landed_until: datetime | None = None,
+    discover_keys: bool = False,
     reprocess: Reprocess = Reprocess.AFTER_MARK,
     stop_after: Step | None = None,
 ) -> RunReport:
     """Stage both feeds, load the warehouse, build the models and check them.
 
-    ``landed_until`` hides documents that arrived later, as a backfill of past runs needs.
+    ``landed_until`` hides documents that arrived later, as a replay of past runs needs. With
+    ``discover_keys``, keys beyond the declared ones become columns in staging and the warehouse.
 
     Raises :class:`docklens.plans.gate.QualityGateError` if a model breaks an assertion.
     """
@@ -66,8 +68,8 @@ def run_hourly(
     run = RunReport(
         *side_by_side(
             spark,
-            lambda: stage_info(landed(INFO_FEED), storage.staged_info),
-            lambda: stage_status(landed(STATUS_FEED), storage.staged_status),
+            lambda: stage_info(landed(INFO_FEED), storage.staged_info, discover_keys=discover_keys),
+            lambda: stage_status(landed(STATUS_FEED), storage.staged_status, discover_keys=discover_keys),
         )
     )
     if stop_after is Step.STAGING:

@@ -11,8 +11,9 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from docklens.functions.clock import instant
 from docklens.operators.grouping import keep_last
@@ -20,7 +21,7 @@ from docklens.operators.nested import leaves
 from docklens.plans.discovery import widened_schema
 from docklens.runtime import spread
 from docklens.sources.documents import GOOD, STAGED, decode_records, distinct_polls, open_documents
-from docklens.sources.feeds import INFO_FEED, POLL_ORDER, STATUS_FEED
+from docklens.sources.feeds import INFO_FEED, POLL_ORDER, STATUS_FEED, Feed
 from docklens.sources.tables import DailyTable, Table
 
 _LOG = logging.getLogger(__name__)
@@ -38,27 +39,28 @@ class IngestResult:
     added_columns: tuple[str, ...] = ()
 
 
-def stage_info(documents: DataFrame, staging: Table, overlap: timedelta = LANDING_OVERLAP) -> IngestResult:
+def stage_info(
+    documents: DataFrame, staging: Table, *, discover_keys: bool = False, overlap: timedelta = LANDING_OVERLAP
+) -> IngestResult:
     """Replace the staged listing with each system's newest good one, opening only what landed since the last run."""
     if staging.exists() and (mark := staging.read().agg(F.max("landed_at")).first()[0]):
         documents = documents.where(F.col("landed_at") >= instant(mark - overlap))
-    return merge_info(documents, staging)
+    return merge_info(documents, staging, discover_keys=discover_keys)
 
 
-def merge_info(documents: DataFrame, staging: Table) -> IngestResult:
+def merge_info(documents: DataFrame, staging: Table, *, discover_keys: bool = False) -> IngestResult:
     """Let each system's newest good document replace its staged records, unless those are newer.
 
     A system that sent nothing usable keeps its records. Documents may come in any order and any
-    number of times.
+    number of times. For ``discover_keys`` see :func:`stage_status`.
     """
+    stored = _stored_types(staging)
     opened = open_documents(spread(documents, "poll_id"))
     apart = opened.withColumn("unusable_poll", F.when(F.col("verdict") != GOOD, F.col("poll_id")))
-    listing = decode_records(keep_last(apart, ["system_id", "unusable_poll"], POLL_ORDER), INFO_FEED.record_schema())
-    if staging.exists():
+    listing = _decode(keep_last(apart, ["system_id", "unusable_poll"], POLL_ORDER), INFO_FEED, stored, discover_keys)
+    if stored:
         listing = _newer_of(listing, staging.read())
-    fetched = staging.replace(listing, staged=F.count_if(F.col("outcome") == STAGED)).staged
-    _LOG.info("staged %d station listings in %s", fetched, staging.path)
-    return IngestResult(fetched)
+    return _result(INFO_FEED, staging.replace(listing, staged=_staged_count()), listing, stored)
 
 
 def _newer_of(decoded: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,21 +86,13 @@ def stage_status(
     the documents: a new key widens the table and is null in earlier rows, and a key that vanishes
     keeps its column. ``load_no``, if given, is stored with each row.
     """
-    stored = {field.name: field.dataType for field in staging.schema()} if staging.exists() else {}
+    stored = _stored_types(staging)
     polls, days = _unstaged(documents, staging, overlap)
-    opened = open_documents(polls)
-    schema = STATUS_FEED.record_schema()
-    if discover_keys:
-        declared = {".".join(path): data_type for path, data_type in leaves(schema)}
-        schema = widened_schema(opened, STATUS_FEED.core_schema(), stored | declared)
-
-    decoded = decode_records(opened, schema)
+    decoded = _decode(open_documents(polls), STATUS_FEED, stored, discover_keys)
     if load_no is not None:
         decoded = decoded.withColumn("load_no", F.lit(load_no))
-    fetched = staging.append(staging.gathered(decoded, days), staged=F.count_if(F.col("outcome") == STAGED)).staged
-    added = tuple(name for name in decoded.columns if stored and name not in stored)
-    _LOG.info("staged %d status rows in %s; new columns: %s", fetched, staging.path, ", ".join(added) or "none")
-    return IngestResult(fetched, added)
+    written = staging.append(staging.gathered(decoded, days), staged=_staged_count())
+    return _result(STATUS_FEED, written, decoded, stored)
 
 
 def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) -> tuple[DataFrame, set[str]]:
@@ -111,3 +105,25 @@ def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) ->
     days = staging.partitions_of(recent)
     handled = staging.read_partitions(days).where(recently_landed).select(*POLL_ORDER).distinct()
     return distinct_polls(recent).join(handled, list(POLL_ORDER), "left_anti"), days
+
+
+def _stored_types(staging: Table) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in staging.schema()} if staging.exists() else {}
+
+
+def _decode(opened: DataFrame, feed: Feed, stored: dict[str, DataType], discover_keys: bool) -> DataFrame:
+    schema = feed.record_schema()
+    if discover_keys:
+        declared = {".".join(path): data_type for path, data_type in leaves(schema)}
+        schema = widened_schema(opened, feed.core_schema(), stored | declared)
+    return decode_records(opened, schema)
+
+
+def _staged_count() -> Column:
+    return F.count_if(F.col("outcome") == STAGED)
+
+
+def _result(feed: Feed, written: Row, rows: DataFrame, stored: dict[str, DataType]) -> IngestResult:
+    added = tuple(name for name in rows.columns if stored and name not in stored)
+    _LOG.info("staged %d %s records; new columns: %s", written.staged, feed.name, ", ".join(added) or "none")
+    return IngestResult(written.staged, added)

@@ -117,6 +117,11 @@ def readings(status: DataFrame) -> DataFrame:
     return keep_last(status, ["station_id", "fetched_at"], ["record_id"])
 
 
+def with_regions(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Add each station's ``region_id`` (``''`` if unknown), which the stored report does not have."""
+    return rows.join(dimension.select("station_id", "region_id"), "station_id", "left").fillna({"region_id": ""})
+
+
 def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a data folder plus each station's ``region_id`` (``''`` if unknown), not stored."""
     dimension = station_dimension(read_info(spark, data_dir))

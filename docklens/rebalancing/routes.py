@@ -31,8 +31,15 @@ class Fleet:
     transfers_per_truck: int = 12
     transfer_m: float = 3_000.0
 
+    def __post_init__(self) -> None:
+        if min(self.capacity, self.transfers_per_truck, self.transfer_m) <= 0:
+            raise ValueError(f"a fleet's limits must be positive, got {self}")
 
-def truck_routes(selection: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
+
+STANDARD_FLEET = Fleet()
+
+
+def truck_routes(selection: DataFrame, fleet: Fleet = STANDARD_FLEET) -> DataFrame:
     """The stops of every truck, in driving order, for one hour's report rows with their ``region_id``.
 
     The cheapest plan of transfers within each region says what to move. Neighbouring transfers are

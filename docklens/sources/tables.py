@@ -87,7 +87,8 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows as a stream. This suits a table that is only appended to; rewritten rows would come again."""
         schema = self.schema()
-        files = self.spark.readStream.schema(schema).parquet(self.path)
+        with_folders = StructType(list(schema)).add(self._PARTITION_COLUMN, "string")
+        files = self.spark.readStream.schema(with_folders).parquet(self.path)
         return files.selectExpr(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame, **aggregates: Column) -> Row:

@@ -48,6 +48,22 @@ def test_two_hourly_runs_then_dashboard_and_gate(storage, land, capsys):
     assert main(["check", storage.root]) == 0
 
 
+def test_new_keys_reach_the_warehouse_and_trucks_get_routes(spark, storage, land, tmp_path):
+    def station(name, lat):
+        return {"station_id": name, "lat": lat, "lon": 7, "capacity": 10, "roof": {"solar": True}}
+
+    docks = {"full": 0, "empty": 10}
+    land("info", "03:00", station("full", 46), station("empty", 46.01))
+    land("status", "03:10", *({"station_id": name, "num_docks_available": n, "volts": 12} for name, n in docks.items()))
+    assert main(["run", land.folder, storage.root, "--discover-keys"]) == 0
+    assert values(storage.info.read(), "`roof.solar`") == [True, True]
+    assert values(storage.status.read(), "volts") == [12, 12]
+
+    main(["dispatch", storage.root, "--output", str(tmp_path / "routes")])
+    stops = values(spark.read.parquet(str(tmp_path / "routes")), "stop_no", "station_id", "action", "bikes")
+    assert stops == [(1, "full", "pick_up", 5), (2, "empty", "drop_off", 5)]
+
+
 def test_a_run_before_anything_has_landed(spark, storage, land):
     run = run_hourly(spark, land.folder, storage.root)
     assert run.status_loaded.outcome == "empty_source"
