@@ -13,15 +13,17 @@ from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
 MOST_BUSY_KEYS = 1_000
 
 # Key sizes are estimated from a probe in which a key right at the limit shows up this many times.
-_HITS_AT_LIMIT = 100
+# The margin is four standard errors, so a key above the limit is practically never missed.
+_HITS_AT_LIMIT = 400
+_MARGIN = 0.2
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` with more rows than one task should get, up to the ``MOST_BUSY_KEYS`` largest."""
     limit = ROWS_PER_TASK.of(rows.sparkSession)
     share = min(_HITS_AT_LIMIT / limit, 1.0)
-    hits = rows.select(key).dropna().sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_hits"))
-    largest = hits.where(F.col("_hits") > share * limit).orderBy(F.desc("_hits")).take(MOST_BUSY_KEYS)
+    hits = rows.select(key).dropna().sample(fraction=share, seed=0).groupBy(key).agg(F.count("*").alias("_hits"))
+    largest = hits.where(F.col("_hits") > (1 - _MARGIN) * share * limit).orderBy(F.desc("_hits")).take(MOST_BUSY_KEYS)
     return [row[key] for row in largest]
 
 

@@ -1,11 +1,13 @@
 """The skew-safe operators against plain Python, on inputs where one key holds most rows."""
 
+import functools
 import itertools
 import random
 from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklens.operators.allocation import pair_off
@@ -14,6 +16,7 @@ from docklens.operators.grouping import keep_last, with_group_totals
 from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians, with_row_numbers
 from docklens.operators.sequences import SplitTimeline, Timeline, along_timelines
+from docklens.operators.skew import busy_keys
 from docklens.operators.spans import as_spans, merge_spans
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.builders import at, frame, values
@@ -70,6 +73,16 @@ def test_the_latest_version_of_each_moment_is_kept_once(timeline):
     assert values(timeline.latest_versions(rows, "state")) == [("j", late, 5), ("k", early, 2), ("k", late, 0)]
 
 
+def test_keys_just_above_the_limit_are_found_and_the_answer_repeats(spark, configure):
+    configure(ROWS_PER_TASK.key, "5000")
+    sizes = {"above": 5001, "borderline": 4000, "small": 2000}
+    parts = (spark.range(50 * size).selectExpr(f"'{name}' || id % 50 AS key") for name, size in sizes.items())
+    rows = functools.reduce(DataFrame.union, parts)
+    found = set(busy_keys(rows, "key"))
+    assert {key for key in found if "borderline" not in key} == {f"above{n}" for n in range(50)}
+    assert set(busy_keys(rows, "key")) == found
+
+
 def test_only_busy_keys_are_split_and_no_row_is_lost(events, configure):
     configure(ROWS_PER_TASK.key, "200")
     rows = events.union(frame(EVENT_COLUMNS, [(None, at("00:00"), 0)]))
