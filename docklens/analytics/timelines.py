@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docklens.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, day_of, epoch_micros, hour_from_number, hours
 from docklens.functions.columns import floor_divide
 from docklens.operators.sequences import Timeline, along_timelines
+from docklens.plans.models import load_order
 
 # A reading says nothing about the station once it is older than this.
 READING_LIFE_HOURS = 2
@@ -25,7 +26,7 @@ def along_readings(status: DataFrame, job: Callable[[DataFrame, Timeline], DataF
     """Run a job on the readings of every station, with the timeline that suits the station's size."""
 
     def on_readings(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return job(timeline.latest_versions(rows, "record_id"), timeline)
+        return job(timeline.latest_versions(rows, *load_order(rows)), timeline)
 
     return along_timelines(status, "station_id", "fetched_at", on_readings)
 

@@ -21,9 +21,11 @@ from docklens.plans.loads import Mode, load_table
 from docklens.plans.marts import Reprocess, Sources, build_marts
 from docklens.plans.models import with_regions
 from docklens.plans.storage import Storage
+from docklens.quality.audits import reconcile
 from docklens.queries import named_queries
 from docklens.rebalancing.routes import Fleet, truck_routes
 from docklens.session import build_session
+from docklens.sources.documents import staged_records
 from docklens.sources.feeds import FEEDS, INFO_FEED, STATUS_FEED, read_json_files
 from docklens.streaming.live import JOB_NAMES, LiveMarts
 from docklens.streaming.loads import ingest_status
@@ -103,6 +105,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     print("built", ", ".join(built))
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the stations and days whose staged rows came too late for the warehouse, and so want a backfill."""
+    storage = Storage(spark, args.storage)
+    _deliver(reconcile(staged_records(storage.staged_status.read()), storage.status.read()), args.output)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild some past days from staging, which brings in the rows that arrived too late for the hourly job."""
     _print_verdict(backfill(Storage(spark, args.storage), Days(args.first_day, args.last_day)))
@@ -184,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--full-refresh", action="store_true", help="ignore stored marks and rebuild all history")
     for options in (run, build):
         options.add_argument("--reprocess", type=Reprocess, choices=list(Reprocess), default=Reprocess.AFTER_MARK)
+    compare = add("reconcile", _reconcile, "storage")
     repair = add("backfill", _backfill, "storage")
     for day in ("first_day", "last_day"):
         repair.add_argument(day, type=date.fromisoformat)
@@ -198,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("data_dir")
-    for options in (dispatch, query):
+    for options in (compare, dispatch, query):
         options.add_argument("--output", help="write all rows as Parquet to this new folder, rather than show a few")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     return parser

@@ -30,9 +30,9 @@ class Timeline:
     def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys, self.order, self.time = list(keys), list(order), order[0]
 
-    def latest_versions(self, rows: DataFrame, version: str) -> DataFrame:
+    def latest_versions(self, rows: DataFrame, *version: str) -> DataFrame:
         """One row per place in the order, that with the highest ``version``. The other operations need this."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order, version)
+        window = Window.partitionBy(*self.keys).orderBy(*self.order, *version)
         place = F.struct(*self.order)
         marked = rows.withColumn("_superseded", F.lead(place).over(window).eqNullSafe(place))
         return marked.where(~F.col("_superseded")).drop("_superseded")
@@ -69,8 +69,8 @@ class SplitTimeline(Timeline):
     bounded by the calendar, however often the key reports.
     """
 
-    def latest_versions(self, rows: DataFrame, version: str) -> DataFrame:
-        return keep_last(rows, [*self.keys, *self.order], [version])
+    def latest_versions(self, rows: DataFrame, *version: str) -> DataFrame:
+        return keep_last(rows, [*self.keys, *self.order], version)
 
     def with_attributes(self, rows: DataFrame, attributes: DataFrame) -> DataFrame:
         (key,) = self.keys

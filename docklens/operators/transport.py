@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import functools
-import heapq
 import itertools
-from collections import defaultdict
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from docklens.operators.components import connected_components
+from docklens.operators.flows import min_cost_flows
+from docklens.operators.grouping import with_group_totals
 from docklens.operators.proximity import OTHER
 from docklens.operators.tiles import GRID_POSITIONS, tile
 from docklens.runtime import cut_lineage
 
 _LINK_COLUMNS = ("node", "amount", "lat", "lon", "other_node", "other_amount", "other_lat", "other_lon", "distance_m")
 
-# A tour of all grid positions that moves nothing more and saves less than this share of the cost ends the search.
-_WORTHWHILE_SAVING = 0.001
+# A tour of all grid positions that gains less than this share, in both units and cost, ends the search.
+_WORTHWHILE_GAIN = 0.001
 
-LINKS_PER_TASK = 200_000
+LINKS_PER_TASK = 100_000
 
 
 def cheapest_transport(links: DataFrame, link_m: float, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -29,134 +30,88 @@ def cheapest_transport(links: DataFrame, link_m: float, links_per_task: int = LI
     ``links`` comes from :func:`docklens.operators.proximity.join_within` with radius ``link_m``,
     between suppliers and receivers that each have a ``node`` id and an ``amount``.
 
-    Every tile solves its own links exactly, leaving the flow across its border as it is. A cluster
-    of links that lies wholly inside a tile is thereby optimal and leaves the search. Larger ones are
-    solved again with the borders moved, which can only improve them, until that stops paying. A
-    tile with more than ``links_per_task`` links is dealt into random parts, anew in every pass.
+    Clusters of links that do not touch are independent. Each one of up to ``links_per_task`` links
+    is solved exactly by one task. Larger ones are improved tile by tile, which comes close.
     """
-    pending = cut_lineage(links.select(*_LINK_COLUMNS, F.lit(0).cast("bigint").alias("flow")))
-    plans, progress = [], []
+    links = cut_lineage(links.select(*_LINK_COLUMNS, F.lit(0).cast("bigint").alias("flow")))
+    clustered = cut_lineage(_with_clusters(links, link_m))
+    fits = F.col("cluster_links") <= links_per_task
+    plan = _solve(clustered.where(fits).withColumns({"home": F.col("component"), "other_home": F.col("component")}))
+    too_large = clustered.where(~fits)
+    if not too_large.isEmpty():
+        plan = plan.unionByName(_improve_by_tiles(too_large, link_m, links_per_task))
+    return plan.where(F.col("flow") > 0)
+
+
+def _with_clusters(links: DataFrame, link_m: float) -> DataFrame:
+    """Add each link's ``component`` and that component's number of ``cluster_links``."""
+    # Should two hashes collide, two clusters are solved as one, with the same result.
+    edges = links.withColumns(
+        {
+            "graph": F.lit(0).cast("bigint"),
+            "source": F.xxhash64("node"),
+            "target": F.xxhash64("other_node"),
+            "locality": tile("", 8 * link_m),
+        }
+    )
+    components = connected_components(edges.drop(*links.columns)).withColumnRenamed("node", "source")
+    labelled = edges.join(components, ["graph", "source"])
+    return with_group_totals(labelled, ["component"], salt_by="node", cluster_links=(F.sum, F.lit(1)))
+
+
+def _improve_by_tiles(links: DataFrame, link_m: float, links_per_task: int) -> DataFrame:
+    """Solve every tile exactly, move the borders and solve again, which can only improve the plan, while it pays."""
+    totals = []
     for pass_no in itertools.count():
-        placed = (
-            _with_homes(pending, link_m, pass_no, links_per_task)
-            .withColumn("tile", F.explode(F.array_distinct(F.array("home", "other_home"))))
-            .withColumn("settled", F.lit(False))
-        )
-        solved = cut_lineage(placed.groupBy("tile").applyInPandas(_solve_tile, placed.schema))
-        plans.append(solved.where("settled").select(*pending.columns))
-        pending = solved.where(~F.col("settled")).select(*pending.columns)
-        progress.append(pending.agg(F.count("*"), F.sum("flow"), F.sum(F.col("flow") * F.col("distance_m"))).first())
-        if _is_finished(progress):
+        links = cut_lineage(_solve(_with_tiles(links, link_m, pass_no, links_per_task)))
+        totals.append(links.selectExpr("sum(flow) AS units", "sum(flow * distance_m) AS cost").first())
+        if pass_no >= GRID_POSITIONS and not _has_gained(totals[-1 - GRID_POSITIONS], totals[-1]):
             break
-    return functools.reduce(DataFrame.unionByName, plans, pending).where(F.col("flow") > 0)
+    return links
 
 
-def _with_homes(links: DataFrame, link_m: float, pass_no: int, links_per_task: int) -> DataFrame:
-    """Add ``home`` and ``other_home``: the tile, or part of a crowded tile, that each end belongs to."""
+def _has_gained(before: Row, after: Row) -> bool:
+    return after.units > (1 + _WORTHWHILE_GAIN) * before.units or after.cost < (1 - _WORTHWHILE_GAIN) * before.cost
+
+
+def _with_tiles(links: DataFrame, link_m: float, pass_no: int, links_per_task: int) -> DataFrame:
+    """Add each end's tile as ``home`` and ``other_home``. A crowded tile is dealt into parts, anew in every pass."""
     tiled = links.withColumns({f"{end}home": tile(end, link_m, pass_no) for end in ("", OTHER)})
     sizes = tiled.select(F.explode(F.array("home", "other_home")).alias("tile")).groupBy("tile").count()
     crowded = sizes.where(F.col("count") > 2 * links_per_task).select("tile", F.ceil(F.col("count") / links_per_task))
-    parts = F.create_map(*(F.lit(value).cast("bigint") for row in crowded.collect() for value in row))
 
     def part_of_tile(end: str) -> Column:
-        count = F.coalesce(parts.cast("map<bigint, bigint>")[F.col(f"{end}home")], F.lit(1))
-        return F.xxhash64(f"{end}home", F.pmod(F.xxhash64(f"{end}node", F.lit(pass_no)), count))
+        part = F.pmod(F.xxhash64(f"{end}node", F.lit(pass_no)), F.coalesce("parts", F.lit(1)))
+        return F.xxhash64(f"{end}home", part)
 
-    return tiled.withColumns({f"{end}home": part_of_tile(end) for end in ("", OTHER)})
+    for end in ("", OTHER):
+        home = f"{end}home"
+        tiled = tiled.join(crowded.toDF(home, "parts"), home, "left").withColumn(home, part_of_tile(end)).drop("parts")
+    return tiled
 
 
-def _is_finished(progress: list[tuple[int, int, float]]) -> bool:
-    links, moved, cost = progress[-1]
-    if links == 0:
-        return True
-    if len(progress) <= GRID_POSITIONS:
-        return False
-    links_before, moved_before, cost_before = progress[-1 - GRID_POSITIONS]
-    return (links, moved) == (links_before, moved_before) and cost >= (1 - _WORTHWHILE_SAVING) * cost_before
+def _solve(links: DataFrame) -> DataFrame:
+    """Re-plan the links whose ends share a home, leaving the flow between homes as it is."""
+    placed = links.select(*_LINK_COLUMNS, "flow", "home", "other_home").withColumn(
+        "piece", F.explode(F.array_distinct(F.array("home", "other_home")))
+    )
+    # Pieces are small in bytes but costly to solve, so Spark must not pack them into fewer tasks.
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = placed.repartition(tasks, "piece").groupBy("piece").applyInPandas(_solve_piece, placed.schema)
+    return solved.select(*_LINK_COLUMNS, "flow")
 
 
-def _solve_tile(links: pd.DataFrame) -> pd.DataFrame:
-    """Re-plan the links inside one tile. A border link is returned by its supplier's tile only."""
+def _solve_piece(links: pd.DataFrame) -> pd.DataFrame:
+    """A link between two homes takes up room in both, and is returned by its supplier's only."""
     links = links.sort_values(["node", "other_node"], ignore_index=True)
-    supplier, supplier_ids = pd.factorize(links["node"])
-    receiver = pd.factorize(links["other_node"])[0] + len(supplier_ids)
-    inside = (links["home"] == links["other_home"]).to_numpy()
-
-    room = dict(zip([*supplier, *receiver], [*links["amount"], *links["other_amount"]], strict=True))
-    for ends in (supplier, receiver):
-        for end, flow in zip(ends[~inside], links["flow"][~inside], strict=True):
-            room[end] -= flow
-    millimetres = (links["distance_m"][inside] * 1000).astype("int64")
-    arcs = list(zip(supplier[inside].tolist(), receiver[inside].tolist(), millimetres, strict=True))
-    links.loc[inside, "flow"] = pd.array(min_cost_flows(arcs, room), dtype="int64")
-
-    exposed = _reachable({*supplier[~inside], *receiver[~inside]}, arcs)
-    links["settled"] = [end not in exposed for end in supplier]
-    return links[links["home"] == links["tile"]]
-
-
-def _reachable(starts: set[int], arcs: list[tuple[int, int, int]]) -> set[int]:
-    neighbours = defaultdict(set)
-    for supplier, receiver, _ in arcs:
-        neighbours[supplier].add(receiver)
-        neighbours[receiver].add(supplier)
-    seen, frontier = set(starts), starts
-    while frontier := set().union(*(neighbours[node] for node in frontier)) - seen:
-        seen |= frontier
-    return seen
-
-
-def min_cost_flows(arcs: list[tuple[int, int, int]], amounts: dict[int, int]) -> list[int]:
-    """The flow on each ``(supplier, receiver, cost)`` arc of a cheapest maximum transport.
-
-    Successive shortest paths with node prices. Every supplier also gets an arc to a stand-in
-    receiver that is dearer than any real path, where what cannot be moved ends up.
-    """
-    nowhere, penalty = -1, 1 + sum(cost for _, _, cost in arcs)
-    suppliers = sorted({supplier for supplier, _, _ in arcs})
-    all_arcs = arcs + [(supplier, nowhere, penalty) for supplier in suppliers]
-    wanted = {receiver: amounts[receiver] for _, receiver, _ in arcs} | {nowhere: sum(amounts.values())}
-    moves = defaultdict(list)
-    for arc, (supplier, receiver, cost) in enumerate(all_arcs):
-        moves[supplier].append((receiver, cost, arc, 1))
-        moves[receiver].append((supplier, -cost, arc, -1))
-
-    flows, price = [0] * len(all_arcs), defaultdict(int)
-    for start in suppliers:
-        spare = amounts[start]
-        while spare > 0:
-            end, path = _cheapest_path(start, moves, flows, price, wanted)
-            units = min(spare, wanted[end], *(flows[arc] for arc, direction in path if direction < 0))
-            for arc, direction in path:
-                flows[arc] += direction * units
-            spare -= units
-            wanted[end] -= units
-    return flows[: len(arcs)]
-
-
-def _cheapest_path(
-    start: int, moves: dict[int, list], flows: list[int], price: dict[int, int], wanted: dict[int, int]
-) -> tuple[int, list[tuple[int, int]]]:
-    """Dijkstra's search for the nearest receiver with room; adjusts prices so that costs stay non-negative."""
-    best, came_from, visited, queue = {start: 0}, {}, {}, [(0, start)]
-    while True:
-        distance, node = heapq.heappop(queue)
-        if node in visited:
-            continue
-        visited[node] = distance
-        if wanted.get(node, 0) > 0:
-            break
-        for following, cost, arc, direction in moves[node]:
-            if direction > 0 or flows[arc] > 0:
-                further = distance + cost + price[node] - price[following]
-                if following not in best or further < best[following]:
-                    best[following], came_from[following] = further, (node, arc, direction)
-                    heapq.heappush(queue, (further, following))
-
-    for each, reached_at in visited.items():
-        price[each] += reached_at - distance
-    end, path = node, []
-    while node != start:
-        node, arc, direction = came_from[node]
-        path.append((arc, direction))
-    return end, path
+    supplier = pd.factorize(links["node"])[0]
+    receiver = pd.factorize(links["other_node"])[0] + supplier.max() + 1
+    inside, flow = (links["home"] == links["other_home"]).to_numpy(), links["flow"].to_numpy(copy=True)
+
+    room = np.zeros(receiver.max() + 1, np.int64)
+    for ends, amount in ((supplier, "amount"), (receiver, "other_amount")):
+        room[ends] = links[amount]
+        np.subtract.at(room, ends[~inside], flow[~inside])
+    millimetres = (links["distance_m"].to_numpy() * 1000).astype(np.int64)
+    flow[inside] = min_cost_flows(supplier[inside], receiver[inside], millimetres[inside], room)
+    return links.assign(flow=flow)[links["home"] == links["piece"]]

@@ -31,7 +31,8 @@ def listing_as_of(history: DataFrame, moment: datetime | None = None) -> DataFra
     candidates = history if moment is None else history.where(F.col("snapshot_at") <= instant(moment))
     snapshot = history.where(F.col("snapshot_at") == candidates.select(F.max("snapshot_at")).scalar())
     shape = no_rows(history.sparkSession, INFO_COLUMNS)
-    return shape.unionByName(encode_nested(snapshot), allowMissingColumns=True).select(*shape.columns)
+    listing = snapshot.select(*(name for name in history.columns if name in shape.columns))
+    return shape.unionByName(encode_nested(listing), allowMissingColumns=True)
 
 
 def station_versions(history: DataFrame) -> DataFrame:

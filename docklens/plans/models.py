@@ -59,7 +59,7 @@ _REPORT_NAMES = {
 
 
 def load_order(rows: DataFrame) -> list[str]:
-    """The columns that tell which row was inserted later: ``record_id``, else the poll and the place in its list."""
+    """The columns that identify a row and its order of insertion: ``record_id``, else its poll and place there."""
     return ["record_id"] if "record_id" in rows.columns else ["poll_id", "list_index"]
 
 
@@ -114,7 +114,7 @@ def station_report(fact: DataFrame, dimension: DataFrame, also: Sequence[str] =
 
 def readings(status: DataFrame) -> DataFrame:
     """One status row per station and poll: the last inserted, should a poll be staged again."""
-    return keep_last(status, ["station_id", "fetched_at"], ["record_id"])
+    return keep_last(status, ["station_id", "fetched_at"], load_order(status))
 
 
 def with_regions(rows: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from docklens.functions.occupancy import health_class, is_rated, percent_of_capa
 from docklens.operators.assertions import AcceptedValues
 from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians
-from docklens.plans.models import readings
+from docklens.plans.models import load_order, readings
 from docklens.runtime import cut_lineage, side_by_side
 from docklens.sources.tables import DailyTable, Table
 
@@ -28,7 +28,7 @@ def quarantine_status(status: DataFrame, dimension: DataFrame, clean: DailyTable
 
     A rejected row also gets its station's ``capacity`` and the first ``reason`` not to trust it.
     """
-    matched = join_lookup(status, _capacities(dimension), "station_id", "record_id", after_shuffle=clean.gathered)
+    matched = join_lookup(status, _capacities(dimension), "station_id", "fetched_at", after_shuffle=clean.gathered)
     judged = matched.select(*status.columns, "capacity", _rejection_reason().alias("reason"))
     trusted = F.col("reason").isNull()
     kept, rejected = side_by_side(
@@ -55,12 +55,13 @@ def _rejection_reason() -> Column:
 
 
 def reconcile(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The stations and days that have staged rows whose ``record_id`` never reached the warehouse."""
-    records = staged.groupBy("record_id", "station_id", "fetched_at").agg(F.count("*").alias("copies"))
-    loaded = warehouse.select("record_id").distinct().withColumn("loaded", F.lit(True))
+    """The stations and days that have staged rows which never reached the warehouse."""
+    identity = load_order(staged)
+    records = staged.groupBy(*identity, "station_id", "fetched_at").agg(F.count("*").alias("copies"))
+    loaded = warehouse.select(*identity).distinct().withColumn("loaded", F.lit(True))
     missing = F.col("loaded").isNull()
     return (
-        records.join(loaded, "record_id", "left")
+        records.join(loaded, identity, "left")
         .groupBy("station_id", day_of("fetched_at").alias("fetch_date"))
         .agg(
             F.sum("copies").alias("staged_rows"),
@@ -191,8 +192,8 @@ def estimate_capacity(status: DataFrame, dimension: DataFrame) -> DataFrame:
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
     total = F.when((bikes >= 0) & (docks >= 0), bikes + docks + F.greatest("num_bikes_disabled", F.lit(0)))
     # Few stations qualify, so all others are dropped before the rows are reduced to readings.
-    counts = status.select("station_id", "fetched_at", "record_id", total.alias("total"))
-    matched = join_lookup(counts, _capacities(dimension), "station_id", salt_by="record_id")
+    counts = status.select("station_id", "fetched_at", *load_order(status), total.alias("total"))
+    matched = join_lookup(counts, _capacities(dimension), "station_id", salt_by="fetched_at")
     reason = F.when(F.col("listed"), "no_capacity").otherwise("unlisted")
     return (
         readings(matched.where(F.coalesce("capacity", F.lit(0)) <= 0))

@@ -12,7 +12,7 @@ from docklens.sources.documents import staged_records
 from tests.builders import at, body, document, documents, info_rows, listing, poll, status_rows, values
 
 
-def test_a_late_document_reaches_the_report_and_other_days_are_not_rewritten(storage):
+def test_a_late_document_reaches_the_report_and_other_days_are_not_rewritten(spark, storage, tmp_path):
     def response(poll_id, fetched_at, docks, **columns):
         return document(poll_id, fetched_at, body({"station_id": "1", "num_docks_available": docks}), **columns)
 
@@ -23,8 +23,11 @@ def test_a_late_document_reaches_the_report_and_other_days_are_not_rewritten(sto
     load_table(storage, staged_records(storage.staged_status.read()), STATUS_TABLE)
     build_marts(storage, Sources(info_rows(listing(capacity=10)), storage.status.read()))
     stage_status(documents(response(3, at("03:40"), 8, landed_at=at("09:00", day=1))), storage.staged_status)
-    before = second_day_files()
+    main(["reconcile", storage.root, "--output", str(tmp_path / "gaps")])
+    gaps = spark.read.parquet(str(tmp_path / "gaps"))
+    assert values(gaps, "fetch_date", "staged_rows", "missing_rows") == [(at("00:00").date(), 2, 1)]
 
+    before = second_day_files()
     assert main(["backfill", storage.root, "2024-12-31", "2025-01-01"]) == 0
     assert storage.status.read().count() == 3
     assert values(storage.report.read(), "available_docks", "station_status") == [(4, "Normal"), (5, "Normal")]

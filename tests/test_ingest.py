@@ -2,7 +2,10 @@
 
 import os
 
+from docklens.analytics.timelines import daily_flows
+from docklens.plans.compaction import compact_status
 from docklens.plans.ingest import stage_info, stage_status
+from docklens.quality.audits import freshness
 from docklens.sources.documents import decode_records, open_documents, set_aside, staged_records
 from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_json_files
 from tests.builders import at, body, document, documents, values
@@ -112,3 +115,14 @@ def test_json_files_get_one_stamp_each(spark, tmp_path, configure):
         (0, at("00:00"), "empty_list"),
         (7, at("03:15"), "good"),
     ]
+
+
+def test_analyses_take_staged_feed_records_and_prefer_a_stations_later_entry(storage):
+    def response(poll_id, time, *counts):
+        return document(poll_id, at(time), body(*({"station_id": "a", "num_bikes_available": n} for n in counts)))
+
+    stage_status(documents(response(1, "01:00", 9, 2), response(2, "01:30", 5)), storage.staged_status)
+    status = staged_records(storage.staged_status.read())
+    assert values(daily_flows(status), "bikes_in", "bikes_out") == [(3, 0)]
+    assert values(freshness(status), "readings") == [2]
+    assert compact_status(status, storage.status) == 2

@@ -6,12 +6,14 @@ import random
 from collections import Counter, defaultdict
 from operator import attrgetter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from docklens.operators.flows import min_cost_flows
 from docklens.operators.proximity import join_within
-from docklens.operators.transport import cheapest_transport, min_cost_flows
+from docklens.operators.transport import cheapest_transport
 from docklens.plans.models import station_dimension
 from docklens.rebalancing import queries
 from docklens.rebalancing.routes import Fleet, truck_routes
@@ -167,7 +169,7 @@ def test_small_transports_equal_exhaustive_search(costs, amounts):
         return fits, sum(flows), -sum(f * arc[2] for f, arc in zip(flows, arcs))
 
     best = max(map(merit, itertools.product(range(3), repeat=len(arcs))))
-    assert merit(min_cost_flows(arcs, dict(enumerate(amounts)))) == best
+    assert merit(min_cost_flows(*np.array(arcs, np.int64).reshape(-1, 3).T, np.array(amounts))) == best
 
 
 def test_the_plan_for_a_town_is_optimal():
@@ -176,21 +178,27 @@ def test_the_plan_for_a_town_is_optimal():
     assert totals == pytest.approx(best_transport(stations), rel=1e-5)
 
 
-def test_the_plan_for_a_ribbon_longer_than_any_tile_is_nearly_optimal():
+def plan_in_small_tasks(stations, links_per_task):
+    assert len(links_between(stations)) > links_per_task
+    rows = [(name, abs(extra), *place, extra > 0) for name, (place, extra) in stations.items()]
+    points = frame("node string, amount bigint, lat double, lon double, gives boolean", rows)
+    links = join_within(points.where("gives"), points.where("NOT gives"), 2000)
+    return values(cheapest_transport(links, 2000, links_per_task), "node", "other_node", "flow", "distance_m")
+
+
+def test_the_plan_for_a_long_ribbon_is_optimal_in_one_task_and_nearly_so_in_tiles():
     stations = random_stations(350, 80_000, 1_500, seed=1)
-    bikes, cost = checked_totals(values(transfer_plan(critical_report(stations))), stations)
     most_bikes, least_cost = best_transport(stations)
+    totals = checked_totals(values(transfer_plan(critical_report(stations))), stations)
+    assert totals == pytest.approx((most_bikes, least_cost), rel=1e-5)
+    bikes, cost = checked_totals(plan_in_small_tasks(stations, 1000), stations)
     assert bikes >= 0.99 * most_bikes
     assert cost <= 1.02 * least_cost
 
 
 def test_a_crowded_tile_is_solved_in_parts():
     stations = random_stations(60, 1_000, 1_000, seed=2)
-    rows = [(name, abs(extra), *place, extra > 0) for name, (place, extra) in stations.items()]
-    points = frame("node string, amount bigint, lat double, lon double, gives boolean", rows)
-    links = join_within(points.where("gives"), points.where("NOT gives"), 2000)
-    plan = cheapest_transport(links, 2000, links_per_task=800)
-    bikes, cost = checked_totals(values(plan, "node", "other_node", "flow", "distance_m"), stations)
+    bikes, cost = checked_totals(plan_in_small_tasks(stations, 800), stations)
     most_bikes, least_cost = best_transport(stations)
     assert bikes >= 0.95 * most_bikes
     assert cost <= 1.1 * least_cost
