@@ -1,4 +1,4 @@
 """DataFrame-to-DataFrame building blocks that know nothing about bikes or storage.
 
-Each stays balanced when a single key holds a large share of the rows.
+Each stays balanced when a single key holds a large share of the rows, or says what bounds its groups.
 """

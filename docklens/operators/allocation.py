@@ -10,7 +10,8 @@ def pair_off(left: DataFrame, right: DataFrame, group: str, amount: str) -> Data
     """Line up the units of both sides within each group and say how many each pair of rows shares.
 
     Rows are lined up by their other columns, which must differ in name between the sides. Units
-    beyond the smaller side's total stay unpaired. A group yields fewer pairs than it has rows.
+    beyond the smaller side's total stay unpaired. A group yields fewer pairs than it has rows, but is
+    sorted in one task, so this suits one hour's stations rather than their whole history.
     """
     per_group = Window.partitionBy(group)
 

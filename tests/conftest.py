@@ -12,7 +12,8 @@ from docklens.session import build_session
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.driver.memory": "4g"})
+    """A local session that, like a cluster, gives a failed task another attempt."""
+    session = build_session("local[*,2]", {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,5 +1,7 @@
 """Streams under the arrival orders that a replay by time never produces. Every delivery restarts the job."""
 
+import queue
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import pytest
 from docklens.plans.models import station_dimension
 from docklens.sources.tables import DailyTable, HashedTable
 from docklens.streaming import incidents, loads, marts
-from docklens.streaming.runner import Inbox, stream_table
+from docklens.streaming.runner import Inbox, keep_up, stream_table
 from tests.builders import at, body, document, documents, info_rows, listing, poll, status_rows, values
 
 
@@ -62,6 +64,23 @@ def test_a_table_of_several_files_is_streamed_in_place_in_several_batches(spark,
     assert values(fact.read(), "avg_bikes_available", "first_batch", "last_batch") == [(3, 0, 2)]
 
 
+def test_a_running_stream_picks_up_rows_appended_to_a_table_that_was_empty(spark, storage, tmp_path):
+    storage.status.append(status_rows())
+    batches = queue.Queue()
+    writer = storage.status.stream().writeStream.foreachBatch(lambda rows, _: batches.put(values(rows, "station_id")))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(keep_up, writer, str(tmp_path / "checkpoint"), every_seconds=1)
+        try:
+            for station in "ab":
+                storage.status.append(status_rows(poll(at("01:00"), station=station)))
+                assert batches.get(timeout=120) == [station]
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    running.result()
+
+
 def test_windows_wait_for_late_rows_only_as_long_as_told(storage, inbox):
     stream = inbox(lambda rows: marts.maintain_windowed_fact(rows, storage.fact, timedelta(hours=2)))
     stream.deliver(status_rows(poll(at("01:00"), bikes=1), poll(at("08:00"), bikes=2), poll(at("09:30"), bikes=9)))
