@@ -31,19 +31,26 @@ def min_cost_flows(supplier: np.ndarray, receiver: np.ndarray, cost: np.ndarray,
         # Near searches are cheap, so the next one looks only a few times as far as this one had to.
         horizon = 4 * (distance[found].min(initial=horizon) + horizon // 8 + 1)
         for target in found[np.argsort(distance[found], kind="stable")]:
-            source, moves = target, []
-            while (move := via[source]) >= 0:
-                moves.append(move)
-                source = start[move]
-            if surplus[source]:
-                path, is_backward = arc[moves], np.array(moves) >= len(flow)
-                units = flow[path[is_backward]].min(initial=min(surplus[source], -surplus[target]))
-                flow[path] += np.where(is_backward, -units, units)
-                surplus[[source, target]] += (-units, units)
+            source, moves = _trace_back(target, via, start)
+            path, is_backward = arc[moves], moves >= len(flow)
+            units = flow[path[is_backward]].min(initial=min(surplus[source], -surplus[target]))
+            flow[path] += np.where(is_backward, -units, units)
+            surplus[source] -= units
+            surplus[target] += units
+        # The mirrored problem has the same flows and reduced costs, and is searched from the other side.
         tail, head, surplus = head, tail, -surplus
     return flow[: len(cost)]
 
 
+def _trace_back(node: int, via: np.ndarray, start: np.ndarray) -> tuple[int, np.ndarray]:
+    """The source from which a search reached a node, and the moves on the way."""
+    moves = []
+    while (move := via[node]) >= 0:
+        moves.append(move)
+        node = start[move]
+    return node, np.array(moves)
+
+
 def _shortest_paths(
     start: np.ndarray, end: np.ndarray, length: np.ndarray, is_source: np.ndarray, horizon: int
 ) -> tuple[np.ndarray, np.ndarray]:

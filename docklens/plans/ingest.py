@@ -66,10 +66,10 @@ def merge_info(documents: DataFrame, staging: Table, *, discover_keys: bool = Fa
 def _newer_of(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Per system the records of the newer of two documents, and the decoded documents that gave none."""
     is_record = F.col("list_index").isNotNull()
-    rows = decoded.unionByName(stored.where(is_record).withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    rows = decoded.unionByName(stored.where(is_record).withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     rivals = Window.partitionBy("system_id", F.when(~is_record, F.col("poll_id")))
-    age = F.rank().over(rivals.orderBy(*map(F.desc, (*POLL_ORDER, "is_stored"))))
-    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "is_stored")
+    newest_first = rivals.orderBy(*map(F.desc, (*POLL_ORDER, "_stored")))
+    return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank", "_stored")
 
 
 def stage_status(
@@ -100,10 +100,9 @@ def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) ->
     mark = staging.high_water_mark("landed_at")
     if mark is None:
         return distinct_polls(documents), staging.partitions_of(documents)
-    recently_landed = F.col("landed_at") >= instant(mark - overlap)
-    recent = documents.where(recently_landed)
+    recent = documents.where(F.col("landed_at") >= instant(mark - overlap))
     days = staging.partitions_of(recent)
-    handled = staging.read_partitions(days).where(recently_landed).select(*POLL_ORDER).distinct()
+    handled = staging.read_partitions(days).select(*POLL_ORDER).distinct()
     return distinct_polls(recent).join(handled, list(POLL_ORDER), "left_anti"), days
 
 

@@ -126,3 +126,17 @@ def test_analyses_take_staged_feed_records_and_prefer_a_stations_later_entry(sto
     assert values(daily_flows(status), "bikes_in", "bikes_out") == [(3, 0)]
     assert values(freshness(status), "readings") == [2]
     assert compact_status(status, storage.status) == 2
+
+
+def test_a_poll_that_lands_again_long_afterwards_is_not_staged_twice(storage):
+    content = body({"station_id": "a"})
+    stage_status(documents(document(1, at("01:00"), content), document(2, at("20:00"), content)), storage.staged_status)
+    again = document(1, at("01:00"), content, landed_at=at("21:00"))
+    assert stage_status(documents(again), storage.staged_status).rows_fetched == 0
+
+
+def test_discovered_listing_keys_survive_later_runs(storage):
+    for system_id in (1, 2):
+        response = document(system_id, at("01:00"), body({"station_id": system_id, "age": 7}), system_id=system_id)
+        stage_info(documents(response), storage.staged_info, discover_keys=True)
+    assert values(storage.staged_info.read(), "station_id", "age") == [("1", 7), ("2", 7)]
