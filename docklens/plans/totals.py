@@ -37,7 +37,7 @@ def fold_batch(
         table.replace_partitions(table.gathered(combine(additions)))
         return
     touched = table.partitions_of(additions)
-    done = table.partitions_of(table.read_partitions(touched).where(F.col("last_batch") >= batch_no))
+    done = _partitions_with_batch(table, touched, batch_no)
     if touched == done:
         return
     if done:
@@ -46,6 +46,14 @@ def fold_batch(
     table.replace_partitions(table.gathered(combine(additions.unionByName(stored)), touched - done))
 
 
+def _partitions_with_batch(table: PartitionedTable, partitions: set[str], batch_no: int) -> set[str]:
+    not_older = table.read_partitions(partitions).where(F.col("last_batch") >= batch_no)
+    newest = dict(not_older.groupBy(table.partition().cast("string")).agg(F.max("last_batch")).collect())
+    if max(newest.values(), default=batch_no) > batch_no:
+        raise ValueError(f"{table.path} is past batch {batch_no}; a table cannot outlive its job's stored progress")
+    return set(newest)
+
+
 def as_hour_totals(status: DataFrame, batch_no: int) -> DataFrame:
     """Each status row as the totals of a station-hour that holds just this row."""
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")

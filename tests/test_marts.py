@@ -98,6 +98,8 @@ def test_a_batch_that_reached_only_some_partitions_is_completed_not_repeated(sto
     for polls in ([first_day], [first_day, second_day], [first_day, second_day]):
         fold_batch(totals, 7, as_hour_totals(status_rows(*polls), 7), combine_hour_totals)
     assert values(totals.read(), "avg_bikes_available", "source_rows") == [(2, 1), (4, 1)]
+    with pytest.raises(ValueError, match="is past batch 0"):
+        fold_batch(totals, 0, as_hour_totals(status_rows(first_day), 0), combine_hour_totals)
 
 
 def test_late_rows_are_merged_once_even_if_a_run_was_cut_short(storage, tmp_path):
