@@ -38,25 +38,27 @@ class TokenAutomaton:
     spelled: array
 
     def encode(self, word: bytes) -> list[int]:
-        """The labels of the one accepted path that spells ``word``, found in one pass from the left."""
+        """The labels of the one accepted path that spells ``word``.
+
+        The walk takes the longest arc that fits the next bytes, and goes back from a state where
+        none does. Each prefix of the word has one accepted path too, so no place is reached twice.
+        """
         targets, columns, gaps, spelling, spelled = self.targets, self.columns, self.gaps, self.spelling, self.spelled
-        size = len(word)
-        # Each prefix of the word has one accepted path too; this holds its last arc.
-        arrivals: list[tuple[int, int] | None] = [None] * (size + 1)
-        for start in range(size):
-            row = gaps[targets[arrivals[start][1]] if start else _START]
-            node, end = 0, start
-            while end < size and (node := spelling.get(node << 8 | word[end])):
-                end += 1
-                token = spelled[node]
-                if arrivals[end] is None and token >= 0 and not bisect_right(row, columns[token]) & 1:
-                    arrivals[end] = (start, token)
-
-        tokens = []
-        while size:
-            size, token = arrivals[size]
-            tokens.append(token)
-        return tokens[::-1]
+        size, place, state = len(word), 0, _START
+        tokens: list[int] = []
+        untried: list[tuple[int, int, int, int]] = []
+        while place < size:
+            node, taken = 0, len(tokens)
+            while place < size and (node := spelling.get(node << 8 | word[place])):
+                place += 1
+                untried.append((state, spelled[node], place, taken))
+            while True:
+                state, token, place, taken = untried.pop()
+                if token >= 0 and not bisect_right(gaps[state], columns[token]) & 1:
+                    break
+            tokens[taken:] = (token,)
+            state = targets[token]
+        return tokens
 
 
 def compile_merges(vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> TokenAutomaton:
