@@ -129,9 +129,7 @@ class _Lines:
         self._texts = W.Texts(batch)
         self._words, lines = self._texts.words(W.NOT_SPACE), self._texts.lines()
         self._hashes = self._words.hashes()
-        first_words = np.r_[np.searchsorted(self._words.starts, lines.starts), len(self._hashes)]
-        filled = np.flatnonzero(np.diff(first_words))
-        self._word_bounds = np.r_[first_words[filled], len(self._hashes)]
+        filled, self._word_bounds = lines.holding(self._words)
         self._byte_bounds = np.r_[lines.starts[filled], len(self._texts.data)]
 
         self.owners = lines.owners()[filled]

@@ -13,6 +13,8 @@ from docklens.llm import bpe
 from docklens.llm.crf import ChainModel
 from docklens.llm.decontamination import find_benchmark_passages
 from docklens.llm.frames import annotate
+from docklens.llm.line_dedup import dedup_lines
+from docklens.llm.near_duplicates import duplicate_classes
 from docklens.llm.quality import assess_quality, fit_line_model
 from docklens.llm.tables import read_table
 
@@ -42,6 +44,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of exact and near copies, that class's size and whether it is the one to keep."""
+    return duplicate_classes(_texts(spark, data_dir))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and digests of their ids and of the text that they decode to."""
     tokenizer = default_tokenizer(tokenizer_dir)
@@ -54,6 +61,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur earlier in the corpus, exactly or nearly."""
+    deduplicated = dedup_lines(_texts(spark, data_dir))
+    return deduplicated.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its counts of words, symbols and repeats, its content share and whether it stays."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

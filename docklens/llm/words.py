@@ -37,6 +37,12 @@ class Spans:
         """The text of each span."""
         return owners_of(self.bounds)
 
+    def holding(self, inner: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """Those spans in which one of ``inner`` starts, such as lines with a word, and their bounds in ``inner``."""
+        firsts = np.r_[np.searchsorted(inner.starts, self.starts), len(inner.starts)]
+        filled = np.flatnonzero(np.diff(firsts))
+        return filled, np.r_[firsts[filled], len(inner.starts)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each span's bytes."""
         sizes = self.ends - self.starts
