@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from docklens.llm import bpe
 from docklens.llm.crf import ChainModel
 from docklens.llm.decontamination import find_benchmark_passages
-from docklens.llm.frames import annotate
+from docklens.llm.frames import annotate, text_of
+from docklens.llm.html_templates import extract_main_text
+from docklens.llm.licenses import scan_licenses
 from docklens.llm.line_dedup import dedup_lines
 from docklens.llm.near_duplicates import duplicate_classes
 from docklens.llm.quality import assess_quality, fit_line_model
-from docklens.llm.tables import read_table
+from docklens.llm.resharding import Layout, reshard, row_size
+from docklens.llm.tables import read_table, table_path
+from docklens.runtime import new_workspace
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SHARDS = 24
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
@@ -49,6 +54,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(_texts(spark, data_dir))
 
 
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Each document's shard and slot, once the table's files are resharded into shards of near equal bytes."""
+    old = Layout.of_table(spark, table_path(data_dir, "documents"))
+    placed = reshard(spark, old, [1] * shards, new_workspace(spark, "shards")).read(spark)
+    return placed.select(
+        "doc_id",
+        row_size().alias("size"),
+        F.crc32(text_of()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and digests of their ids and of the text that they decode to."""
     tokenizer = default_tokenizer(tokenizer_dir)
@@ -61,6 +81,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the licenses that it states, and every notice found with its differences in wording."""
+    return scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "findings")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each web page, the text of its article and that text's length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that occur earlier in the corpus, exactly or nearly."""
     deduplicated = dedup_lines(_texts(spark, data_dir))
