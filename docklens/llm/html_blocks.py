@@ -168,7 +168,9 @@ class Page:
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in a role, without the digits that vary from page to page, and whether it is furniture."""
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
-    labels = [label for label in f"{values.get('class', '')} {values.get('id', '')}".split() if not _QUALIFIER.match(label)]
+    labels = [
+        label for label in f"{values.get('class', '')} {values.get('id', '')}".split() if not _QUALIFIER.match(label)
+    ]
     words = [word.lower() for label in labels for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
     furniture = (
         tag in _FURNITURE_TAGS

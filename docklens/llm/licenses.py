@@ -143,7 +143,9 @@ class _Scanner:
             start = centre - _extent(expected[:place][::-1], words[:centre][::-1])
             end = centre + _extent(expected[place:], words[centre:])
             steps = SequenceMatcher(None, expected, words[start:end], autojunk=False).get_opcodes()
-            changes = [(a, expected[a:b], words[start + c : start + d]) for kind, a, b, c, d in steps if kind != "equal"]
+            changes = [
+                (a, expected[a:b], words[start + c : start + d]) for kind, a, b, c, d in steps if kind != "equal"
+            ]
             attempts.append((sum(max(len(old), len(new)) for _, old, new in changes), start, end, changes))
         if not attempts:
             return None
@@ -166,7 +168,8 @@ class _Scanner:
 def _extent(expected: list[str], words: list[str]) -> int:
     """How many of the first ``words`` stand for ``expected``: up to where matches most outweigh extra words."""
     best, matched = (0, 0), 0
-    for run in SequenceMatcher(None, expected, words[: len(expected) * 3 // 2 + 3], autojunk=False).get_matching_blocks():
+    in_reach = words[: len(expected) * 3 // 2 + 3]
+    for run in SequenceMatcher(None, expected, in_reach, autojunk=False).get_matching_blocks():
         matched += run.size
         if run.size:
             best = max(best, (3 * matched - run.b - run.size, run.b + run.size))

@@ -95,6 +95,8 @@ def test_the_query_digests_the_ids_and_the_text(spark, data_dir, library):
     expected = []
     for document in read_table(spark, data_dir, "documents").collect():
         ids = library.encode(document.text, add_special_tokens=False).ids
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), document.text.encode()))
+        digests = (
+            hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), document.text.encode())
+        )
         expected.append((document.doc_id, len(ids), *digests))
     assert sorted(map(tuple, token_round_trip(spark, data_dir).collect())) == sorted(expected)

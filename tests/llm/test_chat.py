@@ -4,7 +4,15 @@ import random
 
 import pytest
 
-from docklens.llm.chat import DEFAULT_TEMPLATE, START, ChatTemplate, Role, audit_formatting, format_conversations, format_turns
+from docklens.llm.chat import (
+    DEFAULT_TEMPLATE,
+    START,
+    ChatTemplate,
+    Role,
+    audit_formatting,
+    format_conversations,
+    format_turns,
+)
 from docklens.session import ROWS_PER_TASK
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -45,11 +53,15 @@ def test_the_machine_flags_the_first_turn_out_of_order():
     assert [row.complete for row in result] == [roles.endswith("a") for roles in cases]
 
 
-@pytest.mark.parametrize(("template", "rows_per_task"), [(DEFAULT_TEMPLATE, 10**6), (TAGGED, 10**6), (DEFAULT_TEMPLATE, 50)])
+@pytest.mark.parametrize(
+    ("template", "rows_per_task"), [(DEFAULT_TEMPLATE, 10**6), (TAGGED, 10**6), (DEFAULT_TEMPLATE, 50)]
+)
 def test_hostile_and_odd_turns_are_read_back_exactly(configure, many_tasks, template, rows_per_task):
     configure(ROWS_PER_TASK.key, str(rows_per_task))
     draw = random.Random(0)
-    pieces = ["\\", "~", "0", "1", "2", "#", "### Assistant: ", "</turn>", "</turn", "<end>", "<start>", ">", "\n", "🚲", ": "]
+    pieces = [
+        "\\", "~", "0", "1", "2", "#", "### Assistant: ", "</turn>", "</turn", "<end>", "<start>", ">", "\n", "🚲", ": "
+    ]
     roles = ["user", "assistant", "assistant", None, "Assistant", "a: b</turn>\n"]
     rows = [
         (draw.choice([1, 1, None, *range(2, 6)]), draw.choice([None, *range(40)]), draw.choice(roles), text)
@@ -59,7 +71,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(configure, many_tasks, temp
 
     expected = {}
     for conversation in {row[0] for row in rows}:
-        own = sorted((turn is None, turn, role or "", text or "") for key, turn, role, text in rows if key == conversation)
+        own = sorted(
+            (turn is None, turn, role or "", text or "") for key, turn, role, text in rows if key == conversation
+        )
         learned = "".join(text for *_, role, text in own if role == "assistant")
         listed = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         expected[conversation] = (len(own), digest(listed), len(learned), digest(learned))
@@ -68,7 +82,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(configure, many_tasks, temp
 
 def test_a_long_conversation_is_checked_across_tasks_and_cut_into_pieces(configure, many_tasks):
     configure(ROWS_PER_TASK.key, "50")
-    turns = frame([(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(1_000) if turn != 700], TURNS)
+    turns = frame(
+        [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(1_000) if turn != 700], TURNS
+    )
     pieces = sorted(format_conversations(turns, turns_per_row=400).collect())
     assert [(len(row.segments) // 3, row.first_violation) for row in pieces] == [(400, None), (400, 700), (199, None)]
 

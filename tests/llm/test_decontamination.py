@@ -40,15 +40,20 @@ def test_search_equals_brute_force_over_a_tiny_vocabulary(window, pass_bytes):
     draw = random.Random(window)
 
     def text(size):
-        return "".join(draw.choice(["a", "A", "É", "longerthaneight"]) + draw.choice([" ", ",\n", "_"]) for _ in range(size))
+        return "".join(
+            draw.choice(["a", "A", "É", "longerthaneight"]) + draw.choice([" ", ",\n", "_"]) for _ in range(size)
+        )
 
     items = [(number, text(size)) for number, size in enumerate([0, 3, 5, 9, 10, 11, *range(14, 24)])]
     documents = [text(size) for size in [*range(14), *[400] * 20]]
-    assert found(documents, items, window=window, pass_bytes=pass_bytes) == [brute_force(d, items, window) for d in documents]
+    assert found(documents, items, window=window, pass_bytes=pass_bytes) == [
+        brute_force(d, items, window) for d in documents
+    ]
 
 
 def test_ten_words_are_a_hit_and_nine_are_none():
-    ten, nine = "x ONE, two;three four five six seven eight nine\nten x", "one two three four five six seven eight nine x"
+    ten = "x ONE, two;three four five six seven eight nine\nten x"
+    nine = "one two three four five six seven eight nine x"
     assert found([ten, nine], [(10, TWELVE), (9, TWELVE), (9, TWELVE)]) == [
         (12, list(range(1, 11)), ["10", "9"]),
         (10, [], []),

@@ -14,7 +14,9 @@ PAGES = "page_id int, url string, html string"
 
 
 def extracted(pages):
-    rows = extract_main_text(with_clashing_columns(frame(((n, *page) for n, page in enumerate(pages)), PAGES))).collect()
+    rows = extract_main_text(
+        with_clashing_columns(frame(((n, *page) for n, page in enumerate(pages)), PAGES))
+    ).collect()
     assert not rows or keeps_clashing_columns(rows)
     return [row.text for row in sorted(rows)]
 
@@ -40,7 +42,8 @@ def unmarked_page(seed, blocks):
 
 def marked_page(seed, blocks):
     return f"""<html><head><title>{blocks[0]}</title><script>let x = "</p>";</script></head><body class=has-sidebar>
-        <header><h1>Site {seed}</h1></header><nav>{prose(seed, 9)}</nav><main><article><header><h1>{blocks[0]}</h1></header>
+        <header><h1>Site {seed}</h1></header><nav>{prose(seed, 9)}</nav>
+        <main><article><header><h1>{blocks[0]}</h1></header>
         <div class="ad-slot">{prose(seed + 1, 50)}</div>{paragraphs(blocks[1:])}<form>{prose(seed + 2, 9)}</form>
         <section id=comments><article><p>{prose(seed + 3, 500)}</article></section></article></main>
         <aside>{prose(seed + 4, 300)}</aside><div style="display: none">{prose(seed + 5, 9)}</div><footer>{seed}"""
@@ -87,7 +90,7 @@ def test_odd_pages():
         "just text": "just text",
         "<nav>only a menu</nav>": "",
         "<div class=x>left</div><div class=y>more</div>": "left\nmore",
-        "<form><nav>up</nav><h1>Title</h1><p>All of the page is in a form.</form>": "Title\nAll of the page is in a form.",
+        "<form><nav>up</nav><h1>Title</h1><p>The page is in a form.</form>": "Title\nThe page is in a form.",
         "<div>" * 20_000 + "deep": "deep",
         "<a b='" * 50_000: "",
         f"<article>{paragraphs(long)}": "\n".join(long),

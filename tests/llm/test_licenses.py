@@ -54,7 +54,9 @@ def test_each_notice_of_a_text_is_reported_with_its_place():
 
 
 def test_texts_without_a_notice_and_odd_rows():
-    texts = [None, "", "", "license " * 300, "She lost her driving license, and all seats were reserved for the public."]
+    texts = [
+        None, "", "", "license " * 300, "She lost her driving license, and all seats were reserved for the public."
+    ]
     rows = scan_licenses(with_clashing_columns(frame((None, text) for text in texts))).collect()
     assert [(row.licenses, row.findings) for row in rows] == [([], [])] * len(texts)
     assert keeps_clashing_columns(rows)
@@ -71,5 +73,7 @@ def test_own_templates_need_a_cue():
 def test_the_corpus_has_just_the_notices_that_a_literal_search_finds(spark, data_dir):
     rows = scan_licenses(read_table(spark, data_dir, "documents")).collect()
     for row in rows:
-        assert row.licenses == sorted({template.license for template in TEMPLATES if template.text.lower() in row.text.lower()})
+        assert row.licenses == sorted(
+            {template.license for template in TEMPLATES if template.text.lower() in row.text.lower()}
+        )
     assert len({name for row in rows for name in row.licenses}) >= 4

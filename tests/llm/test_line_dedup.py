@@ -45,11 +45,15 @@ def test_the_result_equals_that_of_trying_all_pairs(configure, limits):
     draw, lines = random.Random(0), []
     for family, copies in enumerate([50, 10, 6, 3, 2, 1]):
         original = " ".join(made_up_words(family, 16))
-        lines += [with_words_replaced(original, draw.sample(range(16), draw.randrange(4)), seed) for seed in range(copies)]
+        lines += [
+            with_words_replaced(original, draw.sample(range(16), draw.randrange(4)), seed) for seed in range(copies)
+        ]
     draw.shuffle(lines)
     blocks = blocks_of(lines)
     pairs = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if fingerprints_meet(blocks[a], blocks[b])]
-    first = smallest_connected(range(len(lines)), [(a, b) for a, b in pairs if edit_similarity(lines[a], lines[b]) >= 0.8])
+    first = smallest_connected(
+        range(len(lines)), [(a, b) for a, b in pairs if edit_similarity(lines[a], lines[b]) >= 0.8]
+    )
     assert 6 < len(set(first.values())) < len(set(lines)) - 20
 
     documents = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]

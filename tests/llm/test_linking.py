@@ -47,5 +47,7 @@ def test_no_link_is_lost_however_small_the_tasks(configure, limits):
     rows = [(group, node, 1_000 + spots[node], spots[node]) for node in spots for group in groups[node]]
     labels = link_within_groups(frame(rows, "group bigint, node bigint, size int, spot int"), matcher, 0.9, store)
     pairs = itertools.combinations(spots, 2)
-    links = [(one, other) for one, other in pairs if groups[one] & groups[other] and abs(spots[one] - spots[other]) <= 2]
+    links = [
+        (one, other) for one, other in pairs if groups[one] & groups[other] and abs(spots[one] - spots[other]) <= 2
+    ]
     assert smallest_connected(spots, labels.collect()) == smallest_connected(spots, links)

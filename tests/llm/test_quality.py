@@ -41,7 +41,8 @@ def plain_counts(text):
 @pytest.mark.parametrize("switch_cost", [-0.7, 0.0, 0.5, 3.0])
 def test_viterbi_finds_the_best_of_all_labellings(switch_cost):
     draw = np.random.default_rng(1)
-    model, features, bounds = ChainModel(draw.normal(size=3), switch_cost), draw.normal(size=(24, 3)), [0, 1, 1, 8, 16, 24]
+    model, features = ChainModel(draw.normal(size=3), switch_cost), draw.normal(size=(24, 3))
+    bounds = [0, 1, 1, 8, 16, 24]
     expected = []
     for start, end in itertools.pairwise(bounds):
         labellings = itertools.product([False, True], repeat=end - start)
@@ -76,7 +77,9 @@ def test_counts_equal_brute_force_on_odd_texts():
 def test_the_fixed_rules_at_their_boundaries():
     phrase = made_up_words(1, 5)
     fifth, more = (" ".join(phrase + made_up_words(2, filler) + phrase) for filler in (40, 39))
-    rows = sorted(assess_quality(frame(enumerate([prose(0, 9), prose(0, 10), fifth, more, None])), ALL_CONTENT).collect())
+    rows = sorted(
+        assess_quality(frame(enumerate([prose(0, 9), prose(0, 10), fifth, more, None])), ALL_CONTENT).collect()
+    )
     assert [row.base_failed for row in rows] == [True, False, False, True, True]
     assert [row.kept for row in rows] == [False, True, True, False, False]
 

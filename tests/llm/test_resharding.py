@@ -92,7 +92,9 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_query_fills_24_shards_to_within_a_document(spark, data_dir):
     rows = balanced_shards(spark, data_dir).collect()
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, data_dir, "documents").collect()}
-    assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items()
+    )
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(24)]
     assert max(abs(size - sum(sizes) / 24) for size in sizes) <= max(row.size for row in rows)
     assert has_gapless_slots(rows)

@@ -16,7 +16,9 @@ def day(number):
 
 def entries(*rows):
     dated = [(pattern, action, "spam", day(start), day(end)) for pattern, action, start, end in rows]
-    return frame(dated, "pattern string, action string, category string, listed_at timestamp_ntz, expires_at timestamp_ntz")
+    return frame(
+        dated, "pattern string, action string, category string, listed_at timestamp_ntz, expires_at timestamp_ntz"
+    )
 
 
 def captures(*rows):
@@ -34,7 +36,9 @@ def test_entries_become_intervals():
         ("https://b.test/Shop/", "allow", None, 3),
         *[(None, "block", 1, None), ("", "block", 1, None), ("c.test", None, 1, None), ("c.test", "block", 4, 4)],
     )
-    assert sorted((row.pattern, row.action, row.valid_from, row.valid_to) for row in validity_intervals(listed).collect()) == [
+    assert sorted(
+        (row.pattern, row.action, row.valid_from, row.valid_to) for row in validity_intervals(listed).collect()
+    ) == [
         ("a.test", "block", day(1), day(5)),
         ("a.test", "block", day(7), day(9)),
         ("a.test", "block", day(12), None),
@@ -43,7 +47,9 @@ def test_entries_become_intervals():
 
 
 def test_hand_picked_and_odd_captures():
-    listed = entries(("a.test", "block", 2, 8), ("a.test/ok", "allow", 4, 6), ("b.test", "block", 2, None), ("0.1", "block", 0, None))
+    listed = entries(
+        ("a.test", "block", 2, 8), ("a.test/ok", "allow", 4, 6), ("b.test", "block", 2, None), ("0.1", "block", 0, None)
+    )
     cases = [
         ("http://a.test/", 1, "unlisted"),
         ("http://a.test/", 2, "blocked"),
@@ -74,14 +80,20 @@ def test_verdicts_equal_replaying_the_list_for_each_capture(configure, many_task
     draw = random.Random(0)
     most_specific_first = ["x.a.test/p/q", "x.a.test", "a.test/p", "a.test", "test"]
     patterns = draw.choices(most_specific_first, [1, 1, 1, 8, 1], k=70)
-    listed = [(pattern, draw.choice(ACTIONS), start := draw.randrange(60), start + draw.randrange(9)) for pattern in patterns]
-    fetched = [(draw.choice(["x.a.test/p/q", "x.a.test/p", "a.test/p/q", "a.test/r"]), draw.randrange(64)) for _ in range(300)]
+    listed = [
+        (pattern, draw.choice(ACTIONS), start := draw.randrange(60), start + draw.randrange(9)) for pattern in patterns
+    ]
+    fetched = [
+        (draw.choice(["x.a.test/p/q", "x.a.test/p", "a.test/p/q", "a.test/r"]), draw.randrange(64)) for _ in range(300)
+    ]
 
     def replayed(url, at):
         host, _, path = url.partition("/")
         for pattern in most_specific_first:
             suffix, _, prefix = pattern.partition("/")
-            known = [(start, ACTIONS.index(action), end) for name, action, start, end in listed if name == pattern and start <= at]
+            known = [
+                (start, ACTIONS.index(action), end) for name, action, start, end in listed if name == pattern and start <= at
+            ]
             if host.endswith(suffix) and path.startswith(prefix) and known and max(known)[1] and at < max(known)[2]:
                 return ACTIONS[max(known)[1]] + "ed", pattern
         return "unlisted", None
