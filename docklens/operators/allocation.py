@@ -5,29 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docklens.functions.columns import floor_divide
+from docklens.operators.ranking import with_running_sums
+from docklens.operators.skew import busy_keys
+from docklens.session import ROWS_PER_TASK
+
 
 def pair_off(left: DataFrame, right: DataFrame, group: str, amount: str) -> DataFrame:
     """Line up the units of both sides within each group and say how many each pair of rows shares.
 
     Rows are lined up by their other columns, which must differ in name between the sides. Units
-    beyond the smaller side's total stay unpaired. A group yields fewer pairs than it has rows, but is
-    sorted in one task, so this suits one hour's stations rather than their whole history.
+    beyond the smaller side's total stay unpaired. A group yields fewer pairs than it has rows. If
+    one is too large for a task, the lines are cut into stretches of units that are paired apart.
     """
-    per_group = Window.partitionBy(group)
+    is_crowded = bool(busy_keys(left.select(group).union(right.select(group)), group))
+    stretch_units = ROWS_PER_TASK.of(left.sparkSession)
+    last_unit = F.col("last_unit")
 
     def line_up(rows: DataFrame, side: str) -> DataFrame:
         others = [name for name in rows.columns if name not in (group, amount)]
-        so_far = per_group.orderBy(*others).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.select(group, F.sum(amount).over(so_far).alias("last_unit"), F.struct(*others).alias(side))
+        rows = rows.where(F.col(amount) > 0).select(group, amount, F.struct(*others).alias(side))
+        if not is_crowded:
+            so_far = Window.partitionBy(group).orderBy(side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return rows.select(group, F.sum(amount).over(so_far).alias("last_unit"), side)
+        stretches = F.sequence(*(floor_divide(last_unit - back, stretch_units) for back in (F.col(amount), 1)))
+        cut = with_running_sums(rows, [group], [side], amount, "last_unit").withColumn("stretch", F.explode(stretches))
+        end = F.least(last_unit, (F.col("stretch") + 1) * stretch_units)
+        return cut.select(group, "stretch", end.alias("last_unit"), side)
 
-    backwards = per_group.orderBy(F.desc("last_unit"))
-    return (
+    backwards = Window.partitionBy(group, *["stretch"] * is_crowded).orderBy(last_unit.desc())
+    stretch_start = F.col("stretch") * stretch_units if is_crowded else F.lit(0)
+    pairs = (
         line_up(left, "left")
         .unionByName(line_up(right, "right"), allowMissingColumns=True)
         .select(
+            group,
             *(F.last(side, ignorenulls=True).over(backwards).alias(side) for side in ("left", "right")),
-            (F.col("last_unit") - F.lead("last_unit", default=0).over(backwards)).alias(amount),
+            (last_unit - F.coalesce(F.lead(last_unit).over(backwards), stretch_start)).alias(amount),
         )
         .where((F.col(amount) > 0) & F.col("left").isNotNull() & F.col("right").isNotNull())
-        .select("left.*", "right.*", amount)
     )
+    if is_crowded:
+        pairs = pairs.groupBy(group, "left", "right").agg(F.sum(amount).alias(amount))
+    return pairs.select("left.*", "right.*", amount)

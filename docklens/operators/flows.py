@@ -2,11 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from docklens.functions.geo import EARTH_RADIUS_M
+
+# Each round of link generation adds about this many links, or this many for each point if that is more.
+_NEW_LINKS, _NEW_LINKS_PER_POINT = 250_000, 8
+_SUPPLIERS_PER_BLOCK = 128
+
+
+def cheapest_flows_within(
+    sources: np.ndarray, sinks: np.ndarray, supply: np.ndarray, demand: np.ndarray, radius_m: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suppliers, receivers and flows of a cheapest maximum transport between places given as (lat, lon) rows.
+
+    Only promising links are held in memory. After solving with those, every link within the radius
+    is priced, a block at a time, and the ones that would pay are added. When none is left, the
+    prices are a feasible dual solution, which proves the plan optimal over all links.
+    """
+    amounts, longest = np.r_[supply, demand], int(radius_m * 1000) + 1
+    per_point = max(_NEW_LINKS // max(len(amounts), 1), _NEW_LINKS_PER_POINT)
+    links, flow, prices = np.empty((3, 0), np.int64), np.empty(0, np.int64), _idle_prices(len(supply), amounts, longest)
+    while True:
+        blocks = _links_within(sources, sinks, radius_m)
+        found = np.hstack([links, *(_most_promising(block, prices, per_point, len(supply)) for block in blocks)])
+        if found.size == links.size:
+            return links[0, flow > 0], links[1, flow > 0] - len(supply), flow[flow > 0]
+        links = found
+        flow, linked, their_prices = _solve(*links, amounts, longest)
+        prices[linked] = their_prices
+
 
 def min_cost_flows(supplier: np.ndarray, receiver: np.ndarray, cost: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """The flow on each arc of a cheapest maximum transport. Nodes are places in ``amounts``; costs are whole.
+    """The flow on each arc of a cheapest maximum transport. Nodes are places in ``amounts``; costs are whole."""
+    return _solve(supplier, receiver, cost, amounts, cost.max(initial=0))[0]
+
+
+def _links_within(sources: np.ndarray, sinks: np.ndarray, radius_m: float) -> Iterator[np.ndarray]:
+    """For each block of suppliers, three rows: supplier, receiver (numbered after the suppliers) and millimetres."""
+    (lat, lon), (sink_lat, sink_lon) = np.radians(sources).T, np.radians(sinks).T
+    northwards, reach = np.argsort(lat, kind="stable"), 1.001 * radius_m / EARTH_RADIUS_M
+    for start in range(0, len(lat), _SUPPLIERS_PER_BLOCK):
+        block = northwards[start : start + _SUPPLIERS_PER_BLOCK, None]
+        near = np.flatnonzero((sink_lat >= lat[block[0]] - reach) & (sink_lat <= lat[block[-1]] + reach))
+        north, east = np.sin((sink_lat[near] - lat[block]) / 2), np.sin((sink_lon[near] - lon[block]) / 2)
+        haversine = north**2 + np.cos(lat[block]) * np.cos(sink_lat[near]) * east**2
+        metres = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+        row, column = np.nonzero(metres <= radius_m)
+        yield np.stack([block[row, 0], near[column] + len(lat), (metres[row, column] * 1000).astype(np.int64)])
+
+
+def _most_promising(links: np.ndarray, prices: np.ndarray, per_point: int, suppliers: int) -> np.ndarray:
+    """Of a block's links that would pay, each end's best few, and a spread of others for suppliers that all agree."""
+    gain = -links[2] - prices[links[0]] - prices[links[1]]
+    links = links[:, np.flatnonzero(gain > 0)[np.argsort(-gain[gain > 0], kind="stable")]]
+    chosen = np.random.default_rng(0).random(links.shape[1]) * links.shape[1] < _SUPPLIERS_PER_BLOCK * per_point / 4
+    for ends, quota in ((links[0], per_point), (links[1], max(per_point * _SUPPLIERS_PER_BLOCK // suppliers, 1))):
+        order = np.argsort(ends, kind="stable")
+        chosen[order] |= np.arange(len(ends)) - np.searchsorted(ends[order], ends[order]) < quota
+    return links[:, chosen]
+
+
+def _idle_prices(suppliers: int, amounts: np.ndarray, longest: int) -> np.ndarray:
+    """The prices of points without any link: a supplier would pay all that an unmoved unit costs it."""
+    return np.where(np.arange(len(amounts)) < suppliers, -_penalty(amounts, longest), 0)
+
+
+def _penalty(amounts: np.ndarray, longest: int) -> int:
+    return 1 + len(amounts) * longest
+
+
+def _solve(
+    supplier: np.ndarray, receiver: np.ndarray, cost: np.ndarray, amounts: np.ndarray, longest: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The flows, and the linked nodes with their prices: a further arc pays if its cost plus its ends' is negative.
 
     A hub balances the problem: it takes what cannot be moved, for more than any real path costs, and
     covers unmet need for free. The method is successive shortest paths, a whole forest of them at a
@@ -15,7 +86,8 @@ def min_cost_flows(supplier: np.ndarray, receiver: np.ndarray, cost: np.ndarray,
     hub, givers, takers = len(amounts), np.unique(supplier), np.unique(receiver)
     tail = np.r_[supplier, givers, np.full(len(takers), hub)]
     head = np.r_[receiver, np.full(len(givers), hub), takers]
-    reduced_cost = np.r_[cost, np.full(len(givers), 1 + hub * cost.max(initial=0)), np.full(len(takers), 0)]
+    hub_cost = np.r_[np.full(len(givers), _penalty(amounts, longest)), np.full(len(takers), 0)]
+    reduced_cost = np.r_[cost, hub_cost]
     surplus = np.zeros(hub + 1, np.int64)
     surplus[givers], surplus[takers] = amounts[givers], -amounts[takers]
     surplus[hub] = -surplus.sum()
@@ -39,7 +111,7 @@ def min_cost_flows(supplier: np.ndarray, receiver: np.ndarray, cost: np.ndarray,
             surplus[target] += units
         # The mirrored problem has the same flows and reduced costs, and is searched from the other side.
         tail, head, surplus = head, tail, -surplus
-    return flow[: len(cost)]
+    return flow[: len(cost)], np.r_[givers, takers], reduced_cost[len(cost) :] - hub_cost
 
 
 def _trace_back(node: int, via: np.ndarray, start: np.ndarray) -> tuple[int, np.ndarray]:

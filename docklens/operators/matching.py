@@ -6,7 +6,8 @@ import functools
 import itertools
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from docklens.operators.proximity import OTHER
 from docklens.operators.tiles import tile
 from docklens.runtime import cut_lineage
 
-_REJECTED, _MATCHED, _UNDECIDED = range(3)
+_REJECTED, _MATCHED, _UNDECIDED, _FREE = range(4)
 
 
 def greedy_matching(candidates: DataFrame, graph: str, node: str, cost: str, link_m: float) -> DataFrame:
@@ -39,7 +40,11 @@ def greedy_matching(candidates: DataFrame, graph: str, node: str, cost: str, lin
             .repartition(graph, "_tile")
             .sortWithinPartitions(graph, "_tile", cost, *ends)
         )
-        decided = cut_lineage(placed.mapInPandas(functools.partial(_decide, graph, ends), placed.schema))
+        keyed = placed.withColumns(
+            {"_block": F.xxhash64(graph, "_tile")}
+            | {side: F.xxhash64(graph, "_tile", end) for side, end in zip(("_left", "_right"), ends, strict=True)}
+        )
+        decided = cut_lineage(keyed.mapInArrow(_decide, keyed.schema))
         matched = decided.where(F.col("_verdict") == _MATCHED).select(*candidates.columns)
         matches.append(matched)
         candidates = decided.where(F.col("_verdict") == _UNDECIDED).select(*candidates.columns)
@@ -51,21 +56,38 @@ def greedy_matching(candidates: DataFrame, graph: str, node: str, cost: str, lin
     return functools.reduce(DataFrame.unionByName, matches)
 
 
-def _decide(graph: str, ends: tuple[str, str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk sorted candidates, remembering only which of the current tile's nodes are taken or in doubt."""
-    current, taken, in_doubt = None, set(), set()
-    for batch in batches:
-        blocks = zip(batch[graph].to_numpy().tolist(), batch["_tile"].tolist(), strict=True)
-        verdicts = batch["_verdict"].tolist()
-        for place, (block, left, right) in enumerate(zip(blocks, *(batch[end].tolist() for end in ends), strict=True)):
-            if block != current:
-                current, taken, in_doubt = block, set(), set()
-            if left in taken or right in taken:
-                verdicts[place] = _REJECTED
-            elif verdicts[place] == _UNDECIDED or left in in_doubt or right in in_doubt:
-                verdicts[place] = _UNDECIDED
-                in_doubt.update((left, right))
-            else:
-                taken.update((left, right))
-        judged = batch.assign(_verdict=verdicts)
-        yield judged[judged["_verdict"] != _REJECTED]
+def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge sorted candidates a batch at a time, remembering only the last tile's nodes that are taken or in doubt."""
+    blocks = nodes = states = np.empty(0, np.int64)
+    for batch in filter(len, batches):
+        block, left, right, verdicts = (batch[name].to_numpy() for name in ("_block", "_left", "_right", "_verdict"))
+        nodes, first, numbers = np.unique(np.r_[left, right, nodes], return_index=True, return_inverse=True)
+        left, right, remembered = np.split(numbers, [len(batch), 2 * len(batch)])
+        known, states = states, np.full(len(nodes), _FREE)
+        states[remembered] = known
+        verdicts = _judge(left, right, verdicts == _UNDECIDED, states)
+
+        blocks = np.r_[block, block, blocks][first]
+        goes_on = (blocks == block[-1]) & (states != _FREE)
+        blocks, nodes, states = blocks[goes_on], nodes[goes_on], states[goes_on]
+        judged = batch.set_column(batch.schema.get_field_index("_verdict"), "_verdict", pa.array(verdicts, pa.int32()))
+        yield judged.filter(verdicts != _REJECTED)
+
+
+def _judge(left: np.ndarray, right: np.ndarray, crosses_border: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """Settle all candidates that come first at both their ends at once, drop those that this rules out, and repeat.
+
+    A node's state becomes the verdict of its first candidate. One in doubt holds nobody up, since
+    all its later candidates are in doubt too unless their other end is taken.
+    """
+    verdicts, waiting = np.full(len(left), _REJECTED), np.arange(len(left))
+    while len(waiting := waiting[(states[left[waiting]] != _MATCHED) & (states[right[waiting]] != _MATCHED)]):
+        ends = np.stack([left[waiting], right[waiting]])
+        first = np.full(len(states), len(left))
+        np.minimum.at(first, ends.ravel(), np.tile(waiting, 2))
+        in_doubt = states[ends] == _UNDECIDED
+        ready = (in_doubt | (first[ends] == waiting)).all(axis=0)
+        settled = np.where(crosses_border[waiting] | in_doubt.any(axis=0), _UNDECIDED, _MATCHED)[ready]
+        verdicts[waiting[ready]] = states[ends[:, ready]] = settled
+        waiting = waiting[~ready]
+    return verdicts

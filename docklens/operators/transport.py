@@ -1,117 +1,148 @@
-"""The transportation problem between nearby points: move as much as possible, then as cheaply as possible."""
+"""The transportation problem between nearby points: move as much as possible, then as cheaply as possible.
+
+Points travel to the tasks, never the pairs between them, so a crowded town costs no more to
+shuffle than a sparse one. A plan is a table of *shares*: so many units of a supplier that go to a
+receiver, or that a supplier or a receiver has left over. A task takes some shares and returns the
+best plan for the units in them, which can only improve the whole.
+"""
 
 from __future__ import annotations
 
 import itertools
+import logging
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from docklens.functions.columns import sum_or_zero
+from docklens.functions.geo import SMALLEST_CUBE_M, cube, distance_m, neighbour_offsets
 from docklens.operators.components import connected_components
-from docklens.operators.flows import min_cost_flows
+from docklens.operators.flows import cheapest_flows_within
 from docklens.operators.grouping import with_group_totals
 from docklens.operators.proximity import OTHER
-from docklens.operators.tiles import GRID_POSITIONS, tile
+from docklens.operators.tiles import tile
 from docklens.runtime import cut_lineage
 
-_LINK_COLUMNS = ("node", "amount", "lat", "lon", "other_node", "other_amount", "other_lat", "other_lon", "distance_m")
+_LOG = logging.getLogger(__name__)
+
+POINTS_PER_TASK = 20_000
 
-# A tour of all grid positions that gains less than this share, in both units and cost, ends the search.
-_WORTHWHILE_GAIN = 0.001
+_POINT = ["node", "lat", "lon"]
+_SHARE_COLUMNS = """
+    component bigint, node string, lat double, lon double, other_node string, other_lat double, other_lon double,
+    flow bigint
+"""
 
-LINKS_PER_TASK = 100_000
+# The passes over a cluster that is too large for one task: which shares take part, and the end by
+# whose place they are ordered. Without an end, units left over are mixed, so that suppliers meet
+# receivers even if the two lie in different quarters.
+_TOUR = (("left_over", ""), ("all", ""), ("all", OTHER), ("left_over", None), ("all", ""), ("all", OTHER))
+# A tour that gains less than this share, in both units and cost, ends the search.
+_WORTHWHILE_GAIN = 0.005
 
 
-def cheapest_transport(links: DataFrame, link_m: float, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """The links to use, with the whole number of units in ``flow``.
+def cheapest_transport(
+    suppliers: DataFrame,
+    receivers: DataFrame,
+    radius_m: float,
+    on: Sequence[str] = (),
+    points_per_task: int = POINTS_PER_TASK,
+) -> DataFrame:
+    """The whole units that ``flow`` from a ``node`` to an ``other_node`` over ``distance_m``.
 
-    ``links`` comes from :func:`docklens.operators.proximity.join_within` with radius ``link_m``,
-    between suppliers and receivers that each have a ``node`` id and an ``amount``.
+    Both sides have a text ``node``, an ``amount``, ``lat`` and ``lon``. The ends of a transfer are
+    at most ``radius_m`` apart and equal in the columns ``on``.
 
-    Clusters of links that do not touch are independent. Each one of up to ``links_per_task`` links
-    is solved exactly by one task. Larger ones are improved tile by tile, which comes close.
+    Clusters of points that are out of each other's reach are independent. The plan of one with up
+    to ``points_per_task`` points is proven optimal, however many pairs it has. A larger cluster is
+    cut by space into pieces of that size, with other borders in each pass, until a whole tour of
+    passes gains next to nothing. That plan is optimal within every piece, but not proven so overall.
     """
-    links = cut_lineage(links.select(*_LINK_COLUMNS, F.lit(0).cast("bigint").alias("flow")))
-    clustered = cut_lineage(_with_clusters(links, link_m))
-    fits = F.col("cluster_links") <= links_per_task
-    plan = _solve(clustered.where(fits).withColumns({"home": F.col("component"), "other_home": F.col("component")}))
-    too_large = clustered.where(~fits)
-    if not too_large.isEmpty():
-        plan = plan.unionByName(_improve_by_tiles(too_large, link_m, links_per_task))
-    return plan.where(F.col("flow") > 0)
-
-
-def _with_clusters(links: DataFrame, link_m: float) -> DataFrame:
-    """Add each link's ``component`` and that component's number of ``cluster_links``."""
-    # Should two hashes collide, two clusters are solved as one, with the same result.
-    edges = links.withColumns(
-        {
-            "graph": F.lit(0).cast("bigint"),
-            "source": F.xxhash64("node"),
-            "target": F.xxhash64("other_node"),
-            "locality": tile("", 8 * link_m),
-        }
+    sides = suppliers.withColumn("gives", F.lit(True)).unionByName(receivers.withColumn("gives", F.lit(False)))
+    points = cut_lineage(_with_clusters(sides, radius_m, on))
+    ends = [
+        F.when(F.col("gives") == (not end), F.col(name)).alias(end + name) for end in ("", OTHER) for name in _POINT
+    ]
+    shares = points.select("component", *ends, F.col("amount").alias("flow"), "points")
+
+    fits = F.col("points") <= points_per_task
+    plan = _replan(shares.where(fits).withColumn("piece", F.lit(0)), radius_m)
+    if not shares.where(~fits).isEmpty():
+        _LOG.warning("a cluster has more than %d points; its plan is improved in pieces", points_per_task)
+        plan = plan.unionByName(_improve_in_pieces(shares.where(~fits).drop("points"), radius_m, points_per_task))
+    return plan.dropna().select("node", "other_node", "flow", distance_m("", OTHER).alias("distance_m"))
+
+
+def _with_clusters(points: DataFrame, radius_m: float, on: Sequence[str]) -> DataFrame:
+    """Add the ``component`` of touching grid cubes that holds each point, and its number of ``points``."""
+    placed = cut_lineage(
+        points.withColumns({"graph": F.xxhash64(F.lit(0), *on), "cube": cube(radius_m + SMALLEST_CUBE_M)})
     )
-    components = connected_components(edges.drop(*links.columns)).withColumnRenamed("node", "source")
-    labelled = edges.join(components, ["graph", "source"])
-    return with_group_totals(labelled, ["component"], salt_by="node", cluster_links=(F.sum, F.lit(1)))
-
-
-def _improve_by_tiles(links: DataFrame, link_m: float, links_per_task: int) -> DataFrame:
-    """Solve every tile exactly, move the borders and solve again, which can only improve the plan, while it pays."""
-    totals = []
-    for pass_no in itertools.count():
-        links = cut_lineage(_solve(_with_tiles(links, link_m, pass_no, links_per_task)))
-        totals.append(links.selectExpr("sum(flow) AS units", "sum(flow * distance_m) AS cost").first())
-        if pass_no >= GRID_POSITIONS and not _has_gained(totals[-1 - GRID_POSITIONS], totals[-1]):
+    cubes = placed.groupBy("graph", F.col("cube").alias("source")).agg(F.min(tile("", 8 * radius_m)).alias("locality"))
+    around = cubes.withColumn("step", F.explode(neighbour_offsets())).withColumn("target", F.expr("source + step"))
+    edges = around.join(cubes.selectExpr("graph", "source AS target"), ["graph", "target"])
+    labelled = placed.join(connected_components(edges).withColumnRenamed("node", "cube"), ["graph", "cube"])
+    labelled = labelled.withColumn("component", F.xxhash64("graph", "component"))
+    return with_group_totals(labelled, ["component"], salt_by="node", points=(F.sum, F.lit(1)))
+
+
+def _improve_in_pieces(shares: DataFrame, radius_m: float, shares_per_task: int) -> DataFrame:
+    is_transfer = F.col("node").isNotNull() & F.col("other_node").isNotNull()
+    measures = {
+        "all": F.count("*"),
+        "left_over": F.count_if(~is_transfer),
+        "units": sum_or_zero(F.when(is_transfer, F.col("flow"))),
+        "cost": sum_or_zero(F.col("flow") * distance_m("", OTHER)),
+    }
+    history: list[Row] = []
+    for pass_no, (scope, end) in enumerate(itertools.cycle(_TOUR)):
+        history.append(shares.agg(*(value.alias(name) for name, value in measures.items())).first())
+        if pass_no >= len(_TOUR) and not _has_gained(history[-1 - len(_TOUR)], history[-1]):
             break
-    return links
+        taken = F.lit(True) if scope == "all" else ~is_transfer
+        order = F.xxhash64("node", "other_node", F.lit(pass_no)) if end is None else _place_on_curve(end, pass_no)
+        tasks = history[-1][scope] // shares_per_task + 1
+        pieces = shares.where(taken).repartitionByRange(tasks, "component", order, "node", "other_node")
+        improved = _replan(pieces.withColumn("piece", F.spark_partition_id()), radius_m)
+        shares = cut_lineage(improved.unionByName(shares.where(~taken)))
+    return shares.groupBy(*shares.drop("flow").columns).agg(F.sum("flow").alias("flow"))
 
 
 def _has_gained(before: Row, after: Row) -> bool:
     return after.units > (1 + _WORTHWHILE_GAIN) * before.units or after.cost < (1 - _WORTHWHILE_GAIN) * before.cost
 
 
-def _with_tiles(links: DataFrame, link_m: float, pass_no: int, links_per_task: int) -> DataFrame:
-    """Add each end's tile as ``home`` and ``other_home``. A crowded tile is dealt into parts, anew in every pass."""
-    tiled = links.withColumns({f"{end}home": tile(end, link_m, pass_no) for end in ("", OTHER)})
-    sizes = tiled.select(F.explode(F.array("home", "other_home")).alias("tile")).groupBy("tile").count()
-    crowded = sizes.where(F.col("count") > 2 * links_per_task).select("tile", F.ceil(F.col("count") / links_per_task))
-
-    def part_of_tile(end: str) -> Column:
-        part = F.pmod(F.xxhash64(f"{end}node", F.lit(pass_no)), F.coalesce("parts", F.lit(1)))
-        return F.xxhash64(f"{end}home", part)
-
-    for end in ("", OTHER):
-        home = f"{end}home"
-        tiled = tiled.join(crowded.toDF(home, "parts"), home, "left").withColumn(home, part_of_tile(end)).drop("parts")
-    return tiled
+def _place_on_curve(end: str, pass_no: int) -> Column:
+    """Where a share's end, or its only one, lies on a Z-order curve that turns by the golden angle in each pass."""
+    lat, lon = (F.coalesce(end + axis, axis, OTHER + axis) for axis in ("lat", "lon"))
+    sine, cosine = (turn(pass_no * math.pi * (3 - math.sqrt(5))) for turn in (math.sin, math.cos))
+    # Reading binary digits in base 4 leaves a gap after each bit, for those of the other axis.
+    along, across = (
+        F.conv(F.bin(F.floor((degrees + 360) * 100_000)), 4, 10).cast("bigint")
+        for degrees in (lat * cosine + lon * sine, lon * cosine - lat * sine)
+    )
+    return 2 * along + across
 
 
-def _solve(links: DataFrame) -> DataFrame:
-    """Re-plan the links whose ends share a home, leaving the flow between homes as it is."""
-    placed = links.select(*_LINK_COLUMNS, "flow", "home", "other_home").withColumn(
-        "piece", F.explode(F.array_distinct(F.array("home", "other_home")))
-    )
+def _replan(shares: DataFrame, radius_m: float) -> DataFrame:
     # Pieces are small in bytes but costly to solve, so Spark must not pack them into fewer tasks.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    solved = placed.repartition(tasks, "piece").groupBy("piece").applyInPandas(_solve_piece, placed.schema)
-    return solved.select(*_LINK_COLUMNS, "flow")
-
-
-def _solve_piece(links: pd.DataFrame) -> pd.DataFrame:
-    """A link between two homes takes up room in both, and is returned by its supplier's only."""
-    links = links.sort_values(["node", "other_node"], ignore_index=True)
-    supplier = pd.factorize(links["node"])[0]
-    receiver = pd.factorize(links["other_node"])[0] + supplier.max() + 1
-    inside, flow = (links["home"] == links["other_home"]).to_numpy(), links["flow"].to_numpy(copy=True)
-
-    room = np.zeros(receiver.max() + 1, np.int64)
-    for ends, amount in ((supplier, "amount"), (receiver, "other_amount")):
-        room[ends] = links[amount]
-        np.subtract.at(room, ends[~inside], flow[~inside])
-    millimetres = (links["distance_m"].to_numpy() * 1000).astype(np.int64)
-    flow[inside] = min_cost_flows(supplier[inside], receiver[inside], millimetres[inside], room)
-    return links.assign(flow=flow)[links["home"] == links["piece"]]
+    tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shares.repartition(tasks, "component", "piece").groupBy("component", "piece")
+    return pieces.applyInPandas(lambda own: _replan_piece(own, radius_m), _SHARE_COLUMNS)
+
+
+def _replan_piece(shares: pd.DataFrame, radius_m: float) -> pd.DataFrame:
+    sides = [shares.groupby([end + name for name in _POINT], as_index=False)["flow"].sum() for end in ("", OTHER)]
+    places, amounts = [side.iloc[:, 1:3].to_numpy(float) for side in sides], [side["flow"].to_numpy() for side in sides]
+    *ends, flow = cheapest_flows_within(*places, *amounts, radius_m)
+
+    chosen = [side.iloc[rows, :3].reset_index(drop=True) for side, rows in zip(sides, ends)]
+    left_over = [side.assign(flow=side["flow"] - np.bincount(rows, flow, len(side))) for side, rows in zip(sides, ends)]
+    plan = pd.concat([part for part in (pd.concat(chosen, axis=1).assign(flow=flow), *left_over) if len(part)])
+    plan = plan.reindex(columns=[*(end + name for end in ("", OTHER) for name in _POINT), "flow"])
+    types = {"node": "string", "other_node": "string", "flow": np.int64}
+    return plan[plan["flow"] > 0].astype(types).assign(component=shares["component"].iloc[0])

@@ -121,7 +121,7 @@ def transfer_plan(selection: DataFrame, radius_m: float = TRANSFER_M, within: Se
         .withColumn("node", F.md5(F.to_json(F.struct(*spot))))
     )
     spots = stations.groupBy("node", *spot).agg(F.sum("bikes").alias("amount"))
-    flows = cheapest_transport(join_within(*_full_and_empty(spots), radius_m, on=within), radius_m)
+    flows = cut_lineage(cheapest_transport(*_full_and_empty(spots), radius_m, on=within))
 
     plan = flows.select("node", "other_node", "distance_m", F.col("flow").alias("bikes"))
     for node, station in (("node", "full_station_id"), ("other_node", "empty_station_id")):

@@ -158,7 +158,9 @@ def test_as_of_join_takes_a_version_from_its_first_instant():
     assert values(joined, "t", "v") == [(1, None), (2, "first"), (3, "first"), (4, None), (5, None)]
 
 
-def test_pairing_off_equals_dealing_single_units():
+@pytest.mark.parametrize("rows_per_task", [500_000, 7])
+def test_pairing_off_equals_dealing_single_units(configure, many_tasks, rows_per_task):
+    configure("spark.docklens.rowsPerTask", str(rows_per_task))
     rng = random.Random(8)
     left, right = ([(rng.choice(groups), n, rng.randint(1, 4)) for n in range(30)] for groups in ("aaabl", "aabbr"))
     expected = Counter()

@@ -11,8 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from docklens.operators.flows import min_cost_flows
-from docklens.operators.proximity import join_within
+from docklens.operators.flows import cheapest_flows_within, min_cost_flows
 from docklens.operators.transport import cheapest_transport
 from docklens.plans.models import station_dimension
 from docklens.rebalancing import queries
@@ -178,30 +177,48 @@ def test_the_plan_for_a_town_is_optimal():
     assert totals == pytest.approx(best_transport(stations), rel=1e-5)
 
 
-def plan_in_small_tasks(stations, links_per_task):
-    assert len(links_between(stations)) > links_per_task
+def plan_in_tasks(stations, points_per_task):
     rows = [(name, abs(extra), *place, extra > 0) for name, (place, extra) in stations.items()]
     points = frame("node string, amount bigint, lat double, lon double, gives boolean", rows)
-    links = join_within(points.where("gives"), points.where("NOT gives"), 2000)
-    return values(cheapest_transport(links, 2000, links_per_task), "node", "other_node", "flow", "distance_m")
+    return values(cheapest_transport(points.where("gives"), points.where("NOT gives"), 2000, (), points_per_task))
 
 
-def test_the_plan_for_a_long_ribbon_is_optimal_in_one_task_and_nearly_so_in_tiles():
+def test_the_plan_for_a_long_ribbon_is_optimal_in_one_task_and_nearly_so_in_pieces():
     stations = random_stations(350, 80_000, 1_500, seed=1)
     most_bikes, least_cost = best_transport(stations)
     totals = checked_totals(values(transfer_plan(critical_report(stations))), stations)
     assert totals == pytest.approx((most_bikes, least_cost), rel=1e-5)
-    bikes, cost = checked_totals(plan_in_small_tasks(stations, 1000), stations)
+    bikes, cost = checked_totals(plan_in_tasks(stations, 200), stations)
     assert bikes >= 0.99 * most_bikes
     assert cost <= 1.02 * least_cost
 
 
-def test_a_crowded_tile_is_solved_in_parts():
-    stations = random_stations(60, 1_000, 1_000, seed=2)
-    bikes, cost = checked_totals(plan_in_small_tasks(stations, 800), stations)
-    most_bikes, least_cost = best_transport(stations)
-    assert bikes >= 0.95 * most_bikes
-    assert cost <= 1.1 * least_cost
+@pytest.mark.parametrize("points_per_task", [20_000, 68])
+def test_a_crowded_town_is_planned_within_the_bounds_even_at_ten_times_a_tasks_size(points_per_task):
+    stations = random_stations(700, 1_000, 1_000, seed=2)
+    number, links = {name: place for place, name in enumerate(stations)}, links_between(stations)
+    arcs = np.array(
+        [(number[full], number[empty], distance * 1000) for (full, empty), distance in links.items()], np.int64
+    )
+    best = min_cost_flows(*arcs.T, np.array([abs(extra) for _, extra in stations.values()]))
+    bikes, cost = checked_totals(plan_in_tasks(stations, points_per_task), stations)
+    assert bikes == best.sum()
+    assert cost <= (1.00001 if points_per_task > 700 else 1.1) * best @ list(links.values())
+
+
+@pytest.mark.parametrize("gap_m", [0, 1_500])
+def test_generating_links_as_needed_is_as_good_as_holding_all(monkeypatch, gap_m):
+    monkeypatch.setattr("docklens.operators.flows._NEW_LINKS", 0)
+    draw = np.random.default_rng(3)
+    sources, sinks = np.split(draw.uniform(0, 900, (200, 2)) / METRES_PER_DEGREE, [140])
+    sinks, amounts = sinks + [gap_m / METRES_PER_DEGREE, 0], draw.integers(1, 20, 200)
+    arcs = [(a, 140 + b, metres(p, q) * 1000) for a, p in enumerate(sources) for b, q in enumerate(sinks)]
+    arcs = np.array([arc for arc in arcs if arc[2] <= 2_000_000], np.int64)
+    best = min_cost_flows(*arcs.T, amounts)
+    supplier, receiver, flow = cheapest_flows_within(sources, sinks, amounts[:140], amounts[140:], 2000)
+    assert flow.sum() == best.sum()
+    cost = flow @ list(map(metres, sources[supplier], sinks[receiver]))
+    assert cost == pytest.approx(best @ arcs[:, 2] / 1000, rel=1e-4)
 
 
 def test_routes_carry_out_each_regions_plan_within_the_trucks_limits():
