@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import hour_from_number, hour_number
 from docklens.functions.columns import sum_or_zero
-from docklens.functions.geo import cube, is_located
+from docklens.functions.geo import AXES, cube, distance_m, is_located, position_m
 from docklens.functions.occupancy import EMPTY, NORMAL, has_status, is_rated
 from docklens.operators.components import connected_components
 from docklens.operators.grouping import with_group_totals
-from docklens.operators.proximity import join_within
+from docklens.operators.proximity import OTHER, join_within
 from docklens.operators.tiles import tile
 from docklens.runtime import cut_lineage
 
 WALK_M = 500.0
 
+# A grid cube with more points than this is a crowd, whose spots are searched in so many parts.
+_CROWD, _CROWD_PARTS = 32, 16
+
+_CUBE = ("graph", "node")
+_LINK = (*_CUBE, "other_node", "lat", "lon")
+
 
 def neighbour_pairs(dimension: DataFrame, radius_m: float = WALK_M) -> DataFrame:
     """Each unordered pair of stations within the radius, once."""
@@ -88,18 +94,44 @@ def _with_components(points: DataFrame, radius_m: float) -> DataFrame:
     Points in one cube half the radius wide are linked in any case, so such cubes are the nodes.
     That bounds the nodes and edges of an area however crowded it is.
     """
-    points = cut_lineage(points.withColumn("node", cube(radius_m / 2)))
-    spots = points.select("graph", "node", "lat", "lon").distinct()
-    edges = (
-        join_within(spots, spots, radius_m, on=["graph"])
-        .where(F.col("node") < F.col("other_node"))
-        .select(
-            F.col("graph").cast("bigint"),
-            F.col("node").alias("source"),
-            F.col("other_node").alias("target"),
-            tile("", 4 * radius_m).alias("locality"),
-        )
-        .distinct()
+    points = cut_lineage(points.withColumns({"node": cube(radius_m / 2), "graph": F.col("graph").cast("bigint")}))
+    spots = points.select(*_CUBE, "lat", "lon").distinct()
+    crowded = points.groupBy(*_CUBE).count().where(F.col("count") > _CROWD).select(*_CUBE)
+    if crowded.isEmpty():
+        links = join_within(spots, spots, radius_m, on=["graph"]).where("node < other_node").select(*_LINK)
+    else:
+        crowded = cut_lineage(crowded)
+        calm = spots.join(crowded, list(_CUBE), "left_anti")
+        links = join_within(calm, spots, radius_m, on=["graph"]).where("node != other_node").select(*_LINK)
+        links = links.union(_links_between_crowds(spots.join(crowded, list(_CUBE), "left_semi"), radius_m))
+    edges = links.select("graph", "node", "other_node", tile("", 4 * radius_m)).distinct()
+    components = connected_components(edges.toDF("graph", "source", "target", "locality"))
+    return points.join(components, list(_CUBE), "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _links_between_crowds(spots: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs of crowded cubes that have two spots within the radius, without forming all pairs of spots.
+
+    Most pairs of cubes are settled by one spot of each. For the rest, only the spots within reach of
+    the other cube's bounding box look for a partner, in several parts, and stop at the first.
+    """
+    spots = cut_lineage(spots.withColumns(position_m()))
+    extent = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in AXES for bound in (F.min, F.max)]
+    cubes = spots.groupBy(*_CUBE).agg(F.min(F.struct("lat", "lon")).alias("spot"), *extent).select("*", "spot.*")
+    # No two spots of a cube are as far as the radius apart.
+    pairs = cut_lineage(join_within(cubes, cubes, 3 * radius_m, on=["graph"]).where("node != other_node"))
+
+    gaps = (f"greatest(other_min_{axis} - {axis}, {axis} - other_max_{axis}, 0)" for axis in AXES)
+    facing = spots.join(pairs.where(F.col("distance_m") > radius_m).drop("lat", "lon"), list(_CUBE)).where(
+        F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= (radius_m + 0.001) ** 2
+    )
+    seekers = facing.where("node < other_node").withColumn("part", F.pmod(F.hash("lat", "lon"), F.lit(_CROWD_PARTS)))
+    sought = facing.where("node > other_node").select(
+        F.struct("graph", F.col("other_node").alias("node"), F.col("node").alias("other_node")).alias("pair"),
+        F.col("lat").alias("other_lat"),
+        F.col("lon").alias("other_lon"),
+        F.explode(F.lit(list(range(_CROWD_PARTS)))).alias("other_part"),
     )
-    labelled = points.join(connected_components(edges), ["graph", "node"], "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+    meets = F.expr("struct(graph, node, other_node) = pair AND part = other_part") & (distance_m("", OTHER) <= radius_m)
+    found = seekers.select(*_LINK, "part").join(sought, meets, "left_semi")
+    return pairs.where(F.col("distance_m") <= radius_m).select(*_LINK).union(found.select(*_LINK))

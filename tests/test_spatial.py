@@ -51,3 +51,16 @@ def test_a_chain_across_many_tiles_is_one_group_and_a_crowded_spot_is_cheap():
     groups = walkable_groups(dimension_at([*chain, *beyond_a_gap, (0.0, 0.0), (-5.0, 5.0)]))
     assert groups.count() == 3401
     assert values(groups.drop("station_id").distinct()) == [("00000", 400, 400), ("00400", 3000, 3000), ("03401", 1, 1)]
+
+
+def test_crowds_are_joined_by_their_nearest_stations_only():
+    rng = random.Random(5)
+
+    def crowd(count, north_m, width_m):
+        offsets = ((north_m + rng.uniform(0, width_m), rng.uniform(0, width_m)) for _ in range(count))
+        return [(north / METRES_PER_DEGREE + 1, east / METRES_PER_DEGREE + 1) for north, east in offsets]
+
+    # The second crowd is in reach of the first only at its edge, the third just out of reach of the second.
+    places = crowd(50_000, 0, 11) + crowd(400, 505, 90) + crowd(400, 1_096, 90) + crowd(1, 1_600, 1)
+    sizes = walkable_groups(dimension_at(places)).groupBy("group_id").count()
+    assert values(sizes, "count") == [401, 50_400]
