@@ -31,11 +31,14 @@ def along_readings(status: DataFrame, job: Callable[[DataFrame, Timeline], DataF
     return along_timelines(status, "station_id", "fetched_at", on_readings)
 
 
-def count_steps(readings: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each reading that closely follows another with a usable bike count, and the ``change`` between the two."""
+def count_steps(readings: DataFrame, timeline: Timeline, *carried: str) -> DataFrame:
+    """Each reading that closely follows another with a usable bike count, and the ``change`` between the two.
+
+    The earlier reading's ``carried`` columns come along as ``previous_<name>``.
+    """
     counted = readings.where(F.col("num_bikes_available") >= 0)
     return (
-        timeline.with_previous(counted, "fetched_at", "num_bikes_available")
+        timeline.with_previous(counted, "fetched_at", "num_bikes_available", *carried)
         .where(F.col("fetched_at") <= F.col("previous_fetched_at") + hours(READING_LIFE_HOURS))
         .withColumn("change", F.col("num_bikes_available") - F.col("previous_num_bikes_available"))
     )

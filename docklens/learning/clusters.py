@@ -14,10 +14,8 @@ from docklens.functions.columns import clamp
 from docklens.functions.occupancy import is_rated
 from docklens.runtime import cut_lineage, side_by_side
 
-# K-means can settle in a poor local optimum, so the best of several starts is kept. Few profiles
-# have the poorest optima and cost the least to cluster again.
-_STARTS, _STARTS_FOR_FEW = 3, 12
-_FEW_PROFILES = 100
+# K-means can settle in a poor local optimum, so the best of several starts is kept.
+STARTS = 12
 _MAX_ITERATIONS = 100
 # Centres that move less than this, in percentage points, have converged.
 _SETTLED = 0.05
@@ -35,19 +33,17 @@ def weekday_profiles(report: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = STARTS) -> DataFrame:
     """Each profiled station with its k-means cluster and its distance from that cluster's mean profile."""
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     profiles = cut_lineage(vectors.sortWithinPartitions("station_id"))
-    count = profiles.count()
-    if count == 0:
+    if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         # Only the row solver copes with fewer distinct profiles than clusters.
         kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row", predictionCol="cluster_id")
-        seeds = range(_STARTS_FOR_FEW if count < _FEW_PROFILES else _STARTS)
-        starts = (functools.partial(kmeans.fit, profiles, {kmeans.seed: seed}) for seed in seeds)
-        models = side_by_side(profiles.sparkSession, *starts)
+        fits = (functools.partial(kmeans.fit, profiles, {kmeans.seed: seed}) for seed in range(starts))
+        models = side_by_side(profiles.sparkSession, *fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     rates = [F.col("profile")[hour] for hour in range(HOURS_PER_DAY)]

@@ -2,7 +2,8 @@
 
 Demand is visible only while a station can serve it: a falling bike count shows rentals and a rising
 one returns. Rates learned from those times are applied to the times without bikes or docks. A
-rental and a return between the same two polls cancel out, so the estimates are lower bounds.
+rental and a return between the same two polls cancel out, so the estimates are lower bounds. Steps in
+which a truck came say nothing about riders, and no rate is learned from them.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from docklens.functions.columns import any_of, sum_or_zero
 from docklens.operators.sequences import Timeline
 from docklens.plans.models import with_regions
 from docklens.quality.audits import SERVICE_FLAGS
+from docklens.rebalancing.visits import TruckRule
 from docklens.runtime import cut_lineage
 
 # For each kind of trip: the count that it needs, its effect on the bike count, and the state that blocks it.
 _TRIPS = {"rentals": ("bikes", -1, "empty"), "returns": ("docks", 1, "full")}
 
 # Counts above this are taken as faults where the capacity is unknown.
-_LARGEST_STATION = 200
+LARGEST_STATION = 200
 # How many observed hours a time slot needs before it outweighs what the network's rhythm suggests.
 _PRIOR_HOURS = 2.0
 
@@ -32,13 +34,17 @@ _PRIOR_HOURS = 2.0
 _SLOT = ["weekend", "hour_of_day"]
 
 
-def lost_trips(status: DataFrame, dimension: DataFrame) -> DataFrame:
+def lost_trips(
+    status: DataFrame, dimension: DataFrame, trucks: TruckRule = TruckRule(), largest_station: int = LARGEST_STATION
+) -> DataFrame:
     """Per station and day: hours observed, empty and full, the trips seen, and the trips estimated lost.
 
     A station's demand is learned per hour of the day, for weekdays and weekends. Where it was seldom
     able to serve at that time, the rate leans on the network's rhythm scaled to the station's size.
+    Counts above the capacity, or above ``largest_station`` where that is unknown, are taken as faults.
     """
-    activity = along_readings(status, functools.partial(_hourly_activity, dimension.select("station_id", "capacity")))
+    capacities = dimension.select("station_id", "capacity")
+    activity = along_readings(status, functools.partial(_hourly_activity, capacities, trucks, largest_station))
     hourly = cut_lineage(activity).withColumns({"weekend": is_weekend("hour_ts"), "hour_of_day": F.hour("hour_ts")})
     rhythm = hourly.groupBy(*_SLOT).agg(
         *(_ratio(F.sum(f"free_{trip}"), F.sum(f"{trip}_open_hours")).alias(f"network_{trip}") for trip in _TRIPS)
@@ -54,9 +60,12 @@ def lost_trips(status: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_regions(daily, dimension).select("station_id", "region_id", "trip_date", *totals)
 
 
-def _hourly_activity(capacities: DataFrame, readings: DataFrame, timeline: Timeline) -> DataFrame:
+def _hourly_activity(
+    capacities: DataFrame, trucks: TruckRule, largest_station: int, readings: DataFrame, timeline: Timeline
+) -> DataFrame:
     """Steps between plausible readings of stations in service, summed up by the hour of their midpoint."""
-    limit = F.when(F.col("capacity") > 0, F.col("capacity")).otherwise(_LARGEST_STATION)
+    listed_capacity = F.when(F.col("capacity") > 0, F.col("capacity"))
+    limit = listed_capacity.otherwise(largest_station)
     plausible = (
         timeline.with_attributes(readings, capacities)
         .withColumnsRenamed({"num_bikes_available": "bikes", "num_docks_available": "docks"})
@@ -70,15 +79,17 @@ def _hourly_activity(capacities: DataFrame, readings: DataFrame, timeline: Timel
         .where((length <= READING_LIFE_HOURS) & ~F.col("closed") & ~F.col("previous_closed"))
     )
 
+    change = F.col("bikes") - F.col("previous_bikes")
+    by_riders = ~trucks.explains(change, listed_capacity.otherwise(F.col("bikes") + F.col("docks")))
     measures = {"observed_hours": length}
     for trip, (stock, effect, blocked) in _TRIPS.items():
-        seen = F.greatest(effect * (F.col("bikes") - F.col("previous_bikes")), F.lit(0))
+        seen = F.when(by_riders, F.greatest(effect * change, F.lit(0)))
         ends_without = (F.col(stock) == 0).cast("int") + (F.col(f"previous_{stock}") == 0).cast("int")
         measures |= {
             f"observed_{trip}": seen,
             f"{blocked}_hours": length * ends_without / 2,
             f"free_{trip}": F.when(ends_without == 0, seen),
-            f"{trip}_open_hours": F.when(ends_without == 0, length),
+            f"{trip}_open_hours": F.when(by_riders & (ends_without == 0), length),
         }
     midpoint = F.col("previous_fetched_at") + (F.col("fetched_at") - F.col("previous_fetched_at")) / 2
     return steps.groupBy("station_id", hour_start(midpoint).alias("hour_ts")).agg(
@@ -90,7 +101,9 @@ def _demand_rate(trip: str) -> Column:
     """Trips per hour that a station would see in a row's time slot if it could serve them all."""
     station, slot = Window.partitionBy("station_id"), Window.partitionBy("station_id", *_SLOT)
     trips, open_hours, network = F.col(f"free_{trip}"), F.col(f"{trip}_open_hours"), F.col(f"network_{trip}")
-    relative_size = (F.sum(trips).over(station) + 1) / (F.sum(network * open_hours).over(station) + 1)
+    # One trip is granted in advance to steady the ratio, but none to a station that no rider has used.
+    granted = F.least(F.sum(f"observed_{trip}").over(station), F.lit(1))
+    relative_size = (F.sum(trips).over(station) + granted) / (F.sum(network * open_hours).over(station) + 1)
     prior_trips = _PRIOR_HOURS * relative_size * network
     return (prior_trips + F.sum(trips).over(slot)) / (_PRIOR_HOURS + F.sum(open_hours).over(slot))
 

@@ -18,7 +18,7 @@ _LOG = logging.getLogger(__name__)
 # A poll's weight in the closing count of its hour doubles every this many minutes.
 _RECENCY_MINUTES = 3
 # A larger move within an hour is a faulty count or a truck, neither of which is a habit.
-_LARGEST_USUAL_MOVE = 40
+LARGEST_USUAL_MOVE = 40
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,14 @@ class Forecast:
     baseline_error: float | None
 
 
-def forecast_next_hour(status: DataFrame, train_before: datetime) -> Forecast:
+def forecast_next_hour(status: DataFrame, train_before: datetime, usual_move: float = LARGEST_USUAL_MOVE) -> Forecast:
     """Learn from the hours before a moment and predict the mean bike count of every later hour.
 
     A prediction starts from the previous hour's mean. It adds how that hour closed and what the
-    station usually does next, with weights learned across the network.
+    station usually does next, with weights learned across the network. Hours in which the count
+    moves by more than ``usual_move`` are predicted like any other, but not learned from.
     """
-    examples = cut_lineage(with_habits(_examples(status, train_before)))
+    examples = cut_lineage(with_habits(_examples(status, train_before, usual_move)))
     previous, actual = F.col("previous_bikes"), F.col("outcome")
     features = [F.col("start") - previous, *map(F.col, HABIT_FEATURES)]
     change = fit_linear(examples.where("trains"), features, actual - previous)
@@ -55,7 +56,7 @@ def forecast_next_hour(status: DataFrame, train_before: datetime) -> Forecast:
     return Forecast(predictions, *errors)
 
 
-def _examples(status: DataFrame, train_before: datetime) -> DataFrame:
+def _examples(status: DataFrame, train_before: datetime, usual_move: float) -> DataFrame:
     """Station-hours whose previous hour is known; ``start`` is the count at which that hour closed."""
     bikes = F.col("num_bikes_available")
     recency = F.pow(2, F.floor(F.minute("fetched_at") / _RECENCY_MINUTES))
@@ -75,5 +76,5 @@ def _examples(status: DataFrame, train_before: datetime) -> DataFrame:
         )
         .where("follows_directly")
         .drop("follows_directly")
-        .withColumn("trains", (F.col("hour_ts") < instant(train_before)) & (largest_move <= _LARGEST_USUAL_MOVE))
+        .withColumn("trains", (F.col("hour_ts") < instant(train_before)) & (largest_move <= usual_move))
     )

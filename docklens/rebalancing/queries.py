@@ -11,6 +11,7 @@ from docklens.plans.models import regional_report, station_dimension
 from docklens.rebalancing import transfers
 from docklens.rebalancing.depots import site_depots
 from docklens.rebalancing.routes import truck_routes
+from docklens.rebalancing.targets import target_levels
 from docklens.rebalancing.visits import truck_visits
 from docklens.sources.datasets import read_info, read_status
 
@@ -45,6 +46,11 @@ def depot_siting(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_depots(station_dimension(read_info(spark, data_dir)), regional_report(spark, data_dir))
 
 
+def station_target_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes that each station should hold at midnight, on weekdays and weekends, so that the fewest trips fail."""
+    return target_levels(read_status(spark, data_dir), station_dimension(read_info(spark, data_dir)))
+
+
 def rebalancing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truck visits that sudden changes in the bike count reveal, with the station's class before and after."""
     return truck_visits(read_status(spark, data_dir), station_dimension(read_info(spark, data_dir)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.analytics.timelines import along_readings, count_steps
@@ -10,22 +12,34 @@ from docklens.functions.occupancy import health_class, percent_of_capacity
 from docklens.operators.sequences import Timeline
 
 
-def truck_visits(status: DataFrame, dimension: DataFrame, min_bikes: int = 5, min_share: float = 0.4) -> DataFrame:
+@dataclass(frozen=True)
+class TruckRule:
+    """A change between two readings is too large for riders from ``min_bikes`` and ``min_share`` of the capacity on."""
+
+    min_bikes: int = 5
+    min_share: float = 0.4
+
+    def explains(self, change: Column, capacity: Column) -> Column:
+        """Whether a change of the bike count is a truck's."""
+        return (F.abs(change) >= self.min_bikes) & (F.abs(change) >= self.min_share * capacity)
+
+
+def truck_visits(status: DataFrame, dimension: DataFrame, trucks: TruckRule = TruckRule()) -> DataFrame:
     """Changes between two readings that are too large for riders, with the station's class before and after.
 
-    A visit moves at least ``min_bikes`` and ``min_share`` of the capacity. Counts above the capacity
-    are faults rather than visits. The classes go by the share of docks that hold a bike to rent.
+    Counts above the capacity are faults rather than visits. The classes go by the share of docks
+    that hold a bike to rent.
     """
     counts = {"before": "previous_num_bikes_available", "after": "num_bikes_available"}
     moved, capacity = F.abs("change"), F.col("capacity")
 
     def large_steps(readings: DataFrame, timeline: Timeline) -> DataFrame:
-        steps = count_steps(readings, timeline).where(moved >= min_bikes)
+        steps = count_steps(readings, timeline).where(moved >= trucks.min_bikes)
         return timeline.with_attributes(steps, dimension.select("station_id", "region_id", "capacity"))
 
     return (
         along_readings(status, large_steps)
-        .where((moved >= min_share * capacity) & (F.greatest(*counts.values()) <= capacity))
+        .where(trucks.explains(F.col("change"), capacity) & (F.greatest(*counts.values()) <= capacity))
         .withColumns({f"rate_{moment}": percent_of_capacity(bikes) for moment, bikes in counts.items()})
         .select(
             "station_id",

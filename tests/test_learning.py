@@ -138,6 +138,19 @@ def test_lost_rentals_recover_a_known_demand():
     assert estimate.lost_returns.sum() == 0
 
 
+def test_a_station_served_only_by_trucks_loses_no_trips():
+    def polls(station, counts):
+        return [
+            poll(at("00:00") + timedelta(hours=n), bikes, 30 - bikes, station) for n, bikes in enumerate(counts * 12)
+        ]
+
+    status = status_rows(*polls("trucks", [0, 0, 28, 28, 14]), *polls("riders", [0, 0, 4, 4, 2]))
+    estimate = lost_trips(status, station_dimension(info_rows(listing("trucks", 30), listing("riders", 30)))).toPandas()
+    totals = estimate.groupby("station_id")[["observed_rentals", "lost_rentals", "empty_hours"]].sum()
+    assert totals.loc["trucks"].gt(0).tolist() == [False, False, True]
+    assert totals.loc["riders"].gt(0).all()
+
+
 def test_trips_are_only_lost_while_a_station_is_blocked(spark, data_dir):
     days = lost_rental_estimate(spark, data_dir).toPandas()
     assert not days.isna().any().any()
