@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from docklens.functions.clock import HOURS_PER_DAY, day_of, hour_number, hour_start, hours
 from docklens.functions.json_values import parse_fields, parse_whole, text_value
 from docklens.functions.occupancy import EMPTY, FULL, has_status, is_rated
+from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import top_per_group
-from docklens.operators.skew import fits_broadcast
 from docklens.plans.models import with_regions
 from docklens.runtime import cut_lineage
 
@@ -114,20 +114,18 @@ def status_transitions(report: DataFrame) -> DataFrame:
 def fleet_by_vehicle_type(status: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per region, hour and vehicle type: the stations that offer it, their vehicles, and those that have none.
 
-    The same few JSON texts usually recur over millions of rows. While the distinct ones fit in a
-    broadcast each is parsed once; beyond that every row is parsed where it is read.
+    The same few JSON texts recur over millions of rows. One scan counts them by station and hour,
+    and each distinct text is then parsed once.
     """
-    texts = cut_lineage(status.select("vehicle_types_available").distinct())
-    if fits_broadcast(texts):
-        parsed = status.join(F.broadcast(texts.withColumn("items", _vehicle_counts())), texts.columns)
-    else:
-        parsed = status.withColumn("items", _vehicle_counts())
+    hour = hour_start("fetched_at").alias("hour_ts")
+    polls = cut_lineage(status.groupBy("station_id", hour, "vehicle_types_available").agg(F.count("*").alias("polls")))
+    texts = polls.select("vehicle_types_available").distinct().withColumn("items", _vehicle_counts())
     per_station = (
-        parsed.select("station_id", hour_start("fetched_at").alias("hour_ts"), "items")
-        .select("station_id", "hour_ts", F.inline_outer("items"))
+        join_lookup(polls, texts, "vehicle_types_available", salt_by="station_id")
+        .select("station_id", "hour_ts", "polls", F.inline_outer("items"))
         .dropna()
         .groupBy("station_id", "hour_ts", "vehicle_type_id")
-        .agg(F.avg("count").alias("vehicles"))
+        .agg((F.sum(F.col("count").cast("double") * F.col("polls")) / F.sum("polls")).alias("vehicles"))
     )
     return (
         with_regions(per_station, dimension)

@@ -30,12 +30,29 @@ class Box:
     west: float
     east: float
 
+    def holds(self) -> Column:
+        """True for the points inside the view."""
+        lon = F.col("lon")
+        wrapped = (lon >= self.west) | (lon <= self.east)
+        in_width = lon.between(self.west, self.east) if self.west <= self.east else wrapped
+        return F.col("lat").between(self.south, self.north) & in_width
+
+
+def emptiest_first() -> list[Column]:
+    """The order of the station table."""
+    return [F.col("occupancy_rate").asc_nulls_last(), F.col("station_id")]
+
+
+def largest_first() -> list[Column]:
+    """The order in which stations get a place on the map."""
+    return [F.col("capacity").desc_nulls_last(), F.col("station_id")]
+
 
 def stored_selection(report: DailyTable, hour: datetime | None = None, status: str | None = None) -> DataFrame:
     """A selection from the stored report, by default of its latest hour. Reads a single partition."""
     hour = hour or report.high_water_mark()
     day = report.read_partitions([hour.date().isoformat()] if hour else [])
-    return _with_status(_within_hour(day, "hour_ts", hour), status)
+    return with_status(_within_hour(day, "hour_ts", hour), status)
 
 
 def live_selection(
@@ -45,7 +62,7 @@ def live_selection(
     hour = hour or status_rows.agg(F.max("fetched_at")).first()[0]
     fact = hourly_fact(_within_hour(status_rows, "fetched_at", hour))
     report = station_report(fact, station_dimension(listings), also=["region_id"])
-    return _with_status(report, status)
+    return with_status(report, status)
 
 
 def read_selection(
@@ -62,7 +79,8 @@ def _within_hour(rows: DataFrame, time: str, moment: datetime | None) -> DataFra
     return rows.where((F.col(time) >= instant(start)) & (F.col(time) < instant(start + timedelta(hours=1))))
 
 
-def _with_status(report: DataFrame, status: str | None) -> DataFrame:
+def with_status(report: DataFrame, status: str | None) -> DataFrame:
+    """The rows in one health class, or all for None."""
     if status is None:
         return report
     if status not in STATUSES:
@@ -71,14 +89,17 @@ def _with_status(report: DataFrame, status: str | None) -> DataFrame:
 
 
 def time_selector(station_hours: DataFrame) -> DataFrame:
-    """Every hour of the fact or report with its number of stations, the latest one marked."""
+    """Every hour of the fact or report with its number of stations, the latest one marked.
+
+    The window holds one row per hour of the calendar, however many stations there are.
+    """
     hours = station_hours.groupBy("hour_ts").agg(F.count("*").alias("stations"))
     return hours.select(
         "hour_ts",
         day_of("hour_ts").alias("report_date"),
         F.hour("hour_ts").alias("hour_of_day"),
         "stations",
-        (F.col("hour_ts") == station_hours.select(F.max("hour_ts")).scalar()).alias("is_latest"),
+        (F.col("hour_ts") == F.max("hour_ts").over(Window.partitionBy())).alias("is_latest"),
     )
 
 
@@ -97,7 +118,7 @@ def network_totals(selection: DataFrame) -> DataFrame:
 def station_breakdown(selection: DataFrame) -> DataFrame:
     """The station table, numbered from the emptiest station on."""
     table = selection.select("station_id", "station_name", *_METRICS)
-    numbered = with_row_numbers(table, [], [F.col("occupancy_rate").asc_nulls_last(), "station_id"], "row_no")
+    numbered = with_row_numbers(table, [], emptiest_first(), "row_no")
     return numbered.select("row_no", *table.columns)
 
 
@@ -122,8 +143,5 @@ def map_points(selection: DataFrame) -> DataFrame:
 
 def map_viewport(selection: DataFrame, box: Box, limit: int) -> DataFrame:
     """The ``limit`` largest stations inside a box, which keeps a dense view drawable."""
-    lon = F.col("lon")
-    in_width = lon.between(box.west, box.east) if box.west <= box.east else (lon >= box.west) | (lon <= box.east)
-    order = (F.col("capacity").desc_nulls_last(), "station_id")
-    largest = selection.where(F.col("lat").between(box.south, box.north) & in_width).orderBy(*order).limit(limit)
-    return largest.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "station_id", *_POINT)
+    largest = selection.where(box.holds()).orderBy(*largest_first()).limit(limit)
+    return largest.select(F.row_number().over(Window.orderBy(*largest_first())).alias("row_no"), "station_id", *_POINT)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklens.dashboard import panels, serving
 from docklens.dashboard.panels import Box, read_selection
-from docklens.functions.occupancy import EMPTY
+from docklens.dashboard.stored import as_one_table, dashboard_panels
+from docklens.functions.occupancy import EMPTY, FULL
 from docklens.plans.models import hourly_fact, regional_report
 from docklens.plans.storage import Storage
+from docklens.runtime import side_by_side
 from docklens.sources.datasets import read_status
 
 # The view in which the map opens, and the most points that it draws.
 HOME_VIEW = Box(south=45.99, north=46.05, west=-30.01, east=-29.40)
 POINTS_PER_VIEW = 50
 
+# A Monday's morning rush, to look back at.
+PAST_HOUR = datetime(2025, 6, 16, 8)
+
 
 def dash_time_selector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date and hour that can be chosen, with the latest marked."""
@@ -57,6 +64,16 @@ def dash_map_viewport(
     return panels.map_viewport(read_selection(spark, data_dir, hour), box, limit)
 
 
+def dashboard_from_stored_report(spark: SparkSession, data_dir: str, past_hour: datetime = PAST_HOUR) -> DataFrame:
+    """All panels from the stored report: for the latest hour, for its full stations, and for a past hour zoomed in."""
+    report = Storage.scratch(spark).report
+    report.replace(report.gathered(regional_report(spark, data_dir).drop("region_id")))
+    requests = [{}, {"status": FULL}, {"hour": past_hour, "box": HOME_VIEW, "limit": POINTS_PER_VIEW}]
+    answers = side_by_side(spark, *(functools.partial(dashboard_panels, report, **request) for request in requests))
+    numbered = (as_one_table(each).select(F.lit(no).alias("request_no"), "*") for no, each in enumerate(answers, 1))
+    return functools.reduce(DataFrame.unionByName, numbered)
+
+
 def dashboard_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headline numbers for every hour and status that can be selected."""
     table = Storage.scratch(spark).table("marts", "dashboard_headlines", ("hour_ts", "status_filter"))

@@ -77,14 +77,19 @@ def reconcile(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
 def coverage(listings: DataFrame, status: DataFrame) -> DataFrame:
     """Every known station as ``matched``, ``orphan`` (reports, unlisted) or ``silent`` (listed, never reports)."""
     station_hours = _activity(status, "station_id", hour_number("fetched_at").alias("hour"))
-    reporting = station_hours.groupBy("station_id").agg(
-        F.sum("status_rows").alias("status_rows"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-        F.count("*").alias("hours_reported"),
+    # One row for each station and one for each hour, from a single scan.
+    totals = cut_lineage(
+        station_hours.groupingSets([["station_id"], ["hour"]], "station_id", "hour").agg(
+            F.sum("status_rows").alias("status_rows"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+            F.count("*").alias("hours_reported"),
+            (F.grouping("hour") == 1).alias("is_station"),
+        )
     )
+    reporting = totals.where("is_station")
     listed = listings.groupBy("station_id").agg(F.count("*").alias("listings"))
-    all_hours = status.select(F.count_distinct(hour_number("fetched_at"))).scalar()
+    all_hours = totals.select(F.count("hour")).scalar()
     kind = F.when(F.col("listings") == 0, "orphan").when(F.col("status_rows") == 0, "silent").otherwise("matched")
     return (
         listed.join(reporting, "station_id", "full")

@@ -4,6 +4,7 @@ import pytest
 from docklens.dashboard import panels
 from docklens.dashboard.panels import Box
 from docklens.dashboard.serving import sample_points
+from docklens.dashboard.stored import dashboard_panels
 from docklens.functions.geo import is_located
 from docklens.plans.marts import Sources, build_marts
 from docklens.plans.models import regional_report
@@ -30,6 +31,23 @@ def test_stored_and_live_selections_agree(storage):
         assert values(panels.live_selection(listings, status, hour, chosen), "station_id") == expected
 
 
+def test_all_panels_of_a_chosen_hour_come_from_one_partition_of_the_stored_report(storage):
+    listings = info_rows(listing("a", 10), listing("b", 20), listing("c", 30, lat=47.0), listing("d", 40, lat=None))
+    status = status_rows(
+        *(poll(at("08:10", day), 1, 0, name) for day in range(3) for name in "abcd"), poll(at("08:00", 1))
+    )
+    build_marts(storage, Sources(listings, status))
+    shown = dashboard_panels(storage.report, at("08:00", day=1), "Critical Full", Box(45, 46, 7, 8), limit=1)
+    assert values(shown.pop("hours"), "stations") == [4, 4, 5]
+    assert values(shown["status"]) == [("Critical Empty", 1, 5), ("Critical Full", 4, 4)]
+    assert values(shown["totals"]) == [("All", 4, 4)]
+    assert values(shown["table"], "row_no", "item") == list(enumerate("abcd", start=1))
+    assert values(shown["map"], "row_no", "item") == [(1, "b")]
+    assert {
+        path.split("/")[-2] for panel in shown.values() for path in panel.inputFiles()
+    } == {"partition_day=2025-01-02"}
+
+
 def test_an_unknown_status_is_refused():
     with pytest.raises(ValueError, match="Empty"):
         panels.live_selection(info_rows(), status_rows(), status="Empty")

@@ -75,6 +75,22 @@ def test_work_stays_in_the_jvm_and_in_many_tasks(spark, data_dir, plan_of, name)
     assert not re.search("Python|Pandas|SinglePartition", plan_of(named_queries()[name](spark, data_dir)))
 
 
+@pytest.mark.parametrize(
+    "name", ["dash_time_selector", "station_coverage_audit", "approx_flooding_stations", "vehicle_type_availability"]
+)
+def test_the_status_table_is_scanned_once(spark, data_dir, plan_of, monkeypatch, name):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting_plan)
+    plans.append(plan_of(named_queries()[name](spark, data_dir)))
+    assert len(re.findall(r"Location: .*raw_station_status", "".join(plans))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
