@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from docklens.dashboard import panels
+from docklens.dashboard.stored import dashboard_panels
 from docklens.functions.occupancy import STATUSES
 from docklens.plans.backfill import Days, backfill
 from docklens.plans.catalog import MODELS
@@ -59,7 +60,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         args.landing,
         args.storage,
         landed_until=args.landed_until,
-        discover_keys=args.discover_keys,
+        discover_keys=not args.declared_keys_only,
         reprocess=args.reprocess,
     )
     print(f"information: {run.info_fetched.rows_fetched} fetched, {run.info_loaded.rows_loaded} loaded")
@@ -118,7 +119,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run every assertion over the whole of the stored models."""
-    _print_verdict(check_stored_models(Storage(spark, args.storage), recheck_history=True))
+    _print_verdict(check_stored_models(Storage(spark, args.storage)))
 
 
 def _print_verdict(gate: GateReport) -> None:
@@ -138,11 +139,10 @@ def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the dashboard's panels from the stored report."""
-    report = Storage(spark, args.storage).report
-    panels.status_counts(panels.stored_selection(report, args.hour)).show()
-    selection = panels.stored_selection(report, args.hour, args.status)
-    for panel in (panels.network_totals(selection), panels.station_breakdown(selection).orderBy("row_no")):
-        panel.show()
+    report, box = Storage(spark, args.storage).report, args.box and panels.Box(*args.box)
+    for name, panel in dashboard_panels(report, args.hour, args.status, box, args.limit).items():
+        print(name)
+        panel.orderBy("row_no" if "row_no" in panel.columns else "item", ascending=name != "hours").show()
 
 
 def _dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "landing", "storage")
     run.add_argument("--landed-until", type=datetime.fromisoformat, help="ignore documents that landed later (UTC)")
-    run.add_argument("--discover-keys", action="store_true", help="also store keys that the feeds do not declare")
+    run.add_argument("--declared-keys-only", action="store_true", help="do not look for further keys in the feeds")
     load = add("load", _load, "source", "storage", "table")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
     stream = add("stream", _stream, "folder", "storage")
@@ -200,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     add("describe", _describe, "storage")
     dashboard = add("dashboard", _dashboard, "storage")
     dashboard.add_argument("--status", choices=STATUSES)
+    dashboard.add_argument("--box", type=float, nargs=4, metavar=("SOUTH", "NORTH", "WEST", "EAST"), help="map view")
+    dashboard.add_argument("--limit", type=int, help="the most stations on the map")
     dispatch = add("dispatch", _dispatch, "storage")
     dispatch.add_argument("--truck-capacity", type=int, default=Fleet.capacity, metavar="BIKES")
     for options in (dashboard, dispatch):

@@ -12,13 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What stands between the quotes of a string.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Everything up to the next comma or colon that stands outside a string.
 _UP_TO_SEPARATOR = r'\G((?:[^",:]++|"(?:[^"\\]++|\\.)*+")*+[,:])'
-# Text that needs no escapes, and JSON whose escapes need no attention.
+# Text that needs no escapes, and JSON without escapes or exponents to attend to.
 _PLAIN_TEXT = r"\A[ !#-\[\]-~]*+\z"
-_PLAIN_JSON = r"\A[ -\[\]-~]*+\z"
+_PLAIN_JSON = r"\A(?:[ -DF-\[\]-~]++|(?<!\d)E)*+\z"
 # A \u escape, a run of characters that need one, or a run that stays as it is.
 _ESCAPE_TOKEN = r"\\u[0-9A-Fa-f]{4}|[^ -~]++|(?:[ -\[\]-~]++|\\[^u])++"
+# A number, or what lies between two.
+_NUMBER_TOKEN = rf'-?\d[-+.\dE]*+|(?:"{STRING_CONTENT}"|[^-"\d]++)++'
 
 # Numbers of this size are written without an exponent.
 _PLAIN_FROM, _PLAIN_BELOW = 1e-4, 1e16
@@ -26,8 +30,24 @@ _PLAIN_FROM, _PLAIN_BELOW = 1e-4, 1e16
 
 def restyle_json(compact: Column) -> Column:
     """Compact JSON text in the stored format, with its keys in the same order."""
-    escaped = F.when(compact.rlike(_PLAIN_JSON), compact).otherwise(_ascii_only(compact))
-    return F.regexp_replace(escaped, _UP_TO_SEPARATOR, "$1 ")
+
+    def renumbered(token: Column) -> Column:
+        return F.when(token.rlike(r"\A-?\d.*E"), _render_float(token.try_cast("double"))).otherwise(token)
+
+    tokens = F.regexp_extract_all(compact, F.lit(_NUMBER_TOKEN), 0)
+    rewritten = _ascii_only(F.array_join(F.transform(tokens, renumbered), ""))
+    return F.regexp_replace(F.when(compact.rlike(_PLAIN_JSON), compact).otherwise(rewritten), _UP_TO_SEPARATOR, "$1 ")
+
+
+def plain_decimal(number: Column) -> Column:
+    """The text of a number of any size without an exponent or a needless zero: ``6.0E1`` gives ``60``."""
+    exponent = F.coalesce(F.regexp_extract(number, r"E(.+)", 1).try_cast("int"), F.lit(0))
+    point = F.length(F.regexp_extract(number, r"\d+", 0)) + F.greatest(exponent, F.lit(0))
+    zero = F.lit("0")
+    digits = F.concat(F.repeat(zero, -exponent), F.regexp_replace(number, r"E.+|\D", ""), F.repeat(zero, exponent))
+    pointed = F.overlay(digits, F.lit("."), point + 1, 0)
+    sign = F.when(number.try_cast("double") < 0, "-").otherwise("")
+    return F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|\.?0*\z", ""))
 
 
 def json_text(value: Column, data_type: T.DataType) -> Column:

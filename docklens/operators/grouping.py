@@ -17,9 +17,12 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_
 
     Rows that tie on ``order`` must be copies of each other. As an aggregation this shrinks every
     key to one row per task before the shuffle. ``count_as`` adds the number of rows with the key.
+    If the rows have that column already, each counts for as many as it says, or for one where it is null.
     """
-    values = [quoted(name) for name in rows.columns if name not in keys]
-    counts = [F.count("*").alias(count_as)] if count_as else []
+    columns = [name for name in rows.columns if name != count_as]
+    values = [quoted(name) for name in columns if name not in keys]
+    count = F.sum(F.coalesce(count_as, F.lit(1))) if count_as in rows.columns else F.count("*")
+    counts = [count.alias(count_as)] if count_as else []
     if len(order) == 1:
         # Column by column, unused columns are pruned and numeric ones need no sort.
         winners = [F.expr(f"max_by({name}, {quoted(order[0])}) AS {name}") for name in values]
@@ -27,7 +30,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_
     else:
         winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
         grouped = rows.groupBy(*keys).agg(winner, *counts).select("*", "_winner.*")
-    return grouped.selectExpr(*map(quoted, rows.columns), *([count_as] if count_as else []))
+    return grouped.selectExpr(*map(quoted, columns), *([count_as] if count_as else []))
 
 
 def with_group_totals(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,18 @@ def leaves(schema: T.StructType, parent: FieldPath = ()) -> Iterator[tuple[Field
             yield (*parent, field.name), field.dataType
 
 
+def with_only_leaves(schema: T.StructType, dotted_paths: Collection[str], parent: str = "") -> T.StructType:
+    """The part of a schema that leads to some of its leaves."""
+    kept = T.StructType()
+    for field in schema:
+        if not isinstance(field.dataType, T.StructType):
+            if parent + field.name in dotted_paths:
+                kept.add(field)
+        elif below := with_only_leaves(field.dataType, dotted_paths, f"{parent}{field.name}."):
+            kept.add(field.name, below)
+    return kept
+
+
 def field_at(path: Sequence[str]) -> Column:
     """The value at a path that starts with a column name."""
     return F.col(".".join(map(quoted, path)))

@@ -5,18 +5,15 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.operators.assertions import count_failures
-from docklens.plans.catalog import DIMENSION, FACT, REPORT, Model
+from docklens.plans.catalog import Model
 from docklens.plans.storage import Storage
-from docklens.sources.folders import Folder
-
-_PASSED_FILE = "passed_until"
+from docklens.runtime import small_frame
 
 
 class AssertionResult(NamedTuple):
@@ -64,23 +61,16 @@ def check_models(build: Mapping[Model, DataFrame]) -> GateReport:
     return GateReport(tuple(AssertionResult(*row) for row in results))
 
 
-def check_stored_models(storage: Storage, recheck_history: bool = False) -> GateReport:
-    """Check the stored models, skipping the days that an earlier gate has passed for good.
-
-    Incremental builds only write to the newest day and later ones, and a key never spans days, so
-    those days need no second look. After a full refresh ask for ``recheck_history``.
-    """
-    progress = Folder(storage.spark, storage.path("progress", "quality_gate"))
-    since = None
-    if progress.has(_PASSED_FILE) and not recheck_history:
-        since = datetime.fromisoformat(progress.read_text(_PASSED_FILE))
-    gate = check_models(
-        {
-            DIMENSION: storage.dimension.read(),
-            FACT: storage.fact.read_from(since),
-            REPORT: storage.report.read_from(since),
-        }
+def check_stored_models(storage: Storage) -> GateReport:
+    """Check every stored row of every model. An earlier pass exempts none, since tables can be damaged later."""
+    return check_models({model: table.read() for model, table in storage.models.items()})
+
+
+def gate_log(spark: SparkSession, gates: Mapping[int | str, GateReport], key_column: str) -> DataFrame:
+    """One row for each assertion of several gates, after a column, given as DDL, with the gate's key."""
+    return small_frame(
+        spark,
+        [(key, *result, gate.passed) for key, gate in gates.items() for result in gate.results],
+        f"{key_column}, model string, column_name string, assertion string, rows_checked bigint, failures bigint, "
+        "gate_passed boolean",
     )
-    if gate.passed and (day := storage.report.newest_day()):
-        progress.write_text(_PASSED_FILE, day.isoformat())
-    return gate

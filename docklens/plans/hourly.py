@@ -48,14 +48,15 @@ def run_hourly(
     storage_root: str,
     *,
     landed_until: datetime | None = None,
-    discover_keys: bool = False,
+    discover_keys: bool = True,
     reprocess: Reprocess = Reprocess.AFTER_MARK,
     stop_after: Step | None = None,
 ) -> RunReport:
     """Stage both feeds, load the warehouse, build the models and check them.
 
-    ``landed_until`` hides documents that arrived later, as a replay of past runs needs. With
-    ``discover_keys``, keys beyond the declared ones become columns in staging and the warehouse.
+    ``landed_until`` hides documents that arrived later, as a replay of past runs needs. Unless
+    ``discover_keys`` is turned off, every key beyond the declared ones becomes a text column in
+    staging and the warehouse.
 
     Raises :class:`docklens.plans.gate.QualityGateError` if a model breaks an assertion.
     """

@@ -1,35 +1,32 @@
 """Stage landed feed documents: information replaces the previous listing, status is appended.
 
-A staging table holds both its records and what could not be used, told apart by ``outcome``. One
-write stores both, so they cannot disagree after a crash, and together they are the record of which
-polls were handled.
+A staging table holds both its records and what could not be used, told apart by ``outcome``. Beside
+it lies a ledger with the keys of the polls that were handled. A run opens every document that the
+ledger lacks, whenever it landed. The ledger is written last, and staging a poll a second time
+changes nothing, so a crash between the two writes does no harm.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from docklens.functions.clock import instant
 from docklens.operators.grouping import keep_last
-from docklens.operators.nested import leaves
-from docklens.plans.discovery import widened_schema
-from docklens.runtime import spread
-from docklens.sources.documents import GOOD, STAGED, decode_records, distinct_polls, open_documents
+from docklens.operators.nested import with_only_leaves
+from docklens.plans.discovery import discover_columns
+from docklens.runtime import cached, spread
+from docklens.sources.documents import GOOD, STAGED, decode_records, open_documents
 from docklens.sources.feeds import INFO_FEED, POLL_ORDER, STATUS_FEED, Feed
+from docklens.sources.polls import Polls
 from docklens.sources.tables import DailyTable, Table
 
 _LOG = logging.getLogger(__name__)
 
-# Documents may become visible out of landing order, so each run looks this far behind the newest
-# one that it has handled.
-LANDING_OVERLAP = timedelta(hours=3)
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -39,90 +36,109 @@ class IngestResult:
     added_columns: tuple[str, ...] = ()
 
 
-def stage_info(
-    documents: DataFrame, staging: Table, *, discover_keys: bool = False, overlap: timedelta = LANDING_OVERLAP
-) -> IngestResult:
-    """Replace the staged listing with each system's newest good one, opening only what landed since the last run."""
-    if staging.exists() and (mark := staging.read().agg(F.max("landed_at")).first()[0]):
-        documents = documents.where(F.col("landed_at") >= instant(mark - overlap))
-    return merge_info(documents, staging, discover_keys=discover_keys)
+def stage_info(documents: DataFrame, staging: Table, *, discover_keys: bool = True) -> IngestResult:
+    """Replace the staged listing with each system's newest good one, opening only documents not seen before."""
+    with _unhandled(documents, staging) as polls:
+        if staging.exists() and not polls.days():
+            return IngestResult(0)
+        return _merge_listings(polls.documents(), staging, discover_keys)
 
 
-def merge_info(documents: DataFrame, staging: Table, *, discover_keys: bool = False) -> IngestResult:
+def merge_info(documents: DataFrame, staging: Table, *, discover_keys: bool = True) -> IngestResult:
     """Let each system's newest good document replace its staged records, unless those are newer.
 
     A system that sent nothing usable keeps its records. Documents may come in any order and any
     number of times. For ``discover_keys`` see :func:`stage_status`.
     """
-    stored = _stored_types(staging)
-    opened = open_documents(spread(documents, "poll_id"))
-    apart = opened.withColumn("unusable_poll", F.when(F.col("verdict") != GOOD, F.col("poll_id")))
-    listing = _decode(keep_last(apart, ["system_id", "unusable_poll"], POLL_ORDER), INFO_FEED, stored, discover_keys)
-    if stored:
-        listing = _newer_of(listing, staging.read())
-    return _result(INFO_FEED, staging.replace(listing, staged=_staged_count()), listing, stored)
-
-
-def _newer_of(decoded: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per system the records of the newer of two documents, and the decoded documents that gave none."""
-    is_record = F.col("list_index").isNotNull()
-    rows = decoded.unionByName(stored.where(is_record).withColumn("_stored", F.lit(True)), allowMissingColumns=True)
-    rivals = Window.partitionBy("system_id", F.when(~is_record, F.col("poll_id")))
-    newest_first = rivals.orderBy(*map(F.desc, (*POLL_ORDER, "_stored")))
-    return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank", "_stored")
+    return _merge_listings(spread(documents, "poll_id"), staging, discover_keys)
 
 
 def stage_status(
     documents: DataFrame,
     staging: DailyTable,
     *,
-    discover_keys: bool = False,
+    discover_keys: bool = True,
+    typed: bool = False,
     load_no: int | None = None,
-    overlap: timedelta = LANDING_OVERLAP,
 ) -> IngestResult:
     """Append the records of every document that is not staged yet, each stamped with its poll time.
 
     Running again on the same documents appends nothing. With ``discover_keys`` the columns follow
     the documents: a new key widens the table and is null in earlier rows, and a key that vanishes
-    keeps its column. ``load_no``, if given, is stored with each row.
+    keeps its column. Such columns hold text, so that no value is lost if its type varies. With
+    ``typed``, the feed's known optional keys get their declared types instead, and a value of
+    another type is null. ``load_no``, if given, is stored with each row.
     """
-    stored = _stored_types(staging)
-    polls, days = _unstaged(documents, staging, overlap)
-    decoded = _decode(open_documents(polls), STATUS_FEED, stored, discover_keys)
-    if load_no is not None:
-        decoded = decoded.withColumn("load_no", F.lit(load_no))
-    written = staging.append(staging.gathered(decoded, days), staged=_staged_count())
+    stored = staging.columns()
+    with _unhandled(documents, staging) as polls:
+        if stored and not polls.days():
+            return IngestResult(0)
+        unstaged = polls.without(first_rows(staging.read_partitions(polls.days()))) if stored else polls
+        opened = open_documents(unstaged.documents())
+        with decoding(opened, STATUS_FEED, stored, discover_keys, typed) as decoded:
+            if load_no is not None:
+                decoded = decoded.withColumn("load_no", F.lit(load_no))
+            written = staging.append(staging.gathered(decoded, unstaged.days()), staged=_staged_count())
     return _result(STATUS_FEED, written, decoded, stored)
 
 
-def _unstaged(documents: DataFrame, staging: DailyTable, overlap: timedelta) -> tuple[DataFrame, set[str]]:
-    """Each poll that staging lacks, once, and the days that those may belong to. Reads only recent documents."""
-    mark = staging.high_water_mark("landed_at")
-    if mark is None:
-        return distinct_polls(documents), staging.partitions_of(documents)
-    recent = documents.where(F.col("landed_at") >= instant(mark - overlap))
-    days = staging.partitions_of(recent)
-    handled = staging.read_partitions(days).select(*POLL_ORDER).distinct()
-    return distinct_polls(recent).join(handled, list(POLL_ORDER), "left_anti"), days
-
-
-def _stored_types(staging: Table) -> dict[str, DataType]:
-    return {field.name: field.dataType for field in staging.schema()} if staging.exists() else {}
+def first_rows(decoded: DataFrame) -> DataFrame:
+    """One of the decoded rows of each document."""
+    return decoded.where("list_index IS NULL OR list_index = 0")
+
+
+@contextmanager
+def decoding(
+    opened: DataFrame, feed: Feed, stored: list[str], discover_keys: bool = True, typed: bool = False
+) -> Iterator[DataFrame]:
+    """The decoded rows of opened documents for a table with the ``stored`` columns. No body is parsed twice."""
+    core = feed.core_schema()
+    if not discover_keys:
+        yield decode_records(opened, core)
+        return
+    with cached(opened):
+        extra = discover_columns(opened, core, stored)
+        schema = with_only_leaves(feed.record_schema(), [*core.names, *extra.names]) if typed else core
+        yield decode_records(opened, schema, extra)
+
+
+@contextmanager
+def _unhandled(documents: DataFrame, staging: Table) -> Iterator[Polls]:
+    """The polls that a staging table's ledger lacks. They are entered there if the block succeeds."""
+    ledger = Table(staging.spark, f"{staging.path}_polls", POLL_ORDER)
+    is_current = staging.exists() and ledger.exists()
+    polls = Polls(documents).without(ledger.read()) if is_current else Polls(documents)
+    yield polls
+    if not is_current:
+        ledger.replace(polls.keys())
+    elif polls.days():
+        ledger.append(polls.keys())
+
+
+def _merge_listings(documents: DataFrame, staging: Table, discover_keys: bool) -> IngestResult:
+    stored = staging.columns()
+    apart = open_documents(documents).withColumn("unusable_poll", F.when(F.col("verdict") != GOOD, F.col("poll_id")))
+    newest = keep_last(apart, ["system_id", "unusable_poll"], POLL_ORDER)
+    with decoding(newest, INFO_FEED, stored, discover_keys) as listing:
+        if stored:
+            listing = _newer_of(listing, staging.read())
+        return _result(INFO_FEED, staging.replace(listing, staged=_staged_count()), listing, stored)
 
 
-def _decode(opened: DataFrame, feed: Feed, stored: dict[str, DataType], discover_keys: bool) -> DataFrame:
-    schema = feed.record_schema()
-    if discover_keys:
-        declared = {".".join(path): data_type for path, data_type in leaves(schema)}
-        schema = widened_schema(opened, feed.core_schema(), stored | declared)
-    return decode_records(opened, schema)
+def _newer_of(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per system the records of the newer of two documents, and the decoded documents that gave none."""
+    is_record = F.col("list_index").isNotNull()
+    rows = decoded.unionByName(stored.where(is_record).withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    rivals = Window.partitionBy("system_id", F.when(~is_record, F.col("poll_id")))
+    newest_first = rivals.orderBy(*map(F.desc, (*POLL_ORDER, "_stored")))
+    return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank", "_stored")
 
 
 def _staged_count() -> Column:
     return F.count_if(F.col("outcome") == STAGED)
 
 
-def _result(feed: Feed, written: Row, rows: DataFrame, stored: dict[str, DataType]) -> IngestResult:
+def _result(feed: Feed, written: Row, rows: DataFrame, stored: list[str]) -> IngestResult:
     added = tuple(name for name in rows.columns if stored and name not in stored)
     _LOG.info("staged %d %s records; new columns: %s", written.staged, feed.name, ", ".join(added) or "none")
     return IngestResult(written.staged, added)

@@ -14,7 +14,8 @@ from docklens.plans import history
 from docklens.plans.backfill import Days, backfill_fact
 from docklens.plans.catalog import DIMENSION, FACT, REPORT
 from docklens.plans.compaction import compact_status
-from docklens.plans.gate import GateReport, check_models
+from docklens.plans.discovery import extra_columns, path_of
+from docklens.plans.gate import GateReport, check_models, gate_log
 from docklens.plans.hourly import Step, run_hourly
 from docklens.plans.ingest import stage_info, stage_status
 from docklens.plans.loads import Mode, load_table
@@ -41,10 +42,7 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_run_successive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station report after two runs of the hourly job, the second handling only what landed since the first."""
-    storage = Storage.scratch(spark)
-    run_hourly(spark, data_dir, storage.root, landed_until=FIRST_LANDING_RUN)
-    run_hourly(spark, data_dir, storage.root)
-    return storage.report.read()
+    return _two_hourly_runs(spark, data_dir).report.read()
 
 
 def hourly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,24 +66,43 @@ def hourly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_all_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of an undeclared feed key that two runs of the hourly job carried into the warehouse."""
+    storage = _two_hourly_runs(spark, data_dir)
+    columns = "feed string, poll_id bigint, list_index int, station_id string, column_path string, value_text string"
+    found = no_rows(spark, columns)
+    for feed, table in ((INFO_FEED, storage.info), (STATUS_FEED, storage.status)):
+        if names := extra_columns(table.columns(), feed.core_schema()):
+            cells = F.create_map(*(part for name in names for part in (F.lit(path_of(name)), F.col(quoted(name)))))
+            found = found.union(table.read().select(F.lit(feed.name), *found.columns[1:4], F.explode(cells)))
+    return found.where(F.col("value_text") != "")
+
+
+def _two_hourly_runs(spark: SparkSession, data_dir: str) -> Storage:
+    storage = Storage.scratch(spark)
+    run_hourly(spark, data_dir, storage.root, landed_until=FIRST_LANDING_RUN)
+    run_hourly(spark, data_dir, storage.root)
+    return storage
+
+
 def ingest_station_info_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listing: the records of each system's newest good information document."""
     staging = Storage.scratch(spark).staged_info
-    stage_info(read_landed(spark, data_dir, INFO_FEED), staging)
+    stage_info(read_landed(spark, data_dir, INFO_FEED), staging, discover_keys=False)
     return staged_records(staging.read()).select(*_RECORD_ORIGIN, *STATION_COLUMNS)
 
 
 def ingest_station_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records of all usable status documents, each stamped with its poll time."""
     staging = Storage.scratch(spark).staged_status
-    stage_status(read_landed(spark, data_dir, STATUS_FEED), staging)
+    stage_status(read_landed(spark, data_dir, STATUS_FEED), staging, discover_keys=False)
     return staged_records(staging.read()).select(*_RECORD_ORIGIN, *STATUS_FEED.core_schema().names, "fetched_at")
 
 
 def ingest_status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status documents and records that staging set aside, each with its reason."""
     staging = Storage.scratch(spark).staged_status
-    stage_status(read_landed(spark, data_dir, STATUS_FEED), staging)
+    stage_status(read_landed(spark, data_dir, STATUS_FEED), staging, discover_keys=False)
     return set_aside(staging.read()).drop("content")
 
 
@@ -95,7 +112,7 @@ def status_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_landed(spark, data_dir, STATUS_FEED)
     landed_first = documents.where(F.col("landed_at") <= instant(FIRST_LANDING_RUN))
     for load_no, visible in enumerate((landed_first, documents), start=1):
-        stage_status(visible, staging, discover_keys=True, load_no=load_no)
+        stage_status(visible, staging, typed=True, load_no=load_no)
 
     optional = flatten(no_rows(spark, STATUS_FEED.optional_fields))
     widest = staged_records(staging.read()).unionByName(optional, allowMissingColumns=True)
@@ -222,13 +239,8 @@ def marts_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = {"deduplicated": station_dimension(listings), "unmerged": listings.select(*STATION_COLUMNS)}
     builds = [{DIMENSION: each, REPORT: station_report(fact, each)} for each in dimensions.values()]
     shared, *own = side_by_side(spark, *(functools.partial(check_models, part) for part in ({FACT: fact}, *builds)))
-    gates = [GateReport(shared.results + gate.results) for gate in own]
-    return small_frame(
-        spark,
-        [(name, *result, gate.passed) for name, gate in zip(dimensions, gates, strict=True) for result in gate.results],
-        "build string, model string, column_name string, assertion string, rows_checked bigint, failures bigint, "
-        "gate_passed boolean",
-    )
+    gates = {name: GateReport(shared.results + gate.results) for name, gate in zip(dimensions, own, strict=True)}
+    return gate_log(spark, gates, "build string")
 
 
 def fct_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import hour_start, instant
+from docklens.functions.clock import hour_number, hour_start, instant
 from docklens.functions.occupancy import station_hour_key
 from docklens.plans.models import FACT_COLUMNS, HOUR_KEY
 from docklens.sources.folders import Folder
@@ -24,26 +24,42 @@ TOTAL_COLUMNS = (*_SUMMED, "first_batch", "last_batch")
 
 
 def fold_batch(
-    table: PartitionedTable, batch_no: int, additions: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    table: PartitionedTable,
+    batch_no: int,
+    additions: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    period: Column,
 ) -> None:
     """Merge a numbered batch into a table exactly once, rewriting only the partitions that it touches.
 
+    Only the stored rows in a ``period`` of the additions, such as an hour, are combined again. The
+    other rows of their partitions are copied without a shuffle.
+
     ``combine`` gets stored rows and additions together, in the additions' columns plus
-    ``last_batch``. It must keep each row in its partition and keep the largest ``last_batch``. A
+    ``last_batch``. It must keep each row in its period and keep the largest ``last_batch``. A
     partition is swapped as a whole, so one that already shows this batch is skipped on a retry.
     """
     additions = additions.withColumn("last_batch", F.lit(batch_no).cast("bigint"))
     if not table.exists():
         table.replace_partitions(table.gathered(combine(additions)))
         return
-    touched = table.partitions_of(additions)
-    done = _partitions_with_batch(table, touched, batch_no)
-    if touched == done:
+    touched = dict(additions.select(period, table.partition().cast("string")).distinct().collect())
+    done = _partitions_with_batch(table, set(touched.values()), batch_no)
+    due = set(touched.values()) - done
+    if not due:
         return
-    if done:
-        additions = additions.where(~table.partition().cast("string").isin(done))
-    stored = table.read_partitions(touched - done).select(*additions.columns)
-    table.replace_partitions(table.gathered(combine(additions.unionByName(stored)), touched - done))
+    is_due = period.isin([value for value, partition in touched.items() if partition in due])
+    stored = table.read_partitions(due)
+    merged = combine(additions.where(is_due).unionByName(stored.where(is_due).select(*additions.columns)))
+    table.replace_partitions(table.gathered(merged, due).unionByName(stored.where(~is_due)))
+
+
+def fold_status(
+    table: DailyTable, batch_no: int, status: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda hours: hours
+) -> None:
+    """Fold a batch of status rows into the totals of their hours. ``finish`` derives further columns from those."""
+    totals = as_hour_totals(status, batch_no)
+    fold_batch(table, batch_no, totals, lambda rows: finish(combine_hour_totals(rows)), hour_number("hour_ts"))
 
 
 def _partitions_with_batch(table: PartitionedTable, partitions: set[str], batch_no: int) -> set[str]:
@@ -116,5 +132,5 @@ def _staged_after(staged: DataFrame, moment: str | None) -> DataFrame:
 def _merge_span(staged: DataFrame, fact: DailyTable, progress: Folder, run_no: int, span: dict) -> None:
     until = instant(datetime.fromisoformat(span["until"])) if span["until"] else None
     rows = _staged_after(staged, span["after"]).where(F.col("staged_at") <= until)
-    fold_batch(fact, run_no, as_hour_totals(rows, run_no), combine_hour_totals)
+    fold_status(fact, run_no, rows)
     progress.write_text(f"{run_no}.done", "")

@@ -16,8 +16,9 @@ from docklens.plans.storage import INFO_TABLE, STATUS_TABLE, Storage
 from docklens.quality import audits, feed_checks
 from docklens.runtime import spread
 from docklens.sources.datasets import read_info, read_info_history, read_status
-from docklens.sources.documents import distinct_polls, open_documents
+from docklens.sources.documents import open_documents
 from docklens.sources.feeds import FEEDS, INFO_FEED, STATUS_FEED, read_landed
+from docklens.sources.polls import Polls
 
 
 def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,9 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat schema of each feed as its documents show it: every path, its type and how often it is filled."""
-    return describe_paths(open_documents(distinct_polls(_both_feeds(spark, data_dir)))).drop("path")
+    landed = {feed.name: Polls(read_landed(spark, data_dir, feed)).documents() for feed in FEEDS}
+    labelled = (documents.withColumn("feed", F.lit(name)) for name, documents in landed.items())
+    return describe_paths(open_documents(functools.reduce(DataFrame.unionByName, labelled)))
 
 
 def feed_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,24 @@
 
 Decoding has two steps so that damage stays local. The first checks a whole body and cuts its
 station list into one JSON text per record. The second reads each record against the declared
-schema, where a value of the wrong JSON type becomes null and spares the rest.
+schema, where a value of the wrong JSON type becomes null and spares the rest. Records with further
+keys are also taken apart path by path.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docklens.functions.json_leaves import has_only_keys, leaf_text, leaf_values
 from docklens.functions.json_text import restyle_json
 from docklens.functions.json_values import parse_fields, parse_whole, text_value
 from docklens.operators.nested import FieldPath, field_at, leaves
-from docklens.runtime import spread
 
 # Verdicts on a document, in the order in which they are tried.
 NO_RESPONSE = "no_response"
@@ -35,13 +38,22 @@ _DOCUMENT_TYPE = "struct<data: struct<stations: array<string>>>"
 _SET_ASIDE_COLUMNS = ("reason", "content")
 _ORIGIN_COLUMNS = ("system_id", "poll_id", "list_index", "fetched_at", "landed_at")
 
-# Columns that staging adds to a record's own; no feed key can be stored under these names.
-BOOKKEEPING_COLUMNS = (*_ORIGIN_COLUMNS, *_SET_ASIDE_COLUMNS, "outcome", "load_no")
+# Holds, as one JSON object of texts, the paths that have no column of their own.
+OVERFLOW_COLUMN = "other_keys"
 
+# Columns that the jobs add to a record's own; no feed key can be stored under these names.
+RESERVED_COLUMNS = (
+    *_ORIGIN_COLUMNS,
+    *_SET_ASIDE_COLUMNS,
+    *("outcome", "load_no", "record_id", "staged_at", "merged_rows", "partition_of", "partition_day", OVERFLOW_COLUMN),
+)
 
-def distinct_polls(documents: DataFrame) -> DataFrame:
-    """Each poll once, however often it was delivered."""
-    return spread(documents, "poll_id").distinct()
+
+class ExtraColumns(NamedTuple):
+    """The column of each undeclared path to keep, and whether yet other paths go into ``OVERFLOW_COLUMN``."""
+
+    names: Mapping[str, str]
+    has_overflow: bool = False
 
 
 def open_documents(documents: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def open_documents(documents: DataFrame) -> DataFrame:
     return parsed.withColumns({"verdict": verdict, "body": F.when(verdict != GOOD, F.col("body"))})
 
 
-def decode_records(opened: DataFrame, schema: T.StructType) -> DataFrame:
+def decode_records(opened: DataFrame, schema: T.StructType, extra: ExtraColumns = ExtraColumns({})) -> DataFrame:
     """One flat row per record, and one per document without records; nothing is dropped.
 
     Nested objects become dotted columns and lists JSON text. ``outcome`` tells the rows to stage
@@ -72,6 +84,13 @@ def decode_records(opened: DataFrame, schema: T.StructType) -> DataFrame:
     rows = opened.select("*", F.posexplode_outer("records").alias("list_index", "record"))
     rows = rows.withColumn("fields", parse_fields("record", _read_as(schema)))
     values = {".".join(path): _leaf_value(path, data_type) for path, data_type in leaves(schema)}
+    if any(extra):
+        rows = rows.withColumn("leaves", _undeclared_leaves(list(values)))
+        for path, name in extra.names.items():
+            values.setdefault(name, F.try_element_at("leaves", F.lit(path)))
+    if extra.has_overflow:
+        rest = F.map_filter("leaves", lambda path, _: ~path.isin(list(extra.names)))
+        values[OVERFLOW_COLUMN] = F.nullif(F.to_json(rest), F.lit("{}"))
     unidentified = F.col("station_id").isNull()
     return (
         rows.withColumn("station_id", values.pop("station_id"))
@@ -100,6 +119,14 @@ def set_aside(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") == SET_ASIDE).select(*_ORIGIN_COLUMNS, *_SET_ASIDE_COLUMNS)
 
 
+def _undeclared_leaves(declared_paths: list[str]) -> Column:
+    """A map from a record's other paths to their texts. Behind a generator it is made once for all columns."""
+    record = F.col("record")
+    others = F.map_filter(leaf_values(record), lambda path, _: ~path.isin(declared_paths))
+    texts = F.transform_values(others, lambda _, value: leaf_text(value))
+    return F.explode(F.array(F.when(~has_only_keys(record, declared_paths), texts)))
+
+
 def _read_as(declared: T.DataType) -> T.DataType:
     """The type to give the JSON reader, which checks numbers and booleans but takes anything as text."""
     if isinstance(declared, T.StructType):

@@ -27,7 +27,11 @@ DOCUMENT_COLUMNS = """
 # These columns identify a poll and say which of two is newer.
 POLL_ORDER = ("fetched_at", "poll_id")
 
+# Left to itself, a file stream ignores files that are a week older than the newest one.
+ANY_AGE = "36500d"
+
 _HTTP_OK = 200
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Feed:
         return StructType.fromDDL(self.core_fields)
 
     def record_schema(self) -> StructType:
-        """All known keys, including those that only some systems send."""
+        """All known keys, including the optional ones that only some systems send."""
         return StructType.fromDDL(f"{self.core_fields}, {self.optional_fields}")
 
 
@@ -104,8 +108,9 @@ def read_json_files(spark: SparkSession, folder: str, streaming: bool = False) -
     A file outside a numbered folder belongs to system 0, and one without a time in its name is
     stamped with its modification time. The path below ``folder`` identifies the poll.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    # This source opens a file only if its content is asked for, so deciding by keys reads none.
+    reader = (spark.readStream if streaming else spark.read).schema(_FILE_COLUMNS)
+    files = reader.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True, maxFileAge=ANY_AGE)
     folder_name = folder.rstrip("/").rpartition("/")[2]
     below_folder = F.substring_index("_metadata.file_path", f"/{folder_name}/", -1)
     modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
@@ -118,5 +123,5 @@ def read_json_files(spark: SparkSession, folder: str, streaming: bool = False) -
         F.coalesce(named_at, landed_at).alias("fetched_at"),
         landed_at.alias("landed_at"),
         F.lit(_HTTP_OK).alias("http_status"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )

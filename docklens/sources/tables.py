@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from docklens.functions.clock import day_of, instant
 from docklens.functions.columns import quoted
+from docklens.runtime import cut_lineage
 from docklens.sources.folders import Folder
 
 _DEFINITION_FILE = "_table.json"
@@ -72,6 +73,10 @@ class Table:
         """The stored columns, with their descriptions as ``comment`` metadata."""
         return StructType.fromJson(self._definition()["schema"])
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns; none for an absent table."""
+        return self.schema().names if self.exists() else []
+
     def description(self) -> str:
         """The description stored with the table."""
         return self._definition()["description"]
@@ -96,7 +101,7 @@ class Table:
         written = self._write(rows, "overwrite", aggregates)
         if not written.rows:
             # A dynamic overwrite without rows touches no partition.
-            self._recreate(no_rows(self.spark, rows.schema), {})
+            self._recreate(no_rows(self.spark, rows.schema))
         self._define(rows.schema)
         return written
 
@@ -139,12 +144,15 @@ class Table:
         writer.option("partitionOverwriteMode", scope).partitionBy(*self._folder_columns).parquet(self.path)
         return Row(**written.get)
 
-    def _recreate(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> Row:
+    def _recreate(self, rows: DataFrame) -> None:
         """A static overwrite. It empties the whole folder first, which must hold nothing but this table."""
+        self._require_own_folder()
+        self._write(rows, "overwrite", {}, "static")
+
+    def _require_own_folder(self) -> None:
         own_prefixes = (f"{self._PARTITION_COLUMN}=", "_", ".")
         if foreign := [name for name in self._folder.names() if not name.startswith(own_prefixes)]:
             raise FileExistsError(f"{self.path} holds {foreign[0]}, which is not part of the table")
-        return self._write(rows, "overwrite", aggregates, "static")
 
 
 class PartitionedTable(Table):
@@ -189,15 +197,27 @@ class PartitionedTable(Table):
         """
         if partitions is not None and len(partitions) <= _FEW_PARTITIONS:
             return rows
-        # Unlike repartition, rebalance splits an oversized partition over many tasks.
-        regrouped = rows.withColumn(self._PARTITION_COLUMN, self.partition()).hint("rebalance", self._PARTITION_COLUMN)
+        regrouped = rows.withColumn(self._PARTITION_COLUMN, self.partition())
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            # Unlike repartition, rebalance splits an oversized partition over many tasks.
+            regrouped = regrouped.hint("rebalance", self._PARTITION_COLUMN)
+        else:
+            # Stateful streams run without adaptive execution, which would ignore that hint.
+            regrouped = regrouped.repartitionByRange(self._PARTITION_COLUMN, *self.order_by)
         formulas = {name: formula() for name, formula in self._computed.items()}
         return regrouped.withColumns(formulas).drop(self._PARTITION_COLUMN)
 
     def replace(self, rows: DataFrame, **aggregates: Column) -> Row:
-        """Recreate the table from rows of other tables. If this fails, the table is absent until built again."""
-        written = self._recreate(rows, aggregates)
+        """Recreate the table from ``rows``. The old rows stay until all new ones are written."""
+        self._require_own_folder()
+        before = set(self.stored_partitions())
+        partitions = {"partitions": F.collect_set(self.partition().cast("string"))} if before else {}
+        written = self._write(rows, "overwrite", aggregates | partitions)
         self._define(rows.schema)
+        if before and not before <= set(written.partitions):
+            # Only a static overwrite drops the partitions that have no new rows. It writes from a safe copy.
+            self._recreate(cut_lineage(self.read_partitions(written.partitions)))
+            self._define(rows.schema)
         return written
 
     def replace_partitions(self, rows: DataFrame) -> Row:
@@ -256,10 +276,10 @@ class DailyTable(PartitionedTable):
         unchanged = day.where(at_mark).join(changes.where(at_mark), list(key), "left_anti")
         self.replace_partitions(changes.unionByName(unchanged).unionByName(day.where(~at_mark)))
 
-    def high_water_mark(self, column: str | None = None) -> datetime | None:
+    def high_water_mark(self) -> datetime | None:
         """The largest time in the newest partition; None for an absent or empty table."""
         day = self.newest_day()
-        return None if day is None else self.read_from(day).agg(F.max(column or self.time)).first()[0]
+        return None if day is None else self.read_from(day).agg(F.max(self.time)).first()[0]
 
 
 class HashedTable(PartitionedTable):

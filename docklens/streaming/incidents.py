@@ -7,17 +7,19 @@ late rows; stored spans let a row of any age extend or join sessions.
 from __future__ import annotations
 
 import functools
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from docklens.functions.clock import MICROS_PER_SECOND, day_of, micros_between
+from docklens.functions.clock import MICROS_PER_SECOND, day_of, instant, micros_between
 from docklens.functions.columns import floor_divide
 from docklens.operators.spans import as_spans, merge_spans
 from docklens.plans.totals import fold_batch
-from docklens.sources.tables import DailyTable, HashedTable, Table
+from docklens.runtime import cut_lineage
+from docklens.sources.tables import DailyTable, Table
 
 STOCKOUT_GAP = timedelta(minutes=90)
 SILENCE = timedelta(hours=3)
@@ -29,11 +31,9 @@ def track_stockouts(status: DataFrame, pieces: DailyTable, gap: timedelta = STOC
     ``pieces`` is partitioned by ``first_at``; read it with :func:`stockout_sessions`.
     """
 
-    def merge_within_days(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans.withColumn("day", day_of("first_at")), ["station_id", "day"], gap).drop("day")
-
     def merge(batch: DataFrame, batch_no: int) -> None:
-        fold_batch(pieces, batch_no, as_spans(batch, ["station_id"], "fetched_at"), merge_within_days)
+        spans = as_spans(batch, ["station_id"], "fetched_at")
+        fold_batch(pieces, batch_no, spans, functools.partial(_merged_within_days, gap=gap), day_of("first_at"))
 
     return status.where(F.col("num_bikes_available") == 0).writeStream.foreachBatch(merge)
 
@@ -45,29 +45,63 @@ def stockout_sessions(pieces: DataFrame, gap: timedelta = STOCKOUT_GAP) -> DataF
     )
 
 
-def track_silences(
-    status: DataFrame, activity: HashedTable, alerts: Table, silence: timedelta = SILENCE
-) -> DataStreamWriter:
-    """Keep the spans in which each station was heard from, and an alert for every silence between them.
+@dataclass(frozen=True)
+class SilenceAlerts:
+    """The stored alerts, kept so that a batch rewrites only the days from its own first on.
 
-    ``activity`` has one row per station plus one per alert. A late row that disproves or shortens
-    a silence merges or extends spans, which withdraws or corrects the alert.
+    ``closed`` has, by day of ``first_at``, the spans in which each station was heard from. A span
+    that ended a silence carries that alert. ``open`` has each station's last sighting, and carries
+    an alert if that is too long before the newest row of any station.
     """
-    combine = functools.partial(merge_spans, keys=["station_id"], gap=silence)
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        fold_batch(activity, batch_no, as_spans(batch, ["station_id"], "fetched_at"), combine)
-        alerts.replace(silences(activity.read(), silence))
+    closed: DailyTable
+    open: Table
+
+    def read(self) -> DataFrame:
+        """Every alert; ``resumed_at`` is null while the silence lasts."""
+        ended = self.closed.read().withColumnRenamed("first_at", "resumed_at")
+        both = ended.unionByName(self.open.read(), allowMissingColumns=True).where("silent_seconds IS NOT NULL")
+        return both.select("station_id", "last_seen_at", "resumed_at", "silent_seconds")
+
+
+def track_silences(status: DataFrame, alerts: SilenceAlerts, silence: timedelta = SILENCE) -> DataStreamWriter:
+    """Keep an alert for every time that a station was not heard from for longer than ``silence``.
+
+    A late row that disproves or shortens a silence merges or extends spans, which withdraws or
+    corrects the alert. Hearing a row twice changes nothing, so a batch may be retried.
+    """
+
+    def with_alert(rows: DataFrame, until: Column) -> DataFrame:
+        seconds = floor_divide(micros_between("last_seen_at", until), MICROS_PER_SECOND)
+        return rows.withColumn("silent_seconds", F.when(until > F.col("last_seen_at") + F.lit(silence), seconds))
+
+    def merge(batch: DataFrame, _batch_no: int) -> None:
+        first_day = min(alerts.closed.partitions_of(batch.selectExpr("fetched_at AS first_at")), default=None)
+        if first_day is None and alerts.open.exists():
+            return
+        since = datetime.fromisoformat(first_day or str(date.min))
+        spans = _with_stored_spans(as_spans(batch, ["station_id"], "fetched_at"), alerts, since)
+        last_seen_at = F.lag("last_at").over(Window.partitionBy("station_id").orderBy("first_at"))
+        merged = _merged_within_days(spans, silence).drop("observations")
+        linked = cut_lineage(merged.withColumn("last_seen_at", last_seen_at))
+        changed = with_alert(linked.where(F.col("first_at") >= instant(since)), F.col("first_at"))
+        alerts.closed.replace_partitions(alerts.closed.gathered(changed))
+        sightings = linked.groupBy("station_id").agg(F.max("last_at").alias("last_seen_at"))
+        alerts.open.replace(with_alert(sightings, sightings.select(F.max("last_seen_at")).scalar()))
 
     return status.writeStream.foreachBatch(merge)
 
 
-def silences(activity: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
-    """The gaps after spans of activity. One that has not ended lasts until the newest row of any station."""
-    resumed_at = F.lead("first_at").over(Window.partitionBy("station_id").orderBy("first_at"))
-    until = F.coalesce("resumed_at", activity.select(F.max("last_at")).scalar())
-    return (
-        activity.select("station_id", F.col("last_at").alias("last_seen_at"), resumed_at.alias("resumed_at"))
-        .where(until > F.col("last_seen_at") + F.lit(silence))
-        .withColumn("silent_seconds", floor_divide(micros_between("last_seen_at", until), MICROS_PER_SECOND))
-    )
+def _with_stored_spans(spans: DataFrame, alerts: SilenceAlerts, since: datetime) -> DataFrame:
+    """Add the stored spans from a midnight on, and sightings that include each station's last one before it."""
+    sightings = [alerts.open.read()] if alerts.open.exists() else []
+    if alerts.closed.exists():
+        recent = alerts.closed.read_from(since)
+        spans = spans.unionByName(recent.select("station_id", "first_at", "last_at"), allowMissingColumns=True)
+        sightings.append(recent.where("last_seen_at IS NOT NULL"))
+    moments = (as_spans(rows, ["station_id"], "last_seen_at") for rows in sightings)
+    return functools.reduce(DataFrame.unionByName, moments, spans)
+
+
+def _merged_within_days(spans: DataFrame, gap: timedelta) -> DataFrame:
+    return merge_spans(spans.withColumn("day", day_of("first_at")), ["station_id", "day"], gap).drop("day")

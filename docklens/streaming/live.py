@@ -18,19 +18,22 @@ class LiveMarts:
     """The live counterparts of the batch models, and the incidents that only streams track.
 
     The report is joined to ``dimension`` or, by default, to the stored dimension as of each batch.
+    The current status lies in ``buckets`` parts, of which a batch rewrites those with a changed station.
     """
 
-    def __init__(self, storage: Storage, dimension: DataFrame | None = None) -> None:
-        def per_station(name: str, order_by: tuple[str, ...]) -> HashedTable:
-            return HashedTable(storage.spark, storage.path("live", name), order_by, key="station_id")
+    def __init__(self, storage: Storage, dimension: DataFrame | None = None, buckets: int = 8) -> None:
+        def spans(name: str) -> DailyTable:
+            return DailyTable(storage.spark, storage.path("live", name), _BY_STATION_SPAN, time="first_at")
 
         self._read_dimension = storage.dimension.read if dimension is None else lambda: dimension
         self.fact = storage.hour_table("live", "station_status_hourly")
         self.report = storage.hour_table("live", "station_metrics")
-        self.current = per_station("current_station_status", BY_STATION)
-        self.stockouts = DailyTable(storage.spark, storage.path("live", "stockouts"), _BY_STATION_SPAN, time="first_at")
-        self.activity = per_station("station_activity", _BY_STATION_SPAN)
-        self.alerts = storage.table("live", "silence_alerts", ("station_id", "last_seen_at"))
+        current_path = storage.path("live", "current_station_status")
+        self.current = HashedTable(storage.spark, current_path, BY_STATION, key="station_id", buckets=buckets)
+        self.stockouts = spans("stockouts")
+        self.alerts = incidents.SilenceAlerts(
+            spans("closed_silences"), storage.table("live", "open_silences", BY_STATION)
+        )
 
     def job(self, name: str) -> Job:
         """One of the ``JOB_NAMES``, ready to be given a stream of status rows."""
@@ -39,6 +42,6 @@ class LiveMarts:
             "report": lambda status: marts.maintain_report(status, self._read_dimension, self.report),
             "current": lambda status: marts.maintain_current_status(status, self.current),
             "stockouts": lambda status: incidents.track_stockouts(status, self.stockouts),
-            "silences": lambda status: incidents.track_silences(status, self.activity, self.alerts),
+            "silences": lambda status: incidents.track_silences(status, self.alerts),
         }
         return jobs[name]

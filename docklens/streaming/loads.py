@@ -13,20 +13,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docklens.functions.clock import day_of
 from docklens.operators.normalize import normalize_text
+from docklens.plans.ingest import decoding
 from docklens.runtime import cached, side_by_side
-from docklens.sources.documents import decode_records, distinct_polls, open_documents, set_aside, staged_records
+from docklens.sources.documents import open_documents, set_aside, staged_records
 from docklens.sources.feeds import STATUS_FEED
+from docklens.sources.polls import Polls
 from docklens.sources.tables import DailyTable
 
 
 def ingest_status(documents: DataFrame, target: DailyTable, rejects: DailyTable) -> DataStreamWriter:
-    """Load the records of landed status documents, however late; what is unusable goes to ``rejects``."""
+    """Load the records of landed status documents with all their keys, however late they are.
+
+    What is unusable goes to ``rejects``.
+    """
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        extent = _extent(batch, "poll_id")
-        with cached(decode_records(open_documents(distinct_polls(batch)), STATUS_FEED.record_schema())) as decoded:
+        spark = batch.sparkSession
+        extent, polls = side_by_side(spark, lambda: _extent(batch, "poll_id"), Polls(batch).documents)
+        with decoding(open_documents(polls), STATUS_FEED, target.columns()) as decoded, cached(decoded):
             side_by_side(
-                batch.sparkSession,
+                spark,
                 lambda: _append_unseen(target, normalize_text(staged_records(decoded)), "poll_id", extent),
                 lambda: _append_unseen(rejects, set_aside(decoded), "poll_id", extent),
             )

@@ -6,16 +6,19 @@ import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docklens.plans.models import FACT_COLUMNS, REPORT_COLUMNS, station_dimension
 from docklens.plans.storage import Storage
 from docklens.sources.datasets import read_info, read_status, status_path
-from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_landed
+from docklens.sources.feeds import DOCUMENT_COLUMNS, INFO_FEED, STATUS_FEED, Feed
 from docklens.streaming import incidents, loads, marts
 from docklens.streaming.live import LiveMarts
 from docklens.streaming.runner import Job, replay, stream_table
 
+# How far behind the newest poll a row may be staged and still count in a watermarked window.
+LATENESS = timedelta(days=14)
+
 _EVERY_JOB_READS = ("station_id", "fetched_at", "staged_at")
 _COUNTS = ("num_bikes_available", "num_docks_available", "last_reported")
 
@@ -25,11 +28,17 @@ def _stream_status(spark: SparkSession, data_dir: str, job: Job, *columns: str)
     stream_table(spark, status_path(data_dir), schema, "staged_at", job)
 
 
+def _stream_feed(spark: SparkSession, data_dir: str, feed: Feed, job: Job) -> None:
+    stream_table(
+        spark, f"{data_dir}/{feed.landing_name}.parquet", StructType.fromDDL(DOCUMENT_COLUMNS), "landed_at", job
+    )
+
+
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's status table after loading each landed document exactly once, across restarts."""
     storage = Storage.scratch(spark)
-    documents = read_landed(spark, data_dir, STATUS_FEED)
-    replay(documents, "landed_at", lambda stream: loads.ingest_status(stream, storage.status, storage.rejects))
+    job = functools.partial(loads.ingest_status, target=storage.status, rejects=storage.rejects)
+    _stream_feed(spark, data_dir, STATUS_FEED, job)
     return storage.status.read().select(
         "system_id", "poll_id", "list_index", *STATUS_FEED.core_schema().names, "fetched_at"
     )
@@ -50,12 +59,10 @@ def stream_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.fact.read().select(*FACT_COLUMNS)
 
 
-def stream_windowed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly fact from watermarked one-hour windows, waiting as long as the slowest row took to be staged."""
+def stream_windowed_fact(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
+    """The hourly fact from watermarked one-hour windows, fed in the order of staging, that wait for late rows."""
     fact = Storage.scratch(spark).fact
     status = read_status(spark, data_dir).select(*_EVERY_JOB_READS, *_COUNTS)
-    delay = F.col("staged_at") - F.col("fetched_at")
-    lateness = status.agg(F.max(delay) - F.min(delay)).first()[0] or timedelta(0)
     replay(status, "staged_at", lambda stream: marts.maintain_windowed_fact(stream, fact, lateness))
     return fact.read()
 
@@ -71,7 +78,7 @@ def stream_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension as kept current by a stream of information documents."""
     storage = Storage.scratch(spark)
     job = functools.partial(marts.maintain_dimension, listings=storage.staged_info, dimension=storage.dimension)
-    replay(read_landed(spark, data_dir, INFO_FEED), "landed_at", job)
+    _stream_feed(spark, data_dir, INFO_FEED, job)
     return storage.dimension.read()
 
 

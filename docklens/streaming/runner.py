@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,16 @@ from pyspark.sql.types import StructType
 
 from docklens.functions.clock import instant
 from docklens.runtime import new_workspace
+from docklens.session import Limit
+from docklens.sources.feeds import ANY_AGE
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
-# A finished table is streamed in this many batches.
-BATCHES = 3
+# A finished table reaches a job in this many deliveries, and the job is restarted for each.
+DELIVERIES = 3
+
+# The most bytes of files in one batch. A larger delivery makes several.
+BATCH_BYTES = Limit("spark.docklens.batchBytes", 64 << 30)
 
 
 def keep_up(writer: DataStreamWriter, checkpoint: str, every_seconds: int) -> None:
@@ -40,11 +46,10 @@ class Inbox:
     def deliver(self, rows: DataFrame) -> None:
         """Land rows, then start the job from its stored progress and let it catch up."""
         rows.write.mode("append").parquet(self.folder)
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self.folder)
-        catch_up(self._job(stream), self.checkpoint)
+        catch_up(self._job(_files(rows.sparkSession, self.folder, rows.schema)), self.checkpoint)
 
 
-def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = BATCHES) -> None:
+def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = DELIVERIES) -> None:
     """Feed a table to a job in order of its ``arrival`` time, restarting the job for each delivery."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     inbox = Inbox(job, new_workspace(rows.sparkSession, "stream"))
@@ -56,15 +61,21 @@ def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = BATCHES) -
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, arrival: str, job: Job) -> None:
-    """Feed a Parquet table to a job that takes rows in any order.
+    """Feed a Parquet table to a job that takes rows in any order, restarting the job for each delivery.
 
-    The table's files are streamed where they lie. Only a table with too few files to make several
-    batches of is copied, by :func:`replay`.
+    The table's files are streamed where they lie: first one, then a second, then all the rest. Only
+    a table of a single file is copied, by :func:`replay`, since a stream cannot divide a file.
     """
     rows = spark.read.schema(schema).parquet(path)
-    files = len(rows.inputFiles())
-    if files < BATCHES:
+    names = sorted(re.sub(r"\W", r"\\\g<0>", unquote(file.rpartition("/")[2])) for file in rows.inputFiles())
+    if len(names) < 2:
         replay(rows, arrival, job)
-    else:
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / BATCHES)).parquet(path)
-        catch_up(job(stream), new_workspace(spark, "checkpoint"))
+        return
+    checkpoint = new_workspace(spark, "checkpoint")
+    for delivery in [*names[: min(DELIVERIES, len(names)) - 1], "*"]:
+        catch_up(job(_files(spark, path, schema, delivery)), checkpoint)
+
+
+def _files(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*") -> DataFrame:
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES.of(spark), maxFileAge=ANY_AGE)
+    return reader.schema(schema).parquet(folder, pathGlobFilter=pattern)

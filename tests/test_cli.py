@@ -55,9 +55,9 @@ def test_new_keys_reach_the_warehouse_and_trucks_get_routes(spark, storage, land
     docks = {"full": 0, "empty": 10}
     land("info", "03:00", station("full", 46), station("empty", 46.01))
     land("status", "03:10", *({"station_id": name, "num_docks_available": n, "volts": 12} for name, n in docks.items()))
-    assert main(["run", land.folder, storage.root, "--discover-keys"]) == 0
-    assert values(storage.info.read(), "`roof.solar`") == [True, True]
-    assert values(storage.status.read(), "volts") == [12, 12]
+    assert main(["run", land.folder, storage.root]) == 0
+    assert values(storage.info.read(), "`roof.solar`") == ["true", "true"]
+    assert values(storage.status.read(), "volts") == ["12", "12"]
 
     main(["dispatch", storage.root, "--output", str(tmp_path / "routes")])
     stops = values(spark.read.parquet(str(tmp_path / "routes")), "stop_no", "station_id", "action", "bikes")

@@ -1,14 +1,20 @@
 """The feed responses in this file, damaged ones included, are made up for the tests."""
 
+import json
 import os
 
+import pytest
+
 from docklens.analytics.timelines import daily_flows
 from docklens.plans.compaction import compact_status
+from docklens.plans.discovery import describe_paths, discover_columns
 from docklens.plans.ingest import stage_info, stage_status
+from docklens.plans.queries import warehouse_all_feed_keys
 from docklens.quality.audits import freshness
 from docklens.sources.documents import decode_records, open_documents, set_aside, staged_records
 from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_json_files
-from tests.builders import at, body, document, documents, values
+from docklens.sources.tables import Table
+from tests.builders import at, body, document, documents, poll, status_rows, values
 
 
 def decoded(feed, *records):
@@ -89,19 +95,117 @@ def test_a_system_keeps_its_listing_until_a_newer_good_one_lands(storage):
 
 def test_discovered_keys_widen_the_table(storage):
     staging = storage.staged_status
-    narrow = document(1, at("01:00"), body({"station_id": "a", "volts": 12}))
-    stage_status(documents(narrow), staging, discover_keys=True)
+    stage_status(documents(document(1, at("01:00"), body({"station_id": "a", "volts": 12}))), staging)
     wider = {"station_id": "b", "volts": 11.5, "lock": {"jammed": True, "codes": [1, 2]}, "Volts": 1, "poll_id": 9}
-    result = stage_status(documents(document(2, at("02:00"), body(wider))), staging, discover_keys=True)
-    assert set(result.added_columns) == {"lock.codes", "lock.jammed"}
-    stage_status(documents(document(3, at("03:00"), body({"station_id": "c"}))), staging, discover_keys=True)
-    assert values(staging.read(), "poll_id", "volts", "`lock.jammed`", "`lock.codes`") == [
-        (1, 12.0, None, None),
-        (2, 11.5, True, "[1, 2]"),
-        (3, None, None, None),
+    result = stage_status(documents(document(2, at("02:00"), body(wider))), staging)
+    assert set(result.added_columns) == {"lock.codes", "lock.jammed", "Volts~1", "poll_id~1"}
+    stage_status(documents(document(3, at("03:00"), body({"station_id": "c", "Volts": "off"}))), staging)
+    assert values(staging.read(), "poll_id", "volts", "`lock.jammed`", "`lock.codes`", "Volts~1", "poll_id~1") == [
+        (1, "12", None, None, None, None),
+        (2, "11.5", "true", "[1, 2]", "1", "9"),
+        (3, None, None, None, "off", None),
     ]
 
 
+def raw_body(*members):
+    records = ", ".join(f'{{"station_id": "a", {text}}}' for text in members)
+    return f'{{"data": {{"stations": [{records}]}}}}'
+
+
+def test_the_hourly_job_loses_no_value_of_any_key(spark, tmp_path):
+    cases = {
+        '"k": ["x"]': {"k": '["x"]'},
+        '"k": "x"': {"k": "x"},
+        '"k": 7': {"k": "7"},
+        '"k": "[1,2]", "K": "1.0E-4", "k~1": false': {"k": "[1,2]", "K": "1.0E-4", "k~1": "false"},
+        '"k": 1700274275382296778': {"k": "1700274275382296778"},
+        '"k": 60.0, "j": -0.00001, "i": 1e22, "h": 12345678.5': {
+            "k": "60", "j": "-0.00001", "i": f"{10**22}", "h": "12345678.5"
+        },
+        '"k": [{"z": null, "a": "é"}, 12345678.5, 0.0001]': {"k": '[{"z": null, "a": "\\u00e9"}, 12345678.5, 0.0001]'},
+        '"k": 1, "j": {"a": 1}, "k": 2, "j": {"b": 2}': {"k": "2", "j.b": "2"},
+        '"k": {"a": {"b": "deep"}}, "j.a": 1, "j": {"a": 2}': {"k.a.b": "deep", "j.a": "2"},
+        '"is_renting": {"since": 5}, "": "\\"s", "a`b c": "{}"': {"is_renting.since": "5", "": '"s', "a`b c": "{}"},
+        '"k": null, "j": "", "i": "None", "h": {}': {},
+    }
+    documents(document(1, at("01:00"), raw_body(*cases))).write.parquet(f"{tmp_path}/station_status_feed.parquet")
+    documents().write.parquet(f"{tmp_path}/station_info_feed.parquet")
+    assert values(warehouse_all_feed_keys(spark, str(tmp_path)), "list_index", "column_path", "value_text") == sorted(
+        (place, *cell) for place, cells in enumerate(cases.values()) for cell in cells.items()
+    )
+
+
+def test_a_declared_type_wins_over_one_odd_value(storage):
+    landed = documents(document(1, at("01:00"), raw_body('"power": {"source": ["x"]}', '"power": {"source": "grid"}')))
+    stage_status(landed, storage.staged_status, typed=True)
+    assert values(storage.staged_status.read(), "list_index", "`power.source`") == [(0, None), (1, "grid")]
+    assert "is_charging" not in storage.staged_status.columns()
+
+
+def test_paths_of_records_with_a_repeated_key_are_described():
+    members = ('"k": "x", "k": 1, "v": 2, "w": true', '"k": -20, "v": 1e2, "w": [0]', '"k": 3, "k": null')
+    opened = open_documents(documents(document(1, at("01:00"), raw_body(*members)))).selectExpr("*", "'f' AS feed")
+    assert values(describe_paths(opened).drop("feed")) == [
+        ("k", "bigint", False, 2, 3),
+        ("station_id", "string", False, 3, 3),
+        ("v", "double", False, 2, 3),
+        ("w", "string", True, 2, 3),
+    ]
+
+
+def test_keys_beyond_the_column_limit_share_a_column():
+    opened = open_documents(documents(document(1, at("01:00"), raw_body('"k": 1, "rare": 2', '"k": 3'))))
+    extra = discover_columns(opened, STATUS_FEED.core_schema(), [], max_columns=1)
+    rows = decode_records(opened, STATUS_FEED.core_schema(), extra)
+    assert values(rows, "k", "other_keys") == [("1", '{"rare":"2"}'), ("3", None)]
+
+
+def test_numbers_in_lists_are_written_as_python_does():
+    numbers = [12345678.5, 0.0001, 1e-07, 1e16, -2.5, 10**20, "1.0E-4"]
+    assert values(
+        decoded(INFO_FEED, {"station_id": "1", "rental_methods": numbers}), "rental_methods"
+    ) == [json.dumps(numbers)]
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+@pytest.mark.parametrize("feed", ["info", "status"])
+def test_documents_are_staged_once_whenever_they_landed(spark, storage, tmp_path, feed, from_files):
+    stage, staging = {"info": (stage_info, storage.staged_info), "status": (stage_status, storage.staged_status)}[feed]
+    landed = []
+
+    def run_after(*days):
+        for day in days:
+            system_id, moment = len(landed), at("01:00", day)
+            landed.append(document(system_id, moment, body({"station_id": str(day)}), system_id=system_id))
+            file = tmp_path / "feed" / str(system_id) / f"{moment:%Y%m%dT%H%M%S}.json"
+            file.parent.mkdir(parents=True)
+            file.write_text(landed[-1]["body"])
+            os.utime(file, (0, moment.timestamp()))
+        return stage(read_json_files(spark, str(tmp_path / "feed")) if from_files else documents(*landed), staging)
+
+    run_after(4, 99)
+    run_after(0, 5)
+    assert run_after().rows_fetched == 0
+    assert values(staged_records(staging.read()), "station_id") == ["0", "4", "5", "99"]
+
+
+def test_a_crash_before_the_ledger_is_written_stages_nothing_twice(spark, storage):
+    landed = documents(document(1, at("01:00"), body({"station_id": "a"})), document(2, at("02:00"), "<html>"))
+    stage_status(landed, storage.staged_status)
+    ledger = Table(spark, f"{storage.staged_status.path}_polls")
+    ledger.replace(ledger.read().limit(0))
+    assert stage_status(landed, storage.staged_status).rows_fetched == 0
+    assert storage.staged_status.read().count() == ledger.read().count() == 2
+
+
+def test_compacting_again_in_place_keeps_the_count_of_merged_rows(storage):
+    compact_status(status_rows(poll(at("01:00"), 1), poll(at("01:00"), 2), poll(at("02:00"), 3)), storage.status)
+    storage.status.append(status_rows(poll(at("01:00"), 4)))
+    for _ in range(2):
+        assert compact_status(storage.status.read(), storage.status) == 2
+        assert values(storage.status.read(), "num_bikes_available", "merged_rows") == [(3, 1), (4, 3)]
+
+
 def test_json_files_get_one_stamp_each(spark, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     (tmp_path / "7").mkdir()
@@ -138,5 +242,5 @@ def test_a_poll_that_lands_again_long_afterwards_is_not_staged_twice(storage):
 def test_discovered_listing_keys_survive_later_runs(storage):
     for system_id in (1, 2):
         response = document(system_id, at("01:00"), body({"station_id": system_id, "age": 7}), system_id=system_id)
-        stage_info(documents(response), storage.staged_info, discover_keys=True)
-    assert values(storage.staged_info.read(), "station_id", "age") == [("1", 7), ("2", 7)]
+        stage_info(documents(response), storage.staged_info)
+    assert values(storage.staged_info.read(), "station_id", "age") == [("1", "7"), ("2", "7")]

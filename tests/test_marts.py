@@ -7,7 +7,7 @@ import pytest
 from docklens.operators.assertions import AcceptedValues, NotNull, Unique, count_failures
 from docklens.plans.gate import QualityGateError, check_stored_models
 from docklens.plans.marts import STATUS_VIEW, Reprocess, Sources, build_marts
-from docklens.plans.totals import as_hour_totals, combine_hour_totals, fold_batch, merge_new_status
+from docklens.plans.totals import fold_status, merge_new_status
 from tests.builders import at, frame, info_rows, listing, poll, report_of, status_rows, values
 from tests.compare import assert_same_table
 
@@ -89,17 +89,39 @@ def test_the_gate_keeps_failing_until_the_damage_is_repaired(storage):
         with pytest.raises(QualityGateError, match="unique on fct_station_status_hourly.station_id_hour_ts: 1 failing"):
             check_stored_models(storage).raise_if_failed()
     build(storage, polls, full_refresh=True)
-    assert check_stored_models(storage, recheck_history=True).passed
+    assert check_stored_models(storage).passed
+
+
+def test_damage_in_the_oldest_day_fails_the_gate_even_after_it_passed(storage):
+    polls = [poll(at("01:00", day)) for day in range(3)]
+    for _ in range(2):
+        build(storage, polls, full_refresh=True)
+        assert check_stored_models(storage).passed
+    storage.report.append(storage.report.read_partitions(["2025-01-01"]))
+    build(storage, polls)
+    failed = [result for result in check_stored_models(storage).results if result.failures]
+    assert failed == [("rpt_station_metrics", "station_id_hour_ts", "unique", 4, 1)]
+
+
+def test_one_late_row_is_combined_with_its_own_hour_only(storage):
+    totals = storage.hour_table("marts", "totals")
+    fold_status(totals, 0, status_rows(*(poll(at(f"{hour:02}:00"), bikes=2) for hour in range(24))))
+    combined = []
+    fold_status(
+        totals, 1, status_rows(poll(at("05:30"), bikes=4)), lambda hours: combined.extend(hours.collect()) or hours
+    )
+    assert [row.hour_ts for row in combined] == [at("05:00")]
+    assert values(totals.read(), "avg_bikes_available") == [2] * 23 + [3]
 
 
 def test_a_batch_that_reached_only_some_partitions_is_completed_not_repeated(storage):
     totals = storage.hour_table("marts", "totals")
     first_day, second_day = poll(at("01:00"), bikes=2), poll(at("01:00", day=1), bikes=4)
     for polls in ([first_day], [first_day, second_day], [first_day, second_day]):
-        fold_batch(totals, 7, as_hour_totals(status_rows(*polls), 7), combine_hour_totals)
+        fold_status(totals, 7, status_rows(*polls))
     assert values(totals.read(), "avg_bikes_available", "source_rows") == [(2, 1), (4, 1)]
     with pytest.raises(ValueError, match="is past batch 0"):
-        fold_batch(totals, 0, as_hour_totals(status_rows(first_day), 0), combine_hour_totals)
+        fold_status(totals, 0, status_rows(first_day))
 
 
 def test_late_rows_are_merged_once_even_if_a_run_was_cut_short(storage, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 from docklens.plans.models import station_dimension
 from docklens.sources.tables import DailyTable, HashedTable
 from docklens.streaming import incidents, loads, marts
+from docklens.streaming.live import LiveMarts
 from docklens.streaming.runner import Inbox, keep_up, stream_table
 from tests.builders import at, body, document, documents, info_rows, listing, poll, status_rows, values
 
@@ -116,10 +117,45 @@ def test_a_late_row_joins_two_stockouts_across_midnight(spark, tmp_path, inbox):
     assert values(incidents.stockout_sessions(pieces.read())) == [("1", *times[:2], 3), ("1", times[2], times[2], 1)]
 
 
-def test_late_rows_withdraw_and_shorten_silence_alerts(spark, storage, tmp_path, inbox):
-    activity = HashedTable(spark, str(tmp_path / "activity"), ["station_id"], key="station_id")
-    alerts = storage.table("marts", "alerts")
-    stream = inbox(lambda rows: incidents.track_silences(rows, activity, alerts))
+def test_closed_alerts_of_earlier_days_are_not_rewritten(storage, inbox):
+    alerts = LiveMarts(storage).alerts
+    stream = inbox(lambda rows: incidents.track_silences(rows, alerts))
+    stream.deliver(status_rows(poll(at("01:00")), poll(at("23:00"))))
+    first_files = set(alerts.closed.read().inputFiles())
+    stream.deliver(status_rows(poll(at("02:00", day=1)), poll(at("05:00:01", day=1))))
+    forget_last_commit(stream)
+    stream.deliver(status_rows(poll(at("05:00:01", day=9))))
+    assert first_files < set(alerts.closed.read().inputFiles())
+    assert values(alerts.read(), "last_seen_at", "silent_seconds") == [
+        (at("01:00"), 22 * 3600),
+        (at("02:00", day=1), 3 * 3600 + 1),
+        (at("05:00:01", day=1), 8 * 86400),
+    ]
+
+
+def test_a_feed_of_several_files_is_not_copied_and_keeps_its_further_keys(spark, storage, tmp_path, configure):
+    configure("spark.docklens.batchBytes", "1")
+    path, read = str(tmp_path / "feed"), []
+    for poll_id in range(4):
+        landed = document(poll_id, at("01:00"), body({"station_id": "a", f"key{poll_id % 2}": poll_id}))
+        documents(landed).coalesce(1).write.mode("append").parquet(path)
+
+    def noting_files(rows):
+        files = rows.selectExpr("_metadata.file_path")
+        return files.writeStream.foreachBatch(lambda batch, _: read.append(values(batch, "file_path")))
+
+    stream_table(spark, path, documents().schema, "landed_at", noting_files)
+    assert [[path in file for file in batch] for batch in read] == [[True]] * 4
+    configure("spark.docklens.batchBytes", "1000000")
+    stream_table(
+        spark, path, documents().schema, "landed_at", lambda rows: loads.ingest_status(rows, storage.status, storage.rejects)
+    )
+    assert values(storage.status.read().selectExpr("concat_ws('', key0, key1) AS kept"), "kept") == list("0123")
+
+
+def test_late_rows_withdraw_and_shorten_silence_alerts(storage, inbox):
+    alerts = LiveMarts(storage).alerts
+    stream = inbox(lambda rows: incidents.track_silences(rows, alerts))
     stream.deliver(status_rows(poll(at("00:00")), poll(at("06:00")), poll(at("00:00"), station="2")))
     assert values(alerts.read()) == [("1", at("00:00"), at("06:00"), 21600), ("2", at("00:00"), None, 21600)]
     stream.deliver(status_rows(poll(at("03:00")), poll(at("02:00"), None, None, station="2")))

@@ -52,6 +52,20 @@ def test_a_failed_replace_leaves_the_old_rows(whole):
     assert values(whole.read()) == [(1,)]
 
 
+def test_a_failed_full_refresh_leaves_the_old_days(daily):
+    daily.replace(frame(COLUMNS, [("a", at("01:00"), 1)]))
+    with pytest.raises(Exception, match="on purpose"):
+        daily.replace(daily.read().withColumn("v", F.raise_error("on purpose").cast("int")))
+    assert values(daily.read()) == [("a", at("01:00"), 1)]
+
+
+def test_rows_are_gathered_without_adaptive_execution_too(daily, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = frame(COLUMNS, [(str(n), at("01:00", day=n % 6), n) for n in range(600)]).repartition("id")
+    daily.replace(daily.gathered(rows))
+    assert len(data_files(daily)) < 6 + 8
+
+
 def test_a_table_can_be_replaced_from_itself_and_by_nothing(whole):
     whole.replace(frame("id int", [(2,), (3,), (1,)]).coalesce(1))
     assert whole.replace(whole.read().selectExpr("-id AS id"), lowest=F.min("id")) == (3, -3)
