@@ -41,8 +41,10 @@ _FURNITURE_NAMES = frozenset(
     """ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner nav navbar
     navigation menu breadcrumb breadcrumbs crumbs pagination pager masthead topbar toolbar footer foot sidebar side
     aside rail widget related recommended cookie cookies consent gdpr notice popup modal newsletter subscribe signup
-    login share sharing social comment comments reply replies discussion disqus""".split()
+    login share sharing social comment comments commentlist reply replies respond discussion disqus copyright legal
+    overlay teaser menubar topnav subnav sidenav""".split()
 )
+_PAGE_HEADER = re.compile(r"(?!.* (?:article|entry|post|story)\b).*\bheader\b")
 # Class names such as "has-sidebar" or "tag-cookies" describe an element's content or state, not its purpose.
 _QUALIFIER = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]|.*[-_]with[-_]|(?:active|current|odd|even)$")
 
@@ -136,8 +138,8 @@ class Page:
             while self._open[-1].tag == "p" or self._open[-1].tag in ended:
                 self._leave()
         if not is_empty:
-            is_page_header = (tag == "header" or name.endswith(" header")) and not self._depths["article"]
-            self._enter(tag, name, furniture or is_page_header)
+            in_content = self._depths["article"] or self._depths["main"]
+            self._enter(tag, name, furniture or not in_content and _PAGE_HEADER.match(name) is not None)
 
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"

@@ -32,6 +32,8 @@ MIN_PAGE_SHARE = 0.05
 
 # The article lies inside an element that holds this share of the new prose around it.
 _DOMINANT_SHARE = 0.6
+# With less than this share of prose, an untitled article is a teaser and a block of links a menu.
+_SOME_SHARE = 0.3
 # Elements that are parts of an article, never its container.
 _PROSE_TAGS = HEADINGS | frozenset("p ul ol dl blockquote pre figure".split())
 
@@ -174,35 +176,57 @@ def _article(page: Page, classes: list[dict]) -> list[Block]:
     furniture = _furniture(page)
     data = [block for block in page.blocks if block.token not in template and block.role not in furniture]
 
-    weights = Counter()
+    weights, headlines = Counter(), Counter(block.role for block in data if block.role.tag == "h1")
     for block in data:
         weights[block.role] = template.get(block.role.token, weights[block.role] + block.prose)
-    inside = {_main_slot(page.roles[0], _with_descendants(page, weights))}
+    slot = _main_slot(page, _with_descendants(page, weights), _with_descendants(page, headlines))
+    inside = {slot}
     for role in page.roles:
         if role.parent in inside:
             inside.add(role)
 
-    body = [block for block in data if block.role in inside]
+    body = [block for block in data if block.role in inside and (slot.tag == "article" or not _is_menu(block))]
     if not body or any(block.role.tag == "h1" for block in body):
         return body
     return [block for block in data[: data.index(body[0])] if block.role.tag == "h1"][-1:] + body
 
 
-def _main_slot(root: Role, weights: Counter) -> Role:
-    """Descend while one container holds most of the prose, and no paragraphs of the article lie beside it."""
-    slot = root
+def _main_slot(page: Page, weights: Counter, headlines: Counter) -> Role:
+    """Start at a declared article with some substance, else at the root, and descend while one container will do.
+
+    One will do if no paragraphs lie beside it and it holds most of the prose. If it has the headline,
+    lists of records beside it, such as comments, do not count against it.
+    """
+    slot = page.roles[0]
+    for tag in ("main", "article"):
+        declared = [role for role in page.roles if role.tag == tag and weights[role]]
+        fitting = [role for role in declared if headlines[role] or weights[role] > _SOME_SHARE * weights[slot]]
+        slot = max(fitting, key=lambda role: (headlines[role] > 0, weights[role]), default=slot)
+
+    in_records = Counter()
+    for role in page.roles[:0:-1]:
+        is_record = role.count > 1 and len(role.children) > 1 and role.tag != "section"
+        in_records[role] = weights[role] if is_record else in_records[role]
+        in_records[role.parent] += in_records[role]
+
+    def share(child: Role) -> float:
+        is_titled_text = headlines[child] and any(weights[r] and r.tag not in HEADINGS for r in child.children.values())
+        set_aside = in_records[slot] - in_records[child] if is_titled_text else 0
+        return weights[child] / max(weights[slot] - set_aside, 1)
+
     while slot.tag != "article" and slot.children:
-        children = slot.children.values()
-        declared = [child for child in children if child.tag in ("main", "article") and weights[child]]
-        best = max(declared or children, key=weights.__getitem__)
-        has_paragraphs = slot is not root and any(child.tag == "p" and weights[child] for child in children)
-        dominates = weights[best] > _DOMINANT_SHARE * weights[slot] and not has_paragraphs
-        if best.tag in _PROSE_TAGS or best.count > 1 or not (declared or dominates):
+        best = max(slot.children.values(), key=share)
+        has_paragraphs = slot.parent and any(child.tag == "p" and weights[child] for child in slot.children.values())
+        if has_paragraphs or best.tag in _PROSE_TAGS or best.count > 1 or share(best) <= _DOMINANT_SHARE:
             break
         slot = best
     return slot
 
 
+def _is_menu(block: Block) -> bool:
+    return block.prose < _SOME_SHARE * len(block.text) and block.role.tag not in _PROSE_TAGS
+
+
 def _furniture(page: Page) -> set[Role]:
     """The roles declared as furniture, with all below them. One that wraps the page's substance is none."""
     prose, landmarks = Counter(), Counter(role for role in page.roles if role.tag in ("h1", "main"))

@@ -49,6 +49,14 @@ def marked_page(seed, blocks):
         <aside>{prose(seed + 4, 300)}</aside><div style="display: none">{prose(seed + 5, 9)}</div><footer>{seed}"""
 
 
+def commented_page(seed, blocks):
+    """Unmarked comments that are far longer than the article, and a teaser marked as one."""
+    comments = "".join(f"<div class=k><div>{prose(n, 2)}</div><p>{prose(seed * n, 90)}</div>" for n in range(5, 9))
+    return f"""<div><a href=/>Start</a> | <a href=/{seed}>Issue {seed}</a></div>
+        <div class=m><div class=s><div class=post-header><h1>{blocks[0]}</h1></div>{paragraphs(blocks[1:])}</div>
+        <div class=t>{comments}</div></div><div class=u><article>{prose(seed, 9)}</article></div>"""
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
@@ -73,10 +81,11 @@ def test_articles_of_several_kinds_of_sites(configure, limits):
     cases = [
         *[("https://unmarked.test", unmarked_page, seed, article(seed)) for seed in range(1, 25)],
         *[("https://marked.test", marked_page, seed, article(seed)) for seed in range(1, 9)],
+        *[("https://commented.test", commented_page, seed, article(seed)) for seed in range(1, 9)],
         *[("https://copies.test", marked_page, seed, story) for seed in range(5)],
         *[("https://near-copies.test", marked_page, seed, [*story, prose(seed, 20)]) for seed in range(5)],
         ("https://one-page.test", marked_page, 1, story),
-        (None, marked_page, 1, story),
+        (None, commented_page, 1, story),
     ]
     texts = extracted([(site and f"{site}/{seed}", layout(seed, blocks)) for site, layout, seed, blocks in cases])
     assert texts == ["\n".join(case[-1]) for case in cases]

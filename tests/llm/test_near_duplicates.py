@@ -65,9 +65,8 @@ def test_odd_rows_and_the_threshold():
         *[(1, None), (2, ""), (3, "?!"), (4, "..."), (5, "Two words"), (6, "two, WORDS!"), (7, "words two")],
         *[(8, long), (9, with_words_replaced(long, range(0, 60_000, 400))), (10, long[: len(long) // 2])],
         # Two words spoil 10 shingles: of 50 that is just similar enough, of 49 it is not.
-        *[
-            (11, text), (12, with_words_replaced(text, [10, 30])), (13, other), (14, with_words_replaced(other, [10, 30]))
-        ],
+        *[(11, text), (12, with_words_replaced(text, [10, 30]))],
+        *[(13, other), (14, with_words_replaced(other, [10, 30]))],
         *[(15, prose(4, 30))] * 3,
         *[(None, prose(4, 30)), (None, prose(5, 30)), (16, prose(6, 30)), (16, prose(7, 30))],
     ]

@@ -91,9 +91,8 @@ def test_verdicts_equal_replaying_the_list_for_each_capture(configure, many_task
         host, _, path = url.partition("/")
         for pattern in most_specific_first:
             suffix, _, prefix = pattern.partition("/")
-            known = [
-                (start, ACTIONS.index(action), end) for name, action, start, end in listed if name == pattern and start <= at
-            ]
+            own = [(start, ACTIONS.index(action), end) for name, action, start, end in listed if name == pattern]
+            known = [entry for entry in own if entry[0] <= at]
             if host.endswith(suffix) and path.startswith(prefix) and known and max(known)[1] and at < max(known)[2]:
                 return ACTIONS[max(known)[1]] + "ed", pattern
         return "unlisted", None
