@@ -10,10 +10,11 @@ from docklens.dashboard.panels import read_selection
 from docklens.plans.models import regional_report, station_dimension
 from docklens.rebalancing import transfers
 from docklens.rebalancing.depots import site_depots
+from docklens.rebalancing.fleet import fleet_routes
 from docklens.rebalancing.routes import truck_routes
 from docklens.rebalancing.targets import target_levels
 from docklens.rebalancing.visits import truck_visits
-from docklens.sources.datasets import read_info, read_status
+from docklens.sources.datasets import read_info, read_status, read_trucks
 
 
 def rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,11 @@ def rebalancing_truck_routes(spark: SparkSession, data_dir: str, hour: datetime
     return truck_routes(read_selection(spark, data_dir, hour))
 
 
+def rebalancing_fleet_routes(spark: SparkSession, data_dir: str, hour: datetime | None = None) -> DataFrame:
+    """One round trip from its depot for each listed truck, with the transfers that fit its load and stop limits."""
+    return fleet_routes(read_selection(spark, data_dir, hour), read_trucks(spark, data_dir))
+
+
 def depot_siting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stations to base crews at, covering as many critical hours as possible."""
     return site_depots(station_dimension(read_info(spark, data_dir)), regional_report(spark, data_dir))

@@ -20,6 +20,10 @@ INFO_COLUMNS = """
     eightd_has_key_dispenser boolean, electric_bike_surcharge_waiver boolean, has_kiosk boolean
 """
 
+TRUCK_COLUMNS = """
+    truck_id bigint, region_id string, bike_capacity bigint, max_stops bigint, depot_lat double, depot_lon double
+"""
+
 
 def status_path(data_dir: str) -> str:
     """Where a data folder keeps its status records."""
@@ -39,3 +43,8 @@ def read_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_info_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """``station_info_history``: past listings by ``snapshot_at``, with whatever nested fields they had."""
     return spark.read.parquet(f"{data_dir}/station_info_history.parquet")
+
+
+def read_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rebalancing_trucks``: each truck's region, depot, and limits on bikes and stops."""
+    return spark.read.schema(TRUCK_COLUMNS).parquet(f"{data_dir}/rebalancing_trucks.parquet")

@@ -15,9 +15,11 @@ from docklens.operators.flows import cheapest_flows_within, min_cost_flows
 from docklens.operators.transport import cheapest_transport
 from docklens.plans.models import station_dimension
 from docklens.rebalancing import queries
+from docklens.rebalancing.fleet import fleet_routes
 from docklens.rebalancing.routes import Fleet, truck_routes
 from docklens.rebalancing.transfers import candidates_among_piles, pair_stations, transfer_plan
 from docklens.rebalancing.visits import truck_visits
+from docklens.sources.datasets import TRUCK_COLUMNS
 from docklens.statements import statement
 from tests.builders import (
     METRES_PER_DEGREE,
@@ -221,6 +223,41 @@ def test_generating_links_as_needed_is_as_good_as_holding_all(monkeypatch, gap_m
     assert cost == pytest.approx(best @ arcs[:, 2] / 1000, rel=1e-4)
 
 
+def test_listed_trucks_take_the_largest_transfers_that_fit_and_return_to_their_depots():
+    def north(distance):
+        return 10 + distance / METRES_PER_DEGREE, 20.0
+
+    extras = {"a": (100, 9), "b": (200, -9), "c": (5_000, 3), "d": (5_100, -3), "e": (9_000, 5), "f": (9_100, -5)}
+    report = critical_report({name: (north(distance), extra) for name, (distance, extra) in extras.items()})
+    unusable = [
+        (2, "r", 0, 9, *north(0)), (3, "r", 9, 1, *north(0)), (4, "r ", 9, 9, *north(0)), (5, "r", 9, 9, 0.0, 0.0)
+    ]
+    routes = fleet_routes(report, frame(TRUCK_COLUMNS, [(1, "r", 6, 5, *north(0)), *unusable]))
+    assert values(routes, "truck_id", "stop_no", "station_id", "action", "bikes", "load_after") == [
+        (1, 1, "a", "pick_up", 6, 6),
+        (1, 2, "b", "drop_off", 6, 0),
+        (1, 3, "e", "pick_up", 5, 5),
+        (1, 4, "f", "drop_off", 5, 0),
+        (1, 5, None, "return", 0, 0),
+    ]
+    assert values(routes, "route_m")[-1] == pytest.approx(18_200)
+
+
+def test_several_trucks_share_a_region_without_overdrawing_a_station():
+    stations = random_stations(90, 5_000, 3_000)
+    trucks = {n: (n, "r", 6 + 4 * n, 4 + n, *stations[f"s00{n}"][0]) for n in range(5)}
+    stops = sorted(fleet_routes(critical_report(stations), frame(TRUCK_COLUMNS, trucks.values())).collect())
+    moved = Counter()
+    for stop in stops:
+        _, _, capacity, max_stops, *_ = trucks[stop.truck_id]
+        assert 0 <= stop.load_after <= (0 if stop.action == "return" else capacity)
+        if stop.station_id:
+            assert stop.stop_no <= max_stops
+            moved[stop.station_id] += stop.bikes if stop.action == "pick_up" else -stop.bikes
+    assert {stop.truck_id for stop in stops} == set(trucks)
+    assert all(0 < bikes / stations[name][1] <= 1 for name, bikes in moved.items())
+
+
 def test_routes_carry_out_each_regions_plan_within_the_trucks_limits():
     stations = random_stations(90, 5_000, 3_000) | {"far1": ((50.0, 1.0), 25), "far2": ((50.01, 1.0), -25)}
     report = critical_report(stations, region=lambda name: "b" if name.endswith("0") else "a")

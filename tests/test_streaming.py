@@ -1,5 +1,6 @@
 """Streams under the arrival orders that a replay by time never produces. Every delivery restarts the job."""
 
+import functools
 import queue
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -147,9 +148,8 @@ def test_a_feed_of_several_files_is_not_copied_and_keeps_its_further_keys(spark,
     stream_table(spark, path, documents().schema, "landed_at", noting_files)
     assert [[path in file for file in batch] for batch in read] == [[True]] * 4
     configure("spark.docklens.batchBytes", "1000000")
-    stream_table(
-        spark, path, documents().schema, "landed_at", lambda rows: loads.ingest_status(rows, storage.status, storage.rejects)
-    )
+    ingest = functools.partial(loads.ingest_status, target=storage.status, rejects=storage.rejects)
+    stream_table(spark, path, documents().schema, "landed_at", ingest)
     assert values(storage.status.read().selectExpr("concat_ws('', key0, key1) AS kept"), "kept") == list("0123")
 
 

@@ -57,9 +57,7 @@ def test_episodes_end_at_gaps_and_recover_only_into_a_normal_hour(given):
     run = given(info=[listing()], status=course("eenef f?fe"))
     assert run("critical_episodes", "first_hour", "station_status", "duration_hours", "recovered") == [
         (hour(0), EMPTY, 2, True),
-        *[
-            (hour(number), state, 1, False) for number, state in [(3, EMPTY), (4, FULL), (6, FULL), (8, FULL), (9, EMPTY)]
-        ],
+        *[(hour(n), state, 1, False) for n, state in [(3, EMPTY), (4, FULL), (6, FULL), (8, FULL), (9, EMPTY)]],
     ]
 
 
@@ -277,10 +275,8 @@ def test_coverage_compares_ids_exactly_and_aliases_explain_the_orphans(given):
 
 def test_a_report_is_fresh_for_exactly_an_hour_and_the_median_is_the_lower_one(given):
     midnight = 1_735_689_600
-    ages = [0, 3600, 3601, -1, None]
-    run = given(
-        status=[poll(at(f"00:00:00.{n}"), last_reported=None if age is None else midnight - age) for n, age in enumerate(ages)]
-    )
+    reported = [*(midnight - age for age in (0, 3600, 3601, -1)), None]
+    run = given(status=[poll(at(f"00:00:00.{n}"), last_reported=moment) for n, moment in enumerate(reported)])
     assert run("station_freshness") == [("1", NEW_YEAR, 5, 2, 1, 1, 1, 3601)]
     profile = {row[1]: row[2:] for row in run("status_column_profile")}
     assert profile["last_reported"] == (5, 1, 4, midnight - 3601, midnight + 1, midnight - 3600)
