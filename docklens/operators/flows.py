@@ -8,7 +8,7 @@ import numpy as np
 
 from docklens.functions.geo import EARTH_RADIUS_M
 
-# Each round of link generation adds about this many links, or this many for each point if that is more.
+# Each step of link generation adds about this many links, or this many for each point if that is more.
 _NEW_LINKS, _NEW_LINKS_PER_POINT = 250_000, 8
 _SUPPLIERS_PER_BLOCK = 128
 

@@ -22,10 +22,12 @@ from pyspark.sql.types import StructField, StructType
 
 from docklens.functions.clock import day_of, instant
 from docklens.functions.columns import quoted
+from docklens.operators.grouping import keep_last
 from docklens.runtime import cut_lineage
 from docklens.sources.folders import Folder
 
 _DEFINITION_FILE = "_table.json"
+_MERGED_FILE = "_rows_after_merge"
 
 # A task that writes to at most this many partitions still makes files of a useful size.
 _FEW_PARTITIONS = 4
@@ -282,20 +284,27 @@ class DailyTable(PartitionedTable):
         return None if day is None else self.read_from(day).agg(F.max(self.time)).first()[0]
 
 
-class HashedTable(PartitionedTable):
-    """A table of per-key state, partitioned by a hash of its ``key`` column.
+class VersionedTable(Table):
+    """A table with one current row for each value of its sort key: that with the highest ``version``.
 
-    The number of ``buckets`` must stay the same for the life of the table.
+    Changes are appended, and merged in only once they are as many as the rows before them. A small
+    batch therefore costs its own size, not the table's.
     """
 
-    _PARTITION_COLUMN = "partition_bucket"
-
-    def __init__(
-        self, spark: SparkSession, path: str, order_by: Sequence[str], *, key: str, buckets: int = 8, **options
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, order_by: Sequence[str], *, version: str, **options) -> None:
         super().__init__(spark, path, order_by, **options)
-        self._key = key
-        self._buckets = buckets
+        self._version = version
 
-    def partition(self) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
+    def read(self) -> DataFrame:
+        return keep_last(super().read(), self.order_by, [self._version])
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store new versions of some rows. Repeating an upsert changes nothing."""
+        is_first = not self.exists()
+        size = self.append(changes).rows
+        if not is_first:
+            merged_size = int(self._folder.read_text(_MERGED_FILE)) if self._folder.has(_MERGED_FILE) else 0
+            if super().read().count() < 2 * merged_size:
+                return
+            size = self.replace(self.read()).rows
+        self._folder.write_text(_MERGED_FILE, str(size))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from docklens.plans.storage import BY_STATION, Storage
-from docklens.sources.tables import DailyTable, HashedTable
+from docklens.sources.tables import DailyTable, VersionedTable
 from docklens.streaming import incidents, marts
 from docklens.streaming.runner import Job
 
@@ -18,10 +18,9 @@ class LiveMarts:
     """The live counterparts of the batch models, and the incidents that only streams track.
 
     The report is joined to ``dimension`` or, by default, to the stored dimension as of each batch.
-    The current status lies in ``buckets`` parts, of which a batch rewrites those with a changed station.
     """
 
-    def __init__(self, storage: Storage, dimension: DataFrame | None = None, buckets: int = 8) -> None:
+    def __init__(self, storage: Storage, dimension: DataFrame | None = None) -> None:
         def spans(name: str) -> DailyTable:
             return DailyTable(storage.spark, storage.path("live", name), _BY_STATION_SPAN, time="first_at")
 
@@ -29,7 +28,7 @@ class LiveMarts:
         self.fact = storage.hour_table("live", "station_status_hourly")
         self.report = storage.hour_table("live", "station_metrics")
         current_path = storage.path("live", "current_station_status")
-        self.current = HashedTable(storage.spark, current_path, BY_STATION, key="station_id", buckets=buckets)
+        self.current = VersionedTable(storage.spark, current_path, BY_STATION, version="rows_seen")
         self.stockouts = spans("stockouts")
         self.alerts = incidents.SilenceAlerts(
             spans("closed_silences"), storage.table("live", "open_silences", BY_STATION)

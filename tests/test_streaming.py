@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from docklens.plans.models import station_dimension
-from docklens.sources.tables import DailyTable, HashedTable
+from docklens.sources.tables import DailyTable, VersionedTable
 from docklens.streaming import incidents, loads, marts
 from docklens.streaming.live import LiveMarts
 from docklens.streaming.runner import Inbox, keep_up, stream_table
@@ -99,7 +99,7 @@ def test_stations_that_leave_the_feed_leave_the_dimension(storage, inbox):
 
 
 def test_a_late_row_never_overwrites_the_current_status(spark, tmp_path, inbox):
-    current = HashedTable(spark, str(tmp_path / "current"), ["station_id"], key="station_id")
+    current = VersionedTable(spark, str(tmp_path / "current"), ["station_id"], version="rows_seen")
     stream = inbox(lambda rows: marts.maintain_current_status(rows, current))
     staged_twice = (poll(at("05:00"), bikes=1), poll(at("05:00"), bikes=None))
     stream.deliver(status_rows(*staged_twice, poll(at("01:00"), station="2")))

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from docklens.sources.tables import DailyTable, HashedTable, Table
+from docklens.sources.tables import DailyTable, Table, VersionedTable
 from tests.builders import at, frame, values
 
 COLUMNS = "id string, t timestamp_ntz, v int"
@@ -125,11 +125,18 @@ def test_recent_rows_are_read_from_recent_partitions_only(daily):
     assert all("2025-01-03" in path for path in recent.inputFiles())
 
 
-def test_hashed_table_upserts_by_key(spark, tmp_path):
-    table = HashedTable(spark, str(tmp_path / "hashed"), ["id"], key="id", buckets=3)
-    table.upsert(frame("id int, v int", [(n, 0) for n in range(10)]), ["id"])
-    table.upsert(frame("id int, v int", [(4, 1), (10, 1)]), ["id"])
+def test_a_versioned_table_is_rewritten_only_once_its_changes_have_piled_up(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "versioned"), ["id"], version="v")
+    table.upsert(frame("id int, v int", [(n, 0) for n in range(10)]))
+    first_files = data_files(table)
+    for _ in range(2):
+        table.upsert(frame("id int, v int", [(4, 1), (10, 1)]))
     assert values(table.read()) == [(n, int(n in (4, 10))) for n in range(11)]
+    assert first_files < data_files(table)
+
+    table.upsert(frame("id int, v int", [(n, 2) for n in range(11)]))
+    assert values(table.read()) == [(n, 2) for n in range(11)]
+    assert sum(pq.ParquetFile(path).metadata.num_rows for path in data_files(table)) == 11
 
 
 @pytest.mark.parametrize("name", ["", "..", "../marts", "a/b", "*"])
