@@ -113,15 +113,17 @@ def _similar_lines(texts: DataFrame, nodes: DataFrame, similarity: float, interi
 
 
 def _without_lines(documents: DataFrame) -> DataFrame:
-    lines = unused_name(documents, "lines")
+    lines, rest = unused_name(documents, "lines"), unused_name(documents, "rest")
     is_changed = F.col("removed_lines").isNotNull()
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-    rest = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
-    changes = {
-        "text": F.when(is_changed, rest).otherwise(F.col("text")),
-        "removed_lines": F.sort_array(F.coalesce("removed_lines", F.array())),
-    }
-    return documents.withColumn(lines, F.when(is_changed, F.split("text", "\n"))).withColumns(changes).drop(lines)
+    joined = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+    # Behind a generator the text is rebuilt once, even if a filter reads it.
+    return (
+        documents.withColumn(lines, F.when(is_changed, F.split("text", "\n")))
+        .withColumn(rest, F.explode(F.array(F.when(is_changed, joined).otherwise(F.col("text")))))
+        .withColumns({"text": F.col(rest), "removed_lines": F.sort_array(F.coalesce("removed_lines", F.array()))})
+        .drop(lines, rest)
+    )
 
 
 def _folded(texts: pa.Array) -> pa.Array:
