@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import re
 from array import array
@@ -81,6 +82,21 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return annotate(encoded, functools.partial(_decode_batch, tokenizer.labels), "decoded string", "token_ids")
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker per task rather than two.
+
+    Also adds ``ids_sha256``, the hex digest of the ids as little-endian unsigned 32-bit integers.
+    """
+    encoder, labels = _Encoder(tokenizer.automaton, tokenizer.special_tokens), tokenizer.labels
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        (token_ids,) = encoder.encode_batch(texts)
+        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]
+        return token_ids, *_decode_batch(labels, token_ids), digests
+
+    return annotate(documents, there_and_back, "token_ids array<int>, decoded string, ids_sha256 string", text_of())
+
+
 def split_words(texts: list[str], special_tokens: Iterable[str] = ()) -> pa.ListArray:
     """The words of each text as bytes; merges never cross from one to the next.
 

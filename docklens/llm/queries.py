@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.llm import bpe
 from docklens.llm.crf import ChainModel
 from docklens.llm.decontamination import find_benchmark_passages
-from docklens.llm.frames import annotate, text_of
+from docklens.llm.frames import text_of
 from docklens.llm.html_templates import extract_main_text
 from docklens.llm.licenses import scan_licenses
 from docklens.llm.line_dedup import dedup_lines
@@ -71,9 +69,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and digests of their ids and of the text that they decode to."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer)
-    return annotate(decoded, _id_digests, "ids_sha256 string", "token_ids").select(
+    return bpe.round_trip(_texts(spark, data_dir), default_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "ids_sha256",
@@ -107,7 +103,3 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _id_digests(token_ids: pa.Array) -> tuple[list[str]]:
-    return ([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids],)
