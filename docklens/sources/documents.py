@@ -8,6 +8,7 @@ keys are also taken apart path by path.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -85,7 +86,7 @@ def decode_records(opened: DataFrame, schema: T.StructType, extra: ExtraColumns
     rows = rows.withColumn("fields", parse_fields("record", _read_as(schema)))
     values = {".".join(path): _leaf_value(path, data_type) for path, data_type in leaves(schema)}
     if any(extra):
-        rows = rows.withColumn("leaves", _undeclared_leaves(list(values)))
+        rows = rows.withColumn("leaves", _undeclared_leaves(*values))
         for path, name in extra.names.items():
             values.setdefault(name, F.try_element_at("leaves", F.lit(path)))
     if extra.has_overflow:
@@ -119,10 +120,11 @@ def set_aside(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") == SET_ASIDE).select(*_ORIGIN_COLUMNS, *_SET_ASIDE_COLUMNS)
 
 
-def _undeclared_leaves(declared_paths: list[str]) -> Column:
+@functools.cache
+def _undeclared_leaves(*declared_paths: str) -> Column:
     """A map from a record's other paths to their texts. Behind a generator it is made once for all columns."""
     record = F.col("record")
-    others = F.map_filter(leaf_values(record), lambda path, _: ~path.isin(declared_paths))
+    others = F.map_filter(leaf_values(record), lambda path, _: ~path.isin(*declared_paths))
     texts = F.transform_values(others, lambda _, value: leaf_text(value))
     return F.explode(F.array(F.when(~has_only_keys(record, declared_paths), texts)))
 
