@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from docklens.analytics import network, queries
+from docklens.analytics import queries
 from docklens.statements import statement
 from tests.compare import assert_same_table, run_sql
 
@@ -64,7 +64,7 @@ def test_distinct_counts(spark, data_dir, status):
         assert estimate.approx_reports == pytest.approx(len(reports), rel=0.04)
 
 
-def test_vehicle_counts_are_the_same_when_the_texts_are_too_many_to_broadcast(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(network, "fits_broadcast", lambda texts: False)
+def test_vehicle_counts_are_the_same_when_the_texts_are_too_many_to_broadcast(spark, data_dir, configure):
+    configure("spark.docklens.broadcastBytes", "0")
     expected = run_sql(statement("vehicle_type_availability"), data_dir)
     assert_same_table(queries.vehicle_type_availability(spark, data_dir), expected)
