@@ -9,6 +9,7 @@ untouched files with the old one. The application holds a few numbers per file a
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
@@ -18,12 +19,13 @@ from itertools import accumulate, pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docklens.functions.columns import floor_divide
-from docklens.llm.frames import Store, attach, scratch_tables, text_of, unused_name
+from docklens.llm.frames import attach, scratch_tables, text_of, unused_name
 from docklens.llm.min_cost_flow import min_cost_flow
 from docklens.runtime import small_frame
 
@@ -147,7 +149,7 @@ def reshard(
             shard_sizes[file.shard] += file_sizes[file.path]
 
         routes = _routes(layout.files, file_sizes, plan_transfers(shard_sizes, shares, zone_of))
-        targets = _deal_blocks(blocks, routes, interim)
+        targets = interim(_deal_blocks(blocks, routes))
         affected = {row.path for row in targets.where("target != source").select("block.path").distinct().collect()}
         if not affected:
             return layout
@@ -166,7 +168,7 @@ def reshard(
 
 
 def _routes(files: Sequence[ShardFile], file_sizes: Mapping[str, int], transfers: Sequence[Transfer]) -> list[tuple]:
-    """Each file's shard, and the targets of its bytes with the offset at which each one's part ends.
+    """Each file's shard, and its parts: how many of its bytes go to each target.
 
     What stays comes from a shard's first files, so what leaves touches as few files as can be.
     """
@@ -175,24 +177,35 @@ def _routes(files: Sequence[ShardFile], file_sizes: Mapping[str, int], transfers
         pending[transfer.source].append(transfer)
     routes = []
     for file in files:
-        parts, offset = [], 0
-        while left := file_sizes[file.path] - offset:
+        parts, left = [], file_sizes[file.path]
+        while left:
             transfer = pending[file.shard].pop()
             if transfer.size > left:
                 pending[file.shard].append(transfer._replace(size=transfer.size - left))
-            offset += min(transfer.size, left)
-            parts.append({"end": offset, "target": transfer.target})
+            parts.append({"target": transfer.target, "size": min(transfer.size, left)})
+            left -= parts[-1]["size"]
         routes.append((file.path, file.shard, parts))
     return routes
 
 
-def _deal_blocks(blocks: DataFrame, routes: list[tuple], store: Store) -> DataFrame:
-    """Each block's ``source`` shard, and the ``target`` of the part of its file that holds its middle byte."""
-    columns = "path string, source int, parts array<struct<end bigint, target int>>"
-    routed = attach(blocks, F.col("block.path"), small_frame(blocks.sparkSession, routes, columns))
-    middle = F.sum("size").over(Window.partitionBy("block.path").orderBy("block.number")) - F.col("size") / 2
-    target = F.filter("parts", lambda part: part["end"] >= F.col("middle"))[0]["target"]
-    return store(routed.withColumn("middle", middle).select("block", "source", target.alias("target")))
+def _deal_blocks(blocks: DataFrame, routes: list[tuple]) -> DataFrame:
+    """Each block's ``source`` shard and its ``target``."""
+    columns = "path string, source int, parts array<struct<target int, size bigint>>"
+    files = small_frame(blocks.sparkSession, routes, columns).groupBy("path")
+    dealt = blocks.select("block.*", "size").groupBy("path").cogroup(files)
+    targets = dealt.applyInPandas(_deal_file, "path string, number bigint, size bigint, source int, target int")
+    return targets.select(F.struct("path", "number").alias("block"), "source", "target")
+
+
+def _deal_file(blocks: pd.DataFrame, route: pd.DataFrame) -> pd.DataFrame:
+    """Largest first, each block goes to the part with the most room, so that small ones even out the rest."""
+    blocks = blocks.sort_values(["size", "number"], ascending=False)
+    overfill, targets = sorted((-part["size"], part["target"]) for part in route.parts[0]), []
+    for size in blocks["size"]:
+        amount, target = overfill[0]
+        heapq.heapreplace(overfill, (amount + size, target))
+        targets.append(target)
+    return blocks.assign(source=route.source[0], target=targets)
 
 
 def _scan(spark: SparkSession, schema: StructType, files: Sequence[ShardFile]) -> tuple[DataFrame, str]:

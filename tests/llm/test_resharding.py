@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docklens.llm.min_cost_flow import min_cost_flow
 from docklens.llm.queries import balanced_shards
@@ -89,12 +90,12 @@ def test_an_empty_table(spark, tmp_path):
     assert balanced_shards(spark, str(tmp_path)).collect() == []
 
 
-def test_the_query_fills_24_shards_to_within_a_document(spark, data_dir):
+def test_the_query_fills_24_shards_to_within_one_percent(spark, data_dir):
     rows = balanced_shards(spark, data_dir).collect()
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, data_dir, "documents").collect()}
     assert sorted(row[:3] for row in rows) == sorted(
         (key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items()
     )
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(24)]
-    assert max(abs(size - sum(sizes) / 24) for size in sizes) <= max(row.size for row in rows)
+    assert max(abs(size - sum(sizes) / 24) for size in sizes) <= 0.01 * sum(sizes) / 24
     assert has_gapless_slots(rows)
