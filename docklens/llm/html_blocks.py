@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -34,7 +35,7 @@ _ENDS = {
 }
 
 # How pages declare that an element is not part of the article: by tag, by role or state, or by name.
-_FURNITURE_TAGS = frozenset("nav aside footer form menu dialog button select template svg object audio video".split())
+_FURNITURE_TAGS = frozenset("nav aside footer menu dialog button select template svg object audio video".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _FURNITURE_NAMES = frozenset(
@@ -44,6 +45,9 @@ _FURNITURE_NAMES = frozenset(
     login share sharing social comment comments commentlist reply replies respond discussion disqus copyright legal
     overlay teaser menubar topnav subnav sidenav""".split()
 )
+# Names that also count inside a longer word, and those that an id may have only because a heading does.
+_FURNITURE_STEMS = re.compile("sidebar|footer|cookie|advert|breadcrumb|newsletter|(?:main|top|left|right)(?:nav|menu)")
+_EVERYDAY_NAMES = frozenset("foot side rail social legal".split())
 _PAGE_HEADER = re.compile(r"(?!.* (?:article|entry|post|story)\b).*\bheader\b")
 # Class names such as "has-sidebar" or "tag-cookies" describe an element's content or state, not its purpose.
 _QUALIFIER = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]|.*[-_]with[-_]|(?:active|current|odd|even)$")
@@ -60,15 +64,29 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for ta
 _OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
 
 
+class Furniture(IntEnum):
+    """How firmly markup sets an element apart from the article. A name or a form may also wrap a whole page."""
+
+    NO = 0
+    HINTED = 1
+    DECLARED = 2
+
+
 @dataclass(eq=False, slots=True)
 class Role:
-    """All elements of a page with one path. ``furniture`` is what their own markup says."""
+    """All elements of a page with one path. ``furniture`` is what their own markup says.
+
+    ``kind`` is the tag, or ``main`` or ``article`` where an attribute says so. ``titled`` has the
+    block numbers of each of the elements that holds a headline.
+    """
 
     token: int
     tag: str
+    kind: str
     parent: Role | None
-    furniture: bool = False
+    furniture: Furniture = Furniture.NO
     count: int = 0
+    titled: list[range] = field(default_factory=list)
     children: dict[str, Role] = field(default_factory=dict)
 
 
@@ -85,9 +103,11 @@ class Page:
     """A page's ``roles`` in order of first occurrence, the root first, and its ``blocks`` in page order."""
 
     def __init__(self, source: str) -> None:
-        self.roles = [Role(0, "body", None, count=1)]
+        self.roles = [Role(0, "body", "body", None, count=1)]
         self.blocks: list[Block] = []
         self._open, self._depths = [self.roles[0]], Counter()
+        # The number of each open element's first block, and that of the last headline.
+        self._first_blocks, self._headline = [0], -1
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
         # The depth of the inline furniture, such as a button, whose text is being left out of a block.
@@ -105,10 +125,14 @@ class Page:
                 self._end(tag)
             elif tag not in _RAW_TEXT:
                 self._start(tag, attributes)
-            elif not attributes.endswith("/"):
+            elif not _closes_itself(attributes):
                 place = _RAW_TEXT_END[tag].search(source, place).end()
         self._text(source[place:])
+        while self._muted_at:
+            self._leave()
         self._end_block()
+        while len(self._open) > 1:
+            self._leave()
 
     def _text(self, text: str) -> None:
         if not self._muted_at:
@@ -119,17 +143,19 @@ class Page:
         if self._pieces and not self._muted_at:
             if text := " ".join("".join(self._pieces).split()):
                 role = self._open[-1]
+                self._headline = len(self.blocks) if role.tag == "h1" else self._headline
                 self.blocks.append(Block(_token(role, f" {text}"), role, text, max(len(text) - self._linked, 0)))
             self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        name, furniture = _describe(tag, attributes) if attributes else (tag, tag in _FURNITURE_TAGS)
-        is_empty = tag in _VOID or attributes.endswith("/") and tag != "a"
+        name, kind, furniture = _describe(tag, attributes) if attributes else (tag, tag, _furniture_by_tag(tag))
+        is_empty = tag in _VOID or _closes_itself(attributes) and tag != "a"
         if tag in _INLINE:
             self._in_link |= tag == "a"
-            if not is_empty and (furniture or self._muted_at):
+            is_highlighting = furniture == Furniture.HINTED and self._depths["pre"]
+            if not is_empty and (furniture and not is_highlighting or self._muted_at):
                 self._muted_at = self._muted_at or len(self._open)
-                self._enter(tag, name, True)
+                self._enter(tag, name, tag, Furniture.DECLARED)
             return
 
         self._end_block()
@@ -139,7 +165,8 @@ class Page:
                 self._leave()
         if not is_empty:
             in_content = self._depths["article"] or self._depths["main"]
-            self._enter(tag, name, furniture or not in_content and _PAGE_HEADER.match(name) is not None)
+            is_page_header = not in_content and _PAGE_HEADER.match(name)
+            self._enter(tag, name, kind, Furniture.DECLARED if is_page_header else furniture)
 
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -150,39 +177,54 @@ class Page:
         while self._depths[tag] and self._leave() != tag:
             pass
 
-    def _enter(self, tag: str, name: str, furniture: bool) -> None:
+    def _enter(self, tag: str, name: str, kind: str, furniture: Furniture) -> None:
         parent, name = self._open[-1], f"{name}!" if furniture else name
         if name not in parent.children:
-            parent.children[name] = Role(_token(parent, name), tag, parent, furniture)
+            parent.children[name] = Role(_token(parent, name), tag, kind, parent, furniture)
             self.roles.append(parent.children[name])
         parent.children[name].count += 1
         self._open.append(parent.children[name])
+        self._first_blocks.append(len(self.blocks))
         self._depths[tag] += 1
 
     def _leave(self) -> str:
-        tag = self._open.pop().tag
-        self._depths[tag] -= 1
+        role, first_block = self._open.pop(), self._first_blocks.pop()
+        if self._headline >= first_block:
+            role.titled.append(range(first_block, len(self.blocks)))
+        self._depths[role.tag] -= 1
         if len(self._open) <= self._muted_at:
             self._muted_at = 0
-        return tag
+        return role.tag
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    return attributes[-1:] == "/" and attributes[-2:-1] in " \t\r\n\"'"
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in a role, without the digits that vary from page to page, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, Furniture]:
+    """An element's name in a role, without the digits that vary from page to page, its kind and its purpose."""
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
-    labels = [
-        label for label in f"{values.get('class', '')} {values.get('id', '')}".split() if not _QUALIFIER.match(label)
-    ]
-    words = [word.lower() for label in labels for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
-    furniture = (
-        tag in _FURNITURE_TAGS
-        or "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or values.get("role") in _FURNITURE_ROLES
-        or _INVISIBLE.search(values.get("style", "")) is not None
-        or not _FURNITURE_NAMES.isdisjoint(words)
-    )
-    return " ".join([tag, *words]), furniture
+    role, anchor = values.get("role"), [] if tag in HEADINGS else _words(values.get("id", ""))
+    words = _words(values.get("class", ""))
+    words += [word for word in anchor if len(anchor) == 1 or word not in _EVERYDAY_NAMES]
+    kind = "main" if role == "main" else "article" if values.get("itemprop") == "articleBody" else tag
+    name = " ".join([tag if kind == tag else f"{tag}:{kind}", *words])
+
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    if is_hidden or role in _FURNITURE_ROLES:
+        return name, kind, Furniture.DECLARED
+    is_named = words and (not _FURNITURE_NAMES.isdisjoint(words) or _FURNITURE_STEMS.search(name))
+    return name, kind, max(_furniture_by_tag(tag), Furniture.HINTED if is_named else Furniture.NO)
+
+
+def _words(labels: str) -> list[str]:
+    telling = (label for label in labels.split() if not _QUALIFIER.match(label))
+    return [word.lower() for label in telling for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
+
+
+def _furniture_by_tag(tag: str) -> Furniture:
+    return Furniture.DECLARED if tag in _FURNITURE_TAGS else Furniture.HINTED if tag == "form" else Furniture.NO
 
 
 def _token(parent: Role, name: str) -> int:

@@ -16,14 +16,15 @@ from __future__ import annotations
 import functools
 import json
 from collections import Counter
-from itertools import pairwise
+from collections.abc import Callable, Iterable
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.llm.frames import Store, annotate, scratch_tables, store, text_of, unused_name
-from docklens.llm.html_blocks import HEADINGS, Block, Page, Role
+from docklens.llm.html_blocks import HEADINGS, Block, Furniture, Page, Role
 from docklens.operators.lookup import join_lookup
 
 # A token of the template is on at least this many pages of its host, and this share of them.
@@ -174,18 +175,15 @@ def _article(page: Page, classes: list[dict]) -> list[Block]:
     """The blocks of the main slot that are neither fixed text nor furniture, and the headline before them."""
     template = _matching_tokens(page, classes) if classes else {}
     furniture = _furniture(page)
-    data = [block for block in page.blocks if block.token not in template and block.role not in furniture]
+    data = [block for block in _without_neighbours(page) if block.token not in template and block.role not in furniture]
 
     weights, headlines = Counter(), Counter(block.role for block in data if block.role.tag == "h1")
     for block in data:
         weights[block.role] = template.get(block.role.token, weights[block.role] + block.prose)
     slot = _main_slot(page, _with_descendants(page, weights), _with_descendants(page, headlines))
-    inside = {slot}
-    for role in page.roles:
-        if role.parent in inside:
-            inside.add(role)
+    inside = _at_or_below(page, lambda role: role is slot)
 
-    body = [block for block in data if block.role in inside and (slot.tag == "article" or not _is_menu(block))]
+    body = [block for block in data if block.role in inside and (slot.kind == "article" or not _is_menu(block))]
     if not body or any(block.role.tag == "h1" for block in body):
         return body
     return [block for block in data[: data.index(body[0])] if block.role.tag == "h1"][-1:] + body
@@ -198,9 +196,11 @@ def _main_slot(page: Page, weights: Counter, headlines: Counter) -> Role:
     lists of records beside it, such as comments, do not count against it.
     """
     slot = page.roles[0]
-    for tag in ("main", "article"):
-        declared = [role for role in page.roles if role.tag == tag and weights[role]]
-        fitting = [role for role in declared if headlines[role] or weights[role] > _SOME_SHARE * weights[slot]]
+    for kind in ("main", "article"):
+        declared = [role for role in page.roles if role.kind == kind and weights[role]]
+        # Teasers are often tagged as articles too, but never named so by an attribute.
+        enough = _SOME_SHARE * weights[slot]
+        fitting = [role for role in declared if headlines[role] or role.tag != kind or weights[role] > enough]
         slot = max(fitting, key=lambda role: (headlines[role] > 0, weights[role]), default=slot)
 
     in_records = Counter()
@@ -214,7 +214,7 @@ def _main_slot(page: Page, weights: Counter, headlines: Counter) -> Role:
         set_aside = in_records[slot] - in_records[child] if is_titled_text else 0
         return weights[child] / max(weights[slot] - set_aside, 1)
 
-    while slot.tag != "article" and slot.children:
+    while slot.kind != "article" and slot.children:
         best = max(slot.children.values(), key=share)
         has_paragraphs = slot.parent and any(child.tag == "p" and weights[child] for child in slot.children.values())
         if has_paragraphs or best.tag in _PROSE_TAGS or best.count > 1 or share(best) <= _DOMINANT_SHARE:
@@ -227,21 +227,66 @@ def _is_menu(block: Block) -> bool:
     return block.prose < _SOME_SHARE * len(block.text) and block.role.tag not in _PROSE_TAGS
 
 
+def _without_neighbours(page: Page) -> list[Block]:
+    """The blocks, less those of articles or table cells that share their role with the only one that has a headline."""
+    before = list(accumulate((block.prose for block in page.blocks), initial=0))
+    spans = {None: range(len(page.blocks))}
+    for role in page.roles:
+        span = role.titled[0] if len(role.titled) == 1 else range(0)
+        dominates = before[span.stop] - before[span.start] > _DOMINANT_SHARE * before[-1]
+        stands_out = len(span) > 1 and (role.kind == "article" or role.kind == "td" and dominates)
+        spans[role] = span if stands_out else spans[role.parent]
+    return [block for number, block in enumerate(page.blocks) if number in spans[block.role]]
+
+
 def _furniture(page: Page) -> set[Role]:
-    """The roles declared as furniture, with all below them. One that wraps the page's substance is none."""
-    prose, landmarks = Counter(), Counter(role for role in page.roles if role.tag in ("h1", "main"))
-    for block in page.blocks:
-        prose[block.role] += block.prose
-    prose, landmarks = _with_descendants(page, prose), _with_descendants(page, landmarks)
+    """The roles marked as furniture, with all below them, and the comments: articles inside an article with a text.
 
-    furniture = set()
-    for role in page.roles:
-        wraps_all = landmarks[role] == landmarks[page.roles[0]] > 0 and prose[role] > 0.9 * prose[page.roles[0]]
-        if role.parent in furniture or role.furniture and not wraps_all:
-            furniture.add(role)
+    An element that wraps the page's substance is none. One that only a hint marks, such as the class
+    ``sidebar-right``, need not wrap all of it: a headline and most of the prose will do, if none is left outside.
+    """
+    root, prose = page.roles[0], _prose(page, page.blocks)
+    landmarks = _with_descendants(page, Counter(role for role in page.roles if role.kind in ("h1", "main")))
+
+    def is_marked(role: Role) -> bool:
+        return bool(role.furniture) and not (landmarks[role] == landmarks[root] > 0 and prose[role] > 0.9 * prose[root])
+
+    def text_outside(roles: set[Role]) -> Counter:
+        return _prose(page, (each for each in page.blocks if each.role not in roles and each.role.tag not in HEADINGS))
+
+    furniture = _at_or_below(page, is_marked)
+    if not any(role.kind in ("h1", "article") and role not in furniture for role in page.roles):
+        doubtful = {role for role in furniture if role.furniture == Furniture.HINTED and landmarks[role]}
+        wrapped = text_outside(_at_or_below(page, lambda role: is_marked(role) and role not in doubtful))
+        wrappers = {role for role in doubtful if wrapped[role] > _DOMINANT_SHARE * wrapped[root]}
+        furniture = _at_or_below(page, lambda role: is_marked(role) and role not in wrappers)
+
+    in_article = _at_or_below(page, lambda role: role.tag == "article")
+    if nested := _at_or_below(page, lambda role: role.tag == "article" and role.parent in in_article):
+        own = text_outside(furniture | nested)
+        in_story = _at_or_below(page, lambda role: role.tag == "article" and own[role] >= _PASSAGE_CHARS)
+        comments = {role for role in nested & in_story if role.tag == "article" and not role.titled}
+        comments |= {role.parent for role in comments if not own[role.parent] and not role.parent.titled}
+        furniture |= _at_or_below(page, comments.__contains__)
     return furniture
 
 
+def _at_or_below(page: Page, is_top: Callable[[Role], bool]) -> set[Role]:
+    found = set()
+    for role in page.roles:
+        if role.parent in found or is_top(role):
+            found.add(role)
+    return found
+
+
+def _prose(page: Page, blocks: Iterable[Block]) -> Counter:
+    """The prose that some blocks have in and below each role."""
+    amounts = Counter()
+    for block in blocks:
+        amounts[block.role] += block.prose
+    return _with_descendants(page, amounts)
+
+
 def _with_descendants(page: Page, amounts: Counter) -> Counter:
     """Add each role's amount to those of all its ancestors, in place."""
     for role in page.roles[:0:-1]:

@@ -91,6 +91,30 @@ def test_articles_of_several_kinds_of_sites(configure, limits):
     assert texts == ["\n".join(case[-1]) for case in cases]
 
 
+def test_markup_that_misleads_on_a_page_without_a_template():
+    story, other, long = article(1), prose(2, 30), prose(3, 200)
+    title, text = f"<h1>{story[0]}</h1>", paragraphs(story[1:])
+    further_blocks = {
+        f"<div class='layout sidebar-right'><div>{title}{text}</div></div><footer>{long}": [],
+        f"<main><article class='post comments-open'>{title}{text}</article></main><aside>{long}": [],
+        f"<form><div class=no-ads>{title}{text}<div class=ad>{long}</div></div></form><footer>{other}": [],
+        f"<div class=banner><h1>Site</h1><p>{long}</div><div>{title}{text}</div>": [],
+        f"<div id=cookiebar>{other}</div><div id=rightsidebar>{long}</div><div>{title}{text}</div>": [],
+        f"<article>{title}<div class=ad data-url=//x/>{other}</div><script src=//x/>let a</script>{text}": [],
+        f"<article>{title}{text}<section><h2>Responses</h2><article><p>{long}</article></section></article>": [],
+        f"<main><article><p>{other}</article><article>{title}{text}</article><article><p>{long}": [],
+        f"<table><tr><td><a href=/>Start</a><td>{title}{text}<td>{prose(4, 8)}</table>": [],
+        f"<div><p>{long}</div><div role=main>{title}{text}</div>": [],
+        f"<div class=a><p>{long}</div>{title}<div itemprop=articleBody>{text}</div>": [],
+        f"<article>{title}<article>{text}</article></article>": [],
+        f"<article>{title}{text}<section id=side-effects><h2 id=related-work>Work</h2><p>{other}": ["Work", other],
+        f"<article>{title}{text}<pre>x = 1 <span class=comment># one</span></pre>": ["x = 1 # one"],
+        f"<article>{title}{text}<p>cut off in a <button>but": ["cut off in a"],
+    }
+    texts = extracted([(None, source) for source in further_blocks])
+    assert texts == ["\n".join(story + further) for further in further_blocks.values()]
+
+
 def test_odd_pages():
     long = [prose(seed, 20) for seed in range(10_000)]
     cases = {
