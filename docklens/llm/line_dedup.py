@@ -4,9 +4,10 @@ Each normalised line gets a SimHash of 384 bits in 12 blocks. Lines meet in one
 by the pigeonhole principle, two whose fingerprints differ in fewer than 12 bits share a bucket.
 Their edit similarity then decides, and one occurrence of each connected group stays.
 
-Each block is voted on by its own half of the vocabulary. A changed word therefore leaves a quarter
-of the blocks untouched, which finds such pairs although the blocks are 32 bits wide, and that width
-keeps buckets small among billions of lines. Only the texts of candidate lines are ever shuffled.
+Each block is voted on by its own part of the vocabulary, which is halved for as long as a line has
+enough words in it. A few changed words therefore leave some blocks untouched, which finds such pairs
+although the blocks are 32 bits wide, and that width keeps buckets small among billions of lines.
+Only the texts of candidate lines are ever shuffled.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ SIMILARITY = 0.8
 _FINGERPRINT = [f"simhash_{part}" for part in range(6)]
 _BLOCKS = 2 * len(_FINGERPRINT)
 _LEADING, _MOST_DIFFERING_BITS = _FINGERPRINT[:2], 32
-# A block that would have fewer voters in a line is voted on by all of the line's words.
-_FEWEST_VOTERS = 4
+# How many of a line's words must be left to vote on a block after each halving of the vocabulary.
+_FEWEST_VOTERS = np.array([4, 5, 5, 5, 5])
 
 # Scripts written without spaces, of which each character is a word, and punctuation beyond ASCII.
 _SET_APART = r"([\x{e00}-\x{e7f}\x{3040}-\x{9fff}])|[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}]"
@@ -152,12 +153,7 @@ def _simhashes(hashes: np.ndarray, word_bounds: np.ndarray) -> list[np.ndarray]:
     pairs = np.sort(W.owners_of(word_bounds).view(np.uint64) << 32 | hashes >> 32)
     pairs = pairs[W.run_bounds(pairs)[:-1]]
     words, bounds = W.mix(pairs & _LOW_HALF), W.run_bounds(pairs >> 32)
-    sizes = np.diff(bounds)
-
-    voters = np.column_stack([W.group_sums(words >> block & 1, bounds) for block in range(_BLOCKS)]).astype(np.int32)
-    too_few = voters < _FEWEST_VOTERS
-    voters = np.where(too_few, sizes[:, None].astype(np.int32), voters)
-    franchise = words.view(np.int64) | np.repeat(too_few @ (1 << np.arange(_BLOCKS)), sizes)
+    franchise, voters = _electorate(words, bounds)
 
     parts = []
     for part, factor in enumerate(W.random_factors(len(_FINGERPRINT))):
@@ -169,6 +165,24 @@ def _simhashes(hashes: np.ndarray, word_bounds: np.ndarray) -> list[np.ndarray]:
     return parts
 
 
+def _electorate(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word a bit for each block that it votes on, and for each line and block the number of voters.
+
+    A word's hash has a bit for each halving and block, which says whether the word survives it.
+    """
+    sizes, halvings = np.diff(bounds), len(_FEWEST_VOTERS)
+    surviving = words
+    for _ in range(1, halvings):
+        surviving = words & (surviving << _BLOCKS | (1 << _BLOCKS) - 1)
+    left = _count_ones(surviving, bounds)[:, : halvings * _BLOCKS].reshape(-1, halvings, _BLOCKS)
+    too_few = left < _FEWEST_VOTERS[:, None]
+    voters = np.where(too_few, sizes[:, None, None].astype(np.int32), left).min(axis=1)
+
+    waived = np.packbits(too_few.reshape(-1, halvings * _BLOCKS), axis=1, bitorder="little").view(np.int64)
+    passed = words.view(np.int64) | np.repeat(waived, sizes)
+    return functools.reduce(np.bitwise_and, (passed >> _BLOCKS * halving for halving in range(halvings))), voters
+
+
 def _count_ones(votes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each group, how many votes have each of the 64 bits set.
 

@@ -38,6 +38,13 @@ def test_a_line_with_one_other_word_meets_its_original_and_unrelated_lines_do_no
     assert not fingerprints_meet(originals[1:], originals[:-1]).any()
 
 
+@pytest.mark.parametrize("words", [20, 40, 80, 200])
+def test_a_line_with_every_tenth_word_changed_mostly_meets_its_original(words):
+    lines = [prose(seed, words) for seed in range(300)]
+    edited = [with_words_replaced(line, range(3, words, 10), seed) for seed, line in enumerate(lines)]
+    assert fingerprints_meet(blocks_of(lines), blocks_of(edited)).mean() >= 0.8
+
+
 @pytest.mark.parametrize("limits", [{}, {SLICE_BYTES: 5_000, BROADCAST_BYTES: 0}])
 def test_the_result_equals_that_of_trying_all_pairs(configure, limits):
     for limit, value in limits.items():
