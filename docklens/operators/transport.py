@@ -3,7 +3,8 @@
 Points travel to the tasks, never the pairs between them, so a crowded town costs no more to
 shuffle than a sparse one. A plan is a table of *shares*: so many units of a supplier that go to a
 receiver, or that a supplier or a receiver has left over. A task takes some shares and returns the
-best plan for the units in them, which can only improve the whole.
+best plan for the units in them, which can only improve the whole. No plan is returned without a
+dual proof of how good it is.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import itertools
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,14 @@ from docklens.operators.flows import cheapest_flows_within
 from docklens.operators.grouping import with_group_totals
 from docklens.operators.proximity import OTHER
 from docklens.operators.tiles import tile
+from docklens.operators.transport_bounds import Guarantee, prove_guarantee
 from docklens.runtime import cut_lineage
+from docklens.session import Limit
 
 _LOG = logging.getLogger(__name__)
 
-POINTS_PER_TASK = 20_000
+POINTS_PER_TASK = Limit("spark.docklens.pointsPerTask", 20_000)
+GUARANTEE = Guarantee(units=0.95, cost=1.1)
 
 _POINT = ["node", "lat", "lon"]
 _SHARE_COLUMNS = """
@@ -37,12 +41,14 @@ _SHARE_COLUMNS = """
     flow bigint
 """
 
-# The passes over a cluster that is too large for one task: which shares take part, and the end by
-# whose place they are ordered. Without an end, units left over are mixed, so that suppliers meet
-# receivers even if the two lie in different quarters.
-_TOUR = (("left_over", ""), ("all", ""), ("all", OTHER), ("left_over", None), ("all", ""), ("all", OTHER))
-# A tour that gains less than this share, in both units and cost, ends the search.
-_WORTHWHILE_GAIN = 0.005
+# After a tour of passes that gains less than this share, in both units and cost, a proof is tried.
+_WORTHWHILE_GAIN = 0.01
+# The sizes of the pieces, in task sizes, before each attempt at a proof.
+_PIECE_SIZES = (1, 2, 4, 8)
+
+
+class UnprovenPlanError(Exception):
+    """No plan could be proven to keep the wanted guarantee with tasks of the allowed size."""
 
 
 def cheapest_transport(
@@ -50,7 +56,8 @@ def cheapest_transport(
     receivers: DataFrame,
     radius_m: float,
     on: Sequence[str] = (),
-    points_per_task: int = POINTS_PER_TASK,
+    points_per_task: int | None = None,
+    guarantee: Guarantee = GUARANTEE,
 ) -> DataFrame:
     """The whole units that ``flow`` from a ``node`` to an ``other_node`` over ``distance_m``.
 
@@ -59,9 +66,11 @@ def cheapest_transport(
 
     Clusters of points that are out of each other's reach are independent. The plan of one with up
     to ``points_per_task`` points is proven optimal, however many pairs it has. A larger cluster is
-    cut by space into pieces of that size, with other borders in each pass, until a whole tour of
-    passes gains next to nothing. That plan is optimal within every piece, but not proven so overall.
+    cut into pieces of that size, with other borders in each pass, until prices prove that its plan
+    keeps the ``guarantee``. If that fails even with pieces of eight times the size, this raises
+    :class:`UnprovenPlanError`. ``points_per_task`` defaults to the session's limit.
     """
+    points_per_task = points_per_task or POINTS_PER_TASK.of(suppliers.sparkSession)
     sides = suppliers.withColumn("gives", F.lit(True)).unionByName(receivers.withColumn("gives", F.lit(False)))
     points = cut_lineage(_with_clusters(sides, radius_m, on))
     ends = [
@@ -72,8 +81,8 @@ def cheapest_transport(
     fits = F.col("points") <= points_per_task
     plan = _replan(shares.where(fits).withColumn("piece", F.lit(0)), radius_m)
     if not shares.where(~fits).isEmpty():
-        _LOG.warning("a cluster has more than %d points; its plan is improved in pieces", points_per_task)
-        plan = plan.unionByName(_improve_in_pieces(shares.where(~fits).drop("points"), radius_m, points_per_task))
+        large = shares.where(~fits).drop("points")
+        plan = plan.unionByName(_improve_until_proven(large, radius_m, points_per_task, guarantee))
     return plan.dropna().select("node", "other_node", "flow", distance_m("", OTHER).alias("distance_m"))
 
 
@@ -90,44 +99,73 @@ def _with_clusters(points: DataFrame, radius_m: float, on: Sequence[str]) -> Dat
     return with_group_totals(labelled, ["component"], salt_by="node", points=(F.sum, F.lit(1)))
 
 
-def _improve_in_pieces(shares: DataFrame, radius_m: float, shares_per_task: int) -> DataFrame:
-    is_transfer = F.col("node").isNotNull() & F.col("other_node").isNotNull()
-    measures = {
-        "all": F.count("*"),
-        "left_over": F.count_if(~is_transfer),
-        "units": sum_or_zero(F.when(is_transfer, F.col("flow"))),
-        "cost": sum_or_zero(F.col("flow") * distance_m("", OTHER)),
-    }
-    history: list[Row] = []
-    for pass_no, (scope, end) in enumerate(itertools.cycle(_TOUR)):
-        history.append(shares.agg(*(value.alias(name) for name, value in measures.items())).first())
-        if pass_no >= len(_TOUR) and not _has_gained(history[-1 - len(_TOUR)], history[-1]):
-            break
-        taken = F.lit(True) if scope == "all" else ~is_transfer
-        order = F.xxhash64("node", "other_node", F.lit(pass_no)) if end is None else _place_on_curve(end, pass_no)
-        tasks = history[-1][scope] // shares_per_task + 1
-        pieces = shares.where(taken).repartitionByRange(tasks, "component", order, "node", "other_node")
-        improved = _replan(pieces.withColumn("piece", F.spark_partition_id()), radius_m)
-        shares = cut_lineage(improved.unionByName(shares.where(~taken)))
-    return shares.groupBy(*shares.drop("flow").columns).agg(F.sum("flow").alias("flow"))
+def _improve_until_proven(shares: DataFrame, radius_m: float, points_per_task: int, wanted: Guarantee) -> DataFrame:
+    pass_numbers = itertools.count()
+    for size in _PIECE_SIZES:
+        before, after = None, _totals(shares)
+        while before is None or _has_gained(before, after):
+            shares = _tour(shares, radius_m, size * points_per_task, pass_numbers)
+            before, after = after, _totals(shares)
+        proven = prove_guarantee(shares, radius_m, wanted, points_per_task)
+        _LOG.info("pieces of %d shares: %d units over %.0f m, proven %s", size * points_per_task, *after, proven)
+        if proven.meets(wanted):
+            return shares
+    raise UnprovenPlanError(f"wanted {wanted} but could only prove {proven}; raise {POINTS_PER_TASK.key}")
+
+
+def _tour(shares: DataFrame, radius_m: float, shares_per_task: int, pass_numbers: Iterator[int]) -> DataFrame:
+    """Replan in pieces of several shapes.
+
+    Tiles mend what is local. Strips cross a whole cluster, and so hold the long chains of transfers
+    by which a surplus at one edge meets a need at the other. Mixed pieces bring suppliers to
+    receivers where the two lie in different quarters.
+    """
+    everything, left_over = F.lit(True), ~_is_transfer()
+    shapes: list[Callable[[int], Column]] = [_strips, _tiles, _strips, _mixed, _strips, _strips, _tiles]
+    for taken, shape in [(left_over, _mixed), *((everything, shape) for shape in shapes)]:
+        tasks = shares.where(taken).count() // shares_per_task + 1
+        order = ["component", shape(next(pass_numbers)), "node", "other_node"]
+        pieces = shares.where(taken).repartitionByRange(tasks, *order).withColumn("piece", F.spark_partition_id())
+        improved = _replan(pieces, radius_m).unionByName(shares.where(~taken))
+        shares = cut_lineage(improved.groupBy(*shares.drop("flow").columns).agg(F.sum("flow").alias("flow")))
+    return shares
+
+
+def _is_transfer() -> Column:
+    return F.col("node").isNotNull() & F.col("other_node").isNotNull()
+
+
+def _totals(shares: DataFrame) -> Row:
+    cost = F.col("flow") * distance_m("", OTHER)
+    transfers = shares.where(_is_transfer())
+    return transfers.agg(sum_or_zero(F.col("flow")).alias("units"), sum_or_zero(cost).alias("cost")).first()
 
 
 def _has_gained(before: Row, after: Row) -> bool:
     return after.units > (1 + _WORTHWHILE_GAIN) * before.units or after.cost < (1 - _WORTHWHILE_GAIN) * before.cost
 
 
-def _place_on_curve(end: str, pass_no: int) -> Column:
-    """Where a share's end, or its only one, lies on a Z-order curve that turns by the golden angle in each pass."""
-    lat, lon = (F.coalesce(end + axis, axis, OTHER + axis) for axis in ("lat", "lon"))
-    sine, cosine = (turn(pass_no * math.pi * (3 - math.sqrt(5))) for turn in (math.sin, math.cos))
-    # Reading binary digits in base 4 leaves a gap after each bit, for those of the other axis.
-    along, across = (
-        F.conv(F.bin(F.floor((degrees + 360) * 100_000)), 4, 10).cast("bigint")
-        for degrees in (lat * cosine + lon * sine, lon * cosine - lat * sine)
-    )
+def _mixed(pass_no: int) -> Column:
+    return F.xxhash64("node", "other_node", F.lit(pass_no))
+
+
+def _strips(pass_no: int) -> Column:
+    return _turned_middle(pass_no)[0]
+
+
+def _tiles(pass_no: int) -> Column:
+    """A Z-order curve. Reading binary digits in base 4 leaves a gap after each bit, for those of the other axis."""
+    along, across = (F.conv(F.bin(axis), 4, 10).cast("bigint") for axis in _turned_middle(pass_no))
     return 2 * along + across
 
 
+def _turned_middle(pass_no: int) -> list[Column]:
+    """The middle of a share, in steps of about a metre, along axes that turn by the golden angle in each pass."""
+    lat, lon = ((F.coalesce(axis, OTHER + axis) + F.coalesce(OTHER + axis, axis)) / 2 for axis in ("lat", "lon"))
+    sine, cosine = (turn(pass_no * math.pi * (3 - math.sqrt(5))) for turn in (math.sin, math.cos))
+    return [F.floor((degrees + 360) * 100_000) for degrees in (lat * cosine + lon * sine, lon * cosine - lat * sine)]
+
+
 def _replan(shares: DataFrame, radius_m: float) -> DataFrame:
     # Pieces are small in bytes but costly to solve, so Spark must not pack them into fewer tasks.
     tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docklens.operators.flows import cheapest_flows_within, min_cost_flows
-from docklens.operators.transport import cheapest_transport
+from docklens.operators.transport import UnprovenPlanError, cheapest_transport
+from docklens.operators.transport_bounds import Guarantee, prove_guarantee
 from docklens.plans.models import station_dimension
 from docklens.rebalancing import queries
 from docklens.rebalancing.fleet import fleet_routes
@@ -208,6 +209,47 @@ def test_a_crowded_town_is_planned_within_the_bounds_even_at_ten_times_a_tasks_s
     assert cost <= (1.00001 if points_per_task > 700 else 1.1) * best @ list(links.values())
 
 
+def test_bikes_cross_a_town_whose_full_and_empty_quarters_only_overlap():
+    stations = {
+        name: ((lat + (extra < 0) * 3_000 / METRES_PER_DEGREE, lon), extra)
+        for name, ((lat, lon), extra) in random_stations(300, 6_000, 2_000, seed=3).items()
+    }
+    sides = [[(*place, abs(extra)) for place, extra in stations.values() if extra * sign > 0] for sign in (1, -1)]
+    full, empty = map(np.array, sides)
+    *_, best = cheapest_flows_within(full[:, :2], empty[:, :2], full[:, 2].astype(int), empty[:, 2].astype(int), 2000)
+    bikes, _ = checked_totals(plan_in_tasks(stations, 60), stations)
+    assert bikes >= 0.95 * best.sum()
+
+
+@pytest.mark.parametrize(
+    ("transfers", "true_guarantee"),
+    [
+        ([(0, 100), (1_000, 1_100)], (1, 1)),
+        ([(0, 1_100), (1_000, 100)], (1, 10)),
+        ([(0, 100), (1_000, None), (None, 1_100)], (0.5, 1)),
+        ([(0, None), (None, 5_000)], (1, 1)),
+    ],
+)
+def test_prices_prove_good_plans_and_never_flatter_bad_ones(transfers, true_guarantee):
+    def end(north):
+        return (None,) * 3 if north is None else (str(north), 10 + north / METRES_PER_DEGREE, 20.0)
+
+    columns = "node string, lat double, lon double, other_node string, other_lat double, other_lon double"
+    shares = frame(f"component bigint, {columns}, flow bigint", [(0, *end(a), *end(b), 3) for a, b in transfers])
+    wanted, truth = Guarantee(0.95, 1.1), Guarantee(*true_guarantee)
+    proven = prove_guarantee(shares, 2000, wanted, 1)
+    assert proven.units <= truth.units and proven.cost >= truth.cost - 1e-6
+    assert proven.meets(wanted) == truth.meets(wanted)
+
+
+def test_a_plan_without_a_proof_is_refused(monkeypatch):
+    monkeypatch.setattr("docklens.operators.transport._tour", lambda shares, *_: shares)
+    monkeypatch.setattr("docklens.operators.transport._PIECE_SIZES", (1,))
+    monkeypatch.setattr("docklens.operators.transport_bounds._CHECKS", 1)
+    with pytest.raises(UnprovenPlanError, match="pointsPerTask"):
+        plan_in_tasks(random_stations(20, 1_000, 1_000), 5)
+
+
 @pytest.mark.parametrize("gap_m", [0, 1_500])
 def test_generating_links_as_needed_is_as_good_as_holding_all(monkeypatch, gap_m):
     monkeypatch.setattr("docklens.operators.flows._NEW_LINKS", 0)
