@@ -68,14 +68,15 @@ def prove_guarantee(shares: DataFrame, radius_m: float, wanted: Guarantee, point
     offers = cut_lineage(offers.withColumn("price", F.when(F.col("has_left_over"), 0.0).otherwise(F.col("worth"))))
     buyers = receivers.withColumn("worth", worth)
 
-    best = [Guarantee(0.0, math.inf)] * 2
+    best, price_sums = [Guarantee(0.0, math.inf)] * 2, [math.inf]
     for step in range(1, _STEPS_PER_CHECK * _CHECKS + 1):
         purchases = _purchases(links(buyers, offers, _MARKET))
         if step % _STEPS_PER_CHECK == 0:
             purchases = cut_lineage(purchases)
             proven = _guarantee(offers, purchases, transfers)
             best.append(Guarantee(max(best[-1].units, proven.units), min(best[-1].cost, proven.cost)))
-            if best[-1].meets(wanted) or _has_stalled(best[-3], best[-1]):
+            price_sums.append(offers.agg(sum_or_zero(F.col("price"))).first()[0])
+            if best[-1].meets(wanted) or _has_stalled(best[-3], best[-1]) or math.isclose(*price_sums[-2:]):
                 break
         offers = cut_lineage(_lowered(offers, purchases, transfers))
     return best[-1]
