@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from docklens.functions.columns import ColumnOrName
-from docklens.operators.skew import fits_broadcast
+from docklens.operators.skew import MOST_BUSY_KEYS, busy_keys, fits_broadcast
 from docklens.runtime import new_workspace
 
 Store = Callable[[DataFrame], DataFrame]
@@ -21,6 +21,8 @@ Store = Callable[[DataFrame], DataFrame]
 # Kernels build arrays many times the size of their texts, so they get small batches.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A key that is not split holds at most one in this many rows, and so does each part of one that is.
+_SALTS = MOST_BUSY_KEYS
 
 
 def text_of(name: str = "text") -> Column:
@@ -66,15 +68,25 @@ def annotate(rows: DataFrame, kernel: Callable[..., Sequence], columns: str, *in
     return _unpack(rows.withColumn(added, F.explode_outer(F.array(F.arrow_udf(per_batch, schema)(*inputs)))), added)
 
 
-def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left", salt_by: str | None = None) -> DataFrame:
     """Add the columns of a stored table whose first column is a unique, non-null ``key``.
 
     The table is broadcast if it measures small enough, so that the texts in ``rows`` stay in place.
+    Otherwise both sides are shuffled. Where many rows can share a key, name a column that tells them
+    apart in ``salt_by``: the rows of busy keys are then dealt over many tasks.
     """
     match, added = unused_name(rows, "match"), unused_name(rows, "added")
     packed = facts.select(F.col(facts.columns[0]).alias(match), F.struct(*facts.columns[1:]).alias(added))
-    side = F.broadcast(packed) if fits_broadcast(facts) else packed
-    return _unpack(rows.join(side, key == F.col(match), how).drop(match), added)
+    condition, salt = key == F.col(match), unused_name(rows, "salt")
+    if fits_broadcast(facts):
+        packed = F.broadcast(packed)
+    elif salt_by is not None:
+        key_hash = F.xxhash64(key.cast(packed.schema[match].dataType))
+        busy = busy_keys(rows.select(key_hash.alias("key_hash")), "key_hash")
+        ours, theirs = (F.when(each.isin(busy), _SALTS).otherwise(1) for each in (key_hash, F.xxhash64(match)))
+        packed = packed.withColumn(salt, F.explode(F.sequence(F.lit(0), theirs - 1))).hint("merge")
+        condition &= F.pmod(F.hash(salt_by), ours) == F.col(salt)
+    return _unpack(rows.join(packed, condition, how).drop(match, salt), added)
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:

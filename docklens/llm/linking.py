@@ -52,7 +52,7 @@ def link_within_groups(members: DataFrame, matcher: Matcher, size_ratio: float,
     if crowded.isEmpty():
         return _components(store(link(members.withColumnRenamed("group", "tile"))), store)
 
-    marked = attach(members, F.col("group"), crowded)
+    marked = attach(members, F.col("group"), crowded, salt_by="node")
     home, away = (F.xxhash64("group", _draw(seed, F.col("slices"))) for seed in (1, 2))
     tiles = F.when(F.col("slices").isNull(), F.array("group")).when(_draw(3, _VISITOR_ODDS) == 0, F.array(home, away))
     sliced = marked.select(F.explode(tiles.otherwise(F.array(home))).alias("tile"), *payload)
@@ -88,7 +88,7 @@ def _meetings(crowd: DataFrame, weight: Column, capacity: int, store: Store) ->
     is_stray = F.col("component") != F.col("largest")
     own = F.when(is_stray, _draw(1, strays)).otherwise(strays + _draw(1, main))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, strays + main).otherwise(strays) - 1), own)
-    placed = attach(crowd, F.col("group"), store(layouts.where(strays > 0)), "inner")
+    placed = attach(crowd, F.col("group"), store(layouts.where(strays > 0)), "inner", salt_by="node")
     return placed.withColumn("partner", F.explode(partners)).withColumn(
         "tile", F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner"))
     )

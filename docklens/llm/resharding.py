@@ -69,7 +69,8 @@ class Layout:
             offsets.append((file.path, file.shard, taken[file.shard]))
             taken[file.shard] += file.rows
         rows, origin = _scan(spark, self.schema, self.files)
-        placed = attach(rows, F.col(origin)["path"], small_frame(spark, offsets, "path string, shard int, slot bigint"))
+        starts = small_frame(spark, offsets, "path string, shard int, slot bigint")
+        placed = attach(rows, F.col(origin)["path"], starts, salt_by=origin)
         return placed.withColumn("slot", F.col("slot") + F.col(origin)["row"]).drop(origin)
 
 

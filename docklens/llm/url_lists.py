@@ -74,8 +74,8 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         patterns = interim(intervals.groupBy("pattern").agg(F.min("valid_from").alias("first_listed")))
         deepest = patterns.agg(F.max(F.regexp_count("pattern", F.lit("/")))).first()[0] or 0
 
-        requests = captures.select(request.alias("request")).distinct()
-        lookups = interim(attach(_covering_patterns(requests, deepest), F.col("pattern"), patterns, "inner"))
+        covering = _covering_patterns(captures.select(request.alias("request")).distinct(), deepest)
+        lookups = interim(attach(covering, F.col("pattern"), patterns, "inner", salt_by="request"))
         rulings = store(_rulings(lookups, intervals))
 
     ruling = unused_name(captures, "ruling")
