@@ -7,7 +7,8 @@ Their edit similarity then decides, and one occurrence of each connected group s
 Each block is voted on by its own part of the vocabulary, which is halved for as long as a line has
 enough words in it. A few changed words therefore leave some blocks untouched, which finds such pairs
 although the blocks are 32 bits wide, and that width keeps buckets small among billions of lines.
-Only the texts of candidate lines are ever shuffled.
+Where a line is too short for a halving, every fourth word abstains instead, from a place that the
+block decides. Only the texts of candidate lines are ever shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _BLOCKS = 2 * len(_FINGERPRINT)
 _LEADING, _MOST_DIFFERING_BITS = _FINGERPRINT[:2], 32
 # How many of a line's words must be left to vote on a block after each halving of the vocabulary.
 _FEWEST_VOTERS = np.array([4, 5, 5, 5, 5])
+# Failing that, the words at every fourth place abstain on every fourth block, if this many are left.
+_TURNS, _EVERY_FOURTH_BLOCK, _FEWEST_LEFT = 4, 0x111, 3
 
 # Scripts written without spaces, of which each character is a word, and punctuation beyond ASCII.
 _SET_APART = r"([\x{e00}-\x{e7f}\x{3040}-\x{9fff}])|[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}]"
@@ -150,10 +153,11 @@ def _fingerprint_batch(batch: pa.Array) -> tuple[pa.Array]:
 
 def _simhashes(hashes: np.ndarray, word_bounds: np.ndarray) -> list[np.ndarray]:
     """Each bit is the majority of the pseudo-random votes of the distinct words that vote on its block."""
-    pairs = np.sort(W.owners_of(word_bounds).view(np.uint64) << 32 | hashes >> 32)
-    pairs = pairs[W.run_bounds(pairs)[:-1]]
-    words, bounds = W.mix(pairs & _LOW_HALF), W.run_bounds(pairs >> 32)
-    franchise, voters = _electorate(words, bounds)
+    line, place = (numbers.view(np.uint64) for numbers in W.ragged(word_bounds))
+    entries = np.sort((line << 32 | hashes >> 32) << 2 | place & _TURNS - 1)
+    entries = entries[W.run_bounds(entries >> 2)[:-1]]
+    words, bounds = W.mix(entries >> 2 & _LOW_HALF), W.run_bounds(entries >> 34)
+    franchise, voters = _electorate(words, entries.view(np.int64) & _TURNS - 1, bounds)
 
     parts = []
     for part, factor in enumerate(W.random_factors(len(_FINGERPRINT))):
@@ -165,10 +169,11 @@ def _simhashes(hashes: np.ndarray, word_bounds: np.ndarray) -> list[np.ndarray]:
     return parts
 
 
-def _electorate(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _electorate(words: np.ndarray, turns: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word a bit for each block that it votes on, and for each line and block the number of voters.
 
-    A word's hash has a bit for each halving and block, which says whether the word survives it.
+    A word's hash has a bit for each halving and block, which says whether the word survives it. Its
+    turn, which follows from its place in the line, says on which of the unhalved blocks it abstains.
     """
     sizes, halvings = np.diff(bounds), len(_FEWEST_VOTERS)
     surviving = words
@@ -180,7 +185,13 @@ def _electorate(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
     waived = np.packbits(too_few.reshape(-1, halvings * _BLOCKS), axis=1, bitorder="little").view(np.int64)
     passed = words.view(np.int64) | np.repeat(waived, sizes)
-    return functools.reduce(np.bitwise_and, (passed >> _BLOCKS * halving for halving in range(halvings))), voters
+    franchise = functools.reduce(np.bitwise_and, (passed >> _BLOCKS * halving for halving in range(halvings)))
+
+    abstaining = np.bincount(W.owners_of(bounds) * _TURNS + turns, minlength=len(sizes) * _TURNS).reshape(-1, _TURNS)
+    others = np.tile(sizes[:, None] - abstaining, _BLOCKS // _TURNS).astype(np.int32)
+    in_turns = too_few[:, 0] & (others >= _FEWEST_LEFT)
+    franchise &= ~(np.repeat(in_turns @ (1 << np.arange(_BLOCKS)), sizes) & _EVERY_FOURTH_BLOCK << turns)
+    return franchise, np.where(in_turns, others, voters)
 
 
 def _count_ones(votes: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -29,7 +29,9 @@ def fingerprints_meet(one, other):
     return (one == other).any(axis=-1) & (np.bitwise_count(one ^ other)[..., :4].sum(axis=-1) <= 32)
 
 
-@pytest.mark.parametrize(("words", "least_recall"), [(12, 0.9), (30, 0.97), (600, 0.99)])
+@pytest.mark.parametrize(
+    ("words", "least_recall"), [(4, 0.85), (5, 0.85), (6, 0.85), (8, 0.85), (12, 0.9), (30, 0.97), (600, 0.99)]
+)
 def test_a_line_with_one_other_word_meets_its_original_and_unrelated_lines_do_not(words, least_recall):
     lines = [prose(seed, words) for seed in range(300)]
     originals = blocks_of(lines)
@@ -96,6 +98,12 @@ def test_odd_rows_and_hand_picked_lines():
     assert keeps_clashing_columns(kept)
 
 
+def test_short_boilerplate_that_differs_in_one_number_stays_once():
+    rows = [(page, f"Page {page} of 40\nCopyright {1980 + page} Example Press Ltd\nPart {page}") for page in range(30)]
+    removed = {row.doc_id: row.removed_lines for row in dedup_lines(frame(rows)).collect()}
+    assert removed == {page: [0, 1] if page else [] for page in range(30)}
+
+
 def test_a_batch_without_words():
     assert _fingerprint_batch(pa.array(["", "--\n"]))[0].to_pylist() == [[], []]
 
