@@ -12,6 +12,7 @@ from docklens.llm.min_cost_flow import min_cost_flow
 from docklens.llm.queries import balanced_shards
 from docklens.llm.resharding import Layout, Transfer, plan_transfers, reshard
 from docklens.llm.tables import read_table
+from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.llm.corpora import frame, keeps_clashing_columns, with_clashing_columns
 
 
@@ -74,6 +75,14 @@ def test_only_files_that_lose_blocks_are_rewritten(spark, tmp_path):
     assert Counter(row.shard for row in shrunk.read(spark).collect()) == {0: 600, 1: 200}
 
 
+def test_a_layout_too_large_to_broadcast_reads_the_same(spark, tmp_path, configure):
+    layout = table_of_files(spark, tmp_path / "old", [10, 500])
+    expected = sorted(layout.read(spark).collect())
+    configure(BROADCAST_BYTES.key, "0")
+    configure(ROWS_PER_TASK.key, "50")
+    assert sorted(layout.read(spark).collect()) == expected
+
+
 def test_odd_rows_are_all_kept_with_their_columns(spark, tmp_path):
     documents = [(None, None), (1, ""), (2, "é" * 100_000), *[(3, "same" * 500)] * 300]
     table = with_clashing_columns(frame(documents)).withColumns({"shard": F.lit("mine"), "_metadata": F.lit(1)})
