@@ -78,7 +78,8 @@ def _member_of(parent: Column, member: Column) -> Column:
 def _last_of_each(entries: Column) -> Column:
     def keep(listed: Column) -> Column:
         keys, size = listed["key"], F.size(listed)
-        return F.filter(listed, lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, size), entry["key"]))
+        last = F.filter(listed, lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, size), entry["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == size, listed).otherwise(last)
 
     # Passing the entries through a function keeps them from being computed once per use.
     return F.transform(F.array(entries), keep)[0]

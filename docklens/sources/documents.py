@@ -140,6 +140,7 @@ def _read_as(declared: T.DataType) -> T.DataType:
     return declared
 
 
+@functools.cache
 def _leaf_value(path: FieldPath, declared: T.DataType) -> Column:
     value = field_at(("fields", *path))
     if isinstance(declared, T.ArrayType):
