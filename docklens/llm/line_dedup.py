@@ -1,14 +1,17 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each normalised line gets a SimHash of 384 bits in 12 blocks. Lines meet in one bucket per block:
+Edit similarity alone decides which lines are linked, and one occurrence of each connected group
+stays. A first search connects crowds of close copies in linear time. A second one finds all links
+that are left: it aligns every pair that ``edit_candidates`` cannot prove to be too far apart.
+
+For the first, each normalised line gets a SimHash of 384 bits in 12 blocks, with a bucket per block:
 by the pigeonhole principle, two whose fingerprints differ in fewer than 12 bits share a bucket.
-Their edit similarity then decides, and one occurrence of each connected group stays.
 
 Each block is voted on by its own part of the vocabulary, which is halved for as long as a line has
 enough words in it. A few changed words therefore leave some blocks untouched, which finds such pairs
 although the blocks are 32 bits wide, and that width keeps buckets small among billions of lines.
 Where a line is too short for a halving, every fourth word abstains instead, from a place that the
-block decides. Only the texts of candidate lines are ever shuffled.
+block decides.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from docklens.llm import words as W
 from docklens.llm.alignment import is_similar
 from docklens.llm.frames import Store, annotate, attach, document_key, scratch_tables, store, text_of, unused_name
-from docklens.llm.linking import PairTest, all_of, differing_bits, link_within_groups
+from docklens.llm.linking import PairTest, all_of, differing_bits, link_similar_texts, link_within_groups
 
 SIMILARITY = 0.8
 
@@ -54,7 +57,7 @@ def dedup_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     Lines end at line feeds and are numbered from 0. They are compared in lower case, without
     punctuation and with single spaces, and linked if their edit similarity is ``similarity`` or
-    more. Lines that are equal in that form are always linked; others if their fingerprints meet.
+    more. No such pair is missed, which takes time quadratic in the number of distinct lines.
     Of each connected group the first occurrence stays: by ``doc_id`` with nulls last, then by a
     hash of the text, then by line number.
 
@@ -97,23 +100,36 @@ def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
 
 def _similar_lines(texts: DataFrame, nodes: DataFrame, similarity: float, interim: Store) -> DataFrame:
     """The ``node`` and ``component`` of the distinct lines that are similar to another."""
+    known = _close_copies(texts, nodes, similarity, interim)
+    lines = _with_texts(texts, nodes.select("document", "line_no", "node"), interim)
+    normal = annotate(lines, lambda batch: (_normal_forms(batch),), "text string", "text")
+    return link_similar_texts(normal, known, similarity, interim)
+
+
+def _close_copies(texts: DataFrame, nodes: DataFrame, similarity: float, interim: Store) -> DataFrame:
+    """The ``node`` and ``component`` of the distinct lines that are similar to one whose fingerprint they meet."""
     halves = [half for name in _FINGERPRINT for half in (F.col(name), F.shiftright(name, 32))]
     blocks = [half.bitwiseAND(_LOW_HALF) + (number << 32) for number, half in enumerate(halves)]
     buckets = nodes.select(F.stack(F.lit(_BLOCKS), *blocks).alias("group"), "node", "size", *_LEADING)
     neighbourhoods = link_within_groups(buckets, _close_fingerprints, similarity, interim)
 
-    line = F.struct("line_no", F.col("component").alias("group"), "node", "size", *_FINGERPRINT)
-    wanted = attach(nodes, F.col("node"), neighbourhoods, "inner").groupBy("document")
-    wanted = interim(wanted.agg(F.collect_list(line).alias("wanted")))
-    candidates = (
+    wanted = attach(nodes, F.col("node"), neighbourhoods, "inner").withColumnRenamed("component", "group")
+    matcher = functools.partial(_similar_texts, similarity)
+    return link_within_groups(interim(_with_texts(texts, wanted, interim)), matcher, similarity, interim)
+
+
+def _with_texts(texts: DataFrame, nodes: DataFrame, interim: Store) -> DataFrame:
+    """``nodes`` with the ``text`` of each one's line in place of its ``document`` and ``line_no``."""
+    line = F.struct(*nodes.drop("document").columns)
+    wanted = interim(nodes.groupBy("document").agg(F.collect_list(line).alias("wanted")))
+    return (
         attach(texts, F.col("document"), wanted, "inner")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select(F.inline("wanted"), "lines")
         .withColumn("text", F.get("lines", "line_no"))
         .drop("lines", "line_no")
+        .dropDuplicates(["node"])
     )
-    matcher = functools.partial(_similar_texts, similarity)
-    return link_within_groups(interim(candidates.dropDuplicates(["node"])), matcher, similarity, interim)
 
 
 def _without_lines(documents: DataFrame) -> DataFrame:
@@ -134,6 +150,10 @@ def _folded(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), _SET_APART, r" \1 ")
 
 
+def _normal_forms(lines: pa.Array) -> list[str]:
+    return [" ".join(_WORD.findall(line)) for line in _folded(lines).to_pylist()]
+
+
 def _fingerprint_batch(batch: pa.Array) -> tuple[pa.Array]:
     """For each line with a word: its number, a hash and the length of its normal form, and its SimHash."""
     texts = W.Texts(_folded(batch))
@@ -217,7 +237,7 @@ def _close_fingerprints(members: pa.Table) -> PairTest:
 
 def _similar_texts(similarity: float, members: pa.Table) -> PairTest:
     blocks = np.column_stack([members[name] for name in _FINGERPRINT]).view(np.int32)
-    lines = [" ".join(_WORD.findall(line)) for line in _folded(members["text"]).to_pylist()]
+    lines = _normal_forms(members["text"])
     return all_of(
         _close_fingerprints(members),
         lambda left, right: (blocks[left] == blocks[right]).any(axis=1),

@@ -4,6 +4,9 @@ A task compares the members of a group, skips those that it has already connecte
 edge per connected member. A group too large for a task is dealt into overlapping slices, which
 connects a crowd of near copies in linear time. Whatever then lies outside the group's largest
 component meets every slice in turn, so no match is lost.
+
+Texts can also be linked without groups. They are then sliced by length, and every two slices whose
+lengths allow a match meet in a task.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.llm import words as W
+from docklens.llm.alignment import allowed_edits, is_similar
+from docklens.llm.edit_candidates import candidates
 from docklens.llm.frames import Store, attach
 from docklens.operators.components import connected_components
 from docklens.session import ROWS_PER_TASK, Limit
@@ -34,6 +39,9 @@ _MEMBER_BYTES = 512
 _PROBES_PER_SLICE = 32
 # One in this many members of a sliced group also visits a second slice.
 _VISITOR_ODDS = 4
+# What a text counts for besides its bytes in a slice by length. Such slices cost less the larger they
+# are, so they grow to several times the usual size while each core still gets a few.
+_TEXT_BYTES, _MOST_GROWTH, _SLICES_PER_CORE = 64, 8, 3
 
 
 def link_within_groups(members: DataFrame, matcher: Matcher, size_ratio: float, store: Store) -> DataFrame:
@@ -64,6 +72,75 @@ def link_within_groups(members: DataFrame, matcher: Matcher, size_ratio: float,
     return _components(further.union(labels), store)
 
 
+def link_similar_texts(members: DataFrame, known: DataFrame, similarity: float, store: Store) -> DataFrame:
+    """The ``node`` and ``component`` of every member whose ``text`` has that edit similarity to another's.
+
+    ``known`` has the components of the links found so far, whose members are not aligned again. No
+    pair is missed, so the work grows with the square of the number of texts of about one length.
+    Each pass joins the slices that lie a certain distance apart, and shuffles a text at most twice.
+    """
+    labelled = attach(members, F.col("node"), known).select(F.coalesce("component", "node").alias("node"), "text")
+    texts = store(labelled.withColumn("size", F.length("text")))
+    weights = store(texts.groupBy("size").agg(F.sum(F.octet_length("text") + _TEXT_BYTES).alias("weight")))
+    total = weights.agg(F.sum("weight")).first()[0]
+    if total is None:
+        return known
+
+    usual, cores = SLICE_BYTES.of(members.sparkSession), members.sparkSession.sparkContext.defaultParallelism
+    capacity = min(max(total // (_SLICES_PER_CORE * cores), usual), _MOST_GROWTH * usual)
+    lay_out = functools.partial(_lay_out_sizes, capacity=capacity, similarity=similarity)
+    columns = "size int, weight bigint, start bigint, lowest bigint, highest bigint"
+    layout = store(weights.coalesce(1).mapInArrow(lay_out, columns))
+    farthest = layout.agg(F.max(F.col("highest") - F.floor(F.col("start") / capacity))).first()[0]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            for start, end in itertools.pairwise(W.run_bounds(tiles["tile"].to_numpy())):
+                yield _similar_edges(tiles[start:end], similarity)
+
+    own = F.floor((F.col("start") + F.pmod(F.xxhash64("text"), F.col("weight"))) / capacity)
+    placed, edges = attach(texts, F.col("size"), layout), known.toDF("source", "target")
+    for distance in range(farthest + 1):
+        sides = F.array(
+            F.when(own + distance <= F.col("highest"), own), F.when(own - distance >= F.col("lowest"), own - distance)
+        )
+        meetings = placed.select(F.posexplode(sides).alias("side", "tile"), *texts.columns).where("tile is not null")
+        dealt = meetings.repartitionById(total // capacity + 1, F.col("tile").cast("int")).sortWithinPartitions("tile")
+        edges = edges.union(store(dealt.mapInArrow(link, "source bigint, target bigint")))
+    return _components(edges, store)
+
+
+def _lay_out_sizes(batches: Iterator[pa.RecordBatch], capacity: int, similarity: float) -> Iterator[pa.RecordBatch]:
+    """Lay the weights of all sizes end to end, and name the lowest and the highest slice that each size can match."""
+    weights = pa.Table.from_batches(list(batches)).sort_by("size")
+    sizes, bounds = weights["size"].to_numpy(), W.bounds_of(weights["weight"].to_numpy())
+    least = np.array([size - allowed_edits(size, similarity) for size in sizes.tolist()])
+    yield from pa.table(
+        {
+            "size": sizes,
+            "weight": weights["weight"],
+            "start": bounds[:-1],
+            "lowest": bounds[np.searchsorted(sizes, least)] // capacity,
+            "highest": (bounds[np.searchsorted(least, sizes, side="right")] - 1) // capacity,
+        }
+    ).to_batches()
+
+
+def _similar_edges(tile: pa.Table, similarity: float) -> pa.RecordBatch:
+    """Edges that connect the texts of ``side`` 1 with the similar ones of ``side`` 0 that are no longer."""
+    tile = tile.sort_by([("side", "ascending"), ("size", "ascending")])
+    texts, labels, edges = tile["text"].to_pylist(), tile["node"].to_numpy().copy(), []
+    split = np.searchsorted(tile["side"].to_numpy(), 1)
+    for number, others in candidates(texts[split:], texts[:split], similarity):
+        one = split + number
+        while len(others := others[labels[others] != labels[one]]):
+            other, others = others[0], others[1:]
+            if is_similar(texts[one], texts[other], similarity):
+                edges.append((labels[one], labels[other]))
+                labels[labels == labels[one]] = labels[other]
+    return pa.record_batch(list(np.array(edges, np.int64).reshape(-1, 2).T), ["source", "target"])
+
+
 def _draw(seed: int, choices: Column | int) -> Column:
     """A number below ``choices`` that the node decides."""
     return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(choices))

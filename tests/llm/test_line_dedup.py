@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,7 @@ def test_the_result_equals_that_of_trying_all_pairs(configure, limits):
             with_words_replaced(original, draw.sample(range(16), draw.randrange(4)), seed) for seed in range(copies)
         ]
     draw.shuffle(lines)
-    blocks = blocks_of(lines)
-    pairs = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if fingerprints_meet(blocks[a], blocks[b])]
+    pairs = itertools.combinations(range(len(lines)), 2)
     first = smallest_connected(
         range(len(lines)), [(a, b) for a, b in pairs if edit_similarity(lines[a], lines[b]) >= 0.8]
     )
@@ -71,6 +71,20 @@ def test_the_result_equals_that_of_trying_all_pairs(configure, limits):
     }
 
 
+@pytest.mark.parametrize("slice_bytes", [SLICE_BYTES.default, 1_000])
+def test_similar_lines_are_linked_although_their_fingerprints_do_not_meet(configure, slice_bytes):
+    configure(SLICE_BYTES.key, str(slice_bytes))
+    lines = [" ".join(made_up_words(seed, words)) for seed, words in enumerate([2, 3, 4, 12, 20, 200] * 3)]
+    # Made-up typing errors: every fifth character is overwritten, or left out.
+    mistyped = [re.sub("(....).", r"\g<1>0" if number % 4 else r"\1", line) for number, line in enumerate(lines)]
+    assert not fingerprints_meet(blocks_of(lines), blocks_of(mistyped)).any()
+    expected = [n for n, line in enumerate(lines) if edit_similarity(line, " ".join(mistyped[n].split())) >= 0.8]
+    assert len(expected) > 12
+
+    rows = dedup_lines(frame([(1, "\n".join(lines)), (2, "\n".join(mistyped))])).collect()
+    assert {row.doc_id: row.removed_lines for row in rows} == {1: [], 2: expected}
+
+
 def test_odd_rows_and_hand_picked_lines():
     footer, own, long = prose(1, 30), prose(2, 30), prose(3, 30_000)
     scrambled = " ".join(reversed(footer.split()))
@@ -89,7 +103,7 @@ def test_odd_rows_and_hand_picked_lines():
     assert sorted(((row.doc_id, row.text) for row in kept), key=str) == [
         (1, f"{footer}\n\n---\nÉcole, ‘Page’ 1\n"),
         (2, f"{own}\n---\n"),
-        (3, f"{scrambled}\nÉcole page 2\n{unspaced}"),
+        (3, f"{scrambled}\n{unspaced}"),
         (5, None),
         (6, ""),
         *[(7, long)] * 2,
@@ -101,7 +115,7 @@ def test_odd_rows_and_hand_picked_lines():
 def test_short_boilerplate_that_differs_in_one_number_stays_once():
     rows = [(page, f"Page {page} of 40\nCopyright {1980 + page} Example Press Ltd\nPart {page}") for page in range(30)]
     removed = {row.doc_id: row.removed_lines for row in dedup_lines(frame(rows)).collect()}
-    assert removed == {page: [0, 1] if page else [] for page in range(30)}
+    assert removed == {page: [0, 1, 2] if page else [] for page in range(30)}
 
 
 def test_a_batch_without_words():
