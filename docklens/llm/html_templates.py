@@ -8,7 +8,8 @@ the slots between the template's tokens, and the article is the slot that holds
 that is new from page to page. Markup that declares a menu, an advert or a comment is heeded too,
 since such slots vary as well, and since it is all there is to go by on a host with few pages.
 
-Occurrence vectors are summed as hashes, so no task ever holds the pages of a host.
+Occurrence vectors are summed as hashes, so no task ever holds the pages of a host. Nor does one hold
+a host's whole template: pages with the same roles, a layout, get just the classes of those roles.
 """
 
 from __future__ import annotations
@@ -23,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.llm.frames import Store, annotate, scratch_tables, store, text_of, unused_name
+from docklens.llm.frames import Store, annotate, attach, scratch_tables, store, text_of, unused_name
 from docklens.llm.html_blocks import HEADINGS, Block, Furniture, Page, Role
 from docklens.operators.lookup import join_lookup
 
-# A token of the template is on at least this many pages of its host, and this share of them.
+# A token of the template is on at least this many pages of its host, however many others the host has.
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.05
 
 # The article lies inside an element that holds this share of the new prose around it.
 _DOMINANT_SHARE = 0.6
@@ -39,30 +39,24 @@ _SOME_SHARE = 0.3
 _PROSE_TAGS = HEADINGS | frozenset("p ul ol dl blockquote pre figure".split())
 
 _PASSAGE_CHARS = 80
+# Hashes give up this many bits, so that their sum over a host's pages does not overflow.
+_SPARE_BITS = 20
 _TOKENS = """
-    article bigint, tokens array<struct<token bigint, parent bigint, is_text boolean, count int, place int, prose int>>
+    article bigint, headline bigint,
+    tokens array<struct<token bigint, parent bigint, is_text boolean, count int, place int, prose int, slot_prose int>>
 """
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_PAGE_SHARE) -> DataFrame:
-    """The ``template`` of each ``host`` that has one, as JSON text.
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """The template of each ``host`` that has one, with a row for each class.
 
-    A template is a list of equivalence classes. Each has the ``anchors``, outside it, under which it
+    A template is a set of equivalence classes. Each has the ``anchors``, outside it, under which it
     nests, and its ``tokens`` in page order. A token is an element or a fixed text; an element has the
     mean number of characters of new ``prose`` in its slot. Pages that all show one article tell
     nothing about what is fixed, so they yield no class.
     """
     with scratch_tables(pages.sparkSession) as interim:
-        tokens = _frequent_tokens(pages, min_pages, min_share, interim)
-        member = F.struct("is_text", "place", "token", "prose")
-        parents = F.collect_set(F.when(~F.col("is_text"), F.col("parent")))
-        classes = tokens.groupBy("host", "pages", "vector").agg(
-            F.sort_array(F.collect_list(member)).alias("tokens"),
-            F.array_except(parents, F.collect_set("token")).alias("anchors"),
-            F.bool_or(~F.col("is_text")).alias("has_markup"),
-        )
-        template = F.to_json(F.sort_array(F.collect_list(F.struct("tokens", "anchors"))))
-        return store(classes.where("has_markup").groupBy("host").agg(template.alias("template")))
+        return store(_classes(_occurrences(pages), min_pages, interim))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -75,55 +69,95 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     or of a host without a template, is judged on its own. Pages of any length or depth are read
     whole. Where two slots tie, both are taken. Repeated rows each get their text.
     """
-    host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    templates = (deduce_templates(pages) if templates is None else templates).toDF(host, template)
-    matched = join_lookup(pages.withColumn(host, _host()), templates, host, "html")
-    return annotate(matched, _extract_batch, "text string", text_of("html"), template).drop(host, template)
+    page, layout, template = (unused_name(pages, name) for name in ("page", "layout", "template"))
+    with scratch_tables(pages.sparkSession) as interim:
+        occurrences = interim(_occurrences(pages))
+        classes = _classes(occurrences, MIN_PAGES, interim) if templates is None else templates
+        roles = F.sort_array(F.filter("tokens", lambda token: ~token["is_text"])["token"])
+        layouts = occurrences.withColumn("roles", roles).withColumn("layout", F.xxhash64("host", "roles"))
+        matched = pages.withColumn(page, _page_key())
+        matched = join_lookup(matched, layouts.select("page", "layout").distinct().toDF(page, layout), page, "url")
+        matched = join_lookup(matched, _by_layout(classes, layouts, interim).toDF(layout, template), layout, "url")
+    return annotate(matched, _extract_batch, "text string", text_of("html"), template).drop(page, layout, template)
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(text_of("url"), r"^[^/?#]*//(?:[^/?#]*@)?([^/?#]*)", 1))
 
 
-def _frequent_tokens(pages: DataFrame, min_pages: int, min_share: float, interim: Store) -> DataFrame:
-    """A host's frequent tokens with their ``vector``; there are at most ``1 / min_share`` pages' worth of them."""
-    hosted = pages.select(_host().alias("host"), text_of("html").alias("html")).where("host != ''")
-    occurrences = annotate(hosted.withColumn("page", F.xxhash64("html")), _tokenise_batch, _TOKENS, "html")
+def _page_key() -> Column:
+    return F.xxhash64(_host(), text_of("html"))
+
+
+def _occurrences(pages: DataFrame) -> DataFrame:
+    hosted = pages.select(_host().alias("host"), _page_key().alias("page"), text_of("html").alias("html"))
+    return annotate(hosted.where("host != ''"), _tokenise_batch, _TOKENS, "html").drop("html")
+
+
+def _classes(occurrences: DataFrame, min_pages: int, interim: Store) -> DataFrame:
+    """The classes with markup. The tokens of one are on the same pages, so it is no larger than a page."""
+    tokens = _frequent_tokens(occurrences, min_pages, interim)
+    member = F.struct("is_text", "place", "token", "prose")
+    parents = F.collect_set(F.when(~F.col("is_text"), F.col("parent")))
+    classes = tokens.groupBy("host", "pages", "vector").agg(
+        F.sort_array(F.collect_list(member)).alias("tokens"),
+        F.array_except(parents, F.collect_set("token")).alias("anchors"),
+        F.bool_or(~F.col("is_text")).alias("has_markup"),
+    )
+    return classes.where("has_markup").select("host", "tokens", "anchors")
+
+
+def _by_layout(classes: DataFrame, layouts: DataFrame, interim: Store) -> DataFrame:
+    """Each ``layout`` with the classes that begin with one of its roles, as JSON text."""
+    first = F.xxhash64("host", F.col("tokens")[0]["token"]).alias("first")
+    keyed = interim(classes.select(first, "tokens", "anchors"))
+    roles = layouts.select("layout", "host", F.explode("roles").alias("role")).distinct()
+    offered = attach(roles, F.xxhash64("host", "role"), keyed, "inner", salt_by="layout")
+    return offered.groupBy("layout").agg(F.to_json(F.sort_array(F.collect_list(F.struct("tokens", "anchors")))))
+
+
+def _frequent_tokens(occurrences: DataFrame, min_pages: int, interim: Store) -> DataFrame:
+    """A host's tokens that are on ``min_pages`` pages or more and belong to no article, with their ``vector``."""
     tokens = (
-        occurrences.select("host", "page", "article", F.inline("tokens"))
+        occurrences.select("host", "page", "article", "headline", F.inline("tokens"))
         .groupBy("host", "token", "parent", "is_text")
         .agg(
             F.count("*").alias("pages"),
-            F.sum(F.hash("page", "count")).alias("vector"),
+            F.sum(F.shiftright(F.xxhash64("page", "count"), _SPARE_BITS)).alias("vector"),
             F.avg("place").alias("place"),
             F.max("prose").alias("prose"),
             (F.min("article") != F.max("article")).alias("varied"),
+            (F.min("headline") != F.max("headline")).alias("retitled"),
+            F.sum("slot_prose").alias("slot_prose"),
         )
     )
     # A text that cannot be fixed matters only as new prose in its slot, to which each counts once.
     recurring = (F.col("pages") >= min_pages) & F.col("varied")
     statistics = interim(
         tokens.groupBy("host", "parent", F.when(recurring, F.col("token")).alias("token")).agg(
-            *(F.max(name).alias(name) for name in ("is_text", "pages", "vector", "place")),
+            *(F.max(name).alias(name) for name in ("is_text", "pages", "vector", "place", "retitled", "slot_prose")),
             F.sum("prose").alias("prose"),
             F.sum(F.col("prose") * F.col("pages")).alias("printed"),
         )
     )
-    slots = statistics.groupBy("host", F.col("parent").alias("slot")).agg(
+    slots = statistics.groupBy(F.xxhash64("host", "parent").alias("slot")).agg(
         F.sum("prose").alias("new_prose"), F.sum("printed").alias("slot_printed")
     )
-    hosts = statistics.where("parent is null").select("host", F.col("pages").alias("host_pages"))
-    candidates = join_lookup(statistics.where("token is not null"), hosts, "host", "token")
     slot = F.when(F.col("is_text"), F.col("parent")).otherwise(F.col("token"))
-    frequent = candidates.where(F.col("pages") >= min_share * F.col("host_pages")).withColumn("slot", slot)
+    frequent = statistics.where("token is not null").withColumn("slot", slot)
 
-    # Several texts that fill most of a slot together, but not all of it, are an article in near copies,
-    # and so are the other texts of their class, such as its headline.
+    # Texts that fill most of a slot on their own pages are an article in near copies if they are several and
+    # do not fill all of it. They are one in copies if they make a passage, always have the same headline, and
+    # the rest of the slot is mostly new prose. So are then the other texts of their class, such as that headline.
     together = Window.partitionBy("host", "slot", "vector", "is_text")
-    share = F.try_divide(F.sum("printed").over(together), "slot_printed")
-    is_article = F.col("is_text") & (F.count("*").over(together) > 1) & (share > 0.5) & (share < 1)
+    prose, printed = (F.sum(name).over(together) for name in ("prose", "printed"))
+    share = F.try_divide(printed, "slot_prose")
+    in_near_copies = (F.count("*").over(together) > 1) & (share < 1)
+    is_new_elsewhere = F.col("new_prose") - prose > 0.5 * (F.col("slot_printed") - printed)
+    in_copies = (prose >= _PASSAGE_CHARS) & ~F.col("retitled") & is_new_elsewhere
+    is_article = F.col("is_text") & (share > 0.5) & (in_near_copies | in_copies)
     return (
-        frequent.join(slots, ["host", "slot"], "left")
+        attach(frequent, F.xxhash64("host", "slot"), interim(slots), salt_by="token")
         .withColumn("is_article", F.coalesce(is_article, F.lit(False)))
         .withColumn("is_article", F.bool_or("is_article").over(Window.partitionBy("host", "vector", "is_text")))
         .where("not is_article")
@@ -131,20 +165,24 @@ def _frequent_tokens(pages: DataFrame, min_pages: int, min_share: float, interim
     )
 
 
-def _tokenise_batch(sources: pa.Array) -> tuple[list[int], list[list[tuple]]]:
-    """Each page's tokens, and a key of its longer passages, which pages of one article share."""
-    articles, tokens = [], []
+def _tokenise_batch(sources: pa.Array) -> tuple[list[int], list[int], list[list[tuple]]]:
+    """Keys of each page's longer passages and of its headlines, which pages of one article share, and its tokens."""
+    articles, headlines, tokens = [], [], []
     for page in map(Page, sources.to_pylist()):
         furniture = _furniture(page)
         passages = (block for block in page.blocks if block.prose >= _PASSAGE_CHARS and block.role not in furniture)
         articles.append(sum(block.token for block in passages) % 2**63)
+        headlines.append(sum(block.token for block in page.blocks if block.role.tag == "h1") % 2**63)
         counts = Counter(block.token for block in page.blocks)
         texts = {block.token: block for block in page.blocks}.values()
+        slots = Counter()
+        for block in texts:
+            slots[block.role] += block.prose
         tokens.append(
-            [(r.token, r.parent and r.parent.token, False, r.count, place, 0) for place, r in enumerate(page.roles)]
-            + [(b.token, b.role.token, True, counts[b.token], place, b.prose) for place, b in enumerate(texts)]
+            [(r.token, r.parent and r.parent.token, False, r.count, n, 0, 0) for n, r in enumerate(page.roles)]
+            + [(b.token, b.role.token, True, counts[b.token], n, b.prose, slots[b.role]) for n, b in enumerate(texts)]
         )
-    return articles, tokens
+    return articles, headlines, tokens
 
 
 def _extract_batch(sources: pa.Array, templates: pa.Array) -> tuple[list[str]]:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from docklens.llm.html_blocks import Page
-from docklens.llm.html_templates import extract_main_text
+from docklens.llm.html_templates import MIN_PAGES, deduce_templates, extract_main_text
 from docklens.llm.tables import read_table
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.llm.corpora import frame, keeps_clashing_columns, prose, with_clashing_columns
@@ -91,6 +91,31 @@ def test_articles_of_several_kinds_of_sites(configure, limits):
     assert texts == ["\n".join(case[-1]) for case in cases]
 
 
+def test_rare_layouts_of_a_large_host_get_their_templates():
+    cases = [(marked_page(seed, article(seed)), seed) for seed in range(100, 600)]
+    cases += [(unmarked_page(seed, article(seed)), seed) for seed in range(1, 25)]
+    for letter in "jklmnopqrstuvwxyz":
+        for seed in range(1, 2 * MIN_PAGES, 2):
+            cases.append((unmarked_page(seed, article(seed)).replace("class=", f"class={letter}"), seed))
+    texts = extracted([(f"https://large.test/{number}", source) for number, (source, _) in enumerate(cases)])
+    assert texts == ["\n".join(article(seed)) for _, seed in cases]
+
+
+def test_copies_of_an_article_with_markup_of_its_own_are_no_layout():
+    story, quote = article(103), prose(104, 20)
+    cases = [(unmarked_page(seed, article(seed)), article(seed)) for seed in range(1, 100)]
+    for seed in range(4):
+        source = unmarked_page(seed, story).replace("<p>Thank", f"<blockquote>{quote}</blockquote><p>Thank")
+        cases.append((source, [*story, quote]))
+    assert extracted([("https://large.test/", source) for source, _ in cases]) == ["\n".join(b) for _, b in cases]
+
+
+def test_stored_templates_serve_a_later_page_with_further_roles():
+    earlier = frame([(seed, "https://site.test/", unmarked_page(seed, article(seed))) for seed in range(1, 25)], PAGES)
+    later = frame([(0, "https://site.test/", unmarked_page(31, article(31)) + "<nav>New</nav>")], PAGES)
+    assert extract_main_text(later, deduce_templates(earlier)).first().text == "\n".join(article(31))
+
+
 def test_markup_that_misleads_on_a_page_without_a_template():
     story, other, long = article(1), prose(2, 30), prose(3, 200)
     title, text = f"<h1>{story[0]}</h1>", paragraphs(story[1:])
