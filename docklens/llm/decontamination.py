@@ -9,17 +9,20 @@ the remaining windows are compared with the document byte by byte.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from docklens.llm import words as W
 from docklens.llm.frames import annotate, attach, document_key, store, text_of, unused_name
+from docklens.runtime import new_workspace
 
 WINDOW_WORDS = 10
 ITEM_BYTES_PER_PASS = 4 << 20
@@ -29,6 +32,19 @@ _BLOCK_WORDS = 3
 _LANE_WORDS = 128
 _FOUND = ("hit_words", "item_ids")
 
+# Each task's last part is seldom full and still costs a scan, so a task builds several.
+_PARTS_PER_TASK = 8
+# A stored part: the names and words of its items, and the bytes of each table's arrays.
+_ARRAYS = {"shifts": "u1", "keys": "<u8", "firsts": "<i8", "item_bounds": "<i8", "items": "<i4"}
+_PART = pa.schema(
+    {
+        "names": pa.list_(pa.string()),
+        "data": pa.binary(),
+        **dict.fromkeys(("starts", "ends", "bounds"), pa.list_(pa.int64())),
+        "tables": pa.list_(pa.struct({"length": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())})),
+    }
+)
+
 
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, pass_bytes: int = ITEM_BYTES_PER_PASS
@@ -40,22 +56,19 @@ def find_benchmark_passages(
     ``hit_words`` are the positions, from 0, of the words inside an occurrence of a window.
     ``item_ids`` are the items with such a window, as sorted strings.
 
-    The search tables travel to every task, so they are built from at most ``pass_bytes`` of items,
-    or from one larger item. A benchmark within that size takes one scan and no shuffle; a larger
-    one takes a scan for each part, with the same result.
+    Executors build the search tables and store them in the shared folder. Every scanning task holds
+    one part of them, built from at most ``pass_bytes`` of items or from one larger item. A benchmark
+    within that size takes one scan and no shuffle; a larger one a scan for each part, with the same result.
 
     Null and empty texts have no words and match nothing. Texts of any length are searched whole.
     Repeated documents each get their row; an item id counts once however often it is listed. An
     item without an id marks words but is not named in ``item_ids``.
     """
     keyed = documents.select(document_key().alias("document"), "text")
-    earlier = []
-    for items, is_last in _parts(benchmark, pass_bytes):
-        if is_last:
-            found = _search(documents, items, window)
-        else:
-            hits = _search(keyed, items, window).where(F.size("hit_words") > 0)
-            earlier.append(store(hits.select("document", *_FOUND)))
+    *others, last = _stored_parts(benchmark, window, pass_bytes)
+    hits = (_search(keyed, file).where(F.size("hit_words") > 0) for file in others)
+    earlier = [store(each.select("document", *_FOUND)) for each in hits]
+    found = _search(documents, last)
     return _merged(found, functools.reduce(DataFrame.union, earlier)) if earlier else found
 
 
@@ -65,18 +78,34 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return find_benchmark_passages(packed, benchmark, window).where(F.size("hit_words") == 0).select("row.*")
 
 
-def _parts(benchmark: DataFrame, most_bytes: int) -> Iterator[tuple[list[tuple[str | None, str]], bool]]:
-    """The items in lists of bounded size, each with whether it is the last."""
+def _stored_parts(benchmark: DataFrame, window: int, most_bytes: int) -> list[str]:
+    """A file for each part of the benchmark. Without items there is one file, which has no row."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_built_part(items, window) for items in _parts(batches, most_bytes))
+
     item_id = F.col("item_id").cast("string")
-    sized = benchmark.select(item_id, text_of(), F.octet_length(F.concat_ws(" ", item_id, text_of())) + 1)
+    size = F.octet_length(F.concat_ws(" ", item_id, text_of())) + 1
+    sized = benchmark.select(item_id, text_of().alias("text"), size.alias("size"))
+    tasks = (sized.agg(F.sum("size")).first()[0] or 0) // max(_PARTS_PER_TASK * most_bytes, 1) + 1
+    parts = (sized.repartition(tasks) if tasks > 1 else sized.coalesce(1)).mapInArrow(build, from_arrow_schema(_PART))
+    folder = new_workspace(benchmark.sparkSession, "benchmark")
+    parts.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return sorted(benchmark.sparkSession.read.schema(parts.schema).parquet(folder).inputFiles())
+
+
+def _parts(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The items in lists of bounded size."""
     items, total = [], 0
-    for name, text, size in sized.toLocalIterator():
-        if items and total + size > most_bytes:
-            yield items, False
-            items, total = [], 0
-        items.append((name, text))
-        total += size
-    yield items, True
+    for batch in batches:
+        for name, text, size in zip(*batch.to_pydict().values()):
+            if items and total + size > most_bytes:
+                yield items
+                items, total = [], 0
+            items.append((name, text))
+            total += size
+    if items:
+        yield items
 
 
 def _merged(found: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -87,7 +116,7 @@ def _merged(found: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.withColumns(united).drop(before)
 
 
-def _search(documents: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
+def _built_part(items: list[tuple[str | None, str]], window: int) -> pa.RecordBatch:
     names = sorted({name for name, _ in items if name is not None})
     rank = {name: number for number, name in enumerate(names)}
     item_ranks = np.array([rank.get(name, -1) for name, _ in items], np.int32)
@@ -99,9 +128,40 @@ def _search(documents: DataFrame, items: list[tuple[str | None, str]], window: i
     for length in np.unique(lengths[lengths > 0]).tolist():
         item, first = W.run_starts(words.bounds, length)
         fitting = lengths[item] == length
-        tables.append(_WindowTable.build(hashes, first[fitting], item_ranks[item[fitting]], length))
+        table = _WindowTable.build(hashes, first[fitting], item_ranks[item[fitting]], length)
+        arrays = {name: getattr(table, name).astype(kind).tobytes() for name, kind in _ARRAYS.items()}
+        tables.append({"length": length, **arrays})
+    return pa.RecordBatch.from_pylist([{"names": names, **vars(words), "tables": tables}], _PART)
+
+
+def _loaded_part(stored: pa.Table) -> tuple[list[_WindowTable], W.Spans, pa.Array]:
+    part = stored if len(stored) else _built_part([], WINDOW_WORDS)
+    tables = [
+        _WindowTable(table["length"], **{name: np.frombuffer(table[name], kind) for name, kind in _ARRAYS.items()})
+        for table in part["tables"][0].as_py()
+    ]
+    spans = (part[name][0].values.to_numpy() for name in ("starts", "ends", "bounds"))
+    return tables, W.Spans(part["data"][0].as_py(), *spans), part["names"][0].values
+
+
+def _reader(spark: SparkSession, file: str) -> Callable[[], pa.Table]:
+    """How a task gets a stored part. From a file system that only Spark can open, the part travels with the job."""
+    try:
+        pq.read_metadata(file)
+    except (OSError, pa.ArrowException):
+        stored = spark.read.parquet(file).toArrow()
+        return lambda: stored
+    return lambda: pq.ParquetFile(file).read(use_threads=False)
+
+
+def _search(documents: DataFrame, file: str) -> DataFrame:
+    read, part = _reader(documents.sparkSession, file), []
+
+    def kernel(texts: pa.Array) -> tuple:
+        if not part:
+            part.extend(_loaded_part(read()))
+        return _search_batch(*part, texts)
 
-    kernel = functools.partial(_search_batch, tables, words, pa.array(names, pa.string()))
     return annotate(documents, kernel, "n_words bigint, hit_words array<int>, item_ids array<string>", text_of())
 
 

@@ -51,6 +51,20 @@ def test_search_equals_brute_force_over_a_tiny_vocabulary(window, pass_bytes):
     ]
 
 
+def test_the_benchmark_stays_on_the_executors(spark, monkeypatch):
+    for method in ("toLocalIterator", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(spark.range(0)), method, lambda *_: pytest.fail("a table was fetched"))
+    items = [(1, TWELVE), (2, "red green"), (3, "blue")]
+    assert found([f"Blue, red, {TWELVE}"], items, pass_bytes=8) == [(14, [0, *range(2, 14)], ["1", "3"])]
+
+
+def test_a_shared_folder_that_only_spark_can_open(configure, tmp_path):
+    configure("fs.viewfs.mounttable.parts.link./shared", tmp_path.as_uri())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("docklens.runtime.shared_folder", lambda _: "viewfs://parts/shared")
+        assert found([TWELVE], [(1, TWELVE)]) == [(12, list(range(12)), ["1"])]
+
+
 def test_ten_words_are_a_hit_and_nine_are_none():
     ten = "x ONE, two;three four five six seven eight nine\nten x"
     nine = "one two three four five six seven eight nine x"
