@@ -2,13 +2,16 @@
 
 import pytest
 
+from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
-from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
+from docklens.plans.marts import build_fact
+from docklens.plans.models import hourly_fact
+from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
 from docklens.streaming import marts
 from docklens.streaming.queries import LATENESS
 from docklens.streaming.runner import Inbox, large_state
-from tests.builders import at, poll, status_rows, values
+from tests.builders import at, frame, poll, status_rows, values
 
 
 @pytest.fixture
@@ -60,3 +63,25 @@ def test_open_windows_lie_on_disk_and_are_published_with_one_shuffle(spark, stor
     assert shuffles["fct_station_status_hourly"] == 1
     assert "RocksDB" in (tmp_path / "stream/checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == before
+
+
+def test_the_stored_fact_takes_one_shuffle(storage, status, shuffles):
+    build_fact(storage, status)
+    assert shuffles["fct_station_status_hourly"] == 1
+    assert values(storage.fact.read()) == values(hourly_fact(status))
+
+
+def test_values_that_only_share_a_hash_are_unique(monkeypatch):
+    monkeypatch.setattr(assertions.F, "xxhash64", assertions.F.length)
+    rows = frame("k string", [("a",), ("b",), ("cc",), ("cc",), (None,), (None,)])
+    assert values(assertions.count_failures(rows, [assertions.Unique("k")])) == [("k", "unique", 6, 1)]
+
+
+def test_a_write_sorts_small_splits_and_restores_the_session(spark, storage, tmp_path, configure):
+    spark.range(32, numPartitions=32).write.parquet(str(tmp_path / "source"))
+    configure("spark.sql.files.minPartitionNum", "1")
+    configure(SPLIT_BYTES.key, "10000")
+    before, table = spark.conf.getAll, storage.table("warehouse", "copy", ("id",))
+    table.replace(spark.read.parquet(str(tmp_path / "source")))
+    assert len(table.read().inputFiles()) == 32
+    assert spark.conf.getAll == before
