@@ -7,12 +7,13 @@ state that grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from docklens.functions.clock import day_of
 from docklens.operators.normalize import normalize_text
+from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.ingest import decoding
 from docklens.runtime import cached, side_by_side
 from docklens.sources.documents import open_documents, set_aside, staged_records
@@ -44,17 +45,31 @@ def drop_copies(status: DataFrame, target: DailyTable) -> DataStreamWriter:
     """Append each ``record_id`` once, whenever its copies arrive."""
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        _append_unseen(target, batch.distinct(), "record_id", _extent(batch, "record_id"))
+        rows = batch.withColumn("_stored", F.lit(False))
+        stored = _stored_within(target, "record_id", _extent(batch, "record_id"))
+        if stored is not None:
+            seen = stored.select("record_id", "station_id", "fetched_at", F.lit(True).alias("_stored"))
+            rows = rows.unionByName(seen, allowMissingColumns=True)
+        rows = dealt_by_day(rows, "station_id", "fetched_at").distinct()
+        rows = rows.withColumn("_stored", F.max("_stored").over(Window.partitionBy("record_id", SHARE)))
+        target.append(rows.where(~F.col("_stored")).drop("_stored", SHARE))
 
     return status.writeStream.foreachBatch(load)
 
 
 def _append_unseen(target: DailyTable, rows: DataFrame, identity: str, extent: list[Row]) -> None:
-    days = [each.day for each in extent]
-    if days and target.exists():
-        in_range = F.col(identity).between(min(each.lowest for each in extent), max(each.highest for each in extent))
-        rows = rows.join(target.read_partitions(days).where(in_range).select(identity), identity, "left_anti")
-    target.append(target.gathered(rows, days))
+    stored = _stored_within(target, identity, extent)
+    if stored is not None:
+        rows = rows.join(stored.select(identity), identity, "left_anti")
+    target.append(target.gathered(rows, [each.day for each in extent]))
+
+
+def _stored_within(target: DailyTable, identity: str, extent: list[Row]) -> DataFrame | None:
+    """The stored rows of which a batch may hold copies; None for an empty batch or an absent table."""
+    if not extent or not target.exists():
+        return None
+    in_range = F.col(identity).between(min(each.lowest for each in extent), max(each.highest for each in extent))
+    return target.read_partitions([each.day for each in extent]).where(in_range)
 
 
 def _extent(batch: DataFrame, identity: str) -> list[Row]:

@@ -8,7 +8,7 @@ from docklens.plans.marts import build_fact
 from docklens.plans.models import hourly_fact
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
-from docklens.streaming import marts
+from docklens.streaming import loads, marts
 from docklens.streaming.queries import LATENESS
 from docklens.streaming.runner import Inbox, large_state
 from tests.builders import at, frame, poll, status_rows, values
@@ -85,3 +85,12 @@ def test_a_write_sorts_small_splits_and_restores_the_session(spark, storage, tmp
     table.replace(spark.read.parquet(str(tmp_path / "source")))
     assert len(table.read().inputFiles()) == 32
     assert spark.conf.getAll == before
+
+
+def test_copies_are_dropped_with_one_shuffle(storage, status, tmp_path, shuffles):
+    stream = Inbox(lambda rows: loads.drop_copies(rows, storage.status), str(tmp_path / "stream"))
+    status = status.union(status_rows(*(poll(at("01:00", day)) for day in range(2, 6))))
+    stream.deliver(status.where("record_id % 7 = 0"))
+    stream.deliver(status.union(status.where("record_id % 5 = 0")))
+    assert shuffles["raw_station_status"] == 1
+    assert values(storage.status.read()) == values(status)
