@@ -4,7 +4,7 @@ import pytest
 
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
-from docklens.plans.marts import build_fact
+from docklens.plans.marts import build_fact, refresh_fact
 from docklens.plans.models import hourly_fact
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
@@ -94,3 +94,12 @@ def test_copies_are_dropped_with_one_shuffle(storage, status, tmp_path, shuffles
     stream.deliver(status.union(status.where("record_id % 5 = 0")))
     assert shuffles["raw_station_status"] == 1
     assert values(storage.status.read()) == values(status)
+
+
+def test_a_refresh_compares_old_and_new_hours_in_one_shuffle(storage, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept, gone = poll(at("01:00")), poll(at("04:00"))
+    build_fact(storage, status_rows(kept, gone, poll(at("02:00"), bikes=None)))
+    repaired = refresh_fact(storage, status_rows(kept, poll(at("02:00"), bikes=2), poll(at("03:00"), bikes=3)))
+    assert shuffles_in(repaired) == 1
+    assert values(repaired, "change_type", "old_bikes", "new_bikes") == [("added", None, 3), ("changed", None, 2)]
