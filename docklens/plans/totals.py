@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import hour_number, hour_start, instant
 from docklens.functions.occupancy import station_hour_key
+from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.models import FACT_COLUMNS, HOUR_KEY
 from docklens.sources.folders import Folder
 from docklens.sources.tables import DailyTable, PartitionedTable
@@ -29,6 +30,7 @@ def fold_batch(
     additions: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     period: Column,
+    laid_out: bool = False,
 ) -> None:
     """Merge a numbered batch into a table exactly once, rewriting only the partitions that it touches.
 
@@ -38,10 +40,12 @@ def fold_batch(
     ``combine`` gets stored rows and additions together, in the additions' columns plus
     ``last_batch``. It must keep each row in its period and keep the largest ``last_batch``. A
     partition is swapped as a whole, so one that already shows this batch is skipped on a retry.
+    ``laid_out`` says that ``combine`` leaves its rows grouped by partition, so they are not gathered.
     """
     additions = additions.withColumn("last_batch", F.lit(batch_no).cast("bigint"))
     if not table.exists():
-        table.replace_partitions(table.gathered(combine(additions)))
+        merged = combine(additions)
+        table.replace_partitions(merged if laid_out else table.gathered(merged))
         return
     touched = dict(additions.select(period, table.partition().cast("string")).distinct().collect())
     done = _partitions_with_batch(table, set(touched.values()), batch_no)
@@ -51,15 +55,18 @@ def fold_batch(
     is_due = period.isin([value for value, partition in touched.items() if partition in due])
     stored = table.read_partitions(due)
     merged = combine(additions.where(is_due).unionByName(stored.where(is_due).select(*additions.columns)))
-    table.replace_partitions(table.gathered(merged, due).unionByName(stored.where(~is_due)))
+    table.replace_partitions((merged if laid_out else table.gathered(merged, due)).unionByName(stored.where(~is_due)))
 
 
 def fold_status(
     table: DailyTable, batch_no: int, status: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda hours: hours
 ) -> None:
-    """Fold a batch of status rows into the totals of their hours. ``finish`` derives further columns from those."""
-    totals = as_hour_totals(status, batch_no)
-    fold_batch(table, batch_no, totals, lambda rows: finish(combine_hour_totals(rows)), hour_number("hour_ts"))
+    """Fold a batch of status rows into the totals of their hours.
+
+    ``finish`` derives further columns from those. It gets them laid out by day, and must leave them so.
+    """
+    totals, hour = as_hour_totals(status, batch_no), hour_number("hour_ts")
+    fold_batch(table, batch_no, totals, lambda rows: finish(combine_hour_totals(rows)), hour, laid_out=True)
 
 
 def _partitions_with_batch(table: PartitionedTable, partitions: set[str], batch_no: int) -> set[str]:
@@ -88,7 +95,8 @@ def as_hour_totals(status: DataFrame, batch_no: int) -> DataFrame:
 
 def combine_hour_totals(totals: DataFrame) -> DataFrame:
     """One row per station-hour: the hourly fact's columns, followed by the totals behind them."""
-    combined = totals.groupBy("station_id", "hour_ts").agg(
+    dealt = dealt_by_day(totals, "station_id", "hour_ts")
+    combined = dealt.groupBy(SHARE, "station_id", "hour_ts").agg(
         *(F.sum(name).alias(name) for name in _SUMMED),
         F.max("last_reported_ts").alias("last_reported_ts"),
         F.min("first_batch").alias("first_batch"),

@@ -5,13 +5,13 @@ import pytest
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.marts import build_fact, refresh_fact
-from docklens.plans.models import hourly_fact
+from docklens.plans.models import REPORT_COLUMNS, hourly_fact, station_report
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
 from docklens.streaming import loads, marts
 from docklens.streaming.queries import LATENESS
 from docklens.streaming.runner import Inbox, large_state
-from tests.builders import at, frame, poll, status_rows, values
+from tests.builders import at, frame, info_rows, listing, poll, status_rows, values
 
 
 @pytest.fixture
@@ -103,3 +103,11 @@ def test_a_refresh_compares_old_and_new_hours_in_one_shuffle(storage, configure)
     repaired = refresh_fact(storage, status_rows(kept, poll(at("02:00"), bikes=2), poll(at("03:00"), bikes=3)))
     assert shuffles_in(repaired) == 1
     assert values(repaired, "change_type", "old_bikes", "new_bikes") == [("added", None, 3), ("changed", None, 2)]
+
+
+def test_the_live_report_takes_one_shuffle_for_a_batch(storage, status, tmp_path, shuffles, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    live, dimension = storage.hour_table("marts", "live"), info_rows(listing("a"))
+    Inbox(lambda rows: marts.maintain_report(rows, lambda: dimension, live), str(tmp_path / "stream")).deliver(status)
+    assert shuffles["live"] == 1
+    assert values(live.read(), *REPORT_COLUMNS) == values(station_report(hourly_fact(status), dimension))
