@@ -19,7 +19,15 @@ from docklens.plans.gate import GateReport, check_models, gate_log
 from docklens.plans.hourly import Step, run_hourly
 from docklens.plans.ingest import stage_info, stage_status
 from docklens.plans.loads import Mode, load_table
-from docklens.plans.marts import Reprocess, Sources, build_dimension, build_fact, build_marts, refresh_fact
+from docklens.plans.marts import (
+    Reprocess,
+    Sources,
+    build_dimension,
+    build_fact,
+    build_marts,
+    build_report_directly,
+    refresh_fact,
+)
 from docklens.plans.models import FACT_COLUMNS, STATION_COLUMNS, hourly_fact, station_dimension, station_report
 from docklens.plans.replay import FIRST_LANDING_RUN, FIRST_RUN_LATE_DAYS, STAGING_RUNS, staging_runs
 from docklens.plans.storage import INFO_TABLE, STATUS_TABLE, Storage
@@ -207,8 +215,7 @@ def fct_station_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def rpt_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station report, built in full: each station-hour with its occupancy, health class and map colour."""
     table = Storage.scratch(spark).report
-    fact, dimension = hourly_fact(read_status(spark, data_dir)), station_dimension(read_info(spark, data_dir))
-    table.replace(table.gathered(station_report(fact, dimension)))
+    build_report_directly(table, Sources(read_info(spark, data_dir), read_status(spark, data_dir)))
     return table.read()
 
 

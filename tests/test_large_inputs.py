@@ -5,7 +5,8 @@ import pytest
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.marts import build_fact, refresh_fact
-from docklens.plans.models import REPORT_COLUMNS, hourly_fact, station_report
+from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report, station_report
+from docklens.plans.queries import rpt_station_metrics
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
 from docklens.streaming import loads, marts
@@ -111,3 +112,18 @@ def test_the_live_report_takes_one_shuffle_for_a_batch(storage, status, tmp_path
     Inbox(lambda rows: marts.maintain_report(rows, lambda: dimension, live), str(tmp_path / "stream")).deliver(status)
     assert shuffles["live"] == 1
     assert values(live.read(), *REPORT_COLUMNS) == values(station_report(hourly_fact(status), dimension))
+
+
+@pytest.fixture
+def folder(status, tmp_path, configure):
+    """A data folder whose listing Spark would not broadcast of its own accord."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    status.write.parquet(str(tmp_path / "raw_station_status.parquet"))
+    info_rows(listing("a"), listing("b", capacity=20)).write.parquet(str(tmp_path / "raw_station_info.parquet"))
+    return str(tmp_path)
+
+
+def test_a_full_report_shuffles_status_and_listings_once_each(spark, folder, shuffles):
+    report = rpt_station_metrics(spark, folder)
+    assert shuffles["rpt_station_metrics"] == 2
+    assert values(report) == values(regional_report(spark, folder), *REPORT_COLUMNS)
