@@ -11,6 +11,7 @@ from docklens.functions.occupancy import health_class, is_rated, percent_of_capa
 from docklens.operators.assertions import AcceptedValues
 from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import lower_medians
+from docklens.operators.skew import broadcast_if_small
 from docklens.plans.models import load_order, readings
 from docklens.runtime import cut_lineage, side_by_side
 from docklens.sources.tables import DailyTable, Table
@@ -55,18 +56,20 @@ def _rejection_reason() -> Column:
 
 
 def reconcile(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The stations and days that have staged rows which never reached the warehouse."""
+    """The stations and days that have staged rows which never reached the warehouse.
+
+    Only ids are shuffled to find those rows. While they are few, the staged rows are counted where they lie.
+    """
     identity = load_order(staged)
-    records = staged.groupBy(*identity, "station_id", "fetched_at").agg(F.count("*").alias("copies"))
-    loaded = warehouse.select(*identity).distinct().withColumn("loaded", F.lit(True))
-    missing = F.col("loaded").isNull()
+    lost = staged.select(*identity).join(warehouse.select(*identity), identity, "left_anti").distinct()
+    missing = F.col("lost").isNotNull() | any_of(F.col(name).isNull() for name in identity)
     return (
-        records.join(loaded, identity, "left")
+        staged.join(broadcast_if_small(lost).withColumn("lost", F.lit(True)), identity, "left")
         .groupBy("station_id", day_of("fetched_at").alias("fetch_date"))
         .agg(
-            F.sum("copies").alias("staged_rows"),
-            sum_or_zero(F.when(~missing, F.col("copies"))).alias("warehouse_rows"),
-            sum_or_zero(F.when(missing, F.col("copies"))).alias("missing_rows"),
+            F.count("*").alias("staged_rows"),
+            F.count_if(~missing).alias("warehouse_rows"),
+            F.count_if(missing).alias("missing_rows"),
             F.min(F.when(missing, F.col("fetched_at"))).alias("first_missing_at"),
             F.max(F.when(missing, F.col("fetched_at"))).alias("last_missing_at"),
         )

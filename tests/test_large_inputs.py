@@ -7,6 +7,7 @@ from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.marts import build_fact, refresh_fact
 from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report, station_report
 from docklens.plans.queries import rpt_station_metrics
+from docklens.quality.audits import reconcile
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
 from docklens.streaming import loads, marts
@@ -127,3 +128,11 @@ def test_a_full_report_shuffles_status_and_listings_once_each(spark, folder, shu
     report = rpt_station_metrics(spark, folder)
     assert shuffles["rpt_station_metrics"] == 2
     assert values(report) == values(regional_report(spark, folder), *REPORT_COLUMNS)
+
+
+def test_reconciling_shuffles_no_staged_row_but_its_totals(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loaded, lost, unnumbered = poll(at("01:00")), poll(at("02:00")), poll(at("03:00"), record_id=None)
+    gaps = reconcile(status_rows(loaded, loaded, lost, lost, unnumbered), status_rows(loaded, loaded, unnumbered))
+    assert shuffles_in(gaps) == 1
+    assert values(gaps) == [("1", at("00:00").date(), 5, 2, 3, at("02:00"), at("03:00"))]
