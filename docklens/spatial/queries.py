@@ -16,7 +16,7 @@ def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each critical station-hour, whether riders find a bike or a free dock within 500 m."""
-    return walking.alternatives(regional_report(spark, data_dir))
+    return walking.alternatives(regional_report(spark, data_dir, by_day=True))
 
 
 def walkable_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:

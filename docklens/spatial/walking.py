@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import hour_from_number, hour_number
+from docklens.functions.clock import HOURS_PER_DAY, day_of, hour_from_number, hour_number
 from docklens.functions.columns import sum_or_zero
 from docklens.functions.geo import AXES, cube, distance_m, is_located, position_m
 from docklens.functions.occupancy import EMPTY, NORMAL, has_status, is_rated
@@ -39,15 +39,28 @@ def neighbour_pairs(dimension: DataFrame, radius_m: float = WALK_M) -> DataFrame
 
 
 def alternatives(report: DataFrame, radius_m: float = WALK_M) -> DataFrame:
-    """For each critical station-hour, the stations in reach and those among them in a different state."""
-    rated = report.where(is_rated() & is_located())
-    spot = ["hour_ts", "lat", "lon", "station_status"]
-    critical = rated.where(~has_status(NORMAL)).select("station_id", *spot)
-    spots = rated.groupBy(*spot).agg(F.count("*").alias("stations"))
+    """For each critical station-hour, the stations in reach and those among them in a different state.
+
+    The distance join is made once for a day. A row stands for all the hours that its station spent in
+    one state, with a bit for each, and a spot has its number of stations for every hour.
+    """
+    spot = ["day", "lat", "lon", "station_status"]
+    days = cut_lineage(
+        report.where(is_rated() & is_located())
+        .withColumn("day", F.unix_date(day_of("hour_ts")))
+        .groupBy("station_id", *spot)
+        .agg(F.expr("bit_or(shiftleft(1, hour(hour_ts)))").alias("hours"))
+    )
+    hours = range(HOURS_PER_DAY)
+    spots = days.groupBy(*spot).agg(F.array(*(F.sum(F.getbit("hours", F.lit(hour))) for hour in hours)).alias("counts"))
     differs = F.col("other_station_status") != F.col("station_status")
+    hour_ts = hour_from_number(F.col("day") * HOURS_PER_DAY + F.col("hour")).alias("hour_ts")
     return (
-        join_within(critical, spots, radius_m, on=["hour_ts"])
-        .groupBy("station_id", "hour_ts", "station_status")
+        join_within(days.where(~has_status(NORMAL)), spots, radius_m, on=["day"])
+        .withColumn("hour", F.explode(F.lit(list(hours))))
+        .withColumn("other_stations", F.get("other_counts", "hour"))
+        .where("getbit(hours, hour) = 1 AND other_stations > 0")
+        .groupBy("station_id", hour_ts, "station_status")
         .agg(
             (F.sum("other_stations") - 1).alias("neighbours"),
             sum_or_zero(F.when(differs, F.col("other_stations"))).alias("alternatives"),

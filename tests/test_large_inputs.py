@@ -10,10 +10,11 @@ from docklens.plans.queries import rpt_station_metrics
 from docklens.quality.audits import reconcile
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.tables import Table
+from docklens.spatial import walking
 from docklens.streaming import loads, marts
 from docklens.streaming.queries import LATENESS
 from docklens.streaming.runner import Inbox, large_state
-from tests.builders import at, frame, info_rows, listing, poll, status_rows, values
+from tests.builders import at, frame, info_rows, listing, poll, report_of, status_rows, values
 
 
 @pytest.fixture
@@ -136,3 +137,24 @@ def test_reconciling_shuffles_no_staged_row_but_its_totals(configure):
     gaps = reconcile(status_rows(loaded, loaded, lost, lost, unnumbered), status_rows(loaded, loaded, unnumbered))
     assert shuffles_in(gaps) == 1
     assert values(gaps) == [("1", at("00:00").date(), 5, 2, 3, at("02:00"), at("03:00"))]
+
+
+def test_alternatives_are_sought_once_a_day_and_counted_hour_by_hour(monkeypatch):
+    seekers, join_within = [], walking.join_within
+
+    def counting(points, *arguments, **options):
+        seekers.append(points.count())
+        return join_within(points, *arguments, **options)
+
+    monkeypatch.setattr(walking, "join_within", counting)
+    times = [at("00:00"), at("05:00"), at("23:00")]
+    polls = [poll(time, docks=10, station="a") for time in times]
+    polls += [poll(times[0], docks=5, station="b"), poll(times[2], docks=10, station="b")]
+    found = walking.alternatives(report_of([listing("a"), listing("b")], polls))
+    assert seekers == [2]
+    assert values(found, "station_id", "hour_ts", "neighbours", "alternatives") == [
+        ("a", times[0], 1, 1),
+        ("a", times[1], 0, 0),
+        ("a", times[2], 1, 0),
+        ("b", times[2], 1, 0),
+    ]
