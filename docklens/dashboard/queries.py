@@ -12,10 +12,11 @@ from docklens.dashboard import panels, serving
 from docklens.dashboard.panels import Box, read_selection
 from docklens.dashboard.stored import as_one_table, dashboard_panels
 from docklens.functions.occupancy import EMPTY, FULL
+from docklens.plans.marts import Sources, build_report_directly
 from docklens.plans.models import hourly_fact, regional_report
 from docklens.plans.storage import Storage
 from docklens.runtime import side_by_side
-from docklens.sources.datasets import read_status
+from docklens.sources.datasets import read_info, read_status
 
 # The view in which the map opens, and the most points that it draws.
 HOME_VIEW = Box(south=45.99, north=46.05, west=-30.01, east=-29.40)
@@ -67,7 +68,7 @@ def dash_map_viewport(
 def dashboard_from_stored_report(spark: SparkSession, data_dir: str, past_hour: datetime = PAST_HOUR) -> DataFrame:
     """All panels from the stored report: for the latest hour, for its full stations, and for a past hour zoomed in."""
     report = Storage.scratch(spark).report
-    report.replace(report.gathered(regional_report(spark, data_dir).drop("region_id")))
+    build_report_directly(report, Sources(read_info(spark, data_dir), read_status(spark, data_dir)))
     requests = [{}, {"status": FULL}, {"hour": past_hour, "box": HOME_VIEW, "limit": POINTS_PER_VIEW}]
     answers = side_by_side(spark, *(functools.partial(dashboard_panels, report, **request) for request in requests))
     numbered = (as_one_table(each).select(F.lit(no).alias("request_no"), "*") for no, each in enumerate(answers, 1))

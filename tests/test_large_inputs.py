@@ -2,6 +2,7 @@
 
 import pytest
 
+from docklens.dashboard.queries import dashboard_from_stored_report
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.marts import build_fact, refresh_fact
@@ -158,3 +159,8 @@ def test_alternatives_are_sought_once_a_day_and_counted_hour_by_hour(monkeypatch
         ("a", times[2], 1, 0),
         ("b", times[2], 1, 0),
     ]
+
+
+def test_the_dashboards_report_shuffles_status_and_listings_once_each(spark, folder, shuffles):
+    dashboard_from_stored_report(spark, folder)
+    assert shuffles["rpt_station_metrics"] == 2
