@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from docklens.functions.clock import HOURS_PER_DAY, day_of, hour_number, hour_start, hours
 from docklens.functions.json_values import parse_fields, parse_whole, text_value
 from docklens.functions.occupancy import EMPTY, FULL, has_status, is_rated
-from docklens.operators.lookup import join_lookup
 from docklens.operators.ranking import top_per_group
+from docklens.operators.shares import SHARE, dealt_by_day
+from docklens.operators.skew import broadcast_if_small
 from docklens.plans.models import with_regions
-from docklens.runtime import cut_lineage
 
 ALL = "All"
 _HOURS_PER_WEEK = 7 * HOURS_PER_DAY
@@ -114,21 +114,25 @@ def status_transitions(report: DataFrame) -> DataFrame:
 def fleet_by_vehicle_type(status: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per region, hour and vehicle type: the stations that offer it, their vehicles, and those that have none.
 
-    The same few JSON texts recur over millions of rows. One scan counts them by station and hour,
-    and each distinct text is then parsed once.
+    The same few JSON texts recur over millions of rows. The rows are shuffled once, and a task then
+    parses each of its distinct texts once. They all begin alike, so a hash goes first when they are sorted.
     """
-    hour = hour_start("fetched_at").alias("hour_ts")
-    polls = cut_lineage(status.groupBy("station_id", hour, "vehicle_types_available").agg(F.count("*").alias("polls")))
-    texts = polls.select("vehicle_types_available").distinct().withColumn("items", _vehicle_counts())
+    text = "vehicle_types_available"
+    rows = status.select("station_id", hour_start("fetched_at").alias("hour_ts"), text)
     per_station = (
-        join_lookup(polls, texts, "vehicle_types_available", salt_by="station_id")
-        .select("station_id", "hour_ts", "polls", F.inline_outer("items"))
+        dealt_by_day(rows, "station_id", "hour_ts")
+        .groupBy(SHARE, "station_id", "hour_ts", text)
+        .agg(F.count("*").alias("polls"))
+        .groupBy(F.hash(text), text, SHARE)
+        .agg(F.collect_list(F.struct("station_id", "hour_ts", "polls")).alias("uses"))
+        .select(SHARE, "uses", F.inline_outer(_vehicle_counts()))
         .dropna()
-        .groupBy("station_id", "hour_ts", "vehicle_type_id")
+        .select(SHARE, "vehicle_type_id", "count", F.inline("uses"))
+        .groupBy(SHARE, "station_id", "hour_ts", "vehicle_type_id")
         .agg((F.sum(F.col("count").cast("double") * F.col("polls")) / F.sum("polls")).alias("vehicles"))
     )
     return (
-        with_regions(per_station, dimension)
+        with_regions(per_station, broadcast_if_small(dimension.select("station_id", "region_id")))
         .groupBy("region_id", "hour_ts", "vehicle_type_id")
         .agg(
             F.count("*").alias("stations"),

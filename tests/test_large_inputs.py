@@ -2,6 +2,7 @@
 
 import pytest
 
+from docklens.analytics.network import fleet_by_vehicle_type
 from docklens.dashboard.queries import dashboard_from_stored_report
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
@@ -164,3 +165,11 @@ def test_alternatives_are_sought_once_a_day_and_counted_hour_by_hour(monkeypatch
 def test_the_dashboards_report_shuffles_status_and_listings_once_each(spark, folder, shuffles):
     dashboard_from_stored_report(spark, folder)
     assert shuffles["rpt_station_metrics"] == 2
+
+
+def test_vehicle_counts_are_shuffled_once_before_their_regional_totals(status, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    status = status.fillna({"vehicle_types_available": '[{"vehicle_type_id": "classic", "count": 2}]'})
+    fleet = fleet_by_vehicle_type(status, info_rows(listing("flood", region_id="north")))
+    assert shuffles_in(fleet) == 2
+    assert values(fleet, "region_id", "stations", "vehicles") == [("", 10, 20)] * 24 + [("north", 1, 2)] * 24
