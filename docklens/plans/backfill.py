@@ -64,5 +64,5 @@ def backfill(storage: Storage, days: Days) -> GateReport:
 
 def backfill_fact(storage: Storage, status: DataFrame, days: Days) -> None:
     """Aggregate some days of the stored fact again from all their status rows; other days are not touched."""
-    hours = hourly_fact(days.rows_for(storage.fact, status, "fetched_at"))
-    storage.fact.replace_partitions(storage.fact.gathered(hours, days.partitions()))
+    hours = hourly_fact(days.rows_for(storage.fact, status, "fetched_at"), by_day=True)
+    storage.fact.replace_partitions(hours)

@@ -6,6 +6,7 @@ from docklens.analytics.network import fleet_by_vehicle_type
 from docklens.dashboard.queries import dashboard_from_stored_report
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
+from docklens.plans.backfill import Days, backfill_fact
 from docklens.plans.marts import build_fact, refresh_fact
 from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report, station_report
 from docklens.plans.queries import rpt_station_metrics
@@ -173,3 +174,10 @@ def test_vehicle_counts_are_shuffled_once_before_their_regional_totals(status, c
     fleet = fleet_by_vehicle_type(status, info_rows(listing("flood", region_id="north")))
     assert shuffles_in(fleet) == 2
     assert values(fleet, "region_id", "stations", "vehicles") == [("", 10, 20)] * 24 + [("north", 1, 2)] * 24
+
+
+def test_a_backfill_of_many_days_takes_one_shuffle(storage, status, shuffles):
+    build_fact(storage, status.where("station_id = 'a'"))
+    backfill_fact(storage, status, Days(at("00:00").date(), at("00:00", day=9).date()))
+    assert shuffles["fct_station_status_hourly"] == 1
+    assert values(storage.fact.read()) == values(hourly_fact(status))
