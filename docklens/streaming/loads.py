@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from docklens.functions.clock import day_of
 from docklens.operators.normalize import normalize_text
 from docklens.operators.shares import SHARE, dealt_by_day
+from docklens.operators.skew import broadcast_if_small
 from docklens.plans.ingest import decoding
 from docklens.runtime import cached, side_by_side
 from docklens.sources.documents import open_documents, set_aside, staged_records
@@ -60,7 +61,7 @@ def drop_copies(status: DataFrame, target: DailyTable) -> DataStreamWriter:
 def _append_unseen(target: DailyTable, rows: DataFrame, identity: str, extent: list[Row]) -> None:
     stored = _stored_within(target, identity, extent)
     if stored is not None:
-        rows = rows.join(stored.select(identity), identity, "left_anti")
+        rows = rows.join(broadcast_if_small(stored.select(identity).distinct()), identity, "left_anti")
     target.append(target.gathered(rows, [each.day for each in extent]))
 
 

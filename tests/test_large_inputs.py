@@ -12,12 +12,25 @@ from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report,
 from docklens.plans.queries import rpt_station_metrics
 from docklens.quality.audits import reconcile
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
+from docklens.sources.polls import BODY_BYTES, Polls
 from docklens.sources.tables import Table
 from docklens.spatial import walking
 from docklens.streaming import loads, marts
 from docklens.streaming.queries import LATENESS
 from docklens.streaming.runner import Inbox, large_state
-from tests.builders import at, frame, info_rows, listing, poll, report_of, status_rows, values
+from tests.builders import (
+    at,
+    body,
+    document,
+    documents,
+    frame,
+    info_rows,
+    listing,
+    poll,
+    report_of,
+    status_rows,
+    values,
+)
 
 
 @pytest.fixture
@@ -181,3 +194,22 @@ def test_a_backfill_of_many_days_takes_one_shuffle(storage, status, shuffles):
     backfill_fact(storage, status, Days(at("00:00").date(), at("00:00", day=9).date()))
     assert shuffles["fct_station_status_hourly"] == 1
     assert values(storage.fact.read()) == values(hourly_fact(status))
+
+
+def test_the_tasks_that_decode_documents_grow_with_their_bodies(configure):
+    content = body({"station_id": "a"})
+    landed = documents(*(document(poll_id, at("01:00"), content) for poll_id in range(300)))
+    configure(BODY_BYTES.key, str(2 * len(content)))
+    chosen = Polls(landed).documents()
+    assert chosen.rdd.getNumPartitions() == 150
+    assert values(chosen, "poll_id") == list(range(300))
+
+
+def test_records_are_not_shuffled_to_find_the_polls_that_were_loaded_before(storage, shuffles, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = "poll_id bigint, station_id string, fetched_at timestamp_ntz"
+    records = frame(columns, [(1, "a", at("01:00")), (1, "b", at("01:00")), (2, "a", at("02:00"))])
+    storage.status.append(records.where("poll_id = 1"))
+    loads._append_unseen(storage.status, records, "poll_id", loads._extent(records, "poll_id"))
+    assert shuffles["raw_station_status"] == 0
+    assert values(storage.status.read()) == values(records)
