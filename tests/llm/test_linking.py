@@ -2,11 +2,13 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from docklens.llm.alignment import allowed_edits, within_distance
+from docklens.llm import linking
+from docklens.llm.alignment import allowed_edits, is_similar, may_be_similar, within_distance
 from docklens.llm.frames import store
 from docklens.llm.linking import SLICE_BYTES, link_within_groups
 from docklens.session import ROWS_PER_TASK
@@ -51,3 +53,28 @@ def test_no_link_is_lost_however_small_the_tasks(configure, limits):
         (one, other) for one, other in pairs if groups[one] & groups[other] and abs(spots[one] - spots[other]) <= 2
     ]
     assert smallest_connected(spots, labels.collect()) == smallest_connected(spots, links)
+
+
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 0.9, 1])
+def test_aligning_many_pairs_together_equals_aligning_each(similarity):
+    draw, pairs = random.Random(2), []
+    for size in [*range(400)] * 4:
+        text = draw.choices("abé😀", k=size)
+        edited = list(text)
+        for _ in range(draw.randint(0, 2 * allowed_edits(size, similarity) + 1)):
+            place = draw.randint(0, len(edited))
+            edited[place : place + draw.randint(0, 1)] = draw.choices("abé", k=draw.randint(0, 2))
+        pairs.append(sorted(("".join(text), "".join(edited)), key=len, reverse=True))
+    expected = [allowed_edits(len(pair[0]), similarity) >= 64 or is_similar(*pair, similarity) for pair in pairs]
+    in_reach = [len(one) - len(other) <= allowed_edits(len(one), similarity) for one, other in pairs]
+    assert may_be_similar(*zip(*pairs), similarity).tolist() == np.logical_and(expected, in_reach).tolist()
+
+
+def test_texts_that_only_share_their_grams_are_not_aligned_one_by_one(monkeypatch):
+    draw, aligned = random.Random(3), []
+    texts = ["".join(draw.choices("abc", k=100)) for _ in range(200)]
+    texts[-1] = texts[0][10:] + "d" * 10
+    monkeypatch.setattr(linking, "is_similar", lambda *pair: aligned.append(pair) or is_similar(*pair))
+    tile = pa.table({"side": [0] * 100 + [1] * 100, "size": [100] * 200, "node": range(200), "text": texts})
+    assert linking._similar_edges(tile, 0.8).to_pylist() == [{"source": 199, "target": 0}]
+    assert len(aligned) < 50
