@@ -7,7 +7,7 @@ from docklens.dashboard.queries import dashboard_from_stored_report
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.backfill import Days, backfill_fact
-from docklens.plans.marts import build_fact, refresh_fact
+from docklens.plans.marts import Sources, build_fact, build_marts, refresh_fact
 from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report, station_report
 from docklens.plans.queries import rpt_station_metrics
 from docklens.quality.audits import reconcile
@@ -213,3 +213,11 @@ def test_records_are_not_shuffled_to_find_the_polls_that_were_loaded_before(stor
     loads._append_unseen(storage.status, records, "poll_id", loads._extent(records, "poll_id"))
     assert shuffles["raw_station_status"] == 0
     assert values(storage.status.read()) == values(records)
+
+
+def test_models_built_one_by_one_shuffle_the_fact_once_and_the_report_never(storage, status, shuffles):
+    sources = Sources(info_rows(listing("a")), status)
+    for name in ("dim_station", "fct_station_status_hourly", "rpt_station_metrics"):
+        build_marts(storage, sources, [name])
+    assert (shuffles["fct_station_status_hourly"], shuffles["rpt_station_metrics"]) == (1, 0)
+    assert values(storage.report.read()) == values(station_report(hourly_fact(status), storage.dimension.read()))
