@@ -221,3 +221,17 @@ def test_models_built_one_by_one_shuffle_the_fact_once_and_the_report_never(stor
         build_marts(storage, sources, [name])
     assert (shuffles["fct_station_status_hourly"], shuffles["rpt_station_metrics"]) == (1, 0)
     assert values(storage.report.read()) == values(station_report(hourly_fact(status), storage.dimension.read()))
+
+
+def test_an_incremental_build_shuffles_its_new_hours_once(storage, status, monkeypatch):
+    listings, shuffled, upsert = info_rows(listing("a")), [], type(storage.fact).upsert_from
+
+    def counting(table, mark, changes, key):
+        shuffled.append(shuffles_in(changes))
+        upsert(table, mark, changes, key)
+
+    monkeypatch.setattr(type(storage.fact), "upsert_from", counting)
+    for visible in (status_rows(poll(at("00:10"), station="a")), status):
+        build_marts(storage, Sources(listings, visible))
+    assert shuffled == [1, 0]
+    assert values(storage.fact.read()) == values(hourly_fact(status))
