@@ -7,7 +7,7 @@ from docklens.dashboard.queries import dashboard_from_stored_report
 from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.backfill import Days, backfill_fact
-from docklens.plans.marts import Sources, build_fact, build_marts, refresh_fact
+from docklens.plans.marts import Reprocess, Sources, build_fact, build_marts, refresh_fact
 from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report, station_report
 from docklens.plans.queries import rpt_station_metrics
 from docklens.quality.audits import reconcile
@@ -235,3 +235,11 @@ def test_an_incremental_build_shuffles_its_new_hours_once(storage, status, monke
         build_marts(storage, Sources(listings, visible))
     assert shuffled == [1, 0]
     assert values(storage.fact.read()) == values(hourly_fact(status))
+
+
+def test_redoing_the_newest_hour_writes_from_bounded_tasks_and_equals_a_full_build(storage, status):
+    listings = info_rows(listing("a"))
+    for visible in (status_rows(poll(at("00:10"), station="a")), status):
+        build_marts(storage, Sources(listings, visible), reprocess=Reprocess.WHOLE_HOUR)
+    assert len(storage.fact.read_from(at("00:00", day=1)).inputFiles()) == 3
+    assert values(storage.report.read()) == values(station_report(hourly_fact(status), storage.dimension.read()))
