@@ -8,8 +8,9 @@ from docklens.operators import assertions
 from docklens.operators.shares import SHARE, dealt_by_day
 from docklens.plans.backfill import Days, backfill_fact
 from docklens.plans.marts import Reprocess, Sources, build_fact, build_marts, refresh_fact
-from docklens.plans.models import REPORT_COLUMNS, hourly_fact, regional_report, station_report
+from docklens.plans.models import FACT_COLUMNS, REPORT_COLUMNS, hourly_fact, regional_report, station_report
 from docklens.plans.queries import rpt_station_metrics
+from docklens.plans.totals import merge_new_status
 from docklens.quality.audits import reconcile
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK, SPLIT_BYTES
 from docklens.sources.polls import BODY_BYTES, Polls
@@ -243,3 +244,12 @@ def test_redoing_the_newest_hour_writes_from_bounded_tasks_and_equals_a_full_bui
         build_marts(storage, Sources(listings, visible), reprocess=Reprocess.WHOLE_HOUR)
     assert len(storage.fact.read_from(at("00:00", day=1)).inputFiles()) == 3
     assert values(storage.report.read()) == values(station_report(hourly_fact(status), storage.dimension.read()))
+
+
+def test_late_rows_are_merged_with_one_shuffle(storage, status, tmp_path, shuffles):
+    late = status_rows(*(poll(at("02:20", day), station="a", staged_at=at("00:00", day=9)) for day in range(6)))
+    totals = storage.hour_table("marts", "totals")
+    for visible in (status, status.union(late)):
+        merge_new_status(visible, totals, str(tmp_path / "progress"))
+        assert shuffles["totals"] == 1
+    assert values(totals.read(), *FACT_COLUMNS) == values(hourly_fact(status.union(late)))
