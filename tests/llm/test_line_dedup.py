@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from docklens.llm import line_dedup
+from docklens.llm.frames import store
 from docklens.llm.line_dedup import _fingerprint_batch, dedup_lines, drop_repeated_lines
 from docklens.llm.linking import SLICE_BYTES
 from docklens.session import BROADCAST_BYTES
@@ -125,3 +127,16 @@ def test_a_batch_without_words():
 def test_an_empty_table():
     result = dedup_lines(frame([]))
     assert (result.columns, result.collect()) == (["doc_id", "text", "removed_lines"], [])
+
+
+def test_the_texts_of_lines_are_fetched_without_a_shuffle():
+    texts = line_dedup._each_once(frame([(1, "a\nb"), (2, "c")], "document bigint, text string"), store)
+    nodes = frame([(1, 1, 10), (2, 0, 20)], "document bigint, line_no int, node bigint")
+    lines = line_dedup._with_texts(texts, nodes, store)
+    assert "- Exchange " not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, lines.collect())) == [(10, "b"), (20, "c")]
+
+
+def test_a_document_with_several_rows_is_searched_once():
+    texts = frame([(1, "a"), (1, "a"), (2, "a")], "document bigint, text string")
+    assert sorted(map(tuple, line_dedup._each_once(texts, store).collect())) == [(1, "a"), (2, "a")]

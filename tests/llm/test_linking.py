@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from docklens.llm import linking
 from docklens.llm.alignment import allowed_edits, is_similar, may_be_similar, within_distance
@@ -78,3 +79,21 @@ def test_texts_that_only_share_their_grams_are_not_aligned_one_by_one(monkeypatc
     tile = pa.table({"side": [0] * 100 + [1] * 100, "size": [100] * 200, "node": range(200), "text": texts})
     assert linking._similar_edges(tile, 0.8).to_pylist() == [{"source": 199, "target": 0}]
     assert len(aligned) < 50
+
+
+def test_no_pass_shuffles_as_many_texts_as_there_are_and_no_link_is_lost(spark, configure, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    configure(SLICE_BYTES.key, "400")
+    draw, shuffled, deal = random.Random(4), [], type(frame([])).repartitionById
+    originals = ["".join(draw.choices("abcdefgh", k=size)) for size in range(30, 270, 2)]
+    texts = originals + [text[allowed_edits(len(text), 0.8) :] for text in originals]
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.agg(F.sum("size")).first()[0])
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(type(frame([])), "repartitionById", counting)
+    members = frame(list(enumerate(texts)), "node bigint, text string")
+    labels = linking.link_similar_texts(members, frame([], "node bigint, component bigint"), 0.8, store)
+    assert max(shuffled) < sum(map(len, texts))
+    assert smallest_connected(range(240), labels.collect()) == {node: node % 120 for node in range(240)}
