@@ -33,3 +33,19 @@ def test_days_with_few_rows_share_one_copy_of_the_listing(sources):
     rows, listings = dealt_with_lookup(sparse, sources.info, "station_id", "fetched_at")
     assert values(rows.drop(SHARE)) == values(sparse)
     assert values(listings.drop(SHARE)) == values(sources.info)
+
+
+def test_new_hours_get_the_new_listing_without_a_shuffle_of_report_rows(storage, sources, monkeypatch):
+    build_marts(storage, Sources(info_rows(listing("1", capacity=99)), status_rows(poll(at("01:00", day=-1)))))
+    earlier, shuffled, upsert = storage.report.read().collect(), [], storage.report.upsert_from
+
+    def counting(mark, changes, key):
+        shuffled.append(shuffles_in(changes))
+        upsert(mark, changes, key)
+
+    monkeypatch.setattr(storage.report, "upsert_from", counting)
+    build_marts(storage, sources)
+    report, added = storage.report.read(), station_report(hourly_fact(sources.status), storage.dimension.read())
+    assert shuffled == [2]
+    assert report.where("capacity <=> 99").collect() == earlier
+    assert values(report.where("NOT capacity <=> 99")) == values(added)
