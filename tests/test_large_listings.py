@@ -49,3 +49,11 @@ def test_new_hours_get_the_new_listing_without_a_shuffle_of_report_rows(storage,
     assert shuffled == [2]
     assert report.where("capacity <=> 99").collect() == earlier
     assert values(report.where("NOT capacity <=> 99")) == values(added)
+
+
+def test_redoing_the_newest_hour_writes_the_report_from_bounded_tasks(storage, sources):
+    for visible in (status_rows(poll(at("00:10"))), sources.status):
+        build_marts(storage, Sources(sources.info, visible), reprocess=Reprocess.WHOLE_HOUR)
+    assert len(storage.report.read_from(at("00:00", day=1)).inputFiles()) == 3
+    expected = station_report(hourly_fact(sources.status), storage.dimension.read())
+    assert values(storage.report.read()) == values(expected)
