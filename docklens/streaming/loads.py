@@ -26,7 +26,8 @@ from docklens.sources.tables import DailyTable
 def ingest_status(documents: DataFrame, target: DailyTable, rejects: DailyTable) -> DataStreamWriter:
     """Load the records of landed status documents with all their keys, however late they are.
 
-    What is unusable goes to ``rejects``.
+    What is unusable goes to ``rejects``. A stream fixes the size of its splits when it starts, so
+    start one that reads compressed documents inside :func:`docklens.runtime.small_splits`.
     """
 
     def load(batch: DataFrame, _batch_no: int) -> None:

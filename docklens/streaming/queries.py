@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from docklens.plans.models import FACT_COLUMNS, REPORT_COLUMNS, station_dimension
 from docklens.plans.storage import Storage
+from docklens.runtime import small_splits
 from docklens.sources.datasets import read_info, read_status, status_path
 from docklens.sources.feeds import DOCUMENT_COLUMNS, INFO_FEED, STATUS_FEED, Feed
 from docklens.streaming import incidents, loads, marts
@@ -29,9 +30,9 @@ def _stream_status(spark: SparkSession, data_dir: str, job: Job, *columns: str)
 
 
 def _stream_feed(spark: SparkSession, data_dir: str, feed: Feed, job: Job) -> None:
-    stream_table(
-        spark, f"{data_dir}/{feed.landing_name}.parquet", StructType.fromDDL(DOCUMENT_COLUMNS), "landed_at", job
-    )
+    path = f"{data_dir}/{feed.landing_name}.parquet"
+    with small_splits(spark):
+        stream_table(spark, path, StructType.fromDDL(DOCUMENT_COLUMNS), "landed_at", job)
 
 
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

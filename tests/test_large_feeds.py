@@ -11,6 +11,8 @@ from docklens.session import SPLIT_BYTES
 from docklens.sources.documents import staged_records
 from docklens.sources.feeds import STATUS_FEED, read_landed
 from docklens.sources.polls import BODY_BYTES
+from docklens.streaming import loads
+from docklens.streaming.queries import stream_status_ingest
 from tests.builders import at, body, document, documents, values
 
 FILES = 6
@@ -34,3 +36,10 @@ def test_staging_reads_small_splits(spark, storage, landing):
     stage_status(by_task, storage.staged_status)
     assert values(staged_records(storage.staged_status.read()), "system_id") == list(range(FILES))
     assert spark.conf.getAll == before
+
+
+def test_a_stream_of_documents_reads_small_splits(spark, landing, monkeypatch):
+    splits, polls = [], loads.Polls
+    monkeypatch.setattr(loads, "Polls", lambda batch: splits.append(batch.rdd.getNumPartitions()) or polls(batch))
+    assert values(stream_status_ingest(spark, landing), "poll_id") == list(range(FILES))
+    assert splits == [1, 1, FILES - 2]
