@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklens.plans.ingest import stage_status
-from docklens.session import SPLIT_BYTES
+from docklens.session import BROADCAST_BYTES, SPLIT_BYTES
 from docklens.sources.documents import staged_records
 from docklens.sources.feeds import STATUS_FEED, read_landed
-from docklens.sources.polls import BODY_BYTES
+from docklens.sources.polls import BODY_BYTES, Polls
 from docklens.streaming import loads
 from docklens.streaming.queries import stream_status_ingest
 from tests.builders import at, body, document, documents, values
+from tests.test_large_inputs import plan_of
 
 FILES = 6
+POLLS = 40
 
 
 @pytest.fixture
@@ -43,3 +45,20 @@ def test_a_stream_of_documents_reads_small_splits(spark, landing, monkeypatch):
     monkeypatch.setattr(loads, "Polls", lambda batch: splits.append(batch.rdd.getNumPartitions()) or polls(batch))
     assert values(stream_status_ingest(spark, landing), "poll_id") == list(range(FILES))
     assert splits == [1, 1, FILES - 2]
+
+
+@pytest.fixture
+def backlog(configure):
+    """More polls than a broadcast has room for. Two bodies fill a task."""
+    content = body({"station_id": "a", "num_bikes_available": 3})
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_BYTES.key, "500")
+    configure(BODY_BYTES.key, str(2 * len(content)))
+    return documents(*(document(no, at("01:10"), content) for no in range(POLLS)))
+
+
+def test_a_backlog_is_selected_in_small_tasks_without_sorting_its_bodies(backlog):
+    chosen = Polls(backlog).without(F.broadcast(backlog.where("poll_id < 5"))).documents()
+    assert "Sort" not in plan_of(chosen)
+    assert chosen.rdd.getNumPartitions() >= POLLS // 2
+    assert values(chosen, *backlog.columns) == values(backlog.where("poll_id >= 5"))
