@@ -10,7 +10,7 @@ from docklens.plans.ingest import stage_status
 from docklens.session import BROADCAST_BYTES, SPLIT_BYTES
 from docklens.sources.documents import staged_records
 from docklens.sources.feeds import STATUS_FEED, read_landed
-from docklens.sources.polls import BODY_BYTES, Polls
+from docklens.sources.polls import BODY_BYTES, Polls, spread_bodies
 from docklens.streaming import loads
 from docklens.streaming.queries import stream_status_ingest
 from tests.builders import at, body, document, documents, values
@@ -62,3 +62,11 @@ def test_a_backlog_is_selected_in_small_tasks_without_sorting_its_bodies(backlog
     assert "Sort" not in plan_of(chosen)
     assert chosen.rdd.getNumPartitions() >= POLLS // 2
     assert values(chosen, *backlog.columns) == values(backlog.where("poll_id >= 5"))
+
+
+def test_bodies_are_measured_in_small_splits(spark, landing):
+    own_task = F.assert_true(F.monotonically_increasing_id() % (1 << 33) == 0, "a task read two files")
+    landed = read_landed(spark, landing, STATUS_FEED).withColumn("body", F.when(own_task.isNull(), F.col("body")))
+    before = spark.conf.getAll
+    assert values(spread_bodies(landed), "poll_id") == list(range(FILES))
+    assert spark.conf.getAll == before
