@@ -70,3 +70,9 @@ def test_bodies_are_measured_in_small_splits(spark, landing):
     before = spark.conf.getAll
     assert values(spread_bodies(landed), "poll_id") == list(range(FILES))
     assert spark.conf.getAll == before
+
+
+def test_a_few_copies_do_not_send_a_backlog_through_a_second_shuffle(backlog):
+    chosen = Polls(backlog.union(backlog.where("poll_id < 3"))).documents()
+    assert (plan_of(chosen).count("ShuffledHashJoin"), plan_of(chosen).count("SortMergeJoin")) == (1, 0)
+    assert values(chosen, *backlog.columns) == values(backlog)
