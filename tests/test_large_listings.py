@@ -3,6 +3,7 @@
 import pytest
 
 from docklens.operators.shares import SHARE, dealt_with_lookup
+from docklens.plans import marts
 from docklens.plans.marts import Reprocess, Sources, build_marts, report_rows
 from docklens.plans.models import hourly_fact, station_report
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
@@ -57,3 +58,19 @@ def test_redoing_the_newest_hour_writes_the_report_from_bounded_tasks(storage, s
     assert len(storage.report.read_from(at("00:00", day=1)).inputFiles()) == 3
     expected = station_report(hourly_fact(sources.status), storage.dimension.read())
     assert values(storage.report.read()) == values(expected)
+
+
+def test_only_the_hours_of_stations_beyond_the_broadcast_are_shuffled(storage, sources, configure, monkeypatch):
+    configure(BROADCAST_BYTES.key, "1200")
+    shuffled = []
+
+    def counting(hours, *arguments):
+        shuffled.append(hours.count())
+        return dealt_with_lookup(hours, *arguments)
+
+    monkeypatch.setattr(marts, "dealt_with_lookup", counting)
+    for visible in (sources.status.where("day(fetched_at) = 1"), sources.status):
+        build_marts(storage, Sources(sources.info, visible))
+    expected = values(station_report(hourly_fact(sources.status), storage.dimension.read()))
+    assert 0 < sum(shuffled) < 0.75 * len(expected)
+    assert values(storage.report.read()) == expected
