@@ -2,7 +2,8 @@
 
 import pytest
 
-from docklens.operators.shares import SHARE, dealt_with_lookup
+from docklens.operators import shares
+from docklens.operators.shares import SHARE, dealt_by_day, dealt_with_lookup
 from docklens.plans import marts
 from docklens.plans.marts import Reprocess, Sources, build_marts, report_rows
 from docklens.plans.models import hourly_fact, station_report
@@ -74,3 +75,20 @@ def test_only_the_hours_of_stations_beyond_the_broadcast_are_shuffled(storage, s
     expected = values(station_report(hourly_fact(sources.status), storage.dimension.read()))
     assert 0 < sum(shuffled) < 0.75 * len(expected)
     assert values(storage.report.read()) == expected
+
+
+@pytest.fixture
+def travelling(monkeypatch, configure):
+    """The rows of each dealing as they pass through its shuffle. Every key counts as frequent."""
+    configure(ROWS_PER_TASK.key, "50")
+    shuffled, deal = [], shares._deal
+    monkeypatch.setattr(shares, "_PROBED", 1.0)
+    monkeypatch.setattr(shares, "_deal", lambda *arguments: shuffled.append(deal(*arguments)) or shuffled[-1])
+    return shuffled
+
+
+def test_as_many_ids_as_fit_in_a_broadcast_travel_as_numbers(sources, travelling, configure):
+    configure(BROADCAST_BYTES.key, "450")
+    dealt = dealt_by_day(sources.status, "station_id", "fetched_at")
+    assert 10 <= travelling[0].where("station_id IS NOT NULL").select("station_id").distinct().count() < 30
+    assert values(dealt.drop(SHARE)) == values(sources.status)
