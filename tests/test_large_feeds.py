@@ -6,10 +6,12 @@ All documents are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
+from docklens.plans import ingest
+from docklens.plans.hourly import Step, run_hourly
 from docklens.plans.ingest import stage_status
 from docklens.session import BROADCAST_BYTES, SPLIT_BYTES
 from docklens.sources.documents import staged_records
-from docklens.sources.feeds import STATUS_FEED, read_landed
+from docklens.sources.feeds import INFO_FEED, STATUS_FEED, read_landed
 from docklens.sources.polls import BODY_BYTES, Polls, spread_bodies
 from docklens.streaming import loads
 from docklens.streaming.queries import stream_status_ingest
@@ -76,3 +78,16 @@ def test_a_few_copies_do_not_send_a_backlog_through_a_second_shuffle(backlog):
     chosen = Polls(backlog.union(backlog.where("poll_id < 3"))).documents()
     assert (plan_of(chosen).count("ShuffledHashJoin"), plan_of(chosen).count("SortMergeJoin")) == (1, 0)
     assert values(chosen, *backlog.columns) == values(backlog)
+
+
+def test_a_restarted_job_stages_a_backlog_once_without_a_merge_join(spark, storage, backlog, tmp_path, monkeypatch):
+    listed = documents(document(99, at("01:00"), body({"station_id": "a", "capacity": 9})))
+    for feed, landed in ((STATUS_FEED, backlog.union(backlog.where("poll_id < 15"))), (INFO_FEED, listed)):
+        landed.write.parquet(str(tmp_path / f"{feed.landing_name}.parquet"))
+    plans, opened = [], ingest.open_documents
+    monkeypatch.setattr(ingest, "open_documents", lambda chosen: plans.append(plan_of(chosen)) or opened(chosen))
+    for stop_after in (Step.STAGING, Step.WAREHOUSE, None):
+        run_hourly(spark, str(tmp_path), storage.root, stop_after=stop_after)
+    assert ["SortMergeJoin" in plan for plan in plans] == [False, False]
+    assert values(storage.status.read(), "poll_id") == list(range(POLLS))
+    assert values(storage.report.read(), "capacity", "available_bikes") == [(9, 3)]
