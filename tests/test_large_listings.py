@@ -9,7 +9,7 @@ from docklens.plans.marts import Reprocess, Sources, build_marts, report_rows
 from docklens.plans.models import hourly_fact, station_report
 from docklens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.builders import at, info_rows, listing, poll, status_rows, values
-from tests.test_large_inputs import shuffles_in
+from tests.test_large_inputs import plan_of, shuffles_in
 
 
 @pytest.fixture
@@ -92,3 +92,13 @@ def test_as_many_ids_as_fit_in_a_broadcast_travel_as_numbers(sources, travelling
     dealt = dealt_by_day(sources.status, "station_id", "fetched_at")
     assert 10 <= travelling[0].where("station_id IS NOT NULL").select("station_id").distinct().count() < 30
     assert values(dealt.drop(SHARE)) == values(sources.status)
+
+
+def test_redone_hours_replace_stored_ones_where_half_the_listing_is_broadcast(storage, sources, configure):
+    configure(BROADCAST_BYTES.key, "1200")
+    status = sources.status.union(status_rows(*(poll(at("16:40", day=1), station=str(no)) for no in range(39))))
+    status = status.where("station_id IS NOT NULL")
+    for visible in (status.where("minute(fetched_at) = 10"), status):
+        build_marts(storage, Sources(sources.info, visible), reprocess=Reprocess.WHOLE_HOUR)
+    assert "BroadcastHashJoin" in plan_of(report_rows(storage, storage.fact.read()))
+    assert values(storage.report.read()) == values(station_report(hourly_fact(status), storage.dimension.read()))
