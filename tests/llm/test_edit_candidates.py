@@ -4,6 +4,7 @@ import string
 
 import pytest
 
+from docklens.llm import edit_candidates
 from docklens.llm.alignment import allowed_edits
 from docklens.llm.edit_candidates import candidates
 from tests.llm.corpora import edit_similarity, prose
@@ -38,3 +39,23 @@ def test_pairs_that_use_up_every_allowed_edit_are_named(similarity):
 
 def test_unrelated_texts_are_dismissed():
     assert not named_pairs([prose(seed, 200 if seed < 50 else 12) for seed in range(5_000)], 0.8)
+
+
+@pytest.mark.parametrize("size", [400, 700])
+def test_long_unrelated_texts_are_dismissed_without_a_search_at_every_place(size, monkeypatch):
+    texts = [prose(seed, 300)[:size] for seed in range(600)]
+    monkeypatch.setattr(edit_candidates, "_missing_grams", lambda *_: pytest.fail("every place was searched"))
+    assert not list(candidates(texts[:300], texts[300:], 0.8))
+
+
+@pytest.mark.parametrize("edit", ["", "0", "{}0"])
+def test_a_pair_is_named_although_every_edit_spoils_another_n_gram(edit, monkeypatch):
+    monkeypatch.setattr(edit_candidates, "_BLOCK_TEXTS", 70)
+    monkeypatch.setattr(edit_candidates, "_STEP_PAIRS", 70 * 30)
+    draw, pairs = random.Random(2), set()
+    for size in [*draw.choices(range(40, 50), k=150), *draw.choices(range(380, 420), k=100), 850, 1_300]:
+        text = "".join(draw.choices(string.ascii_lowercase, k=size))
+        spoilt = {5 * number + draw.randrange(2) for number in range(allowed_edits(size, 0.8))}
+        edited = "".join(edit.format(each) if place in spoilt else each for place, each in enumerate(text))
+        pairs.add(frozenset((text, edited)))
+    assert named_pairs(set().union(*pairs), 0.8) == pairs
